@@ -24,17 +24,16 @@ def _user_features(events: DataFrame, window: BusinessWindow) -> DataFrame:
     )
 
 
+def _varies(spread: float | None) -> bool:
+    return spread is not None and spread > 1e-12
+
+
 def _with_prediction(users: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add each user's k-means ``prediction``, with all features scaled to mean 0 and variance 1."""
-    count, means, spreads = users.agg(
-        F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
-    ).first()
-    if count == 0:
+    means, spreads = users.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
+    scaled = [(F.col(name) - mean) / spread for name, mean, spread in zip(FEATURES, means, spreads) if _varies(spread)]
+    if not scaled:
         return users.withColumn("prediction", F.lit(0))
-    scaled = (
-        (F.col(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
-        for name, mean, spread in zip(FEATURES, means, spreads)
-    )
     points = users.withColumn("features", array_to_vector(F.array(*scaled)))
     return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points).transform(points)
 

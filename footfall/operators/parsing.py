@@ -17,7 +17,11 @@ from footfall.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 ACCEPTED = "ok"
 
-_CSV_FIELDS = StructType([StructField(name, StringType()) for name in EVENT_COLUMNS])
+_TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in EVENT_COLUMNS])
+
+# The declared fields of a CSV line. Spark's parser gives up on a line with thousands of surplus ones.
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?[^,]*+'
+_DECLARED_FIELDS = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{0,{len(EVENT_COLUMNS) - 1}}}"
 
 
 def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
@@ -40,9 +44,8 @@ def parse_csv(lines: DataFrame) -> DataFrame:
     """
     line, quoted = F.col("line"), F.col("quoted")
     filled = lines.where(line.contains(",") | line.rlike(r"[^ \t]"))
-    parsed = filled.withColumn(
-        "quoted", F.when(line.contains('"'), F.from_csv(line, _CSV_FIELDS.toDDL(), {"escape": '"'}))
-    )
+    record = F.from_csv(F.regexp_extract(line, _DECLARED_FIELDS, 0), _TEXT_SCHEMA.toDDL(), {"escape": '"'})
+    parsed = filled.withColumn("quoted", F.when(line.contains('"'), record))
     fields = F.when(quoted.isNull(), F.split(line, ",", len(EVENT_COLUMNS) + 1)).otherwise(
         F.array(*(quoted[name] for name in EVENT_COLUMNS))
     )

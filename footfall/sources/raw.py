@@ -29,8 +29,7 @@ def _delivered_name(uri: Column) -> Column:
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    name = _delivered_name(F.col("_metadata.file_path"))
-    return text.select(name.alias("file_name"), F.col("value").alias("line"))
+    return text.select(_delivered_name(F.input_file_name()).alias("file_name"), F.col("value").alias("line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

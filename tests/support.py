@@ -1,12 +1,15 @@
 """Helpers shared by the tests: small tables, DuckDB over a data folder, and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -89,3 +92,14 @@ def data_files(folder: Path) -> dict[str, int]:
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, in name order."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").splitlines()]
+
+
+class Stopped(Exception):
+    """Stands for the loss of a whole application."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, raises: type[Exception] = Stopped) -> Iterator[None]:
+    """Expect the block to be cut short when it first calls the function ``name`` of a module or class."""
+    with mock.patch.object(owner, name, side_effect=Stopped), pytest.raises(raises):
+        yield
