@@ -1,7 +1,7 @@
 """The command line: one subcommand per job. A failed gate or parity check ends with exit code 1."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import marts
 from footfall.operators.quality import Anchors
-from footfall.plans import counts, maintenance
+from footfall.plans import counts, maintenance, modelling
 from footfall.plans.analysis import run_analysis
 from footfall.plans.dashboard import refresh_dashboard
 from footfall.plans.gate import GateClosed, check_parity, run_gate
@@ -18,16 +18,17 @@ from footfall.plans.ingest import sort_lines
 from footfall.plans.loads import GatedDetail, update_category_mart
 from footfall.plans.nightly import run_nightly
 from footfall.plans.warehouse import Warehouse
-from footfall.queries.index import all_queries
+from footfall.queries.index import all_queries, purpose_of
 from footfall.schema import DETAIL_SCHEMA, EVENT_SCHEMA, FEED_SCHEMA
-from footfall.session import build_session
+from footfall.session import build_session, session_settings
 from footfall.sources.detail import DETAIL_TABLE, DetailTable
 from footfall.sources.raw import land_lines, measure_zone, read_lines, read_raw
+from footfall.sources.scratch import temporary_folders
 from footfall.sources.sinks import preview, write_table
 from footfall.streaming.ingest import LiveDetail, RawIngest
 from footfall.streaming.marts import HotItems, LiveDailyMart, LiveUserTotals, QualityMonitor
 from footfall.streaming.visits import CartFollowUp, LiveVisits
-from footfall.window import DEFAULT_WINDOW, BusinessWindow
+from footfall.window import DEFAULT_WINDOW, WINDOW_SETTING, BusinessWindow
 
 log = logging.getLogger(__name__)
 
@@ -44,16 +45,29 @@ STREAM_JOBS = {
     "carts": CartFollowUp,
 }
 
+MODEL_JOBS = {
+    "purchases": modelling.predict_purchases,
+    "lapses": modelling.predict_lapses,
+    "carts": modelling.predict_cart_outcomes,
+    "segments": modelling.learn_segments,
+    "recommendations": modelling.recommend_items,
+    "alternatives": modelling.find_alternatives,
+    "forecast": modelling.forecast_traffic,
+    "anomalies": modelling.find_anomalies,
+}
+
 _WINDOW = ("--first-date", "--last-date")
 _ANCHORS = tuple(f"--{anchor.name.replace('_', '-')}" for anchor in fields(Anchors))
 _ARGUMENTS = {
     "--source": {"required": True, "help": "a text file, a folder of text files or a raw zone"},
     "--feed": {"required": True, "help": "Parquet rows of the feed"},
+    "--log": {"required": True, "help": "Parquet rows of the typed log"},
     "--detail": {"required": True, "help": "the detail table"},
     "--output": {"required": True, "help": "where the job keeps its results"},
     "--first-date": {"type": date.fromisoformat, "default": DEFAULT_WINDOW.first_date, "help": "of the window"},
     "--last-date": {"type": date.fromisoformat, "default": DEFAULT_WINDOW.last_date, "help": "of the window"},
     **{anchor: {"type": int, "help": "the expected count; unchecked if left out"} for anchor in _ANCHORS},
+    "--database": {"help": "also declare the detail and the published marts in this database of the catalog"},
     "--raw": {"required": True, "help": "the raw layer"},
     "--raw-format": {"choices": ("csv", "parquet"), "default": "csv"},
     "--funnel": {"help": "the stored funnel mart; built from the detail if left out"},
@@ -66,7 +80,8 @@ _ARGUMENTS = {
     "--save-to": {"help": "write the whole result as Parquet here"},
     "by": {"choices": ("day", "user")},
     "job": {"choices": STREAM_JOBS},
-    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "model": {"choices": MODEL_JOBS},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of the queries below"},
 }
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -98,12 +113,18 @@ def _detail(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(DETAIL_SCHEMA).parquet(args.detail)
 
 
-@_command("--source", "--output", *_WINDOW, *_ANCHORS)
+def _declare(spark: SparkSession, args: Namespace) -> None:
+    if args.database:
+        Warehouse(spark, args.output).declare(args.database)
+
+
+@_command("--source", "--output", "--database", *_WINDOW, *_ANCHORS)
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Land, count, build the warehouse, analyse, check, and publish the marts if the gate passes."""
     run = run_nightly(read_lines(spark, args.source), args.output, _window(args), _anchors(args))
     preview("nightly run", run.summary)
     run.report.enforce()
+    _declare(spark, args)
 
 
 @_command("--source", "--output")
@@ -133,10 +154,11 @@ def subtotals(spark: SparkSession, args: Namespace) -> None:
     add_up(read_lines(spark, args.source), args.output)
 
 
-@_command("--source", "--output", *_WINDOW)
+@_command("--source", "--output", "--database", *_WINDOW)
 def warehouse(spark: SparkSession, args: Namespace) -> None:
     """Build the detail table and the marts from raw CSV, without a gate."""
     Warehouse(spark, args.output).build(args.source, _window(args))
+    _declare(spark, args)
 
 
 @_command("--source", "--output", *_WINDOW)
@@ -220,20 +242,37 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     STREAM_JOBS[args.job](spark, args.landing, args.output, _window(args), args.max_files).run(args.interval)
 
 
-@_command("name", "--data", "--save-to")
+@_command("model", "--log", "--output", *_WINDOW)
+def learn(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model on the typed log, save it and write its results."""
+    MODEL_JOBS[args.model](spark.read.schema(EVENT_SCHEMA).parquet(args.log), _window(args), args.output)
+
+
+@_command("name", "--data", "--save-to", *_WINDOW)
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables and show its first rows."""
-    result = all_queries()[args.name](spark, args.data)
+    with session_settings(spark, {WINDOW_SETTING: f"{args.first_date}/{args.last_date}"}):
+        result = all_queries()[args.name](spark, args.data)
     (write_table(result, args.save_to) if args.save_to else result).show(truncate=False)
 
 
+def _query_list() -> str:
+    return "\n".join(["queries:", *(f"  {name}: {purpose_of(run)}" for name, run in all_queries().items())])
+
+
 def build_parser() -> ArgumentParser:
     """The parser for all subcommands."""
     parser = ArgumentParser(prog="footfall", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in _COMMANDS.items():
         name = command.__name__.replace("_", "-")
-        subparser = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = subcommands.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=_query_list() if command is query else None,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
@@ -245,8 +284,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"footfall {args.command.__name__}")
     try:
-        args.command(SparkSession.getActiveSession() or build_session(f"footfall {args.command.__name__}"), args)
+        with temporary_folders(spark):
+            args.command(spark, args)
     except GateClosed as refusal:
         log.error("%s", refusal)
         return 1

@@ -41,36 +41,37 @@ _REFITS = 2
 _NORMAL_SHARE = 0.975
 
 
-def _activity(events: DataFrame) -> DataFrame:
-    """The counts per account from which habits are derived."""
-    hours = events.groupBy("user_id", period_start(F.col("ts"), HOUR_S).alias("hour")).agg(
-        F.count("*").alias("events"),
-        F.count_if(is_behavior("pv")).alias("views"),
-        F.count_if(is_behavior("buy")).alias("buys"),
+def _activity(rows: DataFrame) -> DataFrame:
+    """The counts per account from which habits are derived, from one pass over its events in order."""
+    pause = F.log1p("gap_s")
+    sums = {
+        "events": F.count("*"),
+        "views": F.count_if(is_behavior("pv")),
+        "buys": F.count_if(is_behavior("buy")),
+        "repeats": F.count_if(F.col("next") == F.col("item_id")),
+        "pauses": F.count(pause),
+        "pause_total": F.sum(pause),
+        "pause_squares": F.sum(pause * pause),
+    }
+    hours = (
+        with_next_step(rows, "item_id")
+        .groupBy("user_id", period_start(F.col("ts"), HOUR_S).alias("hour"))
+        .agg(*(total.alias(name) for name, total in sums.items()))
     )
-    totals = hours.groupBy("user_id").agg(
-        *(F.sum(name).alias(name) for name in ("events", "views", "buys")),
+    accounts = hours.groupBy("user_id").agg(
+        *(F.sum(name).alias(name) for name in sums),
         F.count("*").alias("hours"),
         F.count_if(local_hour("hour").between(*_NIGHT_HOURS)).alias("night_hours"),
         F.max("events").alias("peak"),
     )
-    items = events.groupBy("user_id").agg((F.count("*") - F.count_distinct("item_id")).alias("repeats"))
-    pause = F.log1p("gap_s")
-    pauses = (
-        with_next_step(events, "item_id")
-        .groupBy("user_id")
-        .agg(
-            F.count(pause).alias("pauses"),
-            F.sum(pause).alias("pause_total"),
-            (F.stddev_pop(pause) * F.count(pause)).alias("pause_spread"),
-        )
-    )
-    return totals.join(items, "user_id").join(pauses, "user_id").fillna(0)
+    # The number of pauses times their standard deviation.
+    spread = F.sqrt(F.greatest(F.col("pauses") * F.col("pause_squares") - F.col("pause_total") ** 2, F.lit(0.0)))
+    return accounts.fillna(0).withColumn("pause_spread", spread)
 
 
-def account_habits(events: DataFrame) -> DataFrame:
+def account_habits(rows: DataFrame) -> DataFrame:
     """Each account's ``events`` and ``HABITS``."""
-    activity = materialize(_activity(events), "account-activity")
+    activity = materialize(_activity(rows), "account-activity")
     rates = {
         "night_activity": ("night_hours", "hours"),
         "viewing_share": ("views", "events"),
@@ -143,13 +144,13 @@ class NormalHabits:
         return F.greatest(*departures)["reason"]
 
 
-def score_accounts(events: DataFrame, model_path: str, alarm_distance: float = 8.0) -> DataFrame:
+def score_accounts(rows: DataFrame, model_path: str, alarm_distance: float = 8.0) -> DataFrame:
     """Every account's anomaly ``score``, its ``main_reason`` and whether it is ``flagged``.
 
     The model is saved at ``model_path``. A typical account scores about 3.
     """
-    spark = events.sparkSession
-    habits = account_habits(events)
+    spark = rows.sparkSession
+    habits = account_habits(rows)
     NormalHabits.fit(habits).save(spark, model_path)
     model = NormalHabits.load(spark, model_path)
     scores = habits.select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import is_behavior
 from footfall.operators.ranking import TotalOrder, top_per_group
+from footfall.operators.skew import join_summary
 from footfall.session import run_together, shuffle_width
 from footfall.sources.scratch import materialize
 from footfall.sources.sinks import write_table
@@ -62,7 +63,7 @@ def _fit_items(interests: DataFrame) -> DataFrame:
     items = order.with_columns(rank=order.place())
     totals = items.groupBy("category_id").agg(F.sum("interest").alias("total"))
     share = (F.col("interest") / F.col("total")).alias("share")
-    return items.join(totals, "category_id", "left").select("item_id", "category_id", share, "rank")
+    return join_summary(items, totals, "category_id", "left").select("item_id", "category_id", share, "rank")
 
 
 def fit_tastes(interests: DataFrame, path: str) -> TasteModel:
@@ -96,7 +97,7 @@ def _best_sellers(users: DataFrame, items: DataFrame) -> DataFrame:
 def recommend(model: TasteModel, interests: DataFrame, limit: int = 10) -> DataFrame:
     """``limit`` unseen items for every user in ``interests``, or all that are left, with place and score."""
     shelves = top_per_group(model.items.dropna(), ["category_id"], 2 * limit, ["rank"])
-    personal = model.tastes.join(shelves, "category_id").select(
+    personal = join_summary(model.tastes, shelves, "category_id").select(
         "user_id", "item_id", (F.col("taste") * F.col("share")).alias("score")
     )
     picks = materialize(_best_unseen(personal, interests, limit), "picks")

@@ -1,7 +1,7 @@
 """Who is active and when: trends, cohorts, weekly rhythm and accounts that are too active.
 
-Each operator first sums a user's events per day, hour or second. What a window then sees of one user
-is bounded by the calendar, even for a robot that holds a third of the log.
+A busy user's events are summed per day, hour or second before any window sees them. What meets in one task
+is then bounded by the calendar, even for a robot that holds a third of the log.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from footfall.functions.calendar import HOUR_S, day_label, day_number, local_hour, period_start
 from footfall.functions.events import is_behavior, tally
 from footfall.operators.ranking import overall
-from footfall.schema import BEHAVIORS
+from footfall.operators.skew import per_account
+from footfall.schema import BEHAVIORS, EVENT_KEY
 from footfall.sources.scratch import materialize
 from footfall.window import BusinessWindow
 
@@ -18,6 +19,10 @@ WEEK_DAYS = 7
 _SATURDAY = 5
 _MINUTE_S = 60
 
+# Nobody shops at this pace: events within sixty seconds, and events on one day.
+ROBOT_PER_MINUTE = 30
+ROBOT_PER_DAY = 1000
+
 
 def is_weekend(day: Column) -> Column:
     """Whether a day number is a Saturday or a Sunday."""
@@ -110,28 +115,64 @@ def weekend_uplift(events: DataFrame, window: BusinessWindow) -> DataFrame:
     return table.withColumn("uplift_ratio", F.try_divide("weekend_avg", "weekday_avg"))
 
 
-def user_pace(events: DataFrame) -> DataFrame:
-    """Each user's ``events`` and ``buys``, and the most events in any sixty seconds and on any day."""
+def _with_next_minute(counts: DataFrame, *within: str) -> DataFrame:
+    """Add ``in_minute``: the user's ``events`` in the sixty seconds from this row's on."""
+    next_minute = Window.partitionBy("user_id", *within).orderBy("ts").rangeBetween(0, _MINUTE_S - 1)
+    return counts.withColumn("in_minute", F.sum("events").over(next_minute))
+
+
+def _minutes_whole(events: DataFrame) -> DataFrame:
+    is_buy = is_behavior("buy").cast("int")
+    return _with_next_minute(events.select("user_id", "ts", F.lit(1).alias("events"), is_buy.alias("buys")))
+
+
+def _minutes_by_hour(events: DataFrame) -> DataFrame:
     per_second = events.groupBy("user_id", "ts").agg(
         F.count("*").alias("events"), F.count_if(is_behavior("buy")).alias("buys")
     )
-    # Users are split by hour. An hour borrows the first minute of the next, for spans that cross into it.
+    # An hour borrows the first minute of the next, for spans that cross into it.
     hours = F.array_distinct(F.array(*(period_start(F.col("ts") - back, HOUR_S) for back in (0, _MINUTE_S - 1))))
-    next_minute = Window.partitionBy("user_id", "hour").orderBy("ts").rangeBetween(0, _MINUTE_S - 1)
-    spans = (
-        per_second.withColumn("hour", F.explode(hours))
-        .withColumn("in_minute", F.sum("events").over(next_minute))
-        .where(F.col("ts") < F.col("hour") + HOUR_S)
+    minutes = _with_next_minute(per_second.withColumn("hour", F.explode(hours)), "hour")
+    return minutes.where(F.col("ts") < F.col("hour") + HOUR_S).drop("hour")
+
+
+def _daily_pace(rows: DataFrame) -> DataFrame:
+    """Per user and ``day``, the distinct ``events`` and ``buys``, and the most events in sixty seconds."""
+    minutes = per_account(rows.select(*EVENT_KEY), whole=_minutes_whole, sliced=_minutes_by_hour)
+    return minutes.groupBy("user_id", day_number().alias("day")).agg(
+        F.sum("events").alias("events"), F.sum("buys").alias("buys"), F.max("in_minute").alias("in_minute")
     )
-    sums = [F.sum("events").alias("events"), F.sum("buys").alias("buys")]
-    per_day = spans.groupBy("user_id", day_number()).agg(*sums, F.max("in_minute").alias("in_minute"))
-    return per_day.groupBy("user_id").agg(
-        *sums, F.max("in_minute").alias("peak_minute"), F.max("events").alias("peak_day")
+
+
+def user_pace(rows: DataFrame) -> DataFrame:
+    """Each user's distinct ``events`` and ``buys``, and the most events in any sixty seconds and on any day."""
+    users = _daily_pace(rows).groupBy("user_id")
+    return users.agg(
+        F.sum("events").alias("events"),
+        F.sum("buys").alias("buys"),
+        F.max("in_minute").alias("peak_minute"),
+        F.max("events").alias("peak_day"),
     )
 
 
-def fast_accounts(events: DataFrame, per_minute: int = 30, per_day: int = 1000) -> DataFrame:
+def fast_accounts(rows: DataFrame, per_minute: int = ROBOT_PER_MINUTE, per_day: int = ROBOT_PER_DAY) -> DataFrame:
     """Users whose pace reaches either limit, with their ``traffic_share`` of all events."""
-    pace = materialize(user_pace(events), "user-pace")
+    pace = materialize(user_pace(rows), "user-pace")
     suspects = pace.where((F.col("peak_minute") >= per_minute) | (F.col("peak_day") >= per_day))
     return suspects.withColumn("traffic_share", F.col("events") / overall(pace, F.sum("events")))
+
+
+def fast_traffic(rows: DataFrame, per_minute: int = ROBOT_PER_MINUTE, per_day: int = ROBOT_PER_DAY) -> DataFrame:
+    """Each day's ``events`` and ``buys``, the part due to ``fast_accounts``, and purchases per event without it."""
+    too_fast = (F.col("in_minute") >= per_minute) | (F.col("events") >= per_day)
+    suspect = F.col("suspect")
+    days = _daily_pace(rows).withColumn("suspect", F.bool_or(too_fast).over(Window.partitionBy("user_id")))
+    figures = days.groupBy("day").agg(
+        F.sum("events").alias("events"),
+        F.sum("buys").alias("buys"),
+        F.count_if(suspect).alias("suspects"),
+        tally(suspect, "events").alias("suspect_events"),
+        (F.sum("buys") / F.sum("events")).alias("buy_rate"),
+        F.try_divide(tally(~suspect, "buys"), tally(~suspect, "events")).alias("clean_buy_rate"),
+    )
+    return figures.select(day_label().alias("dt"), *figures.columns[1:])

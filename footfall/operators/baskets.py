@@ -11,6 +11,7 @@ from footfall.functions.events import is_behavior
 from footfall.operators.graph.components import connected_components
 from footfall.operators.pairing import tiled_pairs
 from footfall.operators.ranking import overall
+from footfall.operators.skew import join_summary
 from footfall.session import shuffle_width
 from footfall.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def bought_together(rows: DataFrame) -> DataFrame:
     purchases = materialize(rows.where(is_behavior("buy")).select("user_id", "item_id").distinct(), "purchases")
     basket_sizes = purchases.groupBy("user_id").count()
     items = (
-        purchases.join(basket_sizes, "user_id")
+        join_summary(purchases, basket_sizes, "user_id")
         .groupBy("item_id")
         .agg(F.count("*").alias("buyers"), F.max(F.struct("count", "user_id")).alias("top_buyer"))
     )
@@ -75,7 +76,7 @@ def checkout_families(rows: DataFrame) -> DataFrame:
     checkout = ["user_id", "ts"]
     buys = materialize(rows.where(is_behavior("buy")).select(*checkout, "item_id").distinct(), "buys")
     anchors = buys.groupBy(*checkout).agg(F.min("item_id").alias("anchor"), F.count("*").alias("items"))
-    links = buys.join(anchors.where(F.col("items") > 1), checkout).select("item_id", "anchor")
+    links = join_summary(buys, anchors.where(F.col("items") > 1), checkout).select("item_id", "anchor")
     members = (
         buys.select("item_id")
         .distinct()
@@ -83,7 +84,7 @@ def checkout_families(rows: DataFrame) -> DataFrame:
         .select("item_id", F.coalesce("root", "item_id").alias("group_id"))
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("item_id", "group_id", "group_size")
+    return join_summary(members, sizes, "group_id").select("item_id", "group_id", "group_size")
 
 
 def frequent_sets(events: DataFrame, min_buyers: int = 3, min_support: Fraction = Fraction(2, 1000)) -> DataFrame:

@@ -13,25 +13,33 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 
 def best_sellers(events: DataFrame, limit: int = 10) -> DataFrame:
-    """Each category's most bought items, with their buyers, views and share of its purchases."""
-    is_buy = is_behavior("buy")
-    items = events.groupBy("category_id", "item_id").agg(
-        F.count_if(is_buy).alias("buys"),
-        F.count_distinct(F.when(is_buy, F.col("user_id"))).alias("buyers"),
-        F.count_if(is_behavior("pv")).alias("views"),
-    )
-    sold = materialize(items.where(F.col("buys") > 0), "sold-items")
+    """Each category's most bought items, with their buyers, views and share of its purchases.
+
+    Purchases are a small part of the log and decide alone, so views are counted only for the winners.
+    """
+    cell = ["category_id", "item_id"]
+    purchases = events.where(is_behavior("buy")).groupBy(*cell)
+    sold = materialize(purchases.agg(F.count("*").alias("buys"), F.count_distinct("user_id").alias("buyers")), "sold")
     best = top_per_group(sold, ["category_id"], limit, [F.desc("buys"), F.desc("buyers"), "item_id"])
     totals = sold.groupBy("category_id").agg(F.sum("buys").alias("total"))
-    share = (F.col("buys") / F.col("total")).alias("buy_share")
-    return best.join(totals, "category_id").select(
-        "category_id", "place", "item_id", "buys", "buyers", "views", share
+    winners = materialize(best.join(totals, "category_id"), "best-sellers")
+    views = events.where(is_behavior("pv")).join(winners, "item_id", "semi").groupBy(*cell).count()
+    return winners.join(views, cell, "left").select(
+        "category_id",
+        "place",
+        "item_id",
+        "buys",
+        "buyers",
+        F.coalesce("count", F.lit(0)).alias("views"),
+        (F.col("buys") / F.col("total")).alias("buy_share"),
     )
 
 
-def abc_classes(events: DataFrame) -> DataFrame:
-    """Every item ranked by purchases and classed as head (A), middle (B) or long tail (C)."""
-    items = events.groupBy("item_id").agg(F.count_if(is_behavior("buy")).alias("buys"))
+def abc_classes(rows: DataFrame) -> DataFrame:
+    """Every item ranked by its distinct purchases and classed as head (A), middle (B) or long tail (C)."""
+    # Only purchases keep their identity, so all other rows of an item collapse before the shuffle.
+    identity = (F.when(is_behavior("buy"), F.col(name)).alias(name) for name in ("user_id", "ts"))
+    items = rows.select("item_id", *identity).distinct().groupBy("item_id").agg(F.count("ts").alias("buys"))
     order = TotalOrder(items, [F.desc("buys"), "item_id"])
     ranked = order.with_columns(place=order.place(), cum_buys=order.running_sum("buys"))
     total = overall(ranked, F.sum("buys"))
@@ -60,6 +68,26 @@ def category_conflicts(rows: DataFrame) -> DataFrame:
     return items.where(F.col("categories") > 1)
 
 
+def category_history(rows: DataFrame) -> DataFrame:
+    """Each item's successive categories, valid from the day ``valid_from`` until before ``valid_to``.
+
+    A day's category is the one with most rows, so a few mislabelled rows start no new ``version``.
+    """
+    labels = rows.dropna(subset=["item_id", "category_id"]).groupBy("item_id", day_number().alias("day"), "category_id")
+    main = F.min(F.struct(-F.col("count"), "category_id"))["category_id"]
+    days = labels.count().groupBy("item_id", "day").agg(main.alias("category_id"))
+    history = Window.partitionBy("item_id").orderBy("day")
+    is_change = ~F.lag("category_id").over(history).eqNullSafe(F.col("category_id"))
+    changes = days.withColumn("is_change", is_change).where("is_change")
+    return changes.select(
+        "item_id",
+        F.row_number().over(history).alias("version"),
+        "category_id",
+        day_label().alias("valid_from"),
+        day_label(F.lead("day").over(history)).alias("valid_to"),
+    )
+
+
 def traffic_anomalies(events: DataFrame, factor: float = 2.0, min_events: int = 15) -> DataFrame:
     """Days on which a category has over ``factor`` times more, or fewer, events than expected.
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.calendar import local_date
 from footfall.functions.events import has_known_behavior
 from footfall.schema import EVENT_COLUMNS, EVENT_KEY
 from footfall.window import BusinessWindow
@@ -36,13 +35,13 @@ def first_copy(arrival: str) -> list[Column]:
 
 def build_detail(raw: DataFrame, window: BusinessWindow) -> DataFrame:
     """The detail layer: each event of the window once, with its business day ``dt``."""
-    return deduplicate(in_window(raw, window)).withColumn("dt", local_date())
+    return deduplicate(in_window(raw, window)).withColumn("dt", window.dt_of())
 
 
 def valid_rows(raw: DataFrame, window: BusinessWindow) -> DataFrame:
     """Rows of the window with a user, an item and a known behaviour.
 
-    Repeats stay, which saves a shuffle for analyses that only ask whether something happened.
+    Repeats stay, which saves a shuffle for analyses that ignore them or remove them on their own way.
     """
     identified = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
     return in_window(raw, window).where(identified & has_known_behavior())
@@ -53,6 +52,11 @@ def valid_events(raw: DataFrame, window: BusinessWindow) -> DataFrame:
     return valid_rows(raw, window).select(*EVENT_KEY).distinct()
 
 
+def categorized_rows(raw: DataFrame, window: BusinessWindow) -> DataFrame:
+    """``valid_rows`` that name a category."""
+    return valid_rows(raw, window).where(F.col("category_id").isNotNull())
+
+
 def categorized_events(raw: DataFrame, window: BusinessWindow) -> DataFrame:
-    """``valid_rows`` that name a category, once per event."""
-    return deduplicate(valid_rows(raw, window).where(F.col("category_id").isNotNull()))
+    """``categorized_rows`` once per event."""
+    return deduplicate(categorized_rows(raw, window))

@@ -28,16 +28,42 @@ def counts_for_user() -> Column:
     return _is_event() & F.col("user_id").isNotNull()
 
 
+def _countable(lines: DataFrame, *keys: str) -> DataFrame:
+    """Each line's ``keys`` and its ``behavior``, which is null unless the line is a well-formed event."""
+    behavior = F.when(_is_event(), F.col("behavior")).alias("behavior")
+    return split_strictly(lines, ["behavior", *keys]).select(*keys, behavior, F.lit(1).alias("lines"))
+
+
+def line_subtotals(lines: DataFrame) -> DataFrame:
+    """From one pass, the ``lines`` per day and behaviour and, in rows marked ``per_user``, per user and behaviour.
+
+    ``sum_by_day`` and ``sum_by_user`` each pick their own rows. Either kind accounts for every line.
+    """
+    groups = [["day", "behavior"], ["user_id", "behavior"]]
+    dated = _countable(lines, "user_id", "ts").withColumn("day", day_number())
+    grouped = dated.groupingSets(groups, "user_id", "day", "behavior")
+    return grouped.agg(F.count("*").alias("lines"), (F.grouping("user_id") == 0).alias("per_user"))
+
+
+def sum_by_day(subtotals: DataFrame) -> DataFrame:
+    """The ``lines`` that have a day and a behaviour, as ``cnt`` per ``dt`` and ``behavior``."""
+    days = subtotals.dropna(subset=["day", "behavior"]).groupBy("day", "behavior").agg(F.sum("lines").alias("cnt"))
+    return days.select(day_label().alias("dt"), "behavior", "cnt")
+
+
+def sum_by_user(subtotals: DataFrame) -> DataFrame:
+    """The ``lines`` that have a user and a behaviour, as each user's ``pv``, ``cart``, ``fav`` and ``buy``."""
+    return subtotals.dropna(subset=["user_id", "behavior"]).groupBy("user_id").agg(*tally_behaviors("lines"))
+
+
 def count_by_day(lines: DataFrame) -> DataFrame:
-    """Lines per ``dt`` and ``behavior`` as ``cnt``, over all dates."""
-    counted = split_strictly(lines).where(counts_for_day())
-    by_day = counted.groupBy(day_number().alias("day"), "behavior").agg(F.count("*").alias("cnt"))
-    return by_day.select(day_label().alias("dt"), "behavior", "cnt")
+    """Raw lines per ``dt`` and ``behavior`` as ``cnt``, over all dates."""
+    return sum_by_day(_countable(lines, "ts").withColumn("day", day_number()))
 
 
 def count_by_user(lines: DataFrame) -> DataFrame:
-    """Each user's lines of ``pv``, ``cart``, ``fav`` and ``buy``."""
-    return split_strictly(lines).where(counts_for_user()).groupBy("user_id").agg(*tally_behaviors())
+    """Each user's raw lines of ``pv``, ``cart``, ``fav`` and ``buy``."""
+    return sum_by_user(_countable(lines, "user_id"))
 
 
 def sum_daily_subtotals(lines: DataFrame) -> DataFrame:
@@ -71,7 +97,11 @@ def sum_user_subtotals(subtotals: DataFrame) -> DataFrame:
     return subtotals.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*tally_behaviors("amount"))
 
 
+def sum_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per value of ``keys``, with the sums of all other columns."""
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.drop(*keys).columns))
+
+
 def add_counts(totals: DataFrame | None, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold an ``increment`` into earlier ``totals``, if any, by summing all its columns but ``keys``."""
-    stacked = increment if totals is None else increment.unionByName(totals.select(*increment.columns))
-    return stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in increment.drop(*keys).columns))
+    return sum_counts(increment if totals is None else increment.unionByName(totals.select(*increment.columns)), keys)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.skew import join_summary
 from footfall.sources.scratch import materialize
 
 
@@ -12,14 +13,15 @@ def _least_parents(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its parent, to that parent's smallest parent."""
-    skipped = links.join(_least_parents(links).withColumnRenamed("node", "parent"), "parent", "left")
+    skipped = join_summary(links, _least_parents(links).withColumnRenamed("node", "parent"), "parent", "left")
     return skipped.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node, and all its other parents, to its smallest parent."""
     attached = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(_least_parents(links), "node").select(attached, "least").toDF("node", "parent").distinct()
+    joined = join_summary(links, _least_parents(links), "node")
+    return joined.select(attached.alias("node"), F.col("least").alias("parent")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

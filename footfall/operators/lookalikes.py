@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.marts import holds_share
 from footfall.operators.pairing import tiled_pairs
+from footfall.operators.skew import join_summary
 from footfall.session import shuffle_width
 from footfall.sources.scratch import materialize
 
@@ -82,7 +83,7 @@ def similar_accounts(
         .where(F.col("size") >= min_items)
     )
     firsts = accounts.groupBy("size", "fingerprint").agg(F.min("user_id").alias("original"))
-    accounts = materialize(accounts.join(firsts, ["size", "fingerprint"]).drop("fingerprint"), "accounts")
+    accounts = materialize(join_summary(accounts, firsts, ["size", "fingerprint"]).drop("fingerprint"), "accounts")
     originals = accounts.where(F.col("user_id") == F.col("original")).drop("original")
     clones = accounts.select("original", "user_id")
     similar = (

@@ -10,17 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import day_label, day_number
-from footfall.functions.events import is_behavior, tally, tally_behaviors
+from footfall.functions.events import has_illegal_ts, is_behavior, tally, tally_behaviors
 from footfall.operators.ranking import overall, top
+from footfall.operators.skew import per_account
+from footfall.schema import BEHAVIORS, EVENT_COLUMNS
 from footfall.sources.scratch import materialize
 
 
 def user_day_activity(rows: DataFrame) -> DataFrame:
-    """``events`` per user, ``day`` and behaviour: far fewer rows, yet enough for every user-based mart.
+    """``events`` per user, ``day`` and behaviour: far fewer rows, yet enough for every user-based figure.
 
-    Pass it to the other operators with ``weight="events"``.
+    Pass it to other operators with ``weight="events"``. Each row keeps the latest ``ts`` of its events, and
+    illegal times stay apart, so the business window and the raw layer's rules apply as they do to single rows.
     """
-    return rows.groupBy("user_id", day_number().alias("day"), "behavior").agg(F.count("*").alias("events"))
+    groups = rows.groupBy("user_id", day_number().alias("day"), "behavior", has_illegal_ts().alias("illegal"))
+    return groups.agg(F.max("ts").alias("ts"), F.count("*").alias("events")).drop("illegal")
 
 
 def funnel(rows: DataFrame, weight: str | None = None) -> DataFrame:
@@ -97,14 +101,25 @@ def best_categories(mart: DataFrame, limit: int = 20, min_share: Fraction = Frac
     return top(busy, limit, [F.desc("cvr"), "category_id"])
 
 
-def day_category_cube(events: DataFrame) -> DataFrame:
-    """``events`` and exact ``users`` for every subset of day, category and behaviour; null means all.
+def _user_cells(events: DataFrame) -> DataFrame:
+    """Each user's events of every behaviour per ``day`` and category, and for all days or categories (null)."""
+    cells = events.groupBy("user_id", day_number().alias("day"), "category_id").agg(*tally_behaviors())
+    # Unlike ``cube``, exploding lets Spark see that a user's rows still lie together, which saves a shuffle.
+    for dimension in ("day", "category_id"):
+        cells = cells.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
+    return cells.groupBy("user_id", "day", "category_id").agg(*(F.sum(name).alias(name) for name in BEHAVIORS))
 
-    Events are summed per user first, so the eightfold expansion works on far fewer rows.
+
+def day_category_cube(rows: DataFrame) -> DataFrame:
+    """Distinct ``events`` and exact ``users`` for every subset of day, category and behaviour; null means all.
+
+    The cube is first built for each user alone. Distinct users then add up like any other count.
     """
-    dimensions = ("day", "category_id", "behavior")
-    per_user = events.withColumn("day", day_number()).groupBy(*dimensions, "user_id").count()
-    cube = per_user.cube(*dimensions).agg(
-        F.sum("count").alias("events"), F.count_distinct("user_id").alias("users")
+    cells = per_account(rows.select(*EVENT_COLUMNS), whole=_user_cells, sliced=_user_cells)
+    counts = {name: F.col(name) for name in BEHAVIORS} | {None: sum(F.col(name) for name in BEHAVIORS)}
+    figures = (
+        F.struct(F.lit(name).alias("behavior"), F.sum(count).alias("events"), F.count_if(count > 0).alias("users"))
+        for name, count in counts.items()
     )
-    return cube.select(day_label().alias("dt"), "category_id", "behavior", "events", "users")
+    cube = cells.groupBy("day", "category_id").agg(F.array(*figures).alias("figures"))
+    return cube.select(day_label().alias("dt"), "category_id", F.inline("figures")).where(F.col("events") > 0)

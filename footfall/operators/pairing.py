@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.skew import join_summary
 from footfall.session import shuffle_width
 
 
@@ -17,7 +18,7 @@ def tiled_pairs(members: DataFrame, group: Sequence[str], member: str, tile_size
     """
     sizes = members.groupBy(*group).count().where(F.col("count") > 1)
     tiles = F.ceil(F.col("count") / tile_size)
-    placed = members.join(sizes, list(group)).select(
+    placed = join_summary(members, sizes, list(group)).select(
         *group,
         member,
         F.pmod(F.xxhash64(member), tiles).alias("tile"),

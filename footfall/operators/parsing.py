@@ -4,7 +4,7 @@ There are two readings on purpose. The lenient one keeps every row, so that qual
 dirt. The strict one knows no quoting, wants exactly five fields and can say why it refuses a line.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +24,20 @@ _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?[^,]*+'
 _DECLARED_FIELDS = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{0,{len(EVENT_COLUMNS) - 1}}}"
 
 
-def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
-    """Add the text ``fields`` of each line and the five typed event columns read from them."""
-    # Exploding a one-element array splits each line once. Under a plain projection,
-    # Spark would copy the split into every filter on a typed column.
-    split = lines.select("*", F.explode(F.array(fields)).alias("fields"))
-    typed = {}
-    for position, column in enumerate(EVENT_SCHEMA):
-        text = F.get("fields", position)
-        typed[column.name] = text if column.dataType == StringType() else parse_integer(text)
-    return split.withColumns(typed)
+def _computed_once(value: Column) -> Column:
+    """``value``, behind the explosion of a one-element array. Spark would copy a plain column into every filter."""
+    return F.explode(F.array(value))
+
+
+def _with_fields(lines: DataFrame, fields: Column, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """Add the text ``fields`` of each line and the typed event ``columns`` read from them."""
+    typed = lines.withColumn("fields", _computed_once(fields))
+    for name in columns:
+        text = F.get("fields", EVENT_COLUMNS.index(name))
+        value = text if EVENT_SCHEMA[name].dataType == StringType() else parse_integer(text)
+        # Jobs filter on these two. The others stay plain columns, which Spark skips if nothing needs them.
+        typed = typed.withColumn(name, _computed_once(value) if name in ("user_id", "ts") else value)
+    return typed
 
 
 def parse_csv(lines: DataFrame) -> DataFrame:
@@ -53,10 +57,10 @@ def parse_csv(lines: DataFrame) -> DataFrame:
     return typed.withColumn("behavior", F.when(F.col("behavior") != "", F.col("behavior")))
 
 
-def split_strictly(lines: DataFrame) -> DataFrame:
-    """Split the unpadded ``line`` at every comma; add the event columns and ``has_five_fields``."""
+def split_strictly(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """Split the unpadded ``line`` at every comma; add the event ``columns`` and ``has_five_fields``."""
     fields = F.split(strip_padding(F.col("line")), ",", len(EVENT_COLUMNS) + 1)
-    typed = _with_fields(lines, fields)
+    typed = _with_fields(lines, fields, columns)
     return typed.withColumn("has_five_fields", F.size("fields") == len(EVENT_COLUMNS)).drop("fields")
 
 

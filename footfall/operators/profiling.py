@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.calendar import day_label, day_number, is_datable
 from footfall.functions.events import has_illegal_behavior, has_illegal_ts, is_behavior, tally
+from footfall.operators.cleansing import in_window
 from footfall.operators.parsing import first_fault, split_strictly
 from footfall.operators.ranking import overall
 from footfall.schema import EVENT_COLUMNS, EVENT_KEY
@@ -115,6 +116,21 @@ def cleaning_losses(lines: DataFrame, window: BusinessWindow) -> DataFrame:
     return outcomes.withColumn("share", F.col("line_count") / file_lines)
 
 
+def completeness_by_load(feed: DataFrame, window: BusinessWindow) -> DataFrame:
+    """Per business day and load, the ``new_events`` that the load was first to bring, and the share known by then."""
+    events = in_window(feed, window).groupBy(*EVENT_KEY).agg(F.min(F.col("load_dt").cast("date")).alias("load"))
+    loads = events.groupBy(window.dt_of().alias("dt"), "load").agg(F.count("*").alias("new_events"))
+    day = Window.partitionBy("dt")
+    known = F.sum("new_events").over(day.orderBy("load"))
+    return loads.select(
+        "dt",
+        F.col("load").cast("string").alias("load_dt"),
+        "new_events",
+        known.alias("known_events"),
+        (known / F.sum("new_events").over(day)).alias("completeness"),
+    )
+
+
 def day_cut_comparison(rows: DataFrame) -> DataFrame:
     """Events, active users and purchases per date, with days cut in the business zone and at UTC."""
     cuts = F.create_map(F.lit("local"), day_number(), F.lit("utc"), day_number(offset_s=0))

@@ -55,12 +55,12 @@ class Check:
     passed: bool
 
 
-def raw_violations() -> list[Column]:
+def raw_violations(weight: str | None = None) -> list[Column]:
     """Aggregates that count the breaches of the raw layer's rules."""
     return [
-        F.count_if(F.col("user_id").isNull()).alias("null_users"),
-        F.count_if(has_illegal_behavior()).alias("bad_behaviors"),
-        F.count_if(has_illegal_ts()).alias("illegal_ts"),
+        tally(F.col("user_id").isNull(), weight).alias("null_users"),
+        tally(has_illegal_behavior(), weight).alias("bad_behaviors"),
+        tally(has_illegal_ts(), weight).alias("illegal_ts"),
     ]
 
 
@@ -74,10 +74,10 @@ def loses_too_much(lost: Column | int, total: Column | int) -> Column | bool:
     return lost * 100 >= total * LOSS_LIMIT_PERCENT
 
 
-def raw_profile(raw: DataFrame) -> DataFrame:
+def raw_profile(raw: DataFrame, weight: str | None = None) -> DataFrame:
     """One row: the raw layer's ``row_count``, distinct ``users`` and ``raw_violations``."""
     return raw.agg(
-        F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users"), *raw_violations()
+        tally(weight=weight).alias("row_count"), F.count_distinct("user_id").alias("users"), *raw_violations(weight)
     )
 
 

@@ -53,21 +53,13 @@ class TotalOrder:
         self._rows_before, self.size = self._carried_over(F.count("*"))
 
     def with_columns(self, **columns: Column) -> DataFrame:
-        """The rows with further columns, built from ``place``, ``tile`` and ``running_sum``."""
+        """The rows with further columns, built from ``place`` and ``running_sum``."""
         return self._rows.select(*self._columns, *(column.alias(name) for name, column in columns.items()))
 
     def place(self) -> Column:
         """The row's number in the whole table, from 1."""
         return self._rows_before + F.col("_row").bitwiseAND(2**_POSITION_BITS - 1) + 1
 
-    def tile(self, tiles: int) -> Column:
-        """SQL's ``ntile``: 1 to ``tiles``, with sizes that differ by at most one, larger first."""
-        small, larger_tiles = divmod(self.size, tiles)
-        before = self.place() - 1
-        in_larger = before < larger_tiles * (small + 1)
-        index = F.when(in_larger, before / (small + 1)).otherwise((before - larger_tiles) / max(small, 1))
-        return F.floor(index).cast("int") + 1
-
     def running_sum(self, column: str) -> Column:
         """The sum of an integer column from the first row through this one."""
         so_far = Window.partitionBy(self._partition).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
@@ -78,10 +70,5 @@ class TotalOrder:
         subtotals = dict(self._rows.groupBy(self._partition).agg(aggregate).collect())
         partitions = range(max(subtotals, default=0) + 1)
         *before, total = accumulate((subtotals.get(partition) or 0 for partition in partitions), initial=0)
+        # Thousands of numbers reach Spark much faster as one text than as one literal each.
         return F.from_json(F.lit(str(before)), "array<bigint>")[self._partition], total
-
-
-def with_ntile(rows: DataFrame, name: str, tiles: int, order: Order) -> DataFrame:
-    """Add the exact ``ntile`` over the whole table as column ``name``."""
-    ordered = TotalOrder(rows, order)
-    return ordered.with_columns(**{name: ordered.tile(tiles)})

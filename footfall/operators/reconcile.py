@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.calendar import local_date
 from footfall.functions.events import tally
 from footfall.operators.cleansing import build_detail, in_window
 from footfall.operators.counts import counts_for_day, counts_for_user
@@ -61,7 +60,7 @@ def compare_days(source: DataFrame, stored: DataFrame, window: BusinessWindow) -
 def compare_events(source: DataFrame, stored: DataFrame, window: BusinessWindow) -> DataFrame:
     """The events on which the stored detail differs from a clean build of ``source``, with the ``issue``."""
     is_stored = F.col("is_stored")
-    misfiled = ~F.col("dt").eqNullSafe(local_date())
+    misfiled = ~F.col("dt").eqNullSafe(window.dt_of())
     stacked = stored.select(*EVENT_COLUMNS, F.lit(True).alias("is_stored"), misfiled.alias("misfiled")).unionByName(
         in_window(source, window).select(*EVENT_COLUMNS, F.lit(False).alias("is_stored")),
         allowMissingColumns=True,

@@ -8,10 +8,10 @@ so ties go by ``user_id``: without that, scores would change with the physical o
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.calendar import day_number
+from footfall.functions.calendar import day_label, day_number
 from footfall.functions.events import is_behavior, tally
-from footfall.operators.ranking import overall, top_per_group, with_ntile
-from footfall.session import run_together
+from footfall.operators.ranking import overall, top_per_group
+from footfall.operators.tiles import tile_columns
 from footfall.sources.scratch import materialize
 
 QUINTILES = 5
@@ -37,26 +37,33 @@ def user_totals(rows: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
 
-def _segment() -> Column:
-    recent = F.col("r_score") <= 2
-    rules = {
-        HIGH_VALUE: recent & (F.col("f_score") <= 2),
-        CHURN_WARNING: recent & (F.col("f_score") >= 4),
-        HAS_BOUGHT: F.col("buy_cnt") > 0,
-    }
-    return F.coalesce(*(F.when(applies, name) for name, applies in rules.items()), F.lit(SILENT_BROWSER))
+def _identified(totals: DataFrame) -> DataFrame:
+    return totals.where(F.col("user_id").isNotNull())
+
+
+def _with_scores(users: DataFrame, tolerance: float = 0.0, **measures: str) -> DataFrame:
+    """Add the named quintile scores, each by its measure descending."""
+    scores = tile_columns(users, list(measures.values()), "user_id", QUINTILES, tolerance)
+    return users.withColumns(dict(zip(measures, scores)))
+
+
+def _segment(r_score: str = "r_score", f_score: str = "f_score", buys: str = "buy_cnt") -> Column:
+    """The first segment whose rule applies. The churn warning is for users who came lately but did little."""
+    recent = F.col(r_score) <= 2
+    return (
+        F.when(recent & (F.col(f_score) <= 2), HIGH_VALUE)
+        .when(recent & (F.col(f_score) >= 4), CHURN_WARNING)
+        .when(F.col(buys) > 0, HAS_BOUGHT)
+        .otherwise(SILENT_BROWSER)
+    )
 
 
 def score_totals(totals: DataFrame) -> DataFrame:
     """From ``user_totals`` to each user's recency in days, exact quintile scores and segment."""
     totals = materialize(totals, "user-totals")
-    recency = overall(totals, F.max("last_day")) - F.col("last_day")
-    users = totals.where(F.col("user_id").isNotNull()).select(
-        "user_id", recency.alias("recency_d"), "frequency", "buy_cnt"
-    )
-    users = with_ntile(users, "r_score", QUINTILES, ["recency_d", "user_id"])
-    users = with_ntile(users, "f_score", QUINTILES, [F.desc("frequency"), "user_id"])
-    return users.withColumn("segment", _segment())
+    users = _with_scores(_identified(totals), r_score="last_day", f_score="frequency")
+    recency = (overall(totals, F.max("last_day")) - F.col("last_day")).alias("recency_d")
+    return users.select("user_id", recency, "frequency", "buy_cnt", "r_score", "f_score", _segment().alias("segment"))
 
 
 def score_users(rows: DataFrame) -> DataFrame:
@@ -64,6 +71,16 @@ def score_users(rows: DataFrame) -> DataFrame:
     return score_totals(user_totals(rows.withColumn("day", day_number())))
 
 
+def approximate_scores(rows: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Each user's last date and frequency, with quintiles whose borders may be off by ``tolerance`` of the users.
+
+    Even a tie that holds most users is still split, and no score ever falls along the order.
+    """
+    totals = materialize(user_totals(_identified(rows).withColumn("day", day_number())), "user-totals")
+    users = _with_scores(totals, tolerance, r_score="last_day", f_score="frequency")
+    return users.select("user_id", day_label("last_day").alias("last_dt"), "frequency", "r_score", "f_score")
+
+
 def segment_summary(scored: DataFrame) -> DataFrame:
     """Each segment's ``users`` with their mean events ``avg_acts`` and mean purchases ``avg_buys``."""
     means = {"avg_acts": ("frequency", 1), "avg_buys": ("buy_cnt", 2)}
@@ -73,18 +90,34 @@ def segment_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def segment_migration(early_rows: DataFrame, all_rows: DataFrame) -> DataFrame:
-    """``users`` per pair of early and late segment, and their ``share`` of the early one."""
-    early, late = run_together(
-        all_rows.sparkSession, lambda: score_users(early_rows), lambda: score_users(all_rows)
+def segment_migration(rows: DataFrame, snapshot_day: int) -> DataFrame:
+    """``users`` per pair of segments, as of ``snapshot_day`` and now, and their ``share`` of the earlier one.
+
+    One aggregation yields the totals of both snapshots side by side, so users never have to be joined.
+    """
+    day, is_buy = day_number(), is_behavior("buy")
+    early = day <= snapshot_day
+    totals = _identified(rows).groupBy("user_id")
+    totals = totals.agg(
+        F.max(day).alias("last_day"),
+        F.count("*").alias("frequency"),
+        F.count_if(is_buy).alias("buy_cnt"),
+        F.max(F.when(early, day)).alias("early_last_day"),
+        F.sum(F.when(early, 1)).alias("early_frequency"),
+        F.count_if(early & is_buy).alias("early_buy_cnt"),
     )
-    moves = (
-        late.select("user_id", F.col("segment").alias("to_segment"))
-        .join(early.select("user_id", F.col("segment").alias("from_segment")), "user_id", "left")
-        .fillna({"from_segment": NEW_USER})
-        .groupBy("from_segment", "to_segment")
-        .agg(F.count("*").alias("users"))
+    users = _with_scores(
+        materialize(totals, "user-snapshots"),
+        r_score="last_day",
+        f_score="frequency",
+        early_r_score="early_last_day",
+        early_f_score="early_frequency",
     )
+    early_segment = _segment("early_r_score", "early_f_score", "early_buy_cnt")
+    moves = users.groupBy(
+        F.when(F.col("early_frequency").isNull(), NEW_USER).otherwise(early_segment).alias("from_segment"),
+        _segment().alias("to_segment"),
+    ).agg(F.count("*").alias("users"))
     return moves.withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy("from_segment")))
 
 

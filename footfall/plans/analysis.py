@@ -11,7 +11,7 @@ from footfall.operators.cleansing import in_window
 from footfall.operators.ranking import overall
 from footfall.session import run_together
 from footfall.sources.raw import read_raw
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import materialize, temporary_folders
 from footfall.sources.sinks import preview, write_json_report
 from footfall.window import BusinessWindow
 
@@ -39,20 +39,27 @@ def _report_segments(activity: DataFrame, path: str) -> DataFrame:
     return write_json_report(rfm.segment_summary(scored), path, ["segment"])
 
 
-def run_analysis(spark: SparkSession, csv_folder: str, output: str, window: BusinessWindow) -> Analysis:
-    """Write ``funnel``, ``rfm_segments`` and ``daily`` under ``output``, as one JSON file each.
-
-    All rows of the window count, repeats included. The text is parsed once, into counts per user,
-    day and behaviour, from which all reports follow.
-    """
-    activity = materialize(marts.user_day_activity(in_window(read_raw(spark, csv_folder), window)), "activity")
+def analyse_activity(activity: DataFrame, output: str, window: BusinessWindow) -> Analysis:
+    """Write the three reports under ``output`` from a stored ``user_day_activity``."""
+    kept = in_window(activity, window)
     (funnel, headline), segments, daily = run_together(
-        spark,
-        lambda: _report_funnel(activity, f"{output}/funnel"),
-        lambda: _report_segments(activity, f"{output}/rfm_segments"),
-        lambda: write_json_report(marts.daily_overview(activity, "events"), f"{output}/daily", ["dt"]),
+        activity.sparkSession,
+        lambda: _report_funnel(kept, f"{output}/funnel"),
+        lambda: _report_segments(kept, f"{output}/rfm_segments"),
+        lambda: write_json_report(marts.daily_overview(kept, "events"), f"{output}/daily", ["dt"]),
     )
     log.info("analysis: %s", headline.asDict())
     for title, report in {"funnel": funnel, "segments": segments, "daily metrics": daily}.items():
         preview(title, report)
     return Analysis(funnel, segments, daily, headline)
+
+
+def run_analysis(spark: SparkSession, csv_folder: str, output: str, window: BusinessWindow) -> Analysis:
+    """Write ``funnel``, ``rfm_segments`` and ``daily`` under ``output``, as one JSON file each.
+
+    All rows of the window count, repeats included. The text is parsed once, into counts per user,
+    day and behaviour, from which all reports follow.
+    """
+    with temporary_folders(spark):
+        activity = materialize(marts.user_day_activity(read_raw(spark, csv_folder)), "activity")
+        return analyse_activity(activity, output, window)

@@ -5,18 +5,24 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from footfall.functions.events import tally
 from footfall.operators import counts
+from footfall.schema import BEHAVIORS, extended
 from footfall.session import run_together
 from footfall.sources.raw import read_lines
 from footfall.sources.releases import current_release, draft_release
 from footfall.sources.scratch import materialize
 from footfall.sources.sinks import write_tsv
 from footfall.sources.tables import read_tsv
+from footfall.sources.totals import RunningTotals
 
 log = logging.getLogger(__name__)
 
+_DAILY_ORDER = ("dt", "behavior")
+_USER_COUNT_SCHEMA = extended(StructType(), user_id=LongType(), **dict.fromkeys(BEHAVIORS, LongType()))
+
 
 class Export(NamedTuple):
     """Exported counts as read back, and their number of rows."""
@@ -25,6 +31,14 @@ class Export(NamedTuple):
     row_count: int
 
 
+class BothExports(NamedTuple):
+    """The counts by day and by user, and the number of ``lines`` that were read, malformed ones included."""
+
+    daily: Export
+    users: Export
+    lines: int
+
+
 class Merged(NamedTuple):
     """Totals, and the number of damaged lines that they leave out."""
 
@@ -42,7 +56,7 @@ def _export(rows: DataFrame, path: str, unit: str, order_by: tuple[str, ...] = (
 
 def export_daily_counts(spark: SparkSession, raw_zone: str, path: str) -> Export:
     """Count raw lines per day and behaviour, over all dates, into sorted TSV."""
-    return _export(counts.count_by_day(read_lines(spark, raw_zone)), path, "daily counts", ("dt", "behavior"))
+    return _export(counts.count_by_day(read_lines(spark, raw_zone)), path, "daily counts", _DAILY_ORDER)
 
 
 def export_user_counts(spark: SparkSession, raw_zone: str, path: str) -> Export:
@@ -50,6 +64,18 @@ def export_user_counts(spark: SparkSession, raw_zone: str, path: str) -> Export:
     return _export(counts.count_by_user(read_lines(spark, raw_zone)), path, "users")
 
 
+def export_both_counts(spark: SparkSession, raw_zone: str, daily_path: str, user_path: str) -> BothExports:
+    """The exports by day and by user from a single pass over the raw lines."""
+    subtotals = materialize(counts.line_subtotals(read_lines(spark, raw_zone)), "line-subtotals")
+    daily, users, lines = run_together(
+        spark,
+        lambda: _export(counts.sum_by_day(subtotals), daily_path, "daily counts", _DAILY_ORDER),
+        lambda: _export(counts.sum_by_user(subtotals), user_path, "users"),
+        lambda: subtotals.agg(tally(F.col("per_user"), "lines")).first()[0],
+    )
+    return BothExports(daily, users, lines)
+
+
 def merge_daily_subtotals(lines: DataFrame, path: str) -> Merged:
     """Sum day and behaviour subtotals into sorted TSV."""
     sums = materialize(counts.sum_daily_subtotals(lines), "daily-subtotals")
@@ -57,7 +83,7 @@ def merge_daily_subtotals(lines: DataFrame, path: str) -> Merged:
     totals = sums.where(~damaged).drop("lines")
     _, skipped = run_together(
         lines.sparkSession,
-        lambda: write_tsv(totals, path, ("dt", "behavior")),
+        lambda: write_tsv(totals, path, _DAILY_ORDER),
         lambda: sums.agg(tally(damaged, "lines")).first()[0],
     )
     log.info("skipped %d damaged subtotal lines", skipped)
@@ -65,23 +91,23 @@ def merge_daily_subtotals(lines: DataFrame, path: str) -> Merged:
 
 
 def fold_user_subtotals(lines: DataFrame, root: str) -> Merged:
-    """Add whole files of per-user subtotals to the totals stored under ``root``.
+    """Upsert whole files of per-user subtotals into the totals stored under ``root``.
 
     The totals are published together with the list of files in them, so a file
     counts once however often it is offered and wherever an earlier run stopped.
     """
     spark = lines.sparkSession
+    totals = RunningTotals(spark, root, _USER_COUNT_SCHEMA, lambda rows: counts.sum_counts(rows, ["user_id"]))
     current, draft = current_release(spark, root), draft_release(spark, root)
-    old_totals, old_files = (current.read(name) if current else None for name in ("totals", "files"))
+    old_files = current.read("files") if current else None
     subtotals = counts.parse_user_subtotals(lines.join(old_files, "file_name", "anti") if current else lines)
-    new_totals = counts.sum_user_subtotals(subtotals)
     new_files = subtotals.select("file_name", F.col("user_id").isNull().cast("bigint").alias("skipped_lines"))
-    totals, applied = run_together(
+    _, applied = run_together(
         spark,
-        lambda: draft.write("totals", counts.add_counts(old_totals, new_totals, ["user_id"])),
+        lambda: totals.upsert(counts.sum_user_subtotals(subtotals), draft),
         lambda: draft.write("files", counts.add_counts(old_files, new_files, ["file_name"])),
     )
     draft.publish()
     skipped = applied.agg(tally(weight="skipped_lines")).first()[0]
     log.info("skipped %d damaged subtotal lines in all files so far", skipped)
-    return Merged(totals, skipped)
+    return Merged(totals.read(), skipped)

@@ -71,10 +71,14 @@ def run_gate(
     window: BusinessWindow,
     anchors: Anchors,
     report_path: str,
+    raw_weight: str | None = None,
 ) -> GateReport:
-    """Check the three tables and write the JSON report, whatever the outcome. See ``GateReport.enforce``."""
+    """Check the three tables and write the JSON report, whatever the outcome. See ``GateReport.enforce``.
+
+    If ``raw`` is already summed, ``raw_weight`` names the column that tells how many rows each stands for.
+    """
     spark = raw.sparkSession
-    profiles = (quality.raw_profile(raw), quality.detail_profile(detail), quality.funnel_profile(funnel_mart))
+    profiles = quality.raw_profile(raw, raw_weight), quality.detail_profile(detail), quality.funnel_profile(funnel_mart)
     raw_row, detail_row, funnel_row = run_together(spark, *(profile.first for profile in profiles))
     checks = quality.evaluate_checks(raw_row, detail_row, funnel_row, window, anchors)
     report = GateReport(checks, raw_row.row_count, detail_row.row_count)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from footfall.functions.calendar import local_date
 from footfall.operators import marts, quality
 from footfall.operators.cleansing import first_copy, in_window, same_event
 from footfall.operators.counts import add_counts
@@ -20,7 +19,7 @@ from footfall.session import run_together
 from footfall.sources.detail import days_of, on_days
 from footfall.sources.releases import current_release, draft_release, read_published
 from footfall.sources.scratch import materialize
-from footfall.sources.sinks import write_partitions, write_table
+from footfall.sources.sinks import by_day, write_partitions, write_table
 from footfall.sources.tables import read_table
 from footfall.window import BusinessWindow
 
@@ -94,10 +93,10 @@ class GatedDetail:
 
     def _unseen(self, loads: DataFrame) -> DataFrame:
         """The events not yet published, each under the first of ``loads`` that has it."""
-        rows = in_window(loads, self.window).withColumn("dt", local_date())
-        events = rows.groupBy(*EVENT_KEY).agg(*first_copy("load_dt")).withColumn("dt", local_date())
+        rows = in_window(loads, self.window).withColumn("dt", self.window.dt_of())
+        events = rows.groupBy(*EVENT_KEY).agg(*first_copy("load_dt")).withColumn("dt", self.window.dt_of())
         published = self.read().where(on_days(days_of(rows)))
-        return events.join(published, same_event(events, published), "anti")
+        return by_day(events.join(published, same_event(events, published), "anti"))
 
 
 def _category_changes(known: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def _category_changes(known: DataFrame, incoming: DataFrame) -> DataFrame:
         F.bool_or("known").alias("known"),
     )
     unchanged = F.col("known") & F.col("category_id").eqNullSafe(F.col("old_category_id"))
-    return events.where(~unchanged).withColumn("dt", local_date())
+    return events.where(~unchanged)
 
 
 def update_category_mart(feed: DataFrame, root: str, window: BusinessWindow) -> DataFrame:
@@ -124,11 +123,12 @@ def update_category_mart(feed: DataFrame, root: str, window: BusinessWindow) ->
     current, draft = current_release(spark, f"{root}/mart"), draft_release(spark, f"{root}/mart")
     applied = current.notes["loads"] if current else []
     pending = feed.where(~F.col("load_dt").isin(applied))
-    incoming = in_window(pending, window).where(F.col("behavior").isNotNull()).withColumn("dt", local_date())
+    incoming = in_window(pending, window).where(F.col("behavior").isNotNull()).withColumn("dt", window.dt_of())
     loads, days = run_together(spark, lambda: _names(pending, "load_dt"), lambda: days_of(incoming))
     known = read_table(spark, f"{root}/changes", _CHANGE_SCHEMA)
     known = known.where(on_days(days) & (F.col("increment") < draft.number))
-    changes = write_table(_category_changes(known, incoming), f"{root}/changes/increment={draft.number}", ["dt"])
+    changes = by_day(_category_changes(known, incoming).withColumn("dt", window.dt_of()))
+    changes = write_table(changes, f"{root}/changes/increment={draft.number}", ["dt"])
     arrivals = changes.select("category_id", "behavior", F.lit(1).alias("sign"))
     departures = changes.where("known").select("old_category_id", "behavior", F.lit(-1))
     difference = marts.category_mart(arrivals.union(departures), "sign").drop("cvr")

@@ -7,13 +7,12 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.calendar import local_date
 from footfall.functions.events import is_not_true
 from footfall.operators.cleansing import build_detail, in_window, same_event
 from footfall.schema import DETAIL_SCHEMA, EVENT_KEY
 from footfall.sources.detail import DETAIL_TABLE, DetailTable, days_of, on_days
 from footfall.sources.scratch import materialize
-from footfall.sources.sinks import write_partitions, write_table, write_tsv
+from footfall.sources.sinks import by_day, write_partitions, write_table, write_tsv
 from footfall.window import BusinessWindow
 
 
@@ -50,8 +49,8 @@ def backfill_days(table: DetailTable, source: DataFrame, days: Collection[str],
     table.finish_rewrite()
     spans = (BusinessWindow.between(day, day).holds_ts() for day in days)
     rows = in_window(source, window).where(reduce(or_, spans, F.lit(False)))
-    write_partitions(build_detail(rows, window), table.path, ["dt"])
-    table.drop_days(set(days) - days_of(rows.withColumn("dt", local_date())))
+    write_partitions(by_day(build_detail(rows, window)), table.path, ["dt"])
+    table.drop_days(set(days) - days_of(rows.withColumn("dt", window.dt_of())))
 
 
 def drop_stale_days(table: DetailTable, window: BusinessWindow) -> DataFrame:
@@ -88,8 +87,8 @@ def repair(table: DetailTable, quarantine: str, window: BusinessWindow) -> DataF
     repaired = events.agg(
         F.min("category_id").alias("category_id"),
         F.count("*").alias("copies"),
-        F.bool_or(~F.col("dt").eqNullSafe(local_date())).alias("moved"),
-    ).withColumn("dt", local_date())
+        F.bool_or(~F.col("dt").eqNullSafe(window.dt_of())).alias("moved"),
+    ).withColumn("dt", window.dt_of())
     days = table.days() | {date.isoformat() for date in window.dates}
     return table.replace_days(repaired.select(*DETAIL_SCHEMA.names, "copies", "moved"), days)
 

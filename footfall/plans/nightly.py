@@ -3,19 +3,22 @@
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.marts import user_day_activity
 from footfall.operators.quality import PASS, Anchors
-from footfall.plans.analysis import run_analysis
-from footfall.plans.counts import export_daily_counts, export_user_counts
+from footfall.plans.analysis import analyse_activity
+from footfall.plans.counts import export_both_counts
 from footfall.plans.gate import GateReport, run_gate
 from footfall.plans.warehouse import FUNNEL_MART, MARTS, Warehouse
 from footfall.session import run_together
 from footfall.sources import files
-from footfall.sources.raw import land_lines, read_lines, read_raw
-from footfall.sources.releases import Release
+from footfall.sources.raw import land_lines, register_raw
+from footfall.sources.scratch import materialize, temporary_folders
 from footfall.window import BusinessWindow
 
+_DAILY_COUNTS, _USER_COUNTS = "daily_behavior_counts", "user_behavior_counts"
+
 
 @dataclass(frozen=True)
 class NightlyRun:
@@ -25,11 +28,10 @@ class NightlyRun:
     summary: DataFrame
 
 
-def _stage_and_check(raw: DataFrame, root: str, window: BusinessWindow, anchors: Anchors) -> tuple[Release, GateReport]:
-    warehouse = Warehouse(raw.sparkSession, root)
-    marts = warehouse.stage(raw, window)
-    report = run_gate(raw, warehouse.detail.read(), marts.read(FUNNEL_MART), window, anchors, f"{root}/dq_report.json")
-    return marts, report
+def _write_summary(spark: SparkSession, row_counts: dict[str, int], verdict: str, path: str) -> DataFrame:
+    records = ({"output": name, "row_count": rows, "verdict": verdict} for name, rows in row_counts.items())
+    files.write_text(spark, path, "\n".join(map(json.dumps, records)))
+    return spark.read.json(path, "output string, row_count bigint, verdict string")
 
 
 def run_nightly(lines: DataFrame, root: str, window: BusinessWindow, anchors: Anchors = Anchors()) -> NightlyRun:
@@ -38,28 +40,36 @@ def run_nightly(lines: DataFrame, root: str, window: BusinessWindow, anchors: An
     The marts become visible only if the gate passes; otherwise readers keep the earlier ones. Every other
     output is written either way, to show what went wrong. Each step replaces its earlier output,
     so after a stop the job is simply run again.
+
+    The landed text is read three times: for the detail, for both count exports, and for the
+    per-user activity that serves the analysis and the checks of the raw layer.
     """
     spark, raw_zone = lines.sparkSession, f"{root}/raw"
     land_lines(lines, raw_zone)
-    (marts, report), _, daily, users, landed = run_together(
-        spark,
-        lambda: _stage_and_check(read_raw(spark, raw_zone), root, window, anchors),
-        lambda: run_analysis(spark, raw_zone, f"{root}/analysis", window),
-        lambda: export_daily_counts(spark, raw_zone, f"{root}/daily_behavior_counts"),
-        lambda: export_user_counts(spark, raw_zone, f"{root}/user_behavior_counts"),
-        read_lines(spark, raw_zone).count,
-    )
+    raw, warehouse = register_raw(spark, raw_zone), Warehouse(spark, root)
+    with temporary_folders(spark):
+        marts, activity, counts = run_together(
+            spark,
+            lambda: warehouse.stage(raw, window),
+            lambda: materialize(user_day_activity(raw), "activity"),
+            lambda: export_both_counts(spark, raw_zone, f"{root}/{_DAILY_COUNTS}", f"{root}/{_USER_COUNTS}"),
+        )
+        detail, funnel = warehouse.detail.read(), marts.read(FUNNEL_MART)
+        report, _, *mart_rows = run_together(
+            spark,
+            lambda: run_gate(activity, detail, funnel, window, anchors, f"{root}/dq_report.json", raw_weight="events"),
+            lambda: analyse_activity(activity, f"{root}/analysis", window),
+            *(marts.read(name).count for name in MARTS),
+        )
+    if report.verdict == PASS:
+        marts.publish()
     row_counts = {
-        "raw": landed,
-        "daily_behavior_counts": daily.row_count,
-        "user_behavior_counts": users.row_count,
+        "raw": counts.lines,
+        _DAILY_COUNTS: counts.daily.row_count,
+        _USER_COUNTS: counts.users.row_count,
         "ods": report.raw_rows,
         "dwd": report.detail_rows,
-        **dict(zip(MARTS, run_together(spark, *(marts.read(name).count for name in MARTS)))),
+        **dict(zip(MARTS, mart_rows)),
         "dq_report": len(report.checks),
     }
-    if report.verdict == PASS:
-        marts.publish()
-    summary = [{"output": name, "row_count": rows, "verdict": report.verdict} for name, rows in row_counts.items()]
-    files.write_text(spark, f"{root}/summary.json", "\n".join(map(json.dumps, summary)))
-    return NightlyRun(report, spark.read.json(f"{root}/summary.json", "output string, row_count bigint, verdict string"))
+    return NightlyRun(report, _write_summary(spark, row_counts, report.verdict, f"{root}/summary.json"))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import marts
 from footfall.operators.cleansing import build_detail
+from footfall.schema import DETAIL_SCHEMA
 from footfall.session import run_together
 from footfall.sources.detail import DETAIL_TABLE, DetailTable
+from footfall.sources.metastore import declare_table
 from footfall.sources.raw import register_raw
-from footfall.sources.releases import Release, draft_release, read_published
+from footfall.sources.releases import Release, draft_release, published_release, read_published
 from footfall.window import BusinessWindow
 
 FUNNEL_MART, DAILY_MART, CATEGORY_MART = "ads_funnel", "ads_daily", "ads_category_top"
@@ -42,7 +44,14 @@ class Warehouse:
         return read_published(self.spark, self._marts, name)
 
     def register(self) -> None:
-        """Make the detail and the published marts queryable by SQL under their names."""
+        """Make the detail and the published marts queryable by this session's SQL under their names."""
         self.detail.read().createOrReplaceTempView(DETAIL_TABLE)
         for name in MARTS:
             self.mart(name).createOrReplaceTempView(name)
+
+    def declare(self, database: str) -> None:
+        """Enter the detail and the published marts in the catalog. Repeat it after each publication."""
+        declare_table(self.spark, database, DETAIL_TABLE, DETAIL_SCHEMA, self.detail.path, ["dt"])
+        release = published_release(self.spark, self._marts)
+        for name in MARTS:
+            declare_table(self.spark, database, name, release.read(name).schema, release.path_of(name))

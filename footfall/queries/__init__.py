@@ -1,8 +1,9 @@
 """Ready-made runs of the library's jobs and analyses over a folder of input tables.
 
-Every query is a function of ``(spark, data_dir)`` that covers the default business window and returns a
-DataFrame. One that writes tables does so in a fresh folder under ``spark.checkpoint.dir``.
+Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. It covers the business window
+of the setting ``spark.footfall.window``, or else the default one. A query that writes tables does so
+in a fresh folder under ``spark.checkpoint.dir`` and leaves its input untouched.
 
 Where plain SQL can state a result, it stands below the query as a ``*_SQL`` constant in DuckDB's dialect.
-It is written for clarity rather than scale, and the tests hold the query to it.
+It is written for the default window and for clarity rather than scale, and the tests hold the query to it.
 """

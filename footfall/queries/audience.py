@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import audience
 from footfall.queries.inputs import BUSINESS_DAYS, EVENTS, log_events, log_valid_rows
-from footfall.window import DEFAULT_WINDOW
+from footfall.window import window_of
 
 
 def active_user_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, new, lost, trailing-week and cumulative active users, with stickiness."""
-    return audience.activity_trend(log_valid_rows(spark, data_dir), DEFAULT_WINDOW)
+    return audience.activity_trend(log_valid_rows(spark, data_dir), window_of(spark))
 
 
 ACTIVE_USER_TREND_SQL = f"""
@@ -25,7 +25,7 @@ FROM known GROUP BY day"""
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users come back, and buy, on each day after they were first seen."""
-    return audience.cohort_retention(log_valid_rows(spark, data_dir), DEFAULT_WINDOW)
+    return audience.cohort_retention(log_valid_rows(spark, data_dir), window_of(spark))
 
 
 RETENTION_COHORTS_SQL = f"""
@@ -56,7 +56,7 @@ FROM shown GROUP BY ALL"""
 
 def hourly_weekend_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend against weekday traffic for each local hour and behaviour."""
-    return audience.weekend_uplift(log_events(spark, data_dir), DEFAULT_WINDOW)
+    return audience.weekend_uplift(log_events(spark, data_dir), window_of(spark))
 
 
 HOURLY_WEEKEND_UPLIFT_SQL = f"""
@@ -70,7 +70,7 @@ FROM grid LEFT JOIN timed USING (hour_of_day, behavior) GROUP BY grid.hour_of_da
 
 def crawler_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose pace or daily volume suggests a robot that distorts the metrics."""
-    return audience.fast_accounts(log_events(spark, data_dir))
+    return audience.fast_accounts(log_valid_rows(spark, data_dir))
 
 
 CRAWLER_SUSPECTS_SQL = f"""
@@ -82,3 +82,19 @@ paced AS (
 SELECT user_id, count(*) AS events, count(*) FILTER (behavior = 'buy') AS buys, max(in_minute) AS peak_minute,
     max(in_day) AS peak_day, count(*) / (SELECT count(*) FROM paced) AS traffic_share
 FROM paced GROUP BY user_id HAVING peak_minute >= 30 OR peak_day >= 1000"""
+
+
+def crawler_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's traffic comes from suspected robots, and the purchase rate with and without them.
+
+    Robots view much and buy little, so a new one looks like a drop in conversion.
+    """
+    return audience.fast_traffic(log_valid_rows(spark, data_dir))
+
+
+CRAWLER_IMPACT_SQL = f"""
+WITH {EVENTS}, marked AS (SELECT *, user_id IN (SELECT user_id FROM ({CRAWLER_SUSPECTS_SQL})) AS suspect FROM events)
+SELECT day::VARCHAR AS dt, count(*) AS events, count(*) FILTER (behavior = 'buy') AS buys,
+    count(DISTINCT user_id) FILTER (suspect) AS suspects, count(*) FILTER (suspect) AS suspect_events,
+    buys / count(*) AS buy_rate, avg((behavior = 'buy')::INT) FILTER (NOT suspect) AS clean_buy_rate
+FROM marked GROUP BY day"""

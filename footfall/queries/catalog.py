@@ -7,8 +7,8 @@ from footfall.queries.inputs import (
     CATEGORIZED_EVENTS,
     EVENTS,
     IN_WINDOW,
+    LOG_ROWS,
     log_categorized_events,
-    log_events,
     log_rows,
     log_valid_rows,
 )
@@ -33,7 +33,7 @@ FROM items WHERE buys > 0 QUALIFY place <= 10"""
 
 def item_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue ranked by purchases and split into head, middle and long tail."""
-    return catalog.abc_classes(log_events(spark, data_dir))
+    return catalog.abc_classes(log_valid_rows(spark, data_dir))
 
 
 ITEM_ABC_CLASSES_SQL = f"""
@@ -63,6 +63,27 @@ SELECT item_id, count(DISTINCT category_id) AS categories, count(*) AS row_count
 FROM labelled GROUP BY item_id HAVING categories > 1"""
 
 
+def item_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item dimension that the log lacks: which category each item belonged to, from when and until when.
+
+    The current version has no end. With it, past events can be reported under today's categories or their own.
+    """
+    return catalog.category_history(log_rows(spark, data_dir))
+
+
+ITEM_CATEGORY_HISTORY_SQL = f"""
+WITH {LOG_ROWS},
+days AS (
+    SELECT item_id, day, category_id FROM log_rows WHERE item_id IS NOT NULL AND category_id IS NOT NULL
+    GROUP BY item_id, day, category_id
+    QUALIFY 1 = row_number() OVER (PARTITION BY item_id, day ORDER BY count(*) DESC, category_id)),
+changes AS (
+    SELECT * FROM days QUALIFY category_id IS DISTINCT FROM lag(category_id) OVER (PARTITION BY item_id ORDER BY day))
+SELECT item_id, (row_number() OVER history)::INT AS version, category_id, day::VARCHAR AS valid_from,
+    (lead(day) OVER history)::VARCHAR AS valid_to
+FROM changes WINDOW history AS (PARTITION BY item_id ORDER BY day)"""
+
+
 def category_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a category's share of traffic jumps or collapses against its usual share."""
     return catalog.traffic_anomalies(log_categorized_events(spark, data_dir))

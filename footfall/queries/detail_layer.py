@@ -16,7 +16,7 @@ from footfall.queries.inputs import (
 from footfall.sources.detail import DETAIL_TABLE, DetailTable
 from footfall.sources.scratch import new_folder
 from footfall.sources.tables import load_table
-from footfall.window import DEFAULT_WINDOW, BusinessWindow
+from footfall.window import window_of, BusinessWindow
 
 FIRST_UNMERGED_LOAD = "2017-12-03"
 BACKFILL_DAYS = ("2017-11-29", "2017-11-30", "2017-12-03")
@@ -38,7 +38,7 @@ def detail_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newest loads of the feed into the stored detail, and return the table."""
     table = writable_detail(spark, data_dir)
     loads = load_table(spark, data_dir, "behavior_feed").where(F.col("load_dt") >= FIRST_UNMERGED_LOAD)
-    maintenance.merge_loads(table, loads, DEFAULT_WINDOW)
+    maintenance.merge_loads(table, loads, window_of(spark))
     return table.read()
 
 
@@ -54,7 +54,7 @@ def detail_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute three days of the stored detail from the feed, and return the table."""
     table = writable_detail(spark, data_dir)
     feed = load_table(spark, data_dir, "behavior_feed")
-    maintenance.backfill_days(table, feed, BACKFILL_DAYS, DEFAULT_WINDOW)
+    maintenance.backfill_days(table, feed, BACKFILL_DAYS, window_of(spark))
     return table.read()
 
 
@@ -67,7 +67,7 @@ SELECT * FROM stored_detail WHERE (dt IN {BACKFILL_DAYS}) IS NOT TRUE"""
 
 def stale_partition_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the stored detail's partitions outside the window; lists kept, dropped and missing days."""
-    return maintenance.drop_stale_days(writable_detail(spark, data_dir), DEFAULT_WINDOW)
+    return maintenance.drop_stale_days(writable_detail(spark, data_dir), window_of(spark))
 
 
 STALE_PARTITION_DROP_SQL = f"""
@@ -81,7 +81,7 @@ FROM sizes FULL JOIN business_days ON dt = day::VARCHAR"""
 def detail_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the stored detail in place; returns its events with what was done to each."""
     table = writable_detail(spark, data_dir)
-    return maintenance.repair(table, new_folder(spark, "quarantine"), DEFAULT_WINDOW)
+    return maintenance.repair(table, new_folder(spark, "quarantine"), window_of(spark))
 
 
 DETAIL_REPAIR_SQL = f"""

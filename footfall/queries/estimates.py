@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import lookalikes, sketches
+from footfall.operators import lookalikes, rfm, sketches
 from footfall.queries.inputs import log_categorized_events, log_events, log_rows, log_valid_rows
 from footfall.sources.scratch import new_folder
 from footfall.sources.sinks import write_table
 from footfall.sources.tables import load_table
-from footfall.window import DEFAULT_WINDOW
+from footfall.window import window_of
 
 
 def approx_funnel_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per day and behaviour, and estimate every range's funnel from those alone."""
     summaries = write_table(sketches.daily_summaries(log_events(spark, data_dir)), new_folder(spark, "sketches"))
-    return sketches.funnel_over_ranges(summaries, DEFAULT_WINDOW)
+    return sketches.funnel_over_ranges(summaries, window_of(spark))
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-equal RFM quintiles for a user base too large to rank."""
-    return sketches.approximate_scores(log_rows(spark, data_dir))
+    return rfm.approximate_scores(log_rows(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from footfall.sources.detail import DetailTable
 from footfall.sources.raw import land_lines
 from footfall.sources.scratch import new_folder
 from footfall.sources.tables import load_table
-from footfall.window import DEFAULT_WINDOW
+from footfall.window import window_of
 
 IN_WINDOW = "ts BETWEEN 1511539200 AND 1512316799"
 DATABLE = "ts BETWEEN -62135596800 AND 253402271999"
@@ -43,7 +43,7 @@ def sql_same_event(left: str, right: str) -> str:
 
 def log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's rows inside the window, repeats and dirt included."""
-    return cleansing.in_window(load_table(spark, data_dir, "behavior_log"), DEFAULT_WINDOW)
+    return cleansing.in_window(load_table(spark, data_dir, "behavior_log"), window_of(spark))
 
 
 LOG_ROWS = f"log_rows AS (SELECT *, {sql_day()} AS day FROM behavior_log WHERE {IN_WINDOW})"
@@ -51,7 +51,7 @@ LOG_ROWS = f"log_rows AS (SELECT *, {sql_day()} AS day FROM behavior_log WHERE {
 
 def log_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail layer of the log."""
-    return cleansing.build_detail(load_table(spark, data_dir, "behavior_log"), DEFAULT_WINDOW)
+    return cleansing.build_detail(load_table(spark, data_dir, "behavior_log"), window_of(spark))
 
 
 def sql_detail(source: str) -> str:
@@ -63,12 +63,12 @@ def sql_detail(source: str) -> str:
 
 def log_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's rows inside the window that have a user, an item and a known behaviour."""
-    return cleansing.valid_rows(load_table(spark, data_dir, "behavior_log"), DEFAULT_WINDOW)
+    return cleansing.valid_rows(load_table(spark, data_dir, "behavior_log"), window_of(spark))
 
 
 def log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct events among ``log_valid_rows``."""
-    return cleansing.valid_events(load_table(spark, data_dir, "behavior_log"), DEFAULT_WINDOW)
+    return cleansing.valid_events(load_table(spark, data_dir, "behavior_log"), window_of(spark))
 
 
 EVENTS = f"""events AS (
@@ -76,9 +76,14 @@ EVENTS = f"""events AS (
     WHERE {IN_WINDOW} AND {KNOWN} AND user_id IS NOT NULL AND item_id IS NOT NULL)"""
 
 
+def log_categorized_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``log_valid_rows`` that name a category."""
+    return cleansing.categorized_rows(load_table(spark, data_dir, "behavior_log"), window_of(spark))
+
+
 def log_categorized_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct events among ``log_valid_rows`` that name a category."""
-    return cleansing.categorized_events(load_table(spark, data_dir, "behavior_log"), DEFAULT_WINDOW)
+    """The distinct events among ``log_categorized_rows``."""
+    return cleansing.categorized_events(load_table(spark, data_dir, "behavior_log"), window_of(spark))
 
 
 CATEGORIZED_EVENTS = f"""events AS (

@@ -24,13 +24,13 @@ from footfall.queries.raw_layer import DAILY_BEHAVIOR_COUNTS_SQL, USER_BEHAVIOR_
 from footfall.queries.segments import SEGMENT_SUMMARY, sql_scores
 from footfall.sources.scratch import new_folder
 from footfall.sources.tables import load_table
-from footfall.window import DEFAULT_WINDOW
+from footfall.window import window_of
 
 
 def daily_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job on the delivered files; returns each output's rows and the gate's verdict."""
     lines = load_table(spark, data_dir, "behavior_lines")
-    return run_nightly(lines, new_folder(spark, "lakehouse"), DEFAULT_WINDOW).summary
+    return run_nightly(lines, new_folder(spark, "lakehouse"), window_of(spark)).summary
 
 
 DAILY_LAKEHOUSE_RUN_SQL = f"""
@@ -65,7 +65,7 @@ def _as_measures(name: str, mart: DataFrame) -> DataFrame:
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build raw table, detail and marts from the delivered files; returns every figure of the stored marts."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    warehouse.build(landed_zone(spark, data_dir), DEFAULT_WINDOW)
+    warehouse.build(landed_zone(spark, data_dir), window_of(spark))
     return reduce(DataFrame.union, (_as_measures(name, warehouse.mart(name)) for name in MARTS))
 
 
@@ -83,7 +83,7 @@ FROM categories UNPIVOT (amount FOR measure IN (pv, buy, cvr))"""
 def behavior_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analysis job on the delivered files; returns the RFM segments that it saved."""
     zone = landed_zone(spark, data_dir)
-    return run_analysis(spark, zone, new_folder(spark, "analysis"), DEFAULT_WINDOW).segments
+    return run_analysis(spark, zone, new_folder(spark, "analysis"), window_of(spark)).segments
 
 
 BEHAVIOR_ANALYSIS_RUN_SQL = f"""
@@ -93,7 +93,7 @@ WITH {CSV_ROWS}, kept AS (SELECT *, {sql_day()} AS day FROM csv_rows WHERE {IN_W
 
 def gated_load_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the feed's loads in order, publishing good ones and holding back bad ones; returns the reports."""
-    table = GatedDetail(spark, new_folder(spark, "gated-detail"), DEFAULT_WINDOW)
+    table = GatedDetail(spark, new_folder(spark, "gated-detail"), window_of(spark))
     for loads in in_increments(load_table(spark, data_dir, "behavior_feed"), "load_dt", 2):
         table.take(loads)
     return table.reports()
@@ -118,7 +118,7 @@ FROM loads"""
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard's panels from the stored detail; returns the rows of all three."""
     detail = writable_detail(spark, data_dir).read()
-    release = refresh_dashboard(detail, new_folder(spark, "dashboard"), DEFAULT_WINDOW)
+    release = refresh_dashboard(detail, new_folder(spark, "dashboard"), window_of(spark))
     return reduce(DataFrame.union, (release.read(name).select(F.lit(name).alias("panel"), "*") for name in PANELS))
 
 

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.calendar import local_date
 from footfall.operators import journeys, visits
-from footfall.queries.inputs import CATEGORIZED_EVENTS, EVENT_ORDER, EVENTS, log_categorized_events, log_events
+from footfall.queries.inputs import (
+    CATEGORIZED_EVENTS,
+    EVENT_ORDER,
+    EVENTS,
+    log_categorized_events,
+    log_events,
+    log_valid_rows,
+)
 from footfall.sources.scratch import new_folder
-from footfall.sources.sinks import write_table
-from footfall.window import DEFAULT_WINDOW
+from footfall.sources.sinks import by_day, write_table
+from footfall.window import window_of
 
 VISITS = f"""visits AS (
     SELECT *, (1 + count(*) FILTER (pause > 1800) OVER timeline)::INT AS session_no,
@@ -18,8 +25,8 @@ VISITS = f"""visits AS (
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each user's events into visits, and store one summary per visit under the day of its start."""
-    sessions = visits.summarize_visits(log_events(spark, data_dir)).withColumn("dt", local_date("start_ts"))
-    return write_table(sessions, new_folder(spark, "sessions"), ["dt"]).drop("dt")
+    sessions = visits.summarize_visits(log_valid_rows(spark, data_dir)).withColumn("dt", local_date("start_ts"))
+    return write_table(by_day(sessions), new_folder(spark, "sessions"), ["dt"]).drop("dt")
 
 
 USER_SESSIONS_SQL = f"""
@@ -32,7 +39,7 @@ FROM visits GROUP BY user_id, session_no"""
 
 def behavior_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users do next within a visit: the flow between the behaviours, from arriving to leaving."""
-    return visits.behavior_flow(log_events(spark, data_dir))
+    return visits.behavior_flow(log_valid_rows(spark, data_dir))
 
 
 BEHAVIOR_TRANSITIONS_SQL = f"""
@@ -86,7 +93,7 @@ WHERE buy.behavior = 'buy' GROUP BY ALL"""
 
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how many carted items are not bought within a day, and how quickly the others are."""
-    return journeys.abandonment(log_categorized_events(spark, data_dir), DEFAULT_WINDOW)
+    return journeys.abandonment(log_categorized_events(spark, data_dir), window_of(spark))
 
 
 FIRST_CARTS = """first_carts AS (

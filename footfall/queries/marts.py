@@ -9,7 +9,7 @@ from footfall.queries.inputs import (
     BEHAVIOR_COUNTS,
     CATEGORIZED_EVENTS,
     LOG_ROWS,
-    log_categorized_events,
+    log_categorized_rows,
     log_detail,
     log_rows,
     sql_detail,
@@ -18,7 +18,7 @@ from footfall.queries.inputs import (
 from footfall.sources.scratch import new_folder
 from footfall.sources.sinks import write_table
 from footfall.sources.tables import load_table
-from footfall.window import DEFAULT_WINDOW
+from footfall.window import window_of
 
 FUNNEL = """funnel AS (
     SELECT behavior, count(*) AS cnt, count(DISTINCT user_id) AS users FROM detail GROUP BY behavior)"""
@@ -99,7 +99,7 @@ def category_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored category mart current through the feed's loads, in three increments."""
     root = new_folder(spark, "category-mart")
     for loads in in_increments(load_table(spark, data_dir, "behavior_feed"), "load_dt", 3):
-        mart = update_category_mart(loads, root, DEFAULT_WINDOW)
+        mart = update_category_mart(loads, root, window_of(spark))
     return mart
 
 
@@ -108,7 +108,7 @@ CATEGORY_MART_INCREMENTAL_SQL = f"WITH {sql_detail('behavior_feed')}, {CATEGORIE
 
 def category_day_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish events and exact users for every combination of day, category and behaviour."""
-    cube = marts.day_category_cube(log_categorized_events(spark, data_dir))
+    cube = marts.day_category_cube(log_categorized_rows(spark, data_dir))
     return write_table(cube, new_folder(spark, "cube"))
 
 

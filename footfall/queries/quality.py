@@ -21,7 +21,7 @@ from footfall.queries.inputs import (
 from footfall.sources.scratch import new_folder
 from footfall.sources.sinks import write_table
 from footfall.sources.tables import load_table
-from footfall.window import DEFAULT_WINDOW
+from footfall.window import window_of
 
 
 def _feed_and_detail(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +33,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, detail = _feed_and_detail(spark, data_dir)
     root = new_folder(spark, "gate")
     funnel = write_table(marts.funnel(detail), f"{root}/{FUNNEL_MART}")
-    run_gate(feed, detail, funnel, DEFAULT_WINDOW, quality.FULL_DELIVERY, f"{root}/dq_report.json")
+    run_gate(feed, detail, funnel, window_of(spark), quality.FULL_DELIVERY, f"{root}/dq_report.json")
     return read_report(spark, f"{root}/dq_report.json")
 
 
@@ -115,7 +115,7 @@ FROM behavior_log WHERE {IN_WINDOW} GROUP BY ALL HAVING copies > 1"""
 
 def dirty_date_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which dates the rows outside the window fall, and which users cleaning would lose."""
-    return profiling.dirty_dates(load_table(spark, data_dir, "behavior_log"), DEFAULT_WINDOW)
+    return profiling.dirty_dates(load_table(spark, data_dir, "behavior_log"), window_of(spark))
 
 
 DIRTY_DATE_PROFILE_SQL = f"""
@@ -132,7 +132,7 @@ FROM dirty GROUP BY GROUPING SETS ((place, date), ())"""
 
 def cleaning_loss_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file's lines: kept, or lost at which cleaning rule."""
-    return profiling.cleaning_losses(load_table(spark, data_dir, "behavior_lines"), DEFAULT_WINDOW)
+    return profiling.cleaning_losses(load_table(spark, data_dir, "behavior_lines"), window_of(spark))
 
 
 CLEANING_LOSS_BREAKDOWN_SQL = f"""
@@ -148,6 +148,24 @@ SELECT file_name, outcome, count(*) AS line_count, count(*) / sum(count(*)) OVER
 FROM judged GROUP BY file_name, outcome"""
 
 
+def day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each business day is known after each nightly load.
+
+    Late events keep changing past days. This shows when a day's figures settle, and so how far back to backfill.
+    """
+    return profiling.completeness_by_load(load_table(spark, data_dir, "behavior_feed"), window_of(spark))
+
+
+DAY_COMPLETENESS_SQL = f"""
+WITH events AS (
+    SELECT {sql_day()}::VARCHAR AS dt, min(load_dt) AS load_dt
+    FROM behavior_feed WHERE {IN_WINDOW} GROUP BY user_id, item_id, ts, behavior)
+SELECT dt, load_dt, count(*) AS new_events,
+    sum(count(*)) OVER (PARTITION BY dt ORDER BY load_dt)::BIGINT AS known_events,
+    known_events / sum(count(*)) OVER (PARTITION BY dt) AS completeness
+FROM events GROUP BY dt, load_dt"""
+
+
 def timezone_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far daily figures move when days are cut at UTC instead of in the business zone."""
     return profiling.day_cut_comparison(log_rows(spark, data_dir))
@@ -167,7 +185,7 @@ FROM (SELECT *, unnest(list_distinct([day, utc_day])) AS date FROM dated) GROUP
 def reconcile_daily_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily numbers computed from the feed against those of the stored detail, with a parity verdict."""
     feed, detail = _feed_and_detail(spark, data_dir)
-    return check_parity(feed, detail, DEFAULT_WINDOW, new_folder(spark, "parity")).days
+    return check_parity(feed, detail, window_of(spark), new_folder(spark, "parity")).days
 
 
 RECONCILE_DAILY_PATHS_SQL = f"""
@@ -201,7 +219,7 @@ FROM paths"""
 
 def detail_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single events on which the stored detail differs from a clean build of the feed."""
-    return reconcile.compare_events(*_feed_and_detail(spark, data_dir), DEFAULT_WINDOW)
+    return reconcile.compare_events(*_feed_and_detail(spark, data_dir), window_of(spark))
 
 
 DETAIL_ROW_DIFF_SQL = f"""

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import rfm
-from footfall.operators.cleansing import in_window
 from footfall.queries.inputs import LOG_ROWS, log_rows, sql_rounded
-from footfall.window import DEFAULT_WINDOW
+from footfall.window import window_of
 
-EARLY_SNAPSHOT = DEFAULT_WINDOW.without_last(4)
+SNAPSHOT_AGE_DAYS = 4
 
 
 def sql_scores(rows: str, name: str = "scores") -> str:
@@ -50,8 +49,7 @@ RFM_SEGMENTS_SQL = f"WITH {LOG_ROWS}, {sql_scores('log_rows')} {SEGMENT_SUMMARY}
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move between segments from the window's first five days to all nine."""
-    rows = log_rows(spark, data_dir)
-    return rfm.segment_migration(in_window(rows, EARLY_SNAPSHOT), rows)
+    return rfm.segment_migration(log_rows(spark, data_dir), window_of(spark).last_day - SNAPSHOT_AGE_DAYS)
 
 
 RFM_SEGMENT_MIGRATION_SQL = f"""

@@ -12,7 +12,7 @@ from footfall.streaming.job import StreamJob
 from footfall.streaming.marts import HotItems, LiveDailyMart, LiveUserTotals, QualityMonitor
 from footfall.streaming.replay import replay_feed, replay_lines
 from footfall.streaming.visits import CartFollowUp, LiveVisits
-from footfall.window import DEFAULT_WINDOW
+from footfall.window import window_of
 
 TIMELY_EVENTS = f"""events AS (
     SELECT DISTINCT user_id, item_id, ts, behavior FROM behavior_feed
@@ -22,7 +22,7 @@ TIMELY_EVENTS = f"""events AS (
 
 def _new_job(spark: SparkSession, kind: type[StreamJob]) -> StreamJob:
     root = new_folder(spark, "stream")
-    return kind(spark, f"{root}/landing", root, DEFAULT_WINDOW)
+    return kind(spark, f"{root}/landing", root, window_of(spark))
 
 
 def _over_feed(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.schema import DETAIL_SCHEMA
 from footfall.sources import files
 from footfall.sources.releases import current_release, draft_release
-from footfall.sources.sinks import BLANK_PARTITION, write_partitions, write_table
+from footfall.sources.sinks import BLANK_PARTITION, by_day, write_partitions, write_table
 from footfall.sources.tables import read_table
 
 DETAIL_TABLE = "dwd_user_behavior"
@@ -53,7 +53,7 @@ class DetailTable:
     def rebuild(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, leaving no day of an earlier run behind, and return it as read back."""
         self.finish_rewrite()
-        return write_table(rows.select(*DETAIL_SCHEMA.names), self.path, ["dt"])
+        return write_table(by_day(rows.select(*DETAIL_SCHEMA.names)), self.path, ["dt"])
 
     def replace_days(self, rows: DataFrame, days: Collection[Day]) -> DataFrame:
         """Make ``rows`` the whole content of ``days``; a day without rows is dropped.
@@ -63,7 +63,7 @@ class DetailTable:
         which keep any columns beyond those of the table.
         """
         staged = draft_release(self.spark, self._staging)
-        written = staged.write("rows", rows.where(on_days(days)))
+        written = staged.write("rows", by_day(rows.where(on_days(days))))
         staged.publish(days=list(days))
         self.finish_rewrite()
         return written

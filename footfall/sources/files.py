@@ -3,29 +3,37 @@
 Data never passes through here, and nothing here deletes.
 """
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies on a mounted disk, not on a distributed file system or in an object store."""
+    system, _ = resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     return system.exists(target)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     system.mkdirs(target)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    system, target = _resolve(spark, folder)
+    system, target = resolve(spark, folder)
     if not system.exists(target):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(target))
@@ -33,8 +41,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder. ``destination`` must be new, so that nothing is overwritten."""
-    system, origin = _resolve(spark, source)
-    _, target = _resolve(spark, destination)
+    system, origin = resolve(spark, source)
+    _, target = resolve(spark, destination)
     if system.exists(target):
         raise FileExistsError(destination)
     system.mkdirs(target.getParent())
@@ -44,7 +52,7 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, replacing its earlier content."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     stream = system.create(target, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -54,7 +62,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file; empty if it does not exist."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     if not system.exists(target):
         return ""
     stream = system.open(target)

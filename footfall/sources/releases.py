@@ -32,14 +32,18 @@ class Release:
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def path_of(self, name: str) -> str:
+        """The folder of one of the release's tables."""
+        return f"{self.path}/{name}"
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Stage a table and return it as read back. Readers do not see it before ``publish``."""
         self.schemas[name] = rows.schema.jsonValue()
-        return write_table(rows, f"{self.path}/{name}")
+        return write_table(rows, self.path_of(name))
 
     def read(self, name: str) -> DataFrame:
         """One of the release's tables."""
-        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(self.path_of(name))
 
     def publish(self, **notes: Any) -> None:
         """Make this the current release. ``notes`` become visible in the same step as the tables."""
@@ -68,9 +72,14 @@ def draft_release(spark: SparkSession, root: str) -> Release:
     return Release(spark, f"{root}/slot-{number % _SLOTS}", number)
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the current release."""
+def published_release(spark: SparkSession, root: str) -> Release:
+    """The current release, for readers who cannot do without one."""
     current = current_release(spark, root)
     if current is None:
         raise FileNotFoundError(f"nothing has been published under {root}")
-    return current.read(name)
+    return current
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the current release."""
+    return published_release(spark, root).read(name)

@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``new_folder`` has made within the innermost ``temporary_folders`` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -26,7 +34,26 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, among those of this application in the shared folder."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/footfall-{application}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/footfall-{application}/{label}-{uuid.uuid4().hex}"
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``new_folder`` made within it, and nothing else.
+
+    Write all results to their own paths inside the block: a DataFrame built there may read those folders.
+    """
+    made: list[str] = []
+    outer_block = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer_block)
+        for folder in made:
+            system, own_folder = files.resolve(spark, folder)
+            system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

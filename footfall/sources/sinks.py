@@ -7,12 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import tab_separated
+from footfall.session import shuffle_width
 
 log = logging.getLogger(__name__)
 
 # The folder name that Spark gives to a null or empty partition value.
 BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Up to this many files per day cost readers less than another shuffle would cost the writer.
+_FEW_FILES = 64
+
+
+def by_day(rows: DataFrame) -> DataFrame:
+    """Arrange shuffled rows for a write by ``dt``, so that a day does not end up in thousands of small files.
+
+    Every task adds a file to every day. On a wide cluster the rows are therefore regrouped by day first,
+    and Spark splits a large day among as many tasks as its size calls for.
+    """
+    return rows.hint("rebalance", "dt") if shuffle_width(rows.sparkSession) > _FEW_FILES else rows
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole Parquet table, partitions that ``rows`` lack included, and return it as read back."""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructType
 
-from footfall.functions.calendar import local_date
 from footfall.operators.cleansing import first_copy, in_window
 from footfall.operators.parsing import first_fault, split_strictly
 from footfall.schema import DETAIL_SCHEMA, EVENT_KEY, extended
@@ -27,7 +26,7 @@ class RawIngest(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         outcome = first_fault({"outside_window": ~self.window.holds_ts()}, otherwise=_ACCEPTED)
         lines = split_strictly(stream_lines(self.spark, self.landing, **self.source_options))
-        judged = lines.withColumns({"outcome": outcome, "dt": local_date()})
+        judged = lines.withColumns({"outcome": outcome, "dt": self.window.dt_of()})
         accepted = judged.where(F.col("outcome") == _ACCEPTED).select(*_ACCEPTED_SCHEMA.names)
         rejected = judged.where(F.col("outcome") != _ACCEPTED).select(*_QUARANTINE_SCHEMA.names)
         return {
@@ -54,7 +53,7 @@ class LiveDetail(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         events = first_sightings(in_window(self.feed(), self.window), EVENT_KEY, *first_copy("arrival_ts"))
-        detail = events.withColumn("dt", local_date()).withColumnRenamed("arrival_ts", "first_arrival_ts")
+        detail = events.withColumn("dt", self.window.dt_of()).withColumnRenamed("arrival_ts", "first_arrival_ts")
         return {"detail": detail.writeStream.outputMode("update").foreachBatch(self._append)}
 
     def _append(self, events: DataFrame, batch_id: int) -> None:

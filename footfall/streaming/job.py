@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from footfall.schema import FEED_SCHEMA
 from footfall.session import session_settings
 from footfall.sources import files
-from footfall.sources.releases import current_release, draft_release, read_published
+from footfall.sources.releases import Release, current_release, draft_release, read_published
 from footfall.window import BusinessWindow
 
 # A query takes these over when it starts.
@@ -23,6 +23,13 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted disk, Spark's default way to rename a checkpoint file starts several processes each time.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _UPSERTED = "rows"
 
 
@@ -53,7 +60,8 @@ class StreamJob(ABC):
         """Start with a batch every ``interval``, or without one to stop when all arrived files are handled."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         files.make_folder(self.spark, self.landing)
-        with session_settings(self.spark, _STREAM_SETTINGS):
+        settings = _STREAM_SETTINGS | (_LOCAL_DISK_SETTINGS if files.is_local(self.spark, self.root) else {})
+        with session_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
                 for name, writer in self.writers().items()
@@ -82,26 +90,36 @@ class StreamJob(ABC):
         """A writer that appends to a Parquet table. The sink's own log shows each batch exactly once."""
         return rows.writeStream.format("parquet").option("path", f"{self.root}/{table}")
 
-    def upserting(
-        self, changes: DataFrame, table: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+    def publishing(
+        self, changes: DataFrame, table: str, stage: Callable[[DataFrame, Release | None, Release], None]
     ) -> DataStreamWriter:
-        """A writer that publishes ``merge(stored, batch)`` after each batch; ``stored`` is ``None`` at first.
+        """A writer that calls ``stage(batch, current, draft)`` for each batch and then publishes the draft.
 
-        The batch's number is published with the table, which lets a replayed batch be recognised.
+        The batch's number is published with it, which lets a replayed batch be recognised.
         """
         root = f"{self.root}/{table}"
 
-        def upsert(batch: DataFrame, batch_id: int) -> None:
+        def publish(batch: DataFrame, batch_id: int) -> None:
             current = current_release(batch.sparkSession, root)
             if current and current.notes["batch_id"] >= batch_id:
                 # State only advances if the batch is read to its end.
                 batch.write.format("noop").mode("overwrite").save()
                 return
             draft = draft_release(batch.sparkSession, root)
-            draft.write(_UPSERTED, merge(current and current.read(_UPSERTED), batch))
+            stage(batch, current, draft)
             draft.publish(batch_id=batch_id)
 
-        return changes.writeStream.outputMode("update").foreachBatch(upsert)
+        return changes.writeStream.outputMode("update").foreachBatch(publish)
+
+    def upserting(
+        self, changes: DataFrame, table: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+    ) -> DataStreamWriter:
+        """A writer that replaces a small table by ``merge(stored, batch)``; ``stored`` is ``None`` at first."""
+
+        def stage(batch: DataFrame, current: Release | None, draft: Release) -> None:
+            draft.write(_UPSERTED, merge(current.read(_UPSERTED) if current else None, batch))
+
+        return self.publishing(changes, table, stage)
 
     def upserted(self, table: str) -> DataFrame:
         """The current content of a table kept by ``upserting``."""

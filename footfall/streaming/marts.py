@@ -1,8 +1,9 @@
 """Summary tables that stay current: daily figures, user totals, hot items and quality alerts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructType
 
 from footfall.functions.calendar import HOUR_S, day_label, day_number, period_start
 from footfall.functions.events import is_behavior, is_not_true, tally_behaviors
@@ -10,10 +11,14 @@ from footfall.operators import quality
 from footfall.operators.cleansing import in_window
 from footfall.operators.counts import add_counts
 from footfall.operators.ranking import overall, top_per_group
-from footfall.schema import EVENT_KEY
+from footfall.schema import EVENT_KEY, extended
+from footfall.sources.releases import Release, read_published
+from footfall.sources.totals import RunningTotals
 from footfall.streaming.events import LATENESS_S, first_sightings, timely_rows
 from footfall.streaming.job import StreamJob
 
+_USER_SCHEMA = extended(StructType(), user_id=LongType(), last_ts=LongType(), frequency=LongType(), buy_cnt=LongType())
+
 
 class LiveDailyMart(StreamJob):
     """Keeps the daily mart equal to a batch build, correcting past days when late events come.
@@ -40,27 +45,35 @@ class LiveDailyMart(StreamJob):
 
 
 class LiveUserTotals(StreamJob):
-    """Keeps every user's last event time, frequency and purchases current, ready for RFM scoring."""
+    """Keeps every user's last event time, frequency and purchases current, ready for RFM scoring.
+
+    A batch upserts only the users that it brings, so its cost does not grow with the number of all users.
+    """
 
     def writers(self) -> dict[str, DataStreamWriter]:
         rows = in_window(self.feed(), self.window).where(F.col("user_id").isNotNull())
-        return {"users": self.upserting(first_sightings(rows, EVENT_KEY), "users", self._merge)}
+        return {"users": self.publishing(first_sightings(rows, EVENT_KEY), "users", self._stage)}
+
+    def _totals(self, spark: SparkSession) -> RunningTotals:
+        return RunningTotals(spark, f"{self.root}/users", _USER_SCHEMA, self._combine)
 
     @staticmethod
-    def _merge(users: DataFrame | None, events: DataFrame) -> DataFrame:
+    def _combine(users: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("frequency", "buy_cnt"))
+        return users.groupBy("user_id").agg(F.max("last_ts").alias("last_ts"), *sums)
+
+    def _stage(self, events: DataFrame, current: Release | None, draft: Release) -> None:
         changes = events.select(
             "user_id",
             F.col("ts").alias("last_ts"),
             F.lit(1).alias("frequency"),
             F.when(is_behavior("buy"), 1).otherwise(0).alias("buy_cnt"),
         )
-        stacked = changes if users is None else changes.unionByName(users)
-        sums = (F.sum(name).alias(name) for name in ("frequency", "buy_cnt"))
-        return stacked.groupBy("user_id").agg(F.max("last_ts").alias("last_ts"), *sums)
+        self._totals(events.sparkSession).upsert(changes, draft)
 
     def result(self) -> DataFrame:
         """The stored totals. Recency is worked out on reading, since it changes for everyone at midnight."""
-        users = self.upserted("users")
+        users = self._totals(self.spark).read()
         recency = overall(users, F.max(day_number("last_ts"))) - day_number("last_ts")
         return users.select("user_id", "last_ts", recency.alias("recency_d"), "frequency", "buy_cnt")
 
@@ -68,28 +81,49 @@ class LiveUserTotals(StreamJob):
 class HotItems(StreamJob):
     """Ranks the most viewed items of the last hour, every quarter of an hour.
 
-    Counts only grow, so a window's new leaders are among its old ones and the items that just changed.
-    Rankings are thus live, and the watermark frees the counts of windows that can no longer change.
+    A view is counted once, in its quarter, rather than in each of the four windows that hold it. After every
+    batch the open windows are ranked anew from their quarters. Once no timely view can reach a window,
+    its ranking is final and the counts and keys behind it are dropped.
     """
 
     places = 5
-    length = "60 minutes"
-    slide = "15 minutes"
+    length_s = HOUR_S
+    slide_s = HOUR_S // 4
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        views = timely_rows(self.feed(), self.window).where(is_behavior("pv")).dropDuplicates()
-        counts = views.groupBy(F.window("event_time", self.length, self.slide), "item_id").count()
-        changes = counts.select(F.unix_seconds("window.start"), "item_id", "count")
-        return {"ranking": self.upserting(changes.toDF("window_start", "item_id", "views"), "ranking", self._merge)}
-
-    def _merge(self, leaders: DataFrame | None, changes: DataFrame) -> DataFrame:
-        contenders = changes if leaders is None else changes.unionByName(leaders.drop("place"))
-        latest = contenders.groupBy("window_start", "item_id").agg(F.max("views").alias("views"))
-        return top_per_group(latest, ["window_start"], self.places, [F.desc("views"), "item_id"])
+        views = timely_rows(self.feed(), self.window).where(is_behavior("pv"))
+        distinct_views = first_sightings(views, ["user_id", "item_id", "event_time"])
+        return {"ranking": self.publishing(distinct_views, "ranking", self._stage)}
+
+    def _first_open_window(self, current: Release | None) -> int:
+        """The start of the earliest window in which a timely view can still fall."""
+        latest = current.read("quarters").agg(F.max("quarter")).first()[0] if current else None
+        earliest_view = self.window.start_ts if latest is None else latest - LATENESS_S
+        return earliest_view - self.length_s + self.slide_s
+
+    def _stage(self, views: DataFrame, current: Release | None, draft: Release) -> None:
+        open_from = self._first_open_window(current)
+        quarter = period_start(F.unix_seconds("event_time"), self.slide_s).alias("quarter")
+        earlier = current.read("quarters").where(F.col("quarter") >= open_from) if current else None
+        counted = add_counts(earlier, views.select(quarter, "item_id", F.lit(1).alias("views")), ["quarter", "item_id"])
+        is_open = F.col("window_start") >= open_from
+        ranking = self._ranked(draft.write("quarters", counted)).where(is_open)
+        draft.write("windows", ranking.unionByName(current.read("windows").where(~is_open)) if current else ranking)
+
+    def _ranked(self, quarters: DataFrame) -> DataFrame:
+        starts = F.array(*(F.col("quarter") - back for back in range(0, self.length_s, self.slide_s)))
+        windows = quarters.withColumn("window_start", F.explode(starts)).groupBy("window_start", "item_id")
+        views = windows.agg(F.sum("views").alias("views"))
+        return top_per_group(views, ["window_start"], self.places, [F.desc("views"), "item_id"])
+
+    def open_quarters(self) -> DataFrame:
+        """The ``views`` per ``quarter`` and item that the job still keeps."""
+        return read_published(self.spark, f"{self.root}/ranking", "quarters")
 
     def result(self) -> DataFrame:
         """The ranking of every window, open ones included."""
-        return self.upserted("ranking").select("window_start", "place", "item_id", "views")
+        ranking = read_published(self.spark, f"{self.root}/ranking", "windows")
+        return ranking.select("window_start", "place", "item_id", "views")
 
 
 class QualityMonitor(StreamJob):

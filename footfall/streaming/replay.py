@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.plans.loads import in_increments
+from footfall.session import session_settings
 from footfall.sources.raw import land_lines
 from footfall.streaming.job import StreamJob
 
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def replay_feed(feed: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     """Deliver feed rows in arrival order, those of one second together, and return the job's result."""
@@ -21,7 +24,9 @@ def replay_feed(feed: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFra
     quantiles = feed.agg(F.percentile_approx("arrival_ts", shares)).first()[0] or []
     for number, (after, through) in enumerate(pairwise([_LONG_MIN - 1, *sorted(set(quantiles[:-1])), _LONG_MAX])):
         feed.where(F.col("arrival_ts").between(after + 1, through)).write.parquet(f"{job.landing}/{number}")
-        job.run()
+        # The batch of the next delivery frees expired state, so only the last needs an empty batch to do that.
+        with session_settings(job.spark, {_EMPTY_BATCHES: str(through == _LONG_MAX).lower()}):
+            job.run()
     return job.result()
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.calendar import BUSINESS_OFFSET_S, DAY_S
+from footfall.functions.calendar import BUSINESS_OFFSET_S, DAY_S, day_number
 
 _EPOCH = date(1970, 1, 1)
 
@@ -62,6 +62,14 @@ class BusinessWindow:
         """Whether yyyy-MM-dd text lies inside; prunes the partitions of a table stored by day."""
         return F.col(column).between(self.first_date.isoformat(), self.last_date.isoformat())
 
+    def dt_of(self, ts: str = "ts") -> Column:
+        """The business day of a time as yyyy-MM-dd, null outside the window.
+
+        Looking the text up among the window's dates costs far less per row than formatting it.
+        """
+        dates = F.split(F.lit(",".join(map(str, self.dates))), ",")
+        return F.get(dates, day_number(ts) - self.first_day)
+
     def without_last(self, days: int) -> BusinessWindow:
         """The window as it stood ``days`` days before its end."""
         return BusinessWindow(self.first_date, self.last_date - timedelta(days=days))
@@ -69,3 +77,12 @@ class BusinessWindow:
 
 # The nine business days that jobs use unless they are given others.
 DEFAULT_WINDOW = BusinessWindow.between("2017-11-25", "2017-12-03")
+
+# The session setting that gives the ready-made queries another window, such as 2018-01-01/2018-01-31.
+WINDOW_SETTING = "spark.footfall.window"
+
+
+def window_of(spark: SparkSession) -> BusinessWindow:
+    """The window named by ``WINDOW_SETTING``, or else the default one."""
+    dates = spark.conf.get(WINDOW_SETTING, None)
+    return BusinessWindow.between(*dates.split("/")) if dates else DEFAULT_WINDOW

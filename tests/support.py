@@ -84,6 +84,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as Spark has finally run it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan")[0]
+
+
 def data_files(folder: Path) -> dict[str, int]:
     """The Parquet files below a folder with their modification times, to tell whether any was rewritten."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

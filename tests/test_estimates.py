@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators import lookalikes, sketches
+from footfall.operators import lookalikes, rfm, sketches
 from footfall.queries import estimates
 from footfall.queries.inputs import CATEGORIZED_EVENTS, EVENTS, LOG_ROWS
 from footfall.window import DEFAULT_WINDOW
@@ -23,8 +23,8 @@ def close(estimate: int, truth: int, share: float, slack: int) -> bool:
 @both_tables
 def test_range_funnels_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    cells = connect(data_dir).sql(f"WITH {EVENTS} SELECT day::VARCHAR, behavior, list(user_id) FROM events GROUP BY ALL")
-    cells = cells.fetchall()
+    sql = f"WITH {EVENTS} SELECT day::VARCHAR, behavior, list(user_id) FROM events GROUP BY ALL"
+    cells = connect(data_dir).sql(sql).fetchall()
     ranges = itertools.combinations_with_replacement(map(str, DEFAULT_WINDOW.dates), 2)
     truth = {}
     for (first, last), behavior in itertools.product(ranges, ["pv", "cart", "fav", "buy", "all"]):
@@ -90,7 +90,7 @@ def test_approximate_scores_are_near_quintiles(spark, request, tables):
 @pytest.mark.parametrize("users", [1, 3, 60_000])
 def test_approximate_scores_split_a_tie_of_all_users(spark, users):
     rows = spark.range(2**62, 2**62 + users).selectExpr("id AS user_id", "'pv' AS behavior", f"{START}L AS ts")
-    assert_near_quintiles(sketches.approximate_scores(rows).collect())
+    assert_near_quintiles(rfm.approximate_scores(rows).collect())
 
 
 @pytest.mark.parametrize("heavy_first", [True, False])
@@ -152,7 +152,8 @@ def test_lookalikes_among_clones_giants_and_borderline_pairs(spark):
     pick = random.Random(3)
     clones = {user: set(range(8)) for user in range(300)}
     giants = {1001: set(range(20_000)), 1002: set(range(2_000, 22_000))}
-    borderline = {2000 + n: set(range(100 * (n // 2) + 2 * (n % 2), 100 * (n // 2) + 2 * (n % 2) + 8)) for n in range(200)}
+    first_items = [100 * (n // 2) + 2 * (n % 2) for n in range(200)]
+    borderline = {2000 + n: set(range(first, first + 8)) for n, first in enumerate(first_items)}
     others = {3000 + n: set(pick.sample(range(500), pick.randint(1, 9))) for n in range(100)}
     item_sets = clones | giants | borderline | others
     rows = frame(spark, [(user, item, 1, "pv", START) for user, items in item_sets.items() for item in items])

@@ -75,6 +75,15 @@ def test_a_warehouse_rebuild_forgets_earlier_days_and_refreshes_the_marts(spark,
     assert [spark.table(name).count() for name in ("ods_user_behavior", "dwd_user_behavior")] == [5, 1]
 
 
+def test_the_catalog_follows_each_publication(spark, source, tmp_path):
+    command = ["nightly", "--source", source, "--output", tmp_path / "lake", "--database", "shop"]
+    for first_date, days in {"2017-11-25": ["2017-11-25", "2017-11-26"], "2017-11-26": ["2017-11-26"]}.items():
+        assert run(*command, "--first-date", first_date) == 0
+        for table in ("ads_daily", "dwd_user_behavior"):
+            assert rows_of(spark.sql(f"SELECT DISTINCT dt FROM shop.{table}")) == [(day,) for day in days]
+        assert spark.sql("SHOW PARTITIONS shop.dwd_user_behavior").count() == len(days)
+
+
 def test_the_analysis_counts_repeats_and_reports_its_headline(spark, source, tmp_path):
     analysis = run_analysis(spark, str(source), f"{tmp_path}/analysis", DEFAULT_WINDOW)
     headline = {"pv_users": 2, "cart_users": 0, "buy_users": 1, "pv_to_buy": 0.5, "kept_rows": 4}
@@ -132,6 +141,25 @@ def test_a_query_can_be_run_by_name(spark, small_data, tmp_path, capsys):
     assert "2017-11-25" in capsys.readouterr().out and spark.read.parquet(str(tmp_path)).count() == 9
 
 
+def test_a_query_takes_another_window(spark, small_data, tmp_path):
+    dates = ["--first-date", "2017-12-01", "--last-date", "2017-12-02"]
+    assert run("query", "active_user_trend", "--data", small_data, "--save-to", tmp_path, *dates) == 0
+    first, second = spark.read.parquet(str(tmp_path)).orderBy("dt").collect()
+    assert (first.dt, second.dt) == ("2017-12-01", "2017-12-02") and first.new_users == first.dau > 0
+
+
+def test_a_model_predicts_days_that_the_log_has_not_reached(spark, small_data, tmp_path):
+    log = f"{small_data}/behavior_log.parquet"
+    assert run("learn", "forecast", "--log", log, "--output", tmp_path, "--last-date", "2017-12-04") == 0
+    assert spark.read.parquet(f"{tmp_path}/forecasts").where("forecast > 0").count() > 0
+
+
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    assert "  step_conversion: How many users viewed" in capsys.readouterr().out
+
+
 def test_the_process_exits_with_an_error_when_the_gate_fails(small_data, tmp_path):
     tables = ["--raw", f"{small_data}/behavior_feed.parquet", "--detail", f"{small_data}/stored_detail.parquet"]
     command = [sys.executable, "-m", "footfall", "gate", *tables, "--raw-format", "parquet", "--output", str(tmp_path)]

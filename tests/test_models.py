@@ -1,7 +1,6 @@
 """Models beat simple rules on held-out days, and never look at those days."""
 
 import json
-import random
 
 import numpy as np
 import pandas as pd

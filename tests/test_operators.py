@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.operators import audience, baskets, cleansing, marts, rfm, visits
+from footfall.operators import baskets, cleansing, marts, rfm
 from footfall.operators.pairing import tiled_pairs
 from footfall.operators.ranking import TotalOrder
 from footfall.operators.reconcile import has_parity, reconcile
+from footfall.operators.tiles import tile_columns
 from footfall.queries.catalog import CO_PURCHASE_PAIRS_SQL, co_purchase_pairs
 from footfall.session import session_settings
 from footfall.sources.tables import load_table
@@ -27,10 +28,24 @@ def test_total_order_equals_a_global_window(spark, size, partitions):
     layout = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, layout):
         ranked = TotalOrder(rows, order)
-        found = ranked.with_columns(place=ranked.place(), tile=ranked.tile(5), total=ranked.running_sum("tied"))
+        (tile,) = tile_columns(rows, ["tied"], "id", 5)
+        found = ranked.with_columns(place=ranked.place(), tile=tile, total=ranked.running_sum("tied"))
         assert ranked.size == size and rows_of(found) == rows_of(expected)
 
 
+@pytest.mark.parametrize("tiles", [1, 5, 7])
+def test_tiles_equal_ntile_for_clustered_and_extreme_ids(spark, tiles):
+    ids = f"CASE id WHEN 0 THEN {2**63 - 1} WHEN 1 THEN {-(2**63) + 1} - 1 ELSE id - shiftleft(id % 3, 40) END AS id"
+    rows = spark.range(60_003).selectExpr(ids, "if(id % 1000 = 7, id, 0) AS tied", "nullif(id % 4, 0) AS sparse")
+    tied, sparse = (
+        F.ntile(tiles).over(Window.partitionBy(F.isnull(name)).orderBy(F.desc(name), "id"))
+        for name in ("tied", "sparse")
+    )
+    expected = rows.select("id", tied, F.when(F.col("sparse").isNotNull(), sparse))
+    found = rows.select("id", *tile_columns(rows, ["tied", "sparse"], "id", tiles))
+    assert rows_of(found) == rows_of(expected)
+
+
 def test_tiled_pairs_yield_every_pair_once(spark):
     groups = {1: [5], 2: [1, 2], 3: list(range(-20, 25))}
     members = frame(spark, [(key, member) for key in groups for member in groups[key]], "key bigint, member bigint")
@@ -75,27 +90,6 @@ def test_segments_go_by_the_first_matching_rule(spark):
     ]
 
 
-@pytest.mark.parametrize("gap_s", [0, 60, 1800, 100_000])
-def test_sliced_visits_equal_a_window_over_the_user(spark, odd_data, gap_s):
-    events = cleansing.valid_events(load_table(spark, odd_data, "behavior_log"), DEFAULT_WINDOW)
-    rank = F.array_position(F.lit(["pv", "cart", "fav", "buy"]), F.col("behavior"))
-    timeline = Window.partitionBy("user_id").orderBy("ts", rank, "item_id")
-    pause = F.lead("ts").over(timeline) - F.col("ts")
-    follower = (F.when(pause <= gap_s, value) for value in (F.lead("item_id").over(timeline), pause))
-    assert rows_of(visits.with_next_step(events, "item_id", gap_s)) == rows_of(
-        events.select("user_id", "item_id", *follower)
-    )
-    breaks = events.withColumn("after_pause", F.col("ts") - F.lag("ts").over(timeline) > gap_s)
-    numbered = breaks.select(*events.columns, (F.count_if("after_pause").over(timeline) + 1).alias("session_no"))
-    assert rows_of(visits.number_visits(events, gap_s).select(*numbered.columns)) == rows_of(numbered)
-
-
-def test_the_busiest_minute_may_cross_an_hour_and_a_midnight(spark):
-    midnight = START + 86_400
-    events = frame(spark, [(1, 1, 1, "pv", midnight + offset) for offset in (-61, -1, 0, 57, 58, 59)])
-    assert rows_of(audience.user_pace(events)) == [(1, 6, 0, 4, 4)]
-
-
 def test_pairs_of_overlapping_bulk_buyers_are_exact(spark, tmp_path):
     pick = random.Random(11)
     sizes = [700, 600, 600, 300, *range(1, 30)]

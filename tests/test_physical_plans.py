@@ -1,25 +1,20 @@
 """The plans that decide how jobs scale: pruned scans, few shuffles, and no task that sees a whole hot key."""
 
 import re
+from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
 
-from footfall.operators import counts
+from footfall.operators import catalog, counts
 from footfall.operators.cleansing import build_detail
 from footfall.queries.index import all_queries
 from footfall.sources.raw import read_lines, read_raw
 from footfall.window import DEFAULT_WINDOW
-from tests.support import END, START
+from tests.support import END, START, executed_plan
 
 QUERIES = all_queries()
 
 
-def executed_plan(rows: DataFrame) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan")[0]
-
-
 @pytest.fixture(autouse=True)
 def full_plan_texts(spark):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
@@ -36,7 +31,7 @@ def full_plan_texts(spark):
         ("item_category_conflicts", "item_id,category_id,ts", 2),
         ("purchase_last_touch", "user_id,item_id,behavior,ts", 2),
         ("ordered_item_funnel", "user_id,item_id,category_id,behavior,ts", 3),
-        ("behavior_transitions", "user_id,item_id,behavior,ts", 6),
+        ("behavior_transitions", "user_id,item_id,behavior,ts", 4),
     ],
 )
 def test_the_log_is_scanned_once_with_the_window_pushed_down(spark, small_data, name, columns, shuffles):
@@ -57,13 +52,22 @@ def test_table_wide_figures_need_no_global_window_and_no_cross_join(spark, small
 
 
 def test_the_best_of_each_group_are_picked_before_the_shuffle(spark, small_data):
-    plan = executed_plan(QUERIES["top_items_per_category"](spark, small_data))
-    assert re.search(r"WindowGroupLimit .*, 10, Partial", plan)
+    with mock.patch.object(catalog, "materialize", wraps=catalog.materialize) as stored:
+        QUERIES["top_items_per_category"](spark, small_data)
+    winners, _ = stored.call_args.args
+    assert re.search(r"WindowGroupLimit .*, 10, Partial", executed_plan(winners))
 
 
-def test_each_line_is_split_once(spark, tmp_path):
+def test_each_line_is_split_once_and_each_needed_number_is_read_once(spark, tmp_path):
     (tmp_path / "log.csv").write_text(f"1,2,3,pv,{START}\n")
     lines, raw = read_lines(spark, str(tmp_path)), read_raw(spark, str(tmp_path))
-    for rows in (counts.count_by_day(lines), counts.count_by_user(lines), build_detail(raw, DEFAULT_WINDOW)):
+    jobs = [(counts.count_by_day(lines), 1), (counts.count_by_user(lines), 1), (build_detail(raw, DEFAULT_WINDOW), 4)]
+    for rows, numbers in jobs:
         plan = executed_plan(rows)
-        assert plan.count("split(") == plan.count("- Exchange ") == 1 and "file_path" not in plan
+        assert plan.count("split(value") + plan.count("split(line") + plan.count("split(trim") == 1
+        assert plan.count("try_cast(") == numbers and plan.count("- Exchange ") == 1 and "file_path" not in plan
+
+
+def test_users_are_scored_without_sorting_or_shuffling_them(spark, small_data):
+    plan = executed_plan(QUERIES["rfm_user_scores"](spark, small_data))
+    assert not re.search(r"Sort |Window |Join |hashpartitioning|rangepartitioning", plan)

@@ -1,16 +1,19 @@
 """The raw zone, sinks, releases and the shared folder."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
+from footfall.operators.counts import sum_counts
 from footfall.session import run_together, session_settings
 from footfall.sources import files
 from footfall.sources.raw import land_lines, measure_zone, read_lines, register_raw
 from footfall.sources.releases import current_release, draft_release, read_published
-from footfall.sources.scratch import materialize, shared_folder
-from footfall.sources.sinks import write_json_report, write_table, write_tsv
-from tests.support import frame, rows_of, text_lines
+from footfall.sources.scratch import materialize, shared_folder, temporary_folders
+from footfall.sources.sinks import by_day, write_json_report, write_table, write_tsv
+from footfall.sources.totals import RunningTotals
+from tests.support import data_files, frame, rows_of, text_lines
 
 LINES = "file_name string, line string"
 
@@ -82,6 +85,39 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert paths and all(shared_folder(spark).removeprefix("file:") in path for path in paths)
 
 
+def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with pytest.raises(ZeroDivisionError), temporary_folders(spark):
+        outer = materialize(spark.range(3), "outer")
+        with temporary_folders(spark):
+            (inner,) = run_together(spark, lambda: materialize(spark.range(3), "inner"))
+        assert not files.exists(spark, inner.inputFiles()[0]) and outer.count() == 3
+        raise ZeroDivisionError
+    assert not files.exists(spark, outer.inputFiles()[0]) and earlier.count() == 3
+
+
+def test_a_wide_session_writes_few_files_per_day(spark, tmp_path):
+    rows = spark.range(1000, numPartitions=20).selectExpr("id", "concat('2017-11-2', id % 3) AS dt")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert write_table(by_day(rows), str(tmp_path), ["dt"]).count() == 1000
+    assert len(data_files(tmp_path)) == 3
+
+
+def test_running_totals_rewrite_few_keys_and_show_only_published_increments(spark, tmp_path):
+    everyone = spark.range(100).selectExpr("id", "1L AS cnt")
+    totals = RunningTotals(spark, str(tmp_path), everyone.schema, lambda rows: sum_counts(rows, ["id"]))
+    expected = Counter()
+    for number, size in enumerate([100, 1, 2, 0, 3, 1, 2]):
+        draft = draft_release(spark, str(tmp_path))
+        settled_files = data_files(tmp_path / "layer-2")
+        totals.upsert(everyone.where(f"id < {size}"), draft)
+        assert dict(rows_of(totals.read())) == expected
+        draft.publish()
+        expected.update(range(size))
+        assert number == 3 or data_files(tmp_path / "layer-2") == settled_files
+    assert rows_of(totals.read()) == sorted(expected.items())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)

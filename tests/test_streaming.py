@@ -114,18 +114,23 @@ def test_carts_are_settled_once_and_their_state_is_freed(spark, tmp_path):
 def test_hot_items_keep_rankings_but_no_state_for_closed_windows(spark, tmp_path):
     job = new_job(spark, tmp_path, HotItems)
     deliver(job, *((1, item, "pv", NOON, NOON) for item in range(1, 8)))
-    assert state_rows_after_run(job) == [7, 28]
+    assert state_rows_after_run(job) == [7] and job.open_quarters().count() == 7
     deliver(job, (2, 7, "pv", NOON, NOON + 7200), (1, 6, "pv", NOON, NOON + 7200), (1, 1, "pv", NEXT_DAY, NEXT_DAY))
-    assert state_rows_after_run(job) == [1, 4]
-    ranking = job.result().where(f"window_start = {NOON}").drop("window_start")
-    assert rows_of(ranking) == [(1, 7, 2), (2, 1, 1), (3, 2, 1), (4, 3, 1), (5, 4, 1)]
+    assert state_rows_after_run(job) == [1] and rows_of(job.open_quarters()) == [(NEXT_DAY, 1, 1)]
+    for window_start in (NOON - 2700, NOON):
+        ranking = job.result().where(f"window_start = {window_start}").drop("window_start")
+        assert rows_of(ranking) == [(1, 7, 2), (2, 1, 1), (3, 2, 1), (4, 3, 1), (5, 4, 1)]
 
 
 @pytest.mark.parametrize("deliveries", [1, 7])
 @pytest.mark.parametrize(
     ("kind", "sql"),
-    [(LiveVisits, streams.STREAM_SESSIONS_SQL), (CartFollowUp, streams.STREAM_CART_FOLLOWUP_SQL)],
-    ids=["visits", "carts"],
+    [
+        (LiveVisits, streams.STREAM_SESSIONS_SQL),
+        (CartFollowUp, streams.STREAM_CART_FOLLOWUP_SQL),
+        (HotItems, streams.STREAM_HOT_ITEMS_SQL),
+    ],
+    ids=["visits", "carts", "hot items"],
 )
 def test_batch_boundaries_do_not_matter(spark, odd_data, tmp_path, kind, sql, deliveries):
     result = replay_feed(load_table(spark, odd_data, "behavior_feed"), new_job(spark, tmp_path, kind), deliveries)
