@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 _PADDED_INTEGER = r"\A[ \t]*[+-]?[0-9]+[ \t]*\z"
 
 
-def strip_padding(text: Column) -> Column:
-    """``text`` without outer spaces and tabs."""
-    return F.btrim(text, F.lit(" \t"))
-
-
 def parse_integer(text: Column) -> Column:
     """Optionally signed ASCII digits within 64 bits, padded by spaces or tabs; otherwise null.
 

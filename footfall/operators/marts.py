@@ -10,23 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import day_label, day_number
-from footfall.functions.events import has_illegal_ts, is_behavior, tally, tally_behaviors
+from footfall.functions.events import is_behavior, tally, tally_behaviors
 from footfall.operators.ranking import overall, top
 from footfall.operators.skew import per_account
 from footfall.schema import BEHAVIORS, EVENT_COLUMNS
 from footfall.sources.scratch import materialize
 
 
-def user_day_activity(rows: DataFrame) -> DataFrame:
-    """``events`` per user, ``day`` and behaviour: far fewer rows, yet enough for every user-based figure.
-
-    Pass it to other operators with ``weight="events"``. Each row keeps the latest ``ts`` of its events, and
-    illegal times stay apart, so the business window and the raw layer's rules apply as they do to single rows.
-    """
-    groups = rows.groupBy("user_id", day_number().alias("day"), "behavior", has_illegal_ts().alias("illegal"))
-    return groups.agg(F.max("ts").alias("ts"), F.count("*").alias("events")).drop("illegal")
-
-
 def funnel(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Events ``cnt`` and distinct ``users`` per behaviour, unknown ones and null included."""
     return rows.groupBy("behavior").agg(
@@ -58,12 +48,12 @@ def daily_mart(detail: DataFrame) -> DataFrame:
     return detail.groupBy("dt").agg(F.count_distinct("user_id").alias("dau"), *tally_behaviors())
 
 
-def daily_overview(rows: DataFrame, weight: str | None = None) -> DataFrame:
-    """``dau``, ``events`` and ``buys`` per business day, from rows that carry a ``day`` number."""
-    by_day = rows.groupBy("day").agg(
+def daily_overview(rows: DataFrame) -> DataFrame:
+    """Active users ``dau``, ``events`` and ``buys`` per business day."""
+    by_day = rows.groupBy(day_number().alias("day")).agg(
         F.count_distinct("user_id").alias("dau"),
-        tally(weight=weight).alias("events"),
-        tally(is_behavior("buy"), weight).alias("buys"),
+        F.count("*").alias("events"),
+        F.count_if(is_behavior("buy")).alias("buys"),
     )
     return by_day.select(day_label().alias("dt"), "dau", "events", "buys")
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.functions.calendar import is_datable, local_date
 from footfall.functions.events import has_illegal_behavior
-from footfall.functions.text import parse_integer, strip_padding
+from footfall.functions.text import parse_integer
 from footfall.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 ACCEPTED = "ok"
@@ -58,8 +58,11 @@ def parse_csv(lines: DataFrame) -> DataFrame:
 
 
 def split_strictly(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """Split the unpadded ``line`` at every comma; add the event ``columns`` and ``has_five_fields``."""
-    fields = F.split(strip_padding(F.col("line")), ",", len(EVENT_COLUMNS) + 1)
+    """Split ``line`` at every comma; add the event ``columns`` and ``has_five_fields``.
+
+    Spaces and tabs around a line do no harm, since they only pad its first and last field, which are numbers.
+    """
+    fields = F.split("line", ",", len(EVENT_COLUMNS) + 1)
     typed = _with_fields(lines, fields, columns)
     return typed.withColumn("has_five_fields", F.size("fields") == len(EVENT_COLUMNS)).drop("fields")
 

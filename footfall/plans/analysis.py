@@ -4,14 +4,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.functions.events import tally
 from footfall.operators import marts, rfm
-from footfall.operators.cleansing import in_window
+from footfall.operators.activity import Activity
 from footfall.operators.ranking import overall
 from footfall.session import run_together
 from footfall.sources.raw import read_raw
-from footfall.sources.scratch import materialize, temporary_folders
+from footfall.sources.scratch import temporary_folders
 from footfall.sources.sinks import preview, write_json_report
 from footfall.window import BusinessWindow
 
@@ -28,25 +29,27 @@ class Analysis:
     headline: Row
 
 
-def _report_funnel(activity: DataFrame, path: str) -> tuple[DataFrame, Row]:
-    funnel = write_json_report(marts.funnel(activity, "events"), path, ["behavior"])
+def _report_funnel(activity: Activity, path: str) -> tuple[DataFrame, Row]:
+    funnel = write_json_report(activity.funnel(), path, ["behavior"])
     headline = marts.headline_conversion(funnel).withColumn("kept_rows", overall(funnel, tally(weight="cnt")))
     return funnel, headline.first()
 
 
-def _report_segments(activity: DataFrame, path: str) -> DataFrame:
-    scored = rfm.score_totals(rfm.user_totals(activity, "events"))
-    return write_json_report(rfm.segment_summary(scored), path, ["segment"])
+def _report_segments(activity: Activity, path: str) -> DataFrame:
+    return write_json_report(rfm.segment_summary(rfm.score_totals(activity.user_totals())), path, ["segment"])
 
 
-def analyse_activity(activity: DataFrame, output: str, window: BusinessWindow) -> Analysis:
-    """Write the three reports under ``output`` from a stored ``user_day_activity``."""
-    kept = in_window(activity, window)
+def _report_days(activity: Activity, path: str) -> DataFrame:
+    return write_json_report(activity.days().select("dt", "dau", "events", F.col("buy").alias("buys")), path, ["dt"])
+
+
+def analyse_activity(spark: SparkSession, activity: Activity, output: str) -> Analysis:
+    """Write ``funnel``, ``rfm_segments`` and ``daily`` under ``output``, as one JSON file each."""
     (funnel, headline), segments, daily = run_together(
-        activity.sparkSession,
-        lambda: _report_funnel(kept, f"{output}/funnel"),
-        lambda: _report_segments(kept, f"{output}/rfm_segments"),
-        lambda: write_json_report(marts.daily_overview(kept, "events"), f"{output}/daily", ["dt"]),
+        spark,
+        lambda: _report_funnel(activity, f"{output}/funnel"),
+        lambda: _report_segments(activity, f"{output}/rfm_segments"),
+        lambda: _report_days(activity, f"{output}/daily"),
     )
     log.info("analysis: %s", headline.asDict())
     for title, report in {"funnel": funnel, "segments": segments, "daily metrics": daily}.items():
@@ -55,11 +58,6 @@ def analyse_activity(activity: DataFrame, output: str, window: BusinessWindow) -
 
 
 def run_analysis(spark: SparkSession, csv_folder: str, output: str, window: BusinessWindow) -> Analysis:
-    """Write ``funnel``, ``rfm_segments`` and ``daily`` under ``output``, as one JSON file each.
-
-    All rows of the window count, repeats included. The text is parsed once, into counts per user,
-    day and behaviour, from which all reports follow.
-    """
+    """``analyse_activity`` over raw CSV, which is parsed once. All rows of the window count, repeats included."""
     with temporary_folders(spark):
-        activity = materialize(marts.user_day_activity(read_raw(spark, csv_folder)), "activity")
-        return analyse_activity(activity, output, window)
+        return analyse_activity(spark, Activity(read_raw(spark, csv_folder), window), output)

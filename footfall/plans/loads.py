@@ -5,9 +5,10 @@ same result as one by one. A night's run and the catch-up after an outage are th
 """
 
 import math
+import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
@@ -23,7 +24,7 @@ from footfall.sources.sinks import by_day, write_partitions, write_table
 from footfall.sources.tables import read_table
 from footfall.window import BusinessWindow
 
-_PUBLISHED_SCHEMA = extended(DETAIL_SCHEMA, load_dt=StringType())
+_PUBLISHED_SCHEMA = extended(DETAIL_SCHEMA, load_dt=StringType(), attempt=StringType())
 _CHANGE_SCHEMA = extended(DETAIL_SCHEMA, increment=IntegerType())
 
 
@@ -43,11 +44,16 @@ def in_increments(rows: DataFrame, column: str, increments: int) -> Iterator[Dat
         yield rows.where(F.col(column).between(run[0], run[-1]))
 
 
+def _has_passed(verdicts: dict[str, str]) -> Column:
+    return F.col("load_dt").isin([load for load, verdict in verdicts.items() if verdict == quality.PASS])
+
+
 class GatedDetail:
     """A detail table that a load enters only after passing its checks; a failing load is quarantined whole.
 
-    Each load fills its own folders below the days. Readers see just the loads of the published reports,
-    so a load appears at once and in full, and a restart merely overwrites its unfinished folders.
+    Each load fills its own folders below the days, with rows that name the attempt that wrote them. Readers
+    see just the attempts whose reports were published. So a load appears at once and in full,
+    and whatever a stopped attempt left behind stays invisible.
     """
 
     def __init__(self, spark: SparkSession, root: str, window: BusinessWindow) -> None:
@@ -59,7 +65,7 @@ class GatedDetail:
 
     def read(self) -> DataFrame:
         """The published events, each with the ``load_dt`` that brought it."""
-        return self._events_of([load for load, verdict in self._verdicts().items() if verdict == quality.PASS])
+        return self._events_of(*self._history())
 
     def reports(self) -> DataFrame:
         """One row per handled load: its check figures, ``verdict`` and ``published_rows``."""
@@ -67,29 +73,36 @@ class GatedDetail:
 
     def take(self, feed: DataFrame) -> None:
         """Check the new loads of ``feed``, publish or quarantine each, and report on all of them."""
-        handled = self._verdicts()
+        handled, attempts = self._history()
         pending = feed.where(~F.col("load_dt").isin(list(handled)))
         checks = materialize(quality.check_loads(pending, self.window), "load-checks")
         verdicts = dict(checks.select("load_dt", "verdict").collect())
-        passing = [load for load, verdict in verdicts.items() if verdict == quality.PASS]
-        passes = F.col("load_dt").isin(passing)
-        run_together(
-            self.spark,
-            lambda: write_partitions(self._unseen(pending.where(passes)), self._detail_path, ["dt", "load_dt"]),
-            lambda: write_partitions(pending.where(~passes), self.quarantine_path, ["load_dt"]),
-        )
-        published = self._events_of(passing).groupBy("load_dt").agg(F.count("*").alias("published_rows"))
+        attempt = self._stage(pending, verdicts)
+        published = self._events_of(verdicts, [attempt]).groupBy("load_dt").agg(F.count("*").alias("published_rows"))
         reports = checks.join(published, "load_dt", "left").fillna({"published_rows": 0})
         draft = draft_release(self.spark, self._reports_root)
         draft.write("loads", reports.unionByName(self.reports()) if handled else reports)
-        draft.publish(verdicts=handled | verdicts)
+        draft.publish(verdicts=handled | verdicts, attempts=[*attempts, attempt])
 
-    def _verdicts(self) -> dict[str, str]:
+    def _history(self) -> tuple[dict[str, str], list[str]]:
+        """The verdict on each handled load, and the attempts that were completed."""
         current = current_release(self.spark, self._reports_root)
-        return current.notes["verdicts"] if current else {}
+        return (current.notes["verdicts"], current.notes["attempts"]) if current else ({}, [])
 
-    def _events_of(self, loads: list[str]) -> DataFrame:
-        return read_table(self.spark, self._detail_path, _PUBLISHED_SCHEMA).where(F.col("load_dt").isin(loads))
+    def _events_of(self, verdicts: dict[str, str], attempts: list[str]) -> DataFrame:
+        rows = read_table(self.spark, self._detail_path, _PUBLISHED_SCHEMA)
+        return rows.where(_has_passed(verdicts) & F.col("attempt").isin(attempts)).drop("attempt")
+
+    def _stage(self, loads: DataFrame, verdicts: dict[str, str]) -> str:
+        """Write passing loads to the table, still invisibly, and the others to the quarantine. Returns the attempt."""
+        attempt, passed = uuid.uuid4().hex, _has_passed(verdicts)
+        events = self._unseen(loads.where(passed)).withColumn("attempt", F.lit(attempt))
+        run_together(
+            self.spark,
+            lambda: write_partitions(events, self._detail_path, ["dt", "load_dt"]),
+            lambda: write_partitions(loads.where(~passed), self.quarantine_path, ["load_dt"]),
+        )
+        return attempt
 
     def _unseen(self, loads: DataFrame) -> DataFrame:
         """The events not yet published, each under the first of ``loads`` that has it."""

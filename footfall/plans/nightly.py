@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.marts import user_day_activity
+from footfall.operators.activity import Activity
 from footfall.operators.quality import PASS, Anchors
 from footfall.plans.analysis import analyse_activity
 from footfall.plans.counts import export_both_counts
@@ -14,7 +14,7 @@ from footfall.plans.warehouse import FUNNEL_MART, MARTS, Warehouse
 from footfall.session import run_together
 from footfall.sources import files
 from footfall.sources.raw import land_lines, register_raw
-from footfall.sources.scratch import materialize, temporary_folders
+from footfall.sources.scratch import temporary_folders
 from footfall.window import BusinessWindow
 
 _DAILY_COUNTS, _USER_COUNTS = "daily_behavior_counts", "user_behavior_counts"
@@ -51,14 +51,14 @@ def run_nightly(lines: DataFrame, root: str, window: BusinessWindow, anchors: An
         marts, activity, counts = run_together(
             spark,
             lambda: warehouse.stage(raw, window),
-            lambda: materialize(user_day_activity(raw), "activity"),
+            lambda: Activity(raw, window),
             lambda: export_both_counts(spark, raw_zone, f"{root}/{_DAILY_COUNTS}", f"{root}/{_USER_COUNTS}"),
         )
-        detail, funnel = warehouse.detail.read(), marts.read(FUNNEL_MART)
+        layers = activity.per_user, warehouse.detail.read(), marts.read(FUNNEL_MART)
         report, _, *mart_rows = run_together(
             spark,
-            lambda: run_gate(activity, detail, funnel, window, anchors, f"{root}/dq_report.json", raw_weight="events"),
-            lambda: analyse_activity(activity, f"{root}/analysis", window),
+            lambda: run_gate(*layers, window, anchors, f"{root}/dq_report.json", raw_weight="events"),
+            lambda: analyse_activity(spark, activity, f"{root}/analysis"),
             *(marts.read(name).count for name in MARTS),
         )
     if report.verdict == PASS:

@@ -1,10 +1,9 @@
 """The layered warehouse: a raw table over CSV, the cleaned detail by day, and three marts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import marts
+from footfall.operators.activity import Activity
 from footfall.operators.cleansing import build_detail
 from footfall.schema import DETAIL_SCHEMA
 from footfall.session import run_together
@@ -12,11 +11,12 @@ from footfall.sources.detail import DETAIL_TABLE, DetailTable
 from footfall.sources.metastore import declare_table
 from footfall.sources.raw import register_raw
 from footfall.sources.releases import Release, draft_release, published_release, read_published
+from footfall.sources.scratch import temporary_folders
 from footfall.window import BusinessWindow
 
 FUNNEL_MART, DAILY_MART, CATEGORY_MART = "ads_funnel", "ads_daily", "ads_category_top"
 
-MARTS = {FUNNEL_MART: marts.funnel, DAILY_MART: marts.daily_mart, CATEGORY_MART: marts.category_mart}
+MARTS = (FUNNEL_MART, DAILY_MART, CATEGORY_MART)
 
 
 class Warehouse:
@@ -31,7 +31,14 @@ class Warehouse:
         """Rebuild the detail and compute the marts from it. Readers keep the old marts until ``publish``."""
         detail = self.detail.rebuild(build_detail(raw, window))
         draft = draft_release(self.spark, self._marts)
-        run_together(self.spark, *(partial(draft.write, name, mart(detail)) for name, mart in MARTS.items()))
+        with temporary_folders(self.spark):
+            activity = Activity(detail, window)
+            run_together(
+                self.spark,
+                lambda: draft.write(FUNNEL_MART, activity.funnel()),
+                lambda: draft.write(DAILY_MART, activity.days().drop("events")),
+                lambda: draft.write(CATEGORY_MART, marts.category_mart(detail)),
+            )
         return draft
 
     def build(self, csv_folder: str, window: BusinessWindow) -> None:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.calendar import day_number
 from footfall.operators import marts
 from footfall.plans.loads import in_increments, update_category_mart
 from footfall.queries.inputs import (
@@ -60,7 +59,7 @@ FROM log_rows"""
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users, events and purchases per business day, straight from the raw layer."""
-    return marts.daily_overview(log_rows(spark, data_dir).withColumn("day", day_number()))
+    return marts.daily_overview(log_rows(spark, data_dir))
 
 
 DAILY_METRICS_SQL = f"""

@@ -19,6 +19,8 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Sketches stay in a hash table for this many groups per task before Spark falls back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Noting the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -55,6 +55,16 @@ def test_a_stopped_load_is_invisible_and_then_published_once(spark, feed, tmp_pa
         assert (table.read().count(), table.reports().count()) == (3, 3)
 
 
+def test_a_stopped_load_leaves_no_double_when_an_earlier_load_turns_up(spark, tmp_path):
+    table = GatedDetail(spark, str(tmp_path), DEFAULT_WINDOW)
+    feed = frame(spark, [(1, 1, 7, "pv", START, 0, load) for load in ("2017-11-26", "2017-11-27")], FEED_SCHEMA)
+    with stopping_at(Release, "publish"):
+        table.take(feed.where("load_dt = '2017-11-27'"))
+    table.take(feed)
+    assert rows_of(table.read().select("load_dt")) == [("2017-11-26",)]
+    assert rows_of(table.reports().select("load_dt", "published_rows")) == [("2017-11-26", 1), ("2017-11-27", 0)]
+
+
 def test_the_category_mart_equals_a_full_build_after_every_load(spark, feed, tmp_path):
     with stopping_at(Release, "publish"):
         update_category_mart(feed, str(tmp_path), DEFAULT_WINDOW)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.operators import baskets, cleansing, marts, rfm
+from footfall.operators import baskets, cleansing, marts, quality, rfm
+from footfall.operators.activity import Activity
 from footfall.operators.pairing import tiled_pairs
 from footfall.operators.ranking import TotalOrder
 from footfall.operators.reconcile import has_parity, reconcile
@@ -15,7 +16,7 @@ from footfall.operators.tiles import tile_columns
 from footfall.queries.catalog import CO_PURCHASE_PAIRS_SQL, co_purchase_pairs
 from footfall.session import session_settings
 from footfall.sources.tables import load_table
-from footfall.window import DEFAULT_WINDOW
+from footfall.window import DEFAULT_WINDOW, BusinessWindow
 from tests.support import END, START, assert_matches_sql, frame, rows_of, write_data_folder
 
 
@@ -70,6 +71,16 @@ def test_cleaning_ignores_repeats_and_row_order_and_is_idempotent(spark, odd_dat
         assert rows_of(cleansing.build_detail(same_events, DEFAULT_WINDOW)) == rows_of(detail)
 
 
+@pytest.mark.parametrize("first_date", ["2017-11-25", "2017-09-26", "1969-12-31"])
+def test_the_activity_summary_gives_the_figures_of_the_single_rows(spark, odd_data, first_date):
+    # The longer windows put the log's days on both sides of the end of a block, and take in illegal times.
+    raw, window = load_table(spark, odd_data, "behavior_log"), BusinessWindow.between(first_date, "2017-12-03")
+    activity, kept = Activity(raw, window), cleansing.in_window(raw, window)
+    assert rows_of(activity.funnel()) == rows_of(marts.funnel(kept))
+    assert rows_of(activity.days().select("dt", "dau", "events", "buy")) == rows_of(marts.daily_overview(kept))
+    assert rows_of(quality.raw_profile(activity.per_user, "events")) == rows_of(quality.raw_profile(raw))
+
+
 def test_conversion_rates_take_halves_upwards(spark):
     mart = frame(spark, [(128, 1), (2_000_000, 1), (2_000_000, 3), (3, 1)], "pv bigint, buy bigint")
     assert [row.cvr for row in marts.with_conversion_rate(mart).collect()] == [0.007813, 1e-6, 2e-6, 0.333333]
