@@ -18,7 +18,7 @@ from footfall.plans.ingest import sort_lines
 from footfall.plans.loads import GatedDetail, update_category_mart
 from footfall.plans.nightly import run_nightly
 from footfall.plans.warehouse import Warehouse
-from footfall.queries.index import all_queries, purpose_of
+from footfall.queries.index import all_queries
 from footfall.schema import DETAIL_SCHEMA, EVENT_SCHEMA, FEED_SCHEMA
 from footfall.session import build_session, session_settings
 from footfall.sources.detail import DETAIL_TABLE, DetailTable
@@ -56,6 +56,7 @@ MODEL_JOBS = {
     "anomalies": modelling.find_anomalies,
 }
 
+_CHOICES = {"job": STREAM_JOBS, "model": MODEL_JOBS, "name": all_queries()}
 _WINDOW = ("--first-date", "--last-date")
 _ANCHORS = tuple(f"--{anchor.name.replace('_', '-')}" for anchor in fields(Anchors))
 _ARGUMENTS = {
@@ -79,9 +80,7 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "the folder of input tables"},
     "--save-to": {"help": "write the whole result as Parquet here"},
     "by": {"choices": ("day", "user")},
-    "job": {"choices": STREAM_JOBS},
-    "model": {"choices": MODEL_JOBS},
-    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of the queries below"},
+    **{name: {"choices": offers, "metavar": name, "help": "one of those below"} for name, offers in _CHOICES.items()},
 }
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -256,8 +255,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
     (write_table(result, args.save_to) if args.save_to else result).show(truncate=False)
 
 
-def _query_list() -> str:
-    return "\n".join(["queries:", *(f"  {name}: {purpose_of(run)}" for name, run in all_queries().items())])
+def _explained_choices(arguments: Sequence[str]) -> str:
+    """A line for each job or query that a subcommand offers, from the start of its docstring."""
+    offers = (offer for argument in arguments for offer in _CHOICES.get(argument, {}).items())
+    return "\n".join(f"  {name}: {runner.__doc__.splitlines()[0]}" for name, runner in offers)
 
 
 def build_parser() -> ArgumentParser:
@@ -270,7 +271,7 @@ def build_parser() -> ArgumentParser:
             name,
             help=command.__doc__,
             description=command.__doc__,
-            epilog=_query_list() if command is query else None,
+            epilog=_explained_choices(arguments),
             formatter_class=RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(command=command)

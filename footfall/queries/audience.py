@@ -8,7 +8,10 @@ from footfall.window import window_of
 
 
 def active_user_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, new, lost, trailing-week and cumulative active users, with stickiness."""
+    """Daily, new, lost, trailing-week and cumulative active users, with stickiness.
+
+    Lost users were active the day before but not on this one. Stickiness is daily users per weekly user.
+    """
     return audience.activity_trend(log_valid_rows(spark, data_dir), window_of(spark))
 
 
@@ -24,7 +27,10 @@ FROM known GROUP BY day"""
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users come back, and buy, on each day after they were first seen."""
+    """How many users come back, and buy, on each day after they were first seen.
+
+    Comparing cohorts at the same offset shows whether newer users stay as well as earlier ones did.
+    """
     return audience.cohort_retention(log_valid_rows(spark, data_dir), window_of(spark))
 
 
@@ -39,7 +45,10 @@ GROUP BY cohort, today.day"""
 
 
 def behavior_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users split by the set of behaviours that they showed, which the funnel's independent counts hide."""
+    """Users split by the set of behaviours that they showed, which the funnel's independent counts hide.
+
+    It shows, for one, how many users buy without ever using the cart.
+    """
     return audience.behavior_sets(log_events(spark, data_dir))
 
 
@@ -55,7 +64,10 @@ FROM shown GROUP BY ALL"""
 
 
 def hourly_weekend_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekend against weekday traffic for each local hour and behaviour."""
+    """Weekend against weekday traffic for each local hour and behaviour.
+
+    Both are means per day, so the different numbers of such days in the window do not distort the ratio.
+    """
     return audience.weekend_uplift(log_events(spark, data_dir), window_of(spark))
 
 
@@ -69,7 +81,10 @@ FROM grid LEFT JOIN timed USING (hour_of_day, behavior) GROUP BY grid.hour_of_da
 
 
 def crawler_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts whose pace or daily volume suggests a robot that distorts the metrics."""
+    """Accounts whose pace or daily volume suggests a robot that distorts the metrics.
+
+    A suspect has 30 events within some sixty seconds, or 1,000 on some day.
+    """
     return audience.fast_accounts(log_valid_rows(spark, data_dir))
 
 

@@ -15,7 +15,10 @@ from footfall.queries.inputs import (
 
 
 def top_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-selling items of every category, with their views."""
+    """The ten best-selling items of every category, with their views.
+
+    Ties go to the item with more buyers. ``buy_share`` shows how much a category depends on one item.
+    """
     return catalog.best_sellers(log_categorized_events(spark, data_dir))
 
 
@@ -32,7 +35,10 @@ FROM items WHERE buys > 0 QUALIFY place <= 10"""
 
 
 def item_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole catalogue ranked by purchases and split into head, middle and long tail."""
+    """The whole catalogue ranked by purchases and split into head, middle and long tail.
+
+    Class A makes the first 80% of purchases and class B the next 15%, which guides stocking and curation.
+    """
     return catalog.abc_classes(log_valid_rows(spark, data_dir))
 
 
@@ -49,7 +55,10 @@ FROM ranked"""
 
 
 def item_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items logged under several categories, with the main and the latest one of each."""
+    """Items logged under several categories, with the main and the latest one of each.
+
+    Such items blur the category mart. Where the two differ, the item has probably just been moved.
+    """
     return catalog.category_conflicts(log_rows(spark, data_dir))
 
 
@@ -85,7 +94,10 @@ FROM changes WINDOW history AS (PARTITION BY item_id ORDER BY day)"""
 
 
 def category_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a category's share of traffic jumps or collapses against its usual share."""
+    """Days on which a category's share of traffic jumps or collapses against its usual share.
+
+    A spike or drop is more than twice or less than half the expected events: a campaign, or broken tracking.
+    """
     return catalog.traffic_anomalies(log_categorized_events(spark, data_dir))
 
 
@@ -102,7 +114,10 @@ FROM cells WHERE kind IS NOT NULL"""
 
 
 def co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items bought by the same users, with confidence and lift, for bundles and cross-selling."""
+    """Items bought by the same users, with confidence and lift, for bundles and cross-selling.
+
+    A pair needs two common buyers. A lift above 1 means that they are more than chance would give.
+    """
     return baskets.bought_together(log_valid_rows(spark, data_dir))
 
 
@@ -119,12 +134,18 @@ GROUP BY a.item_id, b.item_id, a.buyers, b.buyers HAVING count(*) > 1"""
 
 
 def co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items grouped into families that are connected by being bought in one checkout."""
+    """Items grouped into families that are connected by being bought in one checkout.
+
+    A family is named after its smallest item, and an item that is always bought alone is a family of one.
+    """
     return baskets.checkout_families(log_valid_rows(spark, data_dir))
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of categories, of any size, that many users buy from together."""
+    """Sets of categories, of any size, that many users buy from together.
+
+    A set needs three buyers and 0.2% of all buyers. It suggests campaigns that span categories.
+    """
     return baskets.frequent_sets(log_categorized_events(spark, data_dir))
 
 

@@ -27,7 +27,10 @@ EXPORT_STATEMENT = f"""
 
 
 def detail_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the detail table from the log: business window, one row per event, a partition per day."""
+    """Rebuild the detail table from the log: business window, one row per event, a partition per day.
+
+    The whole table is replaced, so no day of an earlier run survives. Null ids and unknown behaviours stay.
+    """
     return DetailTable(spark, new_folder(spark, "detail")).rebuild(log_detail(spark, data_dir))
 
 
@@ -35,7 +38,10 @@ DETAIL_REBUILD_SQL = f"WITH {sql_detail('behavior_log')} SELECT * FROM detail"
 
 
 def detail_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the newest loads of the feed into the stored detail, and return the table."""
+    """Upsert the newest loads of the feed into the stored detail, and return the table.
+
+    New events go to their own day, however late they are. Known ones can only move to a smaller category.
+    """
     table = writable_detail(spark, data_dir)
     loads = load_table(spark, data_dir, "behavior_feed").where(F.col("load_dt") >= FIRST_UNMERGED_LOAD)
     maintenance.merge_loads(table, loads, window_of(spark))
@@ -51,7 +57,10 @@ SELECT * FROM detail ANTI JOIN stored_detail ON {sql_same_event("stored_detail",
 
 
 def detail_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute three days of the stored detail from the feed, and return the table."""
+    """Recompute three days of the stored detail from the feed, and return the table.
+
+    This mends days that are known to be wrong at the cost of just those days; all others stay as they are.
+    """
     table = writable_detail(spark, data_dir)
     feed = load_table(spark, data_dir, "behavior_feed")
     maintenance.backfill_days(table, feed, BACKFILL_DAYS, window_of(spark))
@@ -66,7 +75,10 @@ SELECT * FROM stored_detail WHERE (dt IN {BACKFILL_DAYS}) IS NOT TRUE"""
 
 
 def stale_partition_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the stored detail's partitions outside the window; lists kept, dropped and missing days."""
+    """Drop the stored detail's partitions outside the window; lists kept, dropped and missing days.
+
+    Runs that overwrite day by day leave such partitions behind, and they would leak into every mart.
+    """
     return maintenance.drop_stale_days(writable_detail(spark, data_dir), window_of(spark))
 
 
@@ -79,7 +91,10 @@ FROM sizes FULL JOIN business_days ON dt = day::VARCHAR"""
 
 
 def detail_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the stored detail in place; returns its events with what was done to each."""
+    """Repair the stored detail in place; returns its events with what was done to each.
+
+    It needs no source. ``copies`` counts the merged rows, and ``moved`` tells whether any lay under a wrong day.
+    """
     table = writable_detail(spark, data_dir)
     return maintenance.repair(table, new_folder(spark, "quarantine"), window_of(spark))
 
@@ -92,7 +107,10 @@ GROUP BY user_id, item_id, behavior, ts, right_dt"""
 
 
 def detail_sql_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a SQL summary over four days of the stored detail and export it; returns the written lines."""
+    """Run a SQL summary over four days of the stored detail and export it; returns the written lines.
+
+    Only those days' partitions are read. Values are separated by tabs, and a missing one is written as ``NULL``.
+    """
     path = new_folder(spark, "export")
     maintenance.export_sql(writable_detail(spark, data_dir), EXPORT_STATEMENT, EXPORT_DAYS, path)
     return spark.read.text(path).toDF("line")

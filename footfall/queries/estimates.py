@@ -11,28 +11,43 @@ from footfall.window import window_of
 
 
 def approx_funnel_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary per day and behaviour, and estimate every range's funnel from those alone."""
+    """Store a small summary per day and behaviour, and estimate every range's funnel from those alone.
+
+    Exact users would need a new scan for each range. Events are exact, and users are off by about 0.6%.
+    """
     summaries = write_table(sketches.daily_summaries(log_events(spark, data_dir)), new_folder(spark, "sketches"))
     return sketches.funnel_over_ranges(summaries, window_of(spark))
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's estimated visitors, buyers and distinct items, straight from the raw layer."""
+    """Each category's estimated visitors, buyers and distinct items, straight from the raw layer.
+
+    Only sketches are shuffled, and the estimates are off by about 1.2%.
+    """
     return sketches.category_reach(log_rows(spark, data_dir))
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme activity per user, which averages hide behind a few heavy accounts."""
+    """Typical and extreme activity per user, which averages hide behind a few heavy accounts.
+
+    Each value is a real user's number of events, and its rank is off by at most 0.01% of the users.
+    """
     return sketches.activity_quantiles(log_events(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-equal RFM quintiles for a user base too large to rank."""
+    """Near-equal RFM quintiles for a user base too large to rank.
+
+    A border between two scores is off by at most 0.5% of the users.
+    """
     return rfm.approximate_scores(log_rows(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users, items and categories that dominate the raw log, found without counting every key."""
+    """The users, items and categories that dominate the raw log, found without counting every key.
+
+    A key is heavy if it holds 0.5% of all rows. These are the keys that would slow down a naive join.
+    """
     return sketches.heavy_keys(load_table(spark, data_dir, "behavior_log"))
 
 
@@ -43,10 +58,16 @@ GROUP BY column_name, key_value HAVING est_rows * 200 >= (SELECT count(*) FROM b
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users every two large categories are estimated to share."""
+    """How many users every two large categories are estimated to share.
+
+    A category is large if it holds a thousandth of the events. Errors are about 1.6% of the combined audience.
+    """
     return sketches.audience_overlap(log_categorized_events(spark, data_dir))
 
 
 def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that touch nearly the same items, a sign of rings that inflate traffic."""
+    """Pairs of accounts that touch nearly the same items, a sign of rings that inflate traffic.
+
+    Both accounts have at least five items, and share at least 60% of all that either has touched.
+    """
     return lookalikes.similar_accounts(log_valid_rows(spark, data_dir))

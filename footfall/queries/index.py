@@ -28,11 +28,6 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def purpose_of(query: Query) -> str:
-    """What the query is for, in one line."""
-    return inspect.getdoc(query).partition("\n")[0]
-
-
 def sql_of(query: Query) -> str | None:
     """The SQL that states the query's result, if there is any."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

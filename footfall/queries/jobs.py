@@ -28,7 +28,10 @@ from footfall.window import window_of
 
 
 def daily_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the nightly job on the delivered files; returns each output's rows and the gate's verdict."""
+    """Run the nightly job on the delivered files; returns each output's rows and the gate's verdict.
+
+    It lands, counts, builds, analyses and checks. The marts are published only if the verdict is ``PASS``.
+    """
     lines = load_table(spark, data_dir, "behavior_lines")
     return run_nightly(lines, new_folder(spark, "lakehouse"), window_of(spark)).summary
 
@@ -63,7 +66,10 @@ def _as_measures(name: str, mart: DataFrame) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build raw table, detail and marts from the delivered files; returns every figure of the stored marts."""
+    """Build raw table, detail and marts from the delivered files; returns every figure of the stored marts.
+
+    The marts differ in their columns, so each figure is a row of ``mart``, ``group_key``, ``measure`` and ``amount``.
+    """
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     warehouse.build(landed_zone(spark, data_dir), window_of(spark))
     return reduce(DataFrame.union, (_as_measures(name, warehouse.mart(name)) for name in MARTS))
@@ -81,7 +87,10 @@ FROM categories UNPIVOT (amount FOR measure IN (pv, buy, cvr))"""
 
 
 def behavior_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the analysis job on the delivered files; returns the RFM segments that it saved."""
+    """Run the analysis job on the delivered files; returns the RFM segments that it saved.
+
+    The funnel and the daily metrics are saved beside them. The job needs no warehouse, and repeats count.
+    """
     zone = landed_zone(spark, data_dir)
     return run_analysis(spark, zone, new_folder(spark, "analysis"), window_of(spark)).segments
 
@@ -92,7 +101,10 @@ WITH {CSV_ROWS}, kept AS (SELECT *, {sql_day()} AS day FROM csv_rows WHERE {IN_W
 
 
 def gated_load_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the feed's loads in order, publishing good ones and holding back bad ones; returns the reports."""
+    """Check the feed's loads in order, publishing good ones and holding back bad ones; returns the reports.
+
+    One row without a user or with an unknown behaviour fails its whole load. A high loss by cleaning only warns.
+    """
     table = GatedDetail(spark, new_folder(spark, "gated-detail"), window_of(spark))
     for loads in in_increments(load_table(spark, data_dir, "behavior_feed"), "load_dt", 2):
         table.take(loads)
@@ -116,7 +128,10 @@ FROM loads"""
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the dashboard's panels from the stored detail; returns the rows of all three."""
+    """Refresh the dashboard's panels from the stored detail; returns the rows of all three.
+
+    The panels show daily active users, each behaviour's users per viewer, and the best-converting categories.
+    """
     detail = writable_detail(spark, data_dir).read()
     release = refresh_dashboard(detail, new_folder(spark, "dashboard"), window_of(spark))
     return reduce(DataFrame.union, (release.read(name).select(F.lit(name).alias("panel"), "*") for name in PANELS))

@@ -24,7 +24,10 @@ VISITS = f"""visits AS (
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each user's events into visits, and store one summary per visit under the day of its start."""
+    """Cut each user's events into visits, and store one summary per visit under the day of its start.
+
+    A pause of more than half an hour ends a visit; midnight does not.
+    """
     sessions = visits.summarize_visits(log_valid_rows(spark, data_dir)).withColumn("dt", local_date("start_ts"))
     return write_table(by_day(sessions), new_folder(spark, "sessions"), ["dt"]).drop("dt")
 
@@ -38,7 +41,10 @@ FROM visits GROUP BY user_id, session_no"""
 
 
 def behavior_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What users do next within a visit: the flow between the behaviours, from arriving to leaving."""
+    """What users do next within a visit: the flow between the behaviours, from arriving to leaving.
+
+    Each pair of steps has its count, its probability given the first step, and the mean pause between.
+    """
     return visits.behavior_flow(log_valid_rows(spark, data_dir))
 
 
@@ -54,7 +60,10 @@ FROM steps GROUP BY from_step, to_step"""
 
 
 def ordered_item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A step-by-step funnel per category: view, then cart or favourite, then purchase of the same item."""
+    """A step-by-step funnel per category: view, then cart or favourite, then purchase of the same item.
+
+    A journey starts at a user's first view of an item. ``direct`` ones skip the middle step on the way to purchase.
+    """
     return journeys.ordered_funnel(log_categorized_events(spark, data_dir))
 
 
@@ -76,7 +85,10 @@ FROM journeys GROUP BY category"""
 
 
 def purchase_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase, attributed to the user's last view, cart or favourite of that item."""
+    """Every purchase, attributed to the user's last view, cart or favourite of that item.
+
+    The lags since the first and the last touch tell how long the decision took.
+    """
     return journeys.attribute_purchases(log_events(spark, data_dir))
 
 
@@ -92,7 +104,10 @@ WHERE buy.behavior = 'buy' GROUP BY ALL"""
 
 
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category, how many carted items are not bought within a day, and how quickly the others are."""
+    """Per category, how many carted items are not bought within a day, and how quickly the others are.
+
+    Only a user's first cart of an item counts, and only if a whole day of the window follows it.
+    """
     return journeys.abandonment(log_categorized_events(spark, data_dir), window_of(spark))
 
 
@@ -111,7 +126,10 @@ FROM first_carts WHERE cart_ts <= 1512230399 GROUP BY category"""
 
 
 def repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repurchase rate and the days between purchases, per category and for the whole shop."""
+    """The repurchase rate and the days between purchases, per category and for the whole shop.
+
+    A repeat buyer buys on at least two days. The row without a category is that of the whole shop.
+    """
     return journeys.repurchases(log_categorized_events(spark, data_dir))
 
 

@@ -33,7 +33,10 @@ BEST_CATEGORIES = """best_categories AS (
 
 
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the funnel with each behaviour's users as a share of viewing users."""
+    """Publish the funnel with each behaviour's users as a share of viewing users.
+
+    It counts distinct events. Unknown behaviours get rows of their own, so that the counts add up to the detail.
+    """
     funnel = marts.with_user_rate(marts.funnel(log_detail(spark, data_dir)))
     return write_table(funnel, new_folder(spark, "funnel"))
 
@@ -44,7 +47,10 @@ SELECT *, users / (SELECT nullif(users, 0) FROM funnel WHERE behavior = 'pv') AS
 
 
 def step_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users viewed, carted and bought, and buyers per viewer."""
+    """How many users viewed, carted and bought, and buyers per viewer.
+
+    The three sets of users are independent; ``ordered_item_funnel`` follows the steps in order.
+    """
     return marts.headline_conversion(marts.funnel(log_rows(spark, data_dir)))
 
 
@@ -58,7 +64,10 @@ FROM log_rows"""
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active users, events and purchases per business day, straight from the raw layer."""
+    """Active users, events and purchases per business day, straight from the raw layer.
+
+    Repeats count, which makes it a cheap first look before the detail is built.
+    """
     return marts.daily_overview(log_rows(spark, data_dir))
 
 
@@ -70,7 +79,10 @@ FROM log_rows GROUP BY day"""
 
 
 def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active users and the cleaned events of each behaviour, per business day."""
+    """Active users and the cleaned events of each behaviour, per business day.
+
+    These are the figures that the warehouse publishes as ``ads_daily``.
+    """
     return marts.daily_mart(log_detail(spark, data_dir))
 
 
@@ -78,7 +90,10 @@ DAILY_MART_SQL = f"WITH {sql_detail('behavior_log')}, {DAILY} SELECT * FROM dail
 
 
 def category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic, purchases and conversion of every category."""
+    """Traffic, purchases and conversion of every category.
+
+    These are the figures that the warehouse publishes as ``ads_category_top``. ``pv`` counts all events.
+    """
     return marts.category_mart(log_detail(spark, data_dir))
 
 
@@ -86,7 +101,10 @@ CATEGORY_MART_SQL = f"WITH {sql_detail('behavior_log')}, {CATEGORIES} SELECT * F
 
 
 def category_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty best-converting categories among those with a thousandth of the traffic."""
+    """The twenty best-converting categories among those with a thousandth of the traffic.
+
+    Conversion is purchases per event. Without the threshold, tiny categories would win by luck.
+    """
     return marts.best_categories(category_mart(spark, data_dir))
 
 
@@ -95,7 +113,10 @@ WITH {sql_detail("behavior_log")}, {CATEGORIES}, {BEST_CATEGORIES} SELECT * FROM
 
 
 def category_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a stored category mart current through the feed's loads, in three increments."""
+    """Keep a stored category mart current through the feed's loads, in three increments.
+
+    The result equals a full rebuild, late and re-sent events included, but no load is read again.
+    """
     root = new_folder(spark, "category-mart")
     for loads in in_increments(load_table(spark, data_dir, "behavior_feed"), "load_dt", 3):
         mart = update_category_mart(loads, root, window_of(spark))
@@ -106,7 +127,10 @@ CATEGORY_MART_INCREMENTAL_SQL = f"WITH {sql_detail('behavior_feed')}, {CATEGORIE
 
 
 def category_day_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish events and exact users for every combination of day, category and behaviour."""
+    """Publish events and exact users for every combination of day, category and behaviour.
+
+    Null stands for all. Users cannot be added up from finer rows, so a dashboard needs every level stored.
+    """
     cube = marts.day_category_cube(log_categorized_rows(spark, data_dir))
     return write_table(cube, new_folder(spark, "cube"))
 

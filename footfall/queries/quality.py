@@ -29,7 +29,10 @@ def _feed_and_detail(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the twelve checks on the feed and the stored detail; returns the report, on failure too."""
+    """Run the twelve checks on the feed and the stored detail; returns the report, on failure too.
+
+    The expected counts are those of a complete delivery. Any failed ``HARD`` check makes the verdict ``FAIL``.
+    """
     feed, detail = _feed_and_detail(spark, data_dir)
     root = new_folder(spark, "gate")
     funnel = write_table(marts.funnel(detail), f"{root}/{FUNNEL_MART}")
@@ -72,7 +75,10 @@ FROM checks"""
 
 
 def detail_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored detail at a glance: rows, illegal times, date range and key violations."""
+    """The stored detail at a glance: rows, illegal times, date range and key violations.
+
+    These are the figures by which the gate judges the detail.
+    """
     return quality.detail_profile(load_table(spark, data_dir, "stored_detail"))
 
 
@@ -84,7 +90,10 @@ FROM stored_detail"""
 
 
 def ods_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column of the raw log: nulls, exact distinct values, illegal values and the heaviest value."""
+    """Each column of the raw log: nulls, exact distinct values, illegal values and the heaviest value.
+
+    All rows count. The heaviest value gives early warning of a robot or a default that has crept in.
+    """
     return profiling.column_profile(load_table(spark, data_dir, "behavior_log"))
 
 
@@ -103,7 +112,10 @@ ODS_PROFILE_SQL = " UNION ALL ".join(
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events logged more than once, and whether their copies disagree on the category."""
+    """The events logged more than once, and whether their copies disagree on the category.
+
+    It shows what deduplication removes, and where the choice of the surviving copy matters.
+    """
     return profiling.repeated_keys(log_rows(spark, data_dir))
 
 
@@ -114,7 +126,10 @@ FROM behavior_log WHERE {IN_WINDOW} GROUP BY ALL HAVING copies > 1"""
 
 
 def dirty_date_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On which dates the rows outside the window fall, and which users cleaning would lose."""
+    """On which dates the rows outside the window fall, and which users cleaning would lose.
+
+    Rows just beside the window suggest a wrong zone or window; scattered dates suggest broken client clocks.
+    """
     return profiling.dirty_dates(load_table(spark, data_dir, "behavior_log"), window_of(spark))
 
 
@@ -131,7 +146,10 @@ FROM dirty GROUP BY GROUPING SETS ((place, date), ())"""
 
 
 def cleaning_loss_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered file's lines: kept, or lost at which cleaning rule."""
+    """Every delivered file's lines: kept, or lost at which cleaning rule.
+
+    It traces a high loss rate to its files and causes. Of an event's copies, the first in the delivery is kept.
+    """
     return profiling.cleaning_losses(load_table(spark, data_dir, "behavior_lines"), window_of(spark))
 
 
@@ -167,7 +185,10 @@ FROM events GROUP BY dt, load_dt"""
 
 
 def timezone_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far daily figures move when days are cut at UTC instead of in the business zone."""
+    """How far daily figures move when days are cut at UTC instead of in the business zone.
+
+    Two systems that disagree by these amounts differ only in their time zone.
+    """
     return profiling.day_cut_comparison(log_rows(spark, data_dir))
 
 
@@ -183,7 +204,10 @@ FROM (SELECT *, unnest(list_distinct([day, utc_day])) AS date FROM dated) GROUP
 
 
 def reconcile_daily_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily numbers computed from the feed against those of the stored detail, with a parity verdict."""
+    """Daily numbers computed from the feed against those of the stored detail, with a parity verdict.
+
+    Events and users are compared per day and behaviour, which tells the days that need a backfill.
+    """
     feed, detail = _feed_and_detail(spark, data_dir)
     return check_parity(feed, detail, window_of(spark), new_folder(spark, "parity")).days
 
@@ -201,7 +225,10 @@ FROM a FULL JOIN b ON a.dt IS NOT DISTINCT FROM b.dt AND a.behavior IS NOT DISTI
 
 
 def reconcile_raw_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events and users that the CSV reading and the two counting jobs find in the same files."""
+    """The events and users that the CSV reading and the two counting jobs find in the same files.
+
+    The readings treat odd lines differently, so they agree on a clean delivery and any gap points to dirt.
+    """
     return reconcile.compare_readings(load_table(spark, data_dir, "behavior_lines"))
 
 
@@ -218,7 +245,10 @@ FROM paths"""
 
 
 def detail_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single events on which the stored detail differs from a clean build of the feed."""
+    """The single events on which the stored detail differs from a clean build of the feed.
+
+    An event is missing, unexpected, repeated, or under a wrong day or category. A correct table gives no rows.
+    """
     return reconcile.compare_events(*_feed_and_detail(spark, data_dir), window_of(spark))
 
 

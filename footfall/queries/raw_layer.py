@@ -22,7 +22,10 @@ from footfall.sources.tables import load_table
 
 
 def land_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the delivered files unchanged into a raw zone, and report the lines and bytes that arrived."""
+    """Copy the delivered files unchanged into a raw zone, and report the lines and bytes that arrived.
+
+    Nothing is parsed or dropped, so every later step can be redone, and the sizes can be checked with the sender.
+    """
     return measure_zone(spark, landed_zone(spark, data_dir))
 
 
@@ -32,7 +35,10 @@ FROM behavior_lines GROUP BY file_name"""
 
 
 def ods_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered lines as a named, typed raw-layer table that keeps every dirty row."""
+    """The delivered lines as a named, typed raw-layer table that keeps every dirty row.
+
+    Unreadable values become null and only blank lines are skipped, since the quality checks have to count the dirt.
+    """
     rows = parse_csv(load_table(spark, data_dir, "behavior_lines")).select("line_id", *EVENT_COLUMNS)
     rows.createOrReplaceTempView(RAW_TABLE)
     return spark.table(RAW_TABLE)
@@ -42,7 +48,10 @@ ODS_TYPED_ROWS_SQL = f"WITH {CSV_ROWS} SELECT * FROM csv_rows"
 
 
 def parse_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store good lines typed and quarantine bad ones; returns every line's status from the two tables."""
+    """Store good lines typed and quarantine bad ones; returns every line's status from the two tables.
+
+    The status is ``ok`` or names the first fault: the field count, the behaviour, or an unreadable or impossible time.
+    """
     accepted, rejected = sort_lines(load_table(spark, data_dir, "behavior_lines"), new_folder(spark, "lines"))
     return accepted.unionByName(rejected, allowMissingColumns=True).drop("file_name", "line")
 
@@ -61,7 +70,10 @@ SELECT * FROM judged LEFT JOIN accepted USING (line_id)"""
 
 
 def daily_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the raw lines' counts per day and behaviour, dirty dates included."""
+    """Export the raw lines' counts per day and behaviour, dirty dates included.
+
+    No window applies, so wrong client clocks show up as stray dates. Malformed lines are skipped.
+    """
     return counts.export_daily_counts(spark, landed_zone(spark, data_dir), new_folder(spark, "counts")).rows
 
 
@@ -72,7 +84,10 @@ FROM strict_lines WHERE fault IS NULL AND {DATABLE} GROUP BY ALL"""
 
 
 def user_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each user's views, carts, favourites and purchases, counted in the raw lines."""
+    """Export each user's views, carts, favourites and purchases, counted in the raw lines.
+
+    Times are not inspected and repeats count, so the totals can be held against the delivery itself.
+    """
     return counts.export_user_counts(spark, landed_zone(spark, data_dir), new_folder(spark, "counts")).rows
 
 
@@ -83,7 +98,10 @@ FROM strict_lines WHERE fault IS NULL AND user_id IS NOT NULL GROUP BY user_id""
 
 
 def merge_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge other collectors' day and behaviour subtotals into one count table."""
+    """Merge other collectors' day and behaviour subtotals into one count table.
+
+    Keys are taken as written, and damaged lines are skipped and counted. The order of the files does not matter.
+    """
     lines = load_table(spark, data_dir, "daily_count_lines")
     return counts.merge_daily_subtotals(lines, new_folder(spark, "counts")).totals
 
@@ -97,7 +115,10 @@ FROM records GROUP BY dt, behavior HAVING cnt IS NOT NULL"""
 
 
 def merge_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold other collectors' per-user subtotals into stored totals, in two increments of whole files."""
+    """Fold other collectors' per-user subtotals into stored totals, in two increments of whole files.
+
+    Each file is applied once, however often it is offered. Damaged lines are skipped and counted.
+    """
     root = new_folder(spark, "user-counts")
     for files in in_increments(load_table(spark, data_dir, "user_count_lines"), "file_name", 2):
         merged = counts.fold_user_subtotals(files, root)

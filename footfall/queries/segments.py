@@ -32,7 +32,10 @@ FROM scores GROUP BY segment"""
 
 
 def rfm_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's recency, frequency, purchases, exact quintile scores and segment."""
+    """Every user's recency, frequency, purchases, exact quintile scores and segment.
+
+    Score 1 is best. Recency is in days before the log's last one, and frequency counts all rows, repeats included.
+    """
     return rfm.score_users(log_rows(spark, data_dir))
 
 
@@ -40,7 +43,10 @@ RFM_USER_SCORES_SQL = f"WITH {LOG_ROWS}, {sql_scores('log_rows')} SELECT * FROM
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each segment, with its users' mean events and purchases."""
+    """The size of each segment, with its users' mean events and purchases.
+
+    The four segments are high-value active users, churn warnings, other buyers and silent browsers.
+    """
     return rfm.segment_summary(rfm_user_scores(spark, data_dir))
 
 
@@ -48,7 +54,10 @@ RFM_SEGMENTS_SQL = f"WITH {LOG_ROWS}, {sql_scores('log_rows')} {SEGMENT_SUMMARY}
 
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How users move between segments from the window's first five days to all nine."""
+    """How users move between segments from the window's first five days to all nine.
+
+    Each snapshot is scored on its own. Users who first came after the earlier one start from ``new``.
+    """
     return rfm.segment_migration(log_rows(spark, data_dir), window_of(spark).last_day - SNAPSHOT_AGE_DAYS)
 
 
@@ -61,7 +70,10 @@ FROM late LEFT JOIN early USING (user_id) GROUP BY early.segment, late.segment""
 
 
 def segment_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten categories that reach most users of each segment, and their lift over the whole shop."""
+    """The ten categories that reach most users of each segment, and their lift over the whole shop.
+
+    A lift above 1 marks a category that is typical of the segment, and so worth promoting to it.
+    """
     return rfm.segment_affinity(log_rows(spark, data_dir))
 
 

@@ -30,7 +30,10 @@ def _over_feed(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> Dat
 
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the delivered files as they land; returns each file's accepted and quarantined lines."""
+    """Ingest the delivered files as they land; returns each file's accepted and quarantined lines.
+
+    Good lines become typed rows under their day, and the others are kept with the reason for refusing them.
+    """
     return replay_lines(load_table(spark, data_dir, "behavior_lines"), _new_job(spark, RawIngest))
 
 
@@ -44,7 +47,10 @@ FROM strict_lines GROUP BY ALL"""
 
 
 def stream_detail_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed a detail table with every event exactly once, however late or often it is sent."""
+    """Feed a detail table with every event exactly once, however late or often it is sent.
+
+    The first copy to arrive counts, so a row never changes once it is written.
+    """
     return _over_feed(spark, data_dir, LiveDetail)
 
 
@@ -56,7 +62,10 @@ QUALIFY 1 = row_number() OVER (
 
 
 def stream_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily mart live, with exact active users, correcting past days when late events come."""
+    """Keep the daily mart live, with exact active users, correcting past days when late events come.
+
+    No row is dropped for being late, so the mart always equals a batch build of what has arrived.
+    """
     return _over_feed(spark, data_dir, LiveDailyMart)
 
 
@@ -64,7 +73,10 @@ STREAM_DAILY_MART_SQL = f"WITH {sql_detail('behavior_feed')}, {DAILY} SELECT * F
 
 
 def stream_user_rfm_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every user's recency, frequency and purchase count current."""
+    """Keep every user's recency, frequency and purchase count current.
+
+    Scoring can then start from one row per user instead of from the log. Each event counts once.
+    """
     return _over_feed(spark, data_dir, LiveUserTotals)
 
 
@@ -76,7 +88,10 @@ FROM detail WHERE user_id IS NOT NULL GROUP BY user_id"""
 
 
 def stream_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most viewed items of the last hour, every fifteen minutes."""
+    """The five most viewed items of the last hour, every fifteen minutes.
+
+    Views count by when they happened, if they arrive within two hours.
+    """
     return _over_feed(spark, data_dir, HotItems)
 
 
@@ -89,7 +104,10 @@ FROM viewed GROUP BY window_start, item_id QUALIFY place <= 5"""
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close users' visits as the stream moves on; returns them together with those still open."""
+    """Close users' visits as the stream moves on; returns them together with those still open.
+
+    An event up to two hours late still joins its visit, and may merge two. Later ones are set aside.
+    """
     return _over_feed(spark, data_dir, LiveVisits)
 
 
@@ -101,7 +119,10 @@ FROM visits GROUP BY user_id, session_no"""
 
 
 def stream_cart_followup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each cart for an hour, and report it as bought or as due for a reminder."""
+    """Follow each cart for an hour, and report it as bought or as due for a reminder.
+
+    An outcome is written only when no timely purchase can still arrive, so nobody is reminded of what they bought.
+    """
     return _over_feed(spark, data_dir, CartFollowUp)
 
 
@@ -116,7 +137,10 @@ WHERE cart.behavior = 'cart' GROUP BY cart.user_id, cart.item_id, cart.ts"""
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the raw layer's rules and a lateness count to each hour of arrivals, with alerts."""
+    """Apply the raw layer's rules and a lateness count to each hour of arrivals, with alerts.
+
+    A broken collector then shows within the hour, and not only at the nightly gate.
+    """
     return _over_feed(spark, data_dir, QualityMonitor)
 
 

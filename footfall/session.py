@@ -15,6 +15,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where a later aggregation could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task keeps one file open per day instead of sorting its rows by day first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Sketches stay in a hash table for this many groups per task before Spark falls back to sorting.

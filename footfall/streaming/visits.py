@@ -1,16 +1,16 @@
 """Following users in event time: closing their visits, and watching what becomes of their carts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructType
 
-from footfall.functions.calendar import HOUR_S, local_date, period_start
+from footfall.functions.calendar import HOUR_S, period_start
 from footfall.functions.events import is_behavior, is_not_true
 from footfall.operators.cleansing import in_window
 from footfall.operators.journeys import JOURNEY
 from footfall.operators.visits import VISIT_GAP_S
-from footfall.schema import FEED_SCHEMA, extended
+from footfall.schema import EVENT_KEY, FEED_SCHEMA, extended
 from footfall.sources.tables import read_table
 from footfall.streaming.events import is_timely, timely_rows
 from footfall.streaming.job import StreamJob
@@ -24,6 +24,24 @@ _OUTCOME_SCHEMA = extended(
 )
 
 
+def _as_spans(events: DataFrame) -> DataFrame:
+    """Each event as a visit of its own."""
+    return events.select(
+        "user_id",
+        "event_time",
+        F.col("ts").alias("start_ts"),
+        F.col("ts").alias("end_ts"),
+        F.lit(1).alias("events"),
+        is_behavior("buy").cast("int").alias("buys"),
+    )
+
+
+def _joined(spans: DataFrame, session: Column) -> DataFrame:
+    """One visit for the spans of each user and ``session``."""
+    visits = spans.groupBy(session, "user_id").agg(F.min("start_ts"), F.max("end_ts"), F.sum("events"), F.sum("buys"))
+    return visits.drop("session_window").toDF(*_VISIT_SCHEMA.names)
+
+
 class LiveVisits(StreamJob):
     """Writes each visit once no timely event can extend it, and then frees its state.
 
@@ -31,18 +49,14 @@ class LiveVisits(StreamJob):
     """
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        visits = (
-            timely_rows(self.feed(), self.window)
-            .dropDuplicates()
-            .groupBy(F.session_window("event_time", f"{VISIT_GAP_S} seconds"), "user_id")
-            .agg(F.min("ts"), F.max("ts"), F.count("*"), F.sum(is_behavior("buy").cast("bigint")))
-            .drop("session_window")
-            .toDF(*_VISIT_SCHEMA.names)
-        )
+        # Unlike dropDuplicates, an aggregation combines the copies of an event before the shuffle.
+        events = timely_rows(self.feed(), self.window).groupBy(*EVENT_KEY, "event_time").count()
+        visits = _joined(_as_spans(events), F.session_window("event_time", f"{VISIT_GAP_S} seconds"))
         reason = F.when(F.col("arrival_ts") < F.col("ts"), "early").otherwise("late")
         untimely = in_window(self.feed(), self.window).where(is_not_true(is_timely())).withColumn("reason", reason)
+        dated = visits.withColumn("dt", self.window.dt_of("start_ts"))
         return {
-            "visits": self.appending(visits.withColumn("dt", local_date("start_ts")), "visits").partitionBy("dt"),
+            "visits": self.appending(dated, "visits").partitionBy("dt"),
             "untimely": self.appending(untimely, "untimely"),
         }
 
@@ -51,9 +65,17 @@ class LiveVisits(StreamJob):
         return read_table(self.spark, f"{self.root}/visits", _VISIT_SCHEMA)
 
     def unfinished(self) -> DataFrame:
-        """The visits still open after the last batch, read from its checkpoint without disturbing the job."""
-        state = self.spark.read.format("statestore").load(self.checkpoint("visits"))
-        return state.select("value.*").drop("session_window").toDF(*_VISIT_SCHEMA.names)
+        """The visits still open after the last batch, read from its checkpoint without disturbing the job.
+
+        They consist of the visits begun so far and of the events that still wait for the watermark.
+        """
+        begun, waiting = (
+            self.spark.read.load(self.checkpoint("visits"), "statestore", operatorId=operator) for operator in (0, 1)
+        )
+        spans = begun.select("value.*").drop("session_window").toDF(*_VISIT_SCHEMA.names)
+        spans = spans.unionByName(_as_spans(waiting.select("key.*")).drop("event_time"))
+        reach = F.make_interval(secs=F.col("end_ts") - F.col("start_ts") + VISIT_GAP_S)
+        return _joined(spans, F.session_window(F.timestamp_seconds("start_ts"), reach))
 
     def untimely(self) -> DataFrame:
         """The rows set aside for arriving late or before they happened, with that ``reason``."""

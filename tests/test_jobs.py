@@ -1,6 +1,7 @@
 """The scheduled jobs from end to end, mostly through the command line."""
 
 import json
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -160,6 +161,14 @@ def test_the_help_says_what_each_query_is_for(capsys):
     assert "  step_conversion: How many users viewed" in capsys.readouterr().out
 
 
+def test_a_local_run_needs_no_spark_configuration(source, tmp_path):
+    command = [sys.executable, "-m", "footfall", "analyse", "--source", str(source), "--output", f"{tmp_path}/out"]
+    unconfigured = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "TMPDIR": str(tmp_path)}
+    subprocess.run(command, cwd=Path(__file__).parents[1], env=unconfigured, check=True, timeout=300)
+    (scratch,) = tmp_path.glob("footfall-*")
+    assert len(text_lines(tmp_path / "out/daily")) == 2 and not any(scratch.rglob("*.parquet"))
+
+
 def test_the_process_exits_with_an_error_when_the_gate_fails(small_data, tmp_path):
     tables = ["--raw", f"{small_data}/behavior_feed.parquet", "--detail", f"{small_data}/stored_detail.parquet"]
     command = [sys.executable, "-m", "footfall", "gate", *tables, "--raw-format", "parquet", "--output", str(tmp_path)]

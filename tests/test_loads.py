@@ -1,4 +1,7 @@
-"""Loads and files are applied once, in any increments, wherever an earlier run stopped."""
+"""Loads and files are applied once, in any increments, wherever an earlier run stopped.
+
+All rows and lines, damaged ones included, are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

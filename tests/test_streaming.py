@@ -88,7 +88,8 @@ def test_an_out_of_order_event_bridges_two_visits(spark, tmp_path):
     assert (job.finished().count(), job.unfinished().count()) == (0, 3)
     just_in_time, too_late = (1, 1, "buy", NOON + 1800, NOON + 9000), (1, 1, "buy", NOON + 1799, NOON + 9000)
     deliver(job, just_in_time, too_late, (3, 1, "pv", NEXT_DAY + 1, NEXT_DAY), (4, 1, "pv", NEXT_DAY, NEXT_DAY))
-    assert state_rows_after_run(job) == [1, 1]
+    # Only the newest event is left, and it waits for the watermark before it begins a visit.
+    assert state_rows_after_run(job) == [0, 1]
     assert rows_of(job.finished()) == [(1, NOON, NOON + 3600, 3, 1), (2, NOON + 9000, NOON + 9000, 1, 0)]
     assert rows_of(job.unfinished()) == [(4, NEXT_DAY, NEXT_DAY, 1, 0)]
     assert rows_of(job.untimely().select("user_id", "reason")) == [(1, "late"), (3, "early")]
