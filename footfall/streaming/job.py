@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.schema import FEED_SCHEMA
-from footfall.session import session_settings
+from footfall.session import runs_locally, session_settings, shuffle_width
 from footfall.sources import files
 from footfall.sources.releases import Release, current_release, draft_release, read_published
 from footfall.window import BusinessWindow
@@ -60,13 +60,22 @@ class StreamJob(ABC):
         """Start with a batch every ``interval``, or without one to stop when all arrived files are handled."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         files.make_folder(self.spark, self.landing)
-        settings = _STREAM_SETTINGS | (_LOCAL_DISK_SETTINGS if files.is_local(self.spark, self.root) else {})
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, self._settings()):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
                 for name, writer in self.writers().items()
             ]
 
+    def _settings(self) -> dict[str, str]:
+        settings = dict(_STREAM_SETTINGS)
+        if files.is_local(self.spark, self.root):
+            settings |= _LOCAL_DISK_SETTINGS
+        if runs_locally(self.spark):
+            # Each partition is a state store that every batch opens and commits, and Spark never merges them.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(min(shuffle_width(self.spark), cores))
+        return settings
+
     def run(self, interval: str | None = None) -> None:
         """``start`` and wait. If one query fails, the others are stopped and its error is raised."""
         running = self.start(interval)

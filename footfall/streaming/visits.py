@@ -1,6 +1,6 @@
 """Following users in event time: closing their visits, and watching what becomes of their carts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructType
@@ -24,22 +24,21 @@ _OUTCOME_SCHEMA = extended(
 )
 
 
-def _as_spans(events: DataFrame) -> DataFrame:
-    """Each event as a visit of its own."""
-    return events.select(
-        "user_id",
-        "event_time",
-        F.col("ts").alias("start_ts"),
-        F.col("ts").alias("end_ts"),
-        F.lit(1).alias("events"),
-        is_behavior("buy").cast("int").alias("buys"),
-    )
+def _named(sessions: DataFrame) -> DataFrame:
+    return sessions.drop("session_window").toDF(*_VISIT_SCHEMA.names)
 
 
-def _joined(spans: DataFrame, session: Column) -> DataFrame:
-    """One visit for the spans of each user and ``session``."""
-    visits = spans.groupBy(session, "user_id").agg(F.min("start_ts"), F.max("end_ts"), F.sum("events"), F.sum("buys"))
-    return visits.drop("session_window").toDF(*_VISIT_SCHEMA.names)
+def _visits_of(events: DataFrame) -> DataFrame:
+    # State fields are named after their function, and reading the state confuses two of the same name.
+    sessions = events.groupBy(F.session_window("event_time", f"{VISIT_GAP_S} seconds"), "user_id")
+    return _named(sessions.agg(F.min("ts"), F.max("ts"), F.count("*"), F.sum(is_behavior("buy").cast("bigint"))))
+
+
+def _joined(visits: DataFrame) -> DataFrame:
+    """Join each user's visits wherever no long pause lies between them."""
+    reach = F.make_interval(secs=F.col("end_ts") - F.col("start_ts") + VISIT_GAP_S)
+    runs = visits.groupBy(F.session_window(F.timestamp_seconds("start_ts"), reach), "user_id")
+    return _named(runs.agg(F.min("start_ts"), F.max("end_ts"), F.sum("events"), F.sum("buys")))
 
 
 class LiveVisits(StreamJob):
@@ -51,12 +50,11 @@ class LiveVisits(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         # Unlike dropDuplicates, an aggregation combines the copies of an event before the shuffle.
         events = timely_rows(self.feed(), self.window).groupBy(*EVENT_KEY, "event_time").count()
-        visits = _joined(_as_spans(events), F.session_window("event_time", f"{VISIT_GAP_S} seconds"))
+        visits = _visits_of(events).withColumn("dt", self.window.dt_of("start_ts"))
         reason = F.when(F.col("arrival_ts") < F.col("ts"), "early").otherwise("late")
         untimely = in_window(self.feed(), self.window).where(is_not_true(is_timely())).withColumn("reason", reason)
-        dated = visits.withColumn("dt", self.window.dt_of("start_ts"))
         return {
-            "visits": self.appending(dated, "visits").partitionBy("dt"),
+            "visits": self.appending(visits, "visits").partitionBy("dt"),
             "untimely": self.appending(untimely, "untimely"),
         }
 
@@ -72,10 +70,7 @@ class LiveVisits(StreamJob):
         begun, waiting = (
             self.spark.read.load(self.checkpoint("visits"), "statestore", operatorId=operator) for operator in (0, 1)
         )
-        spans = begun.select("value.*").drop("session_window").toDF(*_VISIT_SCHEMA.names)
-        spans = spans.unionByName(_as_spans(waiting.select("key.*")).drop("event_time"))
-        reach = F.make_interval(secs=F.col("end_ts") - F.col("start_ts") + VISIT_GAP_S)
-        return _joined(spans, F.session_window(F.timestamp_seconds("start_ts"), reach))
+        return _joined(_named(begun.select("value.*")).union(_visits_of(waiting.select("key.*"))))
 
     def untimely(self) -> DataFrame:
         """The rows set aside for arriving late or before they happened, with that ``reason``."""

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from footfall.queries import streams
 from footfall.schema import FEED_SCHEMA
+from footfall.session import session_settings
 from footfall.sources.releases import Release
 from footfall.sources.tables import load_table
 from footfall.streaming import ingest
@@ -81,6 +82,15 @@ def test_a_batch_that_stopped_before_publishing_is_not_lost(spark, tmp_path):
     assert rows_of(job.result()) == [("2017-11-25", 2, 1, 0, 0, 1), ("2017-11-26", 1, 1, 0, 0, 0)]
 
 
+def test_a_local_job_opens_no_more_state_stores_than_it_has_cores(spark, tmp_path):
+    job = new_job(spark, tmp_path, LiveDetail)
+    deliver(job, (1, 1, "pv", NOON, NOON))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        (query,) = job.start()
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 def test_an_out_of_order_event_bridges_two_visits(spark, tmp_path):
     job = new_job(spark, tmp_path, LiveVisits)
     deliver(job, (1, 1, "pv", NOON, NOON), (1, 1, "pv", NOON + 3600, NOON + 3600), (2, 1, "pv", *[NOON + 9000] * 2))
@@ -95,6 +105,13 @@ def test_an_out_of_order_event_bridges_two_visits(spark, tmp_path):
     assert rows_of(job.untimely().select("user_id", "reason")) == [(1, "late"), (3, "early")]
 
 
+def test_an_open_visit_has_its_events_from_both_sides_of_the_watermark(spark, tmp_path):
+    job = new_job(spark, tmp_path, LiveVisits)
+    deliver(job, *((1, 1, "buy" if step % 9 == 0 else "pv", *[NOON + 1800 * step] * 2) for step in range(10)))
+    assert state_rows_after_run(job) == [1, 5]
+    assert rows_of(job.unfinished()) == [(1, NOON, NOON + 16_200, 10, 2)]
+
+
 def test_carts_are_settled_once_and_their_state_is_freed(spark, tmp_path):
     job = new_job(spark, tmp_path, CartFollowUp)
     deliver(job, (1, 1, "buy", NOON + 3600, NOON + 3600))
