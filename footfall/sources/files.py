@@ -13,10 +13,15 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with the scheme of its file system."""
+    system, target = resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` lies on a mounted disk, not on a distributed file system or in an object store."""
-    system, _ = resolve(spark, path)
-    return system.getUri().getScheme() == "file"
+    return qualified(spark, path).startswith("file:")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from footfall.sources import files
+
 
 def declare_table(
     spark: SparkSession, database: str, name: str, schema: StructType, path: str, partition_by: Sequence[str] = ()
@@ -14,7 +16,8 @@ def declare_table(
     Only the catalog changes. Its list of partitions is brought in line with the folders that exist.
     """
     table = f"{database}.{name}"
-    arguments = {"database": database, "table": table, "path": path}
+    # The catalog would take a relative path to lie within the database's own folder.
+    arguments = {"database": database, "table": table, "path": files.qualified(spark, path)}
     columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
     layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     statements = [

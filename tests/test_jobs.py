@@ -77,7 +77,7 @@ def test_a_warehouse_rebuild_forgets_earlier_days_and_refreshes_the_marts(spark,
 
 
 def test_the_catalog_follows_each_publication(spark, source, tmp_path):
-    command = ["nightly", "--source", source, "--output", tmp_path / "lake", "--database", "shop"]
+    command = ["nightly", "--source", source, "--output", os.path.relpath(tmp_path / "lake"), "--database", "shop"]
     for first_date, days in {"2017-11-25": ["2017-11-25", "2017-11-26"], "2017-11-26": ["2017-11-26"]}.items():
         assert run(*command, "--first-date", first_date) == 0
         for table in ("ads_daily", "dwd_user_behavior"):
