@@ -1,16 +1,18 @@
 """One summary of the log from which all figures on distinct users follow.
 
 Counting distinct users takes a shuffle by user. The funnel, the daily figures, the RFM totals and the raw
-layer's checks would each pay for their own; here they share one, and then work on a few rows per user.
+layer's checks would each pay for their own; here they share one, and then work on about one row per user.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import day_label, day_number
-from footfall.functions.events import has_illegal_ts, tally, tally_behaviors
-from footfall.operators import marts, rfm
+from footfall.functions.events import has_illegal_behavior, has_illegal_ts, has_known_behavior, tally, tally_behaviors
+from footfall.operators import marts
 from footfall.operators.cleansing import in_window
+from footfall.operators.counts import sum_counts
+from footfall.schema import BEHAVIORS
 from footfall.sources.scratch import materialize
 from footfall.window import BusinessWindow
 
@@ -19,59 +21,66 @@ _BLOCK_DAYS = 64
 
 
 def _summary(rows: DataFrame, window: BusinessWindow) -> DataFrame:
-    """Events per day and behaviour and, in rows marked ``per_user``, per user, behaviour and block of days."""
+    """Counts of events per day and, in rows marked ``per_user``, per user and block of days."""
     day_offset = F.when(window.holds_ts(), day_number() - window.first_day)
-    marked = rows.withColumn("day_offset", day_offset).withColumns(
-        {"block": F.floor(F.col("day_offset") / _BLOCK_DAYS), "illegal": has_illegal_ts()}
-    )
-    per_user = ["user_id", "behavior", "block", "illegal"]
-    return marked.groupingSets([per_user, ["day_offset", "behavior"]], *per_user, "day_offset").agg(
+    keys = {
+        "block": F.floor(F.col("day_offset") / _BLOCK_DAYS),
+        "illegal_ts": has_illegal_ts(),
+        "kind": F.when(has_known_behavior(), BEHAVIORS[0]).otherwise(F.col("behavior")),
+    }
+    marked = rows.withColumn("day_offset", day_offset).withColumns(keys)
+    summary = marked.groupingSets([["user_id", *keys], ["day_offset"]], "user_id", *keys, "day_offset").agg(
         (F.grouping("user_id") == 0).alias("per_user"),
         F.count("*").alias("events"),
+        *tally_behaviors(),
         F.max("ts").alias("ts"),
         F.expr(f"bit_or(shiftleft(1L, day_offset % {_BLOCK_DAYS}))").alias("day_bits"),
     )
+    return summary.withColumnRenamed("kind", "behavior")
 
 
 class Activity:
     """The stored summary of ``rows``, each of which counts as one event.
 
-    ``per_user`` has ``user_id``, ``behavior``, the number of ``events`` and their latest ``ts``. Times outside
-    the window and illegal ones are summed apart, so filters and rules on ``ts`` work as they do on single rows.
+    In ``per_user``, a row stands for so many ``events`` of one user, with a count for each known behaviour.
+    It has their latest ``ts``, and the first known ``behavior`` stands for all four. Unknown behaviours, illegal
+    times and times outside the window are summed apart, so the raw layer's rules apply as they do to single rows.
     """
 
     def __init__(self, rows: DataFrame, window: BusinessWindow) -> None:
         summary = materialize(_summary(rows, window), "activity")
         self.window = window
         self.per_user = summary.where("per_user")
+        self._kept = in_window(self.per_user, window)
         self._per_day = in_window(summary.where(~F.col("per_user")), window)
 
     def funnel(self) -> DataFrame:
         """Events ``cnt`` and distinct ``users`` per behaviour within the window."""
-        return marts.funnel(in_window(self.per_user, self.window), "events")
+        users = sum_counts(self._kept.select("user_id", *BEHAVIORS), ["user_id"])
+        shown = users.unpivot("user_id", list(BEHAVIORS), "behavior", "events").where(F.col("events") > 0)
+        known = shown.groupBy("behavior").agg(F.sum("events").alias("cnt"), F.count("user_id").alias("users"))
+        return known.unionByName(marts.funnel(self._kept.where(has_illegal_behavior()), "events"))
 
     def user_totals(self) -> DataFrame:
         """Each user's ``last_day``, ``frequency`` and ``buy_cnt`` within the window."""
-        return rfm.user_totals(in_window(self.per_user, self.window).withColumn("day", day_number()), "events")
+        return self._kept.groupBy("user_id").agg(
+            F.max(day_number()).alias("last_day"), F.sum("events").alias("frequency"), F.sum("buy").alias("buy_cnt")
+        )
 
     def days(self) -> DataFrame:
         """Per ``dt`` of the window: exact active users ``dau``, all ``events``, and those of each behaviour."""
-        figures = self._per_day.select("day_offset", "behavior", "events").unionByName(
-            self._active_users(), allowMissingColumns=True
-        )
+        figures = self._per_day.unionByName(self._active_users(), allowMissingColumns=True)
         dt = day_label((F.col("day_offset") + self.window.first_day).cast("int")).alias("dt")
-        return figures.groupBy(dt).agg(
-            tally(weight="users").alias("dau"), tally(weight="events").alias("events"), *tally_behaviors("events")
-        )
+        return figures.groupBy(dt).agg(*(tally(weight=name).alias(name) for name in ("dau", "events", *BEHAVIORS)))
 
     def _active_users(self) -> DataFrame:
-        """Subtotals of active ``users`` per ``day_offset``. Users with the same days are counted before unpacking."""
-        identified = in_window(self.per_user, self.window).where(F.col("user_id").isNotNull())
+        """Subtotals of ``dau`` per ``day_offset``. Users with the same days are counted before unpacking."""
+        identified = self._kept.where(F.col("user_id").isNotNull())
         users = identified.groupBy("user_id", "block").agg(F.bit_or("day_bits").alias("day_bits"))
         return (
             users.groupBy("block", "day_bits")
-            .agg(F.count("*").alias("users"))
+            .agg(F.count("*").alias("dau"))
             .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
             .where(F.bit_get("day_bits", "bit") == 1)
-            .select((F.col("block") * _BLOCK_DAYS + F.col("bit")).alias("day_offset"), "users")
+            .select((F.col("block") * _BLOCK_DAYS + F.col("bit")).alias("day_offset"), "dau")
         )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import day_label, day_number
-from footfall.functions.events import is_behavior, tally
+from footfall.functions.events import is_behavior
 from footfall.operators.ranking import overall, top_per_group
 from footfall.operators.tiles import tile_columns
 from footfall.sources.scratch import materialize
@@ -25,15 +25,15 @@ SILENT_BROWSER = "沉默浏览"
 NEW_USER = "new"
 
 
-def user_totals(rows: DataFrame, weight: str | None = None) -> DataFrame:
-    """``last_day``, ``frequency`` and ``buy_cnt`` per user, from rows that carry a ``day`` number.
+def user_totals(rows: DataFrame) -> DataFrame:
+    """``last_day``, ``frequency`` and ``buy_cnt`` per user.
 
     Anonymous events form one row, since they too show how far the log reaches.
     """
     return rows.groupBy("user_id").agg(
-        F.max("day").alias("last_day"),
-        tally(weight=weight).alias("frequency"),
-        tally(is_behavior("buy"), weight).alias("buy_cnt"),
+        F.max(day_number()).alias("last_day"),
+        F.count("*").alias("frequency"),
+        F.count_if(is_behavior("buy")).alias("buy_cnt"),
     )
 
 
@@ -68,7 +68,7 @@ def score_totals(totals: DataFrame) -> DataFrame:
 
 def score_users(rows: DataFrame) -> DataFrame:
     """Each user's recency, frequency, purchases, scores and segment, from one row per event."""
-    return score_totals(user_totals(rows.withColumn("day", day_number())))
+    return score_totals(user_totals(rows))
 
 
 def approximate_scores(rows: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -76,7 +76,7 @@ def approximate_scores(rows: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
     Even a tie that holds most users is still split, and no score ever falls along the order.
     """
-    totals = materialize(user_totals(_identified(rows).withColumn("day", day_number())), "user-totals")
+    totals = materialize(user_totals(_identified(rows)), "user-totals")
     users = _with_scores(totals, tolerance, r_score="last_day", f_score="frequency")
     return users.select("user_id", day_label("last_day").alias("last_dt"), "frequency", "r_score", "f_score")
 

@@ -29,7 +29,12 @@ class Warehouse:
 
     def stage(self, raw: DataFrame, window: BusinessWindow) -> Release:
         """Rebuild the detail and compute the marts from it. Readers keep the old marts until ``publish``."""
-        detail = self.detail.rebuild(build_detail(raw, window))
+        self.detail.rebuild(build_detail(raw, window))
+        return self.stage_marts(window)
+
+    def stage_marts(self, window: BusinessWindow) -> Release:
+        """Compute the marts from the window's days of the stored detail, as a release that is not yet published."""
+        detail = self.detail.read().where(window.holds_dt())
         draft = draft_release(self.spark, self._marts)
         with temporary_folders(self.spark):
             activity = Activity(detail, window)
