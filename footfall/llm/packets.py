@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.llm.arrays import runs
+from footfall.session import shuffle_width
 
 # One shuffle tells apart at most this many bits of the key, which keeps its packets well filled.
 BITS_PER_SHUFFLE = 12
 
-_PACKETS = "bucket long, n_records long, payload binary"
+_PACKETS = "bucket int, n_records long, headers binary, texts binary"
 _PILE_BYTES = 8 << 20
 
 
@@ -32,20 +33,33 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
 
 
+def _header_bytes(dtype: np.dtype) -> int:
+    """How many bytes of a record come before its ``text``, which is the last field if there is one."""
+    return dtype.fields["text"][1] if "text" in dtype.fields else dtype.itemsize
+
+
 def _pack(records: np.ndarray, bits: int) -> pa.RecordBatch:
-    """One packet for each value of the keys' top bits. Like bytes of all its records lie together to compress well."""
+    """One packet for each value of the keys' top bits.
+
+    Numbers compress best with the like bytes of all records side by side, and texts as they are.
+    """
     records = records.take(np.argsort(records["key"]))
-    buckets = (records["key"] >> (64 - bits)).astype(np.int64)
+    buckets = (records["key"] >> (64 - bits)).astype(np.int32)
     firsts, sizes = runs(buckets)
-    parts = np.split(records.view(np.uint8).reshape(len(records), -1), firsts[1:])
-    payloads = [pa.compress(part.T.tobytes(), "zstd", asbytes=True) for part in parts]
-    return pa.record_batch({"bucket": buckets[firsts], "n_records": sizes, "payload": pa.array(payloads, pa.binary())})
+    parts, cut = np.split(records.view(np.uint8).reshape(len(records), -1), firsts[1:]), _header_bytes(records.dtype)
+    headers = [pa.compress(part[:, :cut].T.tobytes(), "zstd", asbytes=True) for part in parts]
+    texts = [pa.compress(part[:, cut:].tobytes(), "zstd", asbytes=True) for part in parts]
+    return pa.record_batch({"bucket": buckets[firsts], "n_records": sizes, "headers": headers, "texts": texts})
 
 
 def _unpack(packets: pa.RecordBatch | pa.Table, dtype: np.dtype) -> Iterator[np.ndarray]:
-    for size, payload in zip(packets["n_records"].to_pylist(), packets["payload"].to_pylist()):
-        planes = np.frombuffer(pa.decompress(payload, size * dtype.itemsize, "zstd"), np.uint8)
-        yield planes.reshape(-1, size).T.flatten().view(dtype)
+    def matrix(compressed: bytes, n_rows: int, n_columns: int) -> np.ndarray:
+        data = pa.decompress(compressed, n_rows * n_columns, "zstd", asbytes=True)
+        return np.frombuffer(data, np.uint8).reshape(n_rows, n_columns)
+
+    cut = _header_bytes(dtype)
+    for size, headers, texts in zip(*(packets[name].to_pylist() for name in ("n_records", "headers", "texts"))):
+        yield np.hstack([matrix(headers, cut, size).T, matrix(texts, size, dtype.itemsize - cut)]).ravel().view(dtype)
 
 
 def group_records(
@@ -74,4 +88,5 @@ def group_records(
     for known in range(BITS_PER_SHUFFLE, bits, BITS_PER_SHUFFLE):
         coarse = packets.hint("rebalance", "bucket").sortWithinPartitions("bucket")
         packets = coarse.mapInArrow(refine(min(known + BITS_PER_SHUFFLE, bits)), _PACKETS)
-    return packets.groupBy("bucket").applyInArrow(unpack, schema)
+    dealt_in_turn = packets.repartitionById(shuffle_width(rows.sparkSession), "bucket")
+    return dealt_in_turn.groupBy("bucket").applyInArrow(unpack, schema)
