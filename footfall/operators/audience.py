@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from footfall.functions.calendar import HOUR_S, day_label, day_number, local_hour, period_start
 from footfall.functions.events import is_behavior, tally
 from footfall.operators.ranking import overall
-from footfall.operators.skew import per_account
 from footfall.schema import BEHAVIORS, EVENT_KEY
 from footfall.sources.scratch import materialize
 from footfall.window import BusinessWindow
@@ -115,30 +114,21 @@ def weekend_uplift(events: DataFrame, window: BusinessWindow) -> DataFrame:
     return table.withColumn("uplift_ratio", F.try_divide("weekend_avg", "weekday_avg"))
 
 
-def _with_next_minute(counts: DataFrame, *within: str) -> DataFrame:
-    """Add ``in_minute``: the user's ``events`` in the sixty seconds from this row's on."""
-    next_minute = Window.partitionBy("user_id", *within).orderBy("ts").rangeBetween(0, _MINUTE_S - 1)
-    return counts.withColumn("in_minute", F.sum("events").over(next_minute))
-
-
-def _minutes_whole(events: DataFrame) -> DataFrame:
-    is_buy = is_behavior("buy").cast("int")
-    return _with_next_minute(events.select("user_id", "ts", F.lit(1).alias("events"), is_buy.alias("buys")))
-
-
-def _minutes_by_hour(events: DataFrame) -> DataFrame:
+def _seconds_with_next_minute(events: DataFrame) -> DataFrame:
+    """Each user's ``events`` and ``buys`` per second, and ``in_minute``: the events in the sixty seconds from it on."""
     per_second = events.groupBy("user_id", "ts").agg(
         F.count("*").alias("events"), F.count_if(is_behavior("buy")).alias("buys")
     )
     # An hour borrows the first minute of the next, for spans that cross into it.
     hours = F.array_distinct(F.array(*(period_start(F.col("ts") - back, HOUR_S) for back in (0, _MINUTE_S - 1))))
-    minutes = _with_next_minute(per_second.withColumn("hour", F.explode(hours)), "hour")
+    next_minute = Window.partitionBy("user_id", "hour").orderBy("ts").rangeBetween(0, _MINUTE_S - 1)
+    minutes = per_second.withColumn("hour", F.explode(hours)).withColumn("in_minute", F.sum("events").over(next_minute))
     return minutes.where(F.col("ts") < F.col("hour") + HOUR_S).drop("hour")
 
 
 def _daily_pace(rows: DataFrame) -> DataFrame:
     """Per user and ``day``, the distinct ``events`` and ``buys``, and the most events in sixty seconds."""
-    minutes = per_account(rows.select(*EVENT_KEY), whole=_minutes_whole, sliced=_minutes_by_hour)
+    minutes = _seconds_with_next_minute(rows.select(*EVENT_KEY).distinct())
     return minutes.groupBy("user_id", day_number().alias("day")).agg(
         F.sum("events").alias("events"), F.sum("buys").alias("buys"), F.max("in_minute").alias("in_minute")
     )

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.calendar import day_label, day_number
 from footfall.functions.events import is_behavior, tally, tally_behaviors
+from footfall.operators.cleansing import deduplicate
 from footfall.operators.ranking import overall, top
-from footfall.operators.skew import per_account
-from footfall.schema import BEHAVIORS, EVENT_COLUMNS
+from footfall.schema import BEHAVIORS
 from footfall.sources.scratch import materialize
 
 
@@ -81,20 +81,21 @@ def holds_share(part: Column, whole: Column, share: Fraction) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def best_categories(mart: DataFrame, limit: int = 20, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
+def best_categories(
+    mart: DataFrame, limit: int = 20, min_share: Fraction = Fraction(1, 1000), min_events: int = 0
+) -> DataFrame:
     """The best-converting named categories with their ``place``.
 
-    A category needs ``min_share`` of the traffic, or one purchase among two events would win.
+    A category needs ``min_share`` of the traffic and ``min_events``, or one purchase among two events would win.
     """
     named = materialize(mart.where(F.col("category_id").isNotNull()), "categories")
     busy = named.where(holds_share(F.col("pv"), overall(named, F.sum("pv")), min_share))
-    return top(busy, limit, [F.desc("cvr"), "category_id"])
+    return top(busy.where(F.col("pv") >= min_events), limit, [F.desc("cvr"), "category_id"])
 
 
 def _user_cells(events: DataFrame) -> DataFrame:
     """Each user's events of every behaviour per ``day`` and category, and for all days or categories (null)."""
     cells = events.groupBy("user_id", day_number().alias("day"), "category_id").agg(*tally_behaviors())
-    # Unlike ``cube``, exploding lets Spark see that a user's rows still lie together, which saves a shuffle.
     for dimension in ("day", "category_id"):
         cells = cells.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
     return cells.groupBy("user_id", "day", "category_id").agg(*(F.sum(name).alias(name) for name in BEHAVIORS))
@@ -105,7 +106,7 @@ def day_category_cube(rows: DataFrame) -> DataFrame:
 
     The cube is first built for each user alone. Distinct users then add up like any other count.
     """
-    cells = per_account(rows.select(*EVENT_COLUMNS), whole=_user_cells, sliced=_user_cells)
+    cells = _user_cells(deduplicate(rows))
     counts = {name: F.col(name) for name in BEHAVIORS} | {None: sum(F.col(name) for name in BEHAVIORS)}
     figures = (
         F.struct(F.lit(name).alias("behavior"), F.sum(count).alias("events"), F.count_if(count > 0).alias("users"))

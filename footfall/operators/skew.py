@@ -1,27 +1,9 @@
-"""Keeping a key that holds much of the data from landing in one task: in joins, and in per-user analyses."""
+"""Keeping a key that holds much of the data from landing in one task of a join."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from footfall.functions.events import behavior_rank
-from footfall.schema import EVENT_KEY
-
-# The order of one user's events: by time, within a second in funnel order, and then by item.
-EVENT_ORDER = ("ts", "behavior_rank", "item_id")
-
-# Accounts with more rows than this setting says are spread over many tasks. It never changes a result.
-BUSY_ROWS_SETTING = "spark.footfall.busyAccountRows"
-_DEFAULT_BUSY_ROWS = 20_000
-
-# Only so many accounts are spread. Any other then holds less than one row in this many, which a task can take.
-_MOST_BUSY_ACCOUNTS = 10_000
+from pyspark.sql import DataFrame
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
-Analysis = Callable[[DataFrame], DataFrame]
-
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a ``summary`` that has just been grouped by the same keys, such that hot keys are split.
@@ -31,42 +13,3 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     A small summary is still broadcast once Spark has measured it.
     """
     return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
-
-
-def busy_accounts(rows: DataFrame) -> list[int]:
-    """The users with too many rows for one task."""
-    limit = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(_DEFAULT_BUSY_ROWS)))
-    sizes = rows.groupBy("user_id").count().where(F.col("count") > limit)
-    return [row.user_id for row in sizes.orderBy(F.desc("count")).take(_MOST_BUSY_ACCOUNTS)]
-
-
-def _gathered_events(rows: DataFrame) -> DataFrame:
-    """Distinct events, partitioned by user and sorted. Copies are neighbours there, so the sort finds them."""
-    further = (F.asc_nulls_last(name) for name in rows.drop(*EVENT_KEY).columns)
-    timeline = Window.partitionBy("user_id").orderBy(*EVENT_ORDER, *further)
-    event = F.struct(*EVENT_ORDER)
-    ranked = rows.withColumn("behavior_rank", behavior_rank())
-    return ranked.withColumn("is_new", ~F.lag(event).over(timeline).eqNullSafe(event)).where("is_new").drop("is_new")
-
-
-def _spread_events(rows: DataFrame) -> DataFrame:
-    """Distinct events, partitioned by their whole key. Copies collapse before the shuffle."""
-    further = [F.min(name).alias(name) for name in rows.drop(*EVENT_KEY).columns]
-    events = rows.groupBy(*EVENT_KEY).agg(*further) if further else rows.distinct()
-    return events.withColumn("behavior_rank", behavior_rank())
-
-
-def per_account(rows: DataFrame, whole: Analysis, sliced: Analysis) -> DataFrame:
-    """Analyse each user's distinct events, by one of two functions that give the same result.
-
-    ``whole`` gets the ordinary accounts, already partitioned by user and in ``EVENT_ORDER``, so that its
-    windows and groupings by user share one shuffle with the removal of copies. ``sliced`` gets the busy
-    accounts and must never gather one of them. An event with very many copies makes its account busy too.
-
-    ``rows`` must have a user, an item and a known behaviour. Besides the event's key they may have
-    one more column, of which the smallest value among the copies survives.
-    """
-    busy = busy_accounts(rows)
-    is_busy = F.col("user_id").isin(busy)
-    ordinary = whole(_gathered_events(rows.where(~is_busy)))
-    return ordinary.unionByName(sliced(_spread_events(rows.where(is_busy)))) if busy else ordinary

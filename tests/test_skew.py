@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.operators import audience, cleansing, visits
-from footfall.operators.skew import BUSY_ROWS_SETTING, busy_accounts, join_summary
+from footfall.operators.skew import join_summary
 from footfall.queries.index import all_queries, sql_of
 from footfall.schema import EVENT_KEY
 from footfall.session import session_settings
@@ -16,13 +16,13 @@ from tests.support import START, assert_matches_sql, executed_plan, frame, rows_
 UNMERGED_PARTITIONS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.fixture(params=[0, 100], ids=["all accounts busy", "only large accounts busy"])
-def any_route(spark, request):
-    with session_settings(spark, {BUSY_ROWS_SETTING: str(request.param)}):
+@pytest.fixture(params=[1, 40], ids=["few cuts", "many cuts"])
+def any_cuts(spark, request):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(request.param)}):
         yield
 
 
-@pytest.mark.usefixtures("any_route")
+@pytest.mark.usefixtures("any_cuts")
 @pytest.mark.parametrize("gap_s", [0, 60, 1800, 100_000])
 def test_visits_equal_a_window_over_the_user(spark, odd_data, gap_s):
     rows = cleansing.valid_rows(load_table(spark, odd_data, "behavior_log"), DEFAULT_WINDOW)
@@ -42,17 +42,16 @@ def test_visits_equal_a_window_over_the_user(spark, odd_data, gap_s):
     assert rows_of(visits.summarize_visits(rows, gap_s).select(*sessions.columns)) == rows_of(sessions)
 
 
-@pytest.mark.usefixtures("any_route")
+@pytest.mark.usefixtures("any_cuts")
 def test_the_busiest_minute_may_cross_an_hour_and_a_midnight(spark):
     midnight = START + 86_400
     events = frame(spark, [(1, 1, 1, "pv", midnight + offset) for offset in (-61, -1, 0, 57, 58, 59)])
     assert rows_of(audience.user_pace(events)) == [(1, 6, 0, 4, 4)]
 
 
-@pytest.mark.usefixtures("any_route")
+@pytest.mark.usefixtures("any_cuts")
 @pytest.mark.parametrize("name", ["user_sessions", "behavior_transitions", "crawler_suspects", "category_day_cube"])
 def test_queries_match_their_sql_when_accounts_are_spread(spark, odd_data, name):
-    assert 1 in busy_accounts(cleansing.categorized_rows(load_table(spark, odd_data, "behavior_log"), DEFAULT_WINDOW))
     query = all_queries()[name]
     assert_matches_sql(query(spark, odd_data), sql_of(query), odd_data)
 
@@ -65,6 +64,14 @@ def test_an_account_with_a_third_of_the_log_is_spread_over_many_tasks(spark):
         assert max(steps for _, steps in tasks.collect()) < 15_000
 
 
+def test_an_account_whose_clock_is_stuck_is_spread_over_all_tasks(spark):
+    rows = spark.range(200_000).selectExpr("1L AS user_id", "id AS item_id", f"{START}L AS ts", "'pv' AS behavior")
+    with session_settings(spark, UNMERGED_PARTITIONS):
+        steps = visits.with_next_step(rows, "item_id").groupBy(F.spark_partition_id())
+        sizes = [size for _, size in steps.agg(F.count_if(F.col("next") == F.col("item_id") + 1)).collect()]
+    assert len(sizes) == 16 and max(sizes) < 30_000 and sum(sizes) == 199_999
+
+
 def test_a_hot_key_is_split_in_a_join_with_its_own_summary(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS key", "xxhash64(id) AS value")
     sizes = rows.groupBy("key").count()
