@@ -1,12 +1,13 @@
 """Communities of a weighted graph by greedy modularity merging, with many merges per pass."""
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.session import run_together
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import LatestPass
 
 
 def _applications(edges: DataFrame, total_strength: int) -> DataFrame:
@@ -25,6 +26,13 @@ def _applications(edges: DataFrame, total_strength: int) -> DataFrame:
     )
 
 
+def _upheld(applications: DataFrame, pass_no: int) -> DataFrame:
+    """In a chain of applications everybody would wait for the next. About half withdraw, so as to receive instead."""
+    tossed = applications.where(F.xxhash64("source", F.lit(pass_no)) < 0)
+    withdrawn = tossed.join(applications.select(F.col("source").alias("target")), "target", "semi")
+    return applications.join(withdrawn.select("source"), "source", "anti")
+
+
 def _admissions(applications: DataFrame, total_strength: int) -> DataFrame:
     """The applications that succeed: the target stays put, and gains even after all earlier applicants."""
     leaving = applications.select(F.col("source").alias("target"))
@@ -51,13 +59,17 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     """
     total_strength = edges.agg(F.coalesce(F.sum("weight"), F.lit(1))).first()[0]
     members = edges.select(F.col("source").alias("node"), F.col("source").alias("community")).distinct()
-    while not (applications := materialize(_applications(edges, total_strength), "applications")).isEmpty():
-        merges = _admissions(applications, total_strength)
+    latest = {name: LatestPass(name) for name in ("applications", "edges", "members")}
+    for pass_no in count():
+        applications = latest["applications"].store(_applications(edges, total_strength))
+        if applications.isEmpty():
+            break
+        merges = _admissions(_upheld(applications, pass_no), total_strength)
         merged = _renamed(_renamed(edges, "source", merges), "target", merges)
         edges, members = run_together(
             edges.sparkSession,
-            partial(materialize, merged.groupBy("source", "target").agg(F.sum("weight").alias("weight")), "edges"),
-            partial(materialize, _renamed(members, "community", merges), "members"),
+            partial(latest["edges"].store, merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))),
+            partial(latest["members"].store, _renamed(members, "community", merges)),
         )
     names = members.groupBy("community").agg(F.min("node").alias("name"))
     return members.join(names, "community").select("node", F.col("name").alias("community"))

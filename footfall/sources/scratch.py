@@ -41,6 +41,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Only ever call this with a path that ``new_folder`` has returned in this run."""
+    system, own_folder = files.resolve(spark, folder)
+    system.delete(own_folder, True)
+
+
 @contextmanager
 def temporary_folders(spark: SparkSession) -> Iterator[None]:
     """When the block ends, remove the folders that ``new_folder`` made within it, and nothing else.
@@ -54,8 +60,12 @@ def temporary_folders(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_block.reset(outer_block)
         for folder in made:
-            system, own_folder = files.resolve(spark, folder)
-            system.delete(own_folder, True)
+            _remove(spark, folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -64,7 +74,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Use it where a costly result has several readers or where a loop would grow its plan without end.
     Unlike a cache, the table survives lost executors and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession, label))
+
+
+class LatestPass:
+    """The table that a loop hands from pass to pass. Only the latest one takes up space."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. Once ``rows`` are written, the table that was stored before is removed."""
+        earlier, self._folder = self._folder, new_folder(rows.sparkSession, self._label)
+        stored = _stored(rows, self._folder)
+        if earlier:
+            _remove(rows.sparkSession, earlier)
+        return stored

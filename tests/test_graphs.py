@@ -3,11 +3,13 @@
 import itertools
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from footfall.operators import baskets, browsing
+from footfall.operators.graph import absorption, communities, fixed_point
 from footfall.operators.graph.components import connected_components
 from footfall.queries import catalog, graphs
 from footfall.queries.inputs import CATEGORIZED_EVENTS, EVENT_ORDER, EVENTS
@@ -82,16 +84,31 @@ def test_purchase_chances_of_a_walk_that_hardly_ever_ends(spark):
     assert chances == {0: pytest.approx(1, abs=1e-6), 1: pytest.approx(1, abs=1e-6), 7: 0, 8: 0}
 
 
+def test_a_crawler_on_a_long_ring_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(absorption, "TILE_STATES", 32)
+    ring = [(1, 1, second % 100, "pv", START + second) for second in range(10_000)]
+    with mock.patch.object(absorption, "_squared", wraps=absorption._squared) as squarings:
+        chances = browsing.purchase_chances(frame(spark, [*ring, (1, 1, 5, "buy", START + 10_000)])).collect()
+    assert [row.chance for row in chances] == pytest.approx([1] * 100) and squarings.call_count <= 20
+
+
+def test_the_links_of_a_hub_may_lie_in_many_lanes(spark, monkeypatch):
+    monkeypatch.setattr(fixed_point, "LANE_LINKS", 3)
+    constants = spark.range(30).selectExpr("id AS node", "1D AS constant")
+    links = spark.range(1, 30).selectExpr("id AS node", "0L AS source", "0.25D AS weight")
+    assert rows_of(fixed_point.solve(constants, links)) == [(0, 1), *((node, 1.25) for node in range(1, 30))]
+
+
 def greedy_modularity(surplus: np.ndarray) -> float:
     """The modularity reached by always merging the two communities that gain most."""
+    surplus = surplus.copy()
     while len(surplus) > 1:
         one, other = np.unravel_index(np.triu(surplus, 1).argmax(), surplus.shape)
         if one == other or surplus[one, other] <= 0:
             break
-        merge = np.eye(len(surplus))
-        merge[one, other] = 1
-        merge = np.delete(merge, other, axis=0)
-        surplus = merge @ surplus @ merge.T
+        surplus[one] += surplus[other]
+        surplus[:, one] += surplus[:, other]
+        surplus[other], surplus[:, other] = 0, 0
     return surplus.trace()
 
 
@@ -109,6 +126,16 @@ def test_communities_are_connected_and_about_as_good_as_greedy_merging(spark, re
     assert surplus[together].sum() >= greedy_modularity(surplus) - 0.03
 
 
+def test_a_chain_of_rising_weights_merges_in_few_passes(spark):
+    moves = spark.range(1, 1500).selectExpr("id - 1 AS source", "id AS target", "id AS weight")
+    with mock.patch.object(communities, "_upheld", wraps=communities._upheld) as passes:
+        _, labels = zip(*rows_of(communities.modularity_communities(browsing.undirected(moves))))
+    weights = np.diag(np.arange(1.0, 1500), 1) + np.diag(np.arange(1.0, 1500), -1)
+    surplus = (weights - np.outer(weights.sum(axis=0), weights.sum(axis=0)) / weights.sum()) / weights.sum()
+    assert passes.call_count <= 40
+    assert surplus[np.equal.outer(labels, labels)].sum() >= greedy_modularity(surplus) - 0.03
+
+
 @both_tables
 def test_checkout_families_are_the_connected_items(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
