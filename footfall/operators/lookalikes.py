@@ -1,55 +1,52 @@
-"""Accounts that touch nearly the same items, found by MinHash banding and then verified exactly."""
+"""Accounts that touch nearly the same items, by an exact set-similarity join (Xiao et al., 2008).
+
+With every account's items ordered rarest first, two similar accounts must share one of their first few items.
+Best sellers come last, so they bring no accounts together that have nothing else in common.
+"""
 
-import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.marts import holds_share
 from footfall.operators.pairing import tiled_pairs
+from footfall.operators.ranking import TotalOrder
 from footfall.operators.skew import join_summary
-from footfall.session import shuffle_width
 from footfall.sources.scratch import materialize
 
-# Unrelated shoppers reach about this similarity through best sellers alone.
-_BACKGROUND_SIMILARITY = 0.07
-
-# A task hashes about this many items of one account.
-_CHUNK_ITEMS = 4096
 
+def _rarest_first(item_sets: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The items that several accounts have. ``left`` counts an account's items from this one to its most common."""
+    members = item_sets.join(accounts, "user_id")
+    holders = members.groupBy("item_id").agg(F.count("*").alias("holders"))
+    order = TotalOrder(join_summary(members, holders, "item_id"), ["user_id", "holders", "item_id"])
+    placed = order.with_columns(place=order.place()).where(F.col("holders") > 1)
+    ends = placed.groupBy("user_id").agg(F.max("place").alias("end"))
+    left = (F.col("end") - F.col("place") + 1).alias("left")
+    return join_summary(placed, ends, "user_id").select("item_id", "user_id", "size", left)
 
-def choose_banding(accounts: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands and of hashes per band.
 
-    Bands widen with the number of accounts, so that chance collisions per account stay about constant.
-    There are then enough of them to miss a pair at the threshold with at most ``miss_rate``.
-    """
-    width = max(3, math.ceil(math.log(max(accounts, 1)) / -math.log(_BACKGROUND_SIMILARITY)))
-    return math.ceil(-math.log(miss_rate) / threshold**width), width
+def candidate_pairs(item_sets: DataFrame, accounts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of ``accounts`` that could reach the threshold if all their items after a shared one were shared too."""
+    prefixes = _rarest_first(item_sets, accounts).where(holds_share(F.col("left"), F.col("size"), threshold))
+    prefixes = materialize(prefixes, "prefixes")
+    # Similar accounts share this part of their summed sizes, and so twice as much of the smaller one.
+    overlap = threshold / (1 + threshold)
+    smaller = prefixes.where(holds_share(F.col("left"), F.col("size"), 2 * overlap))
 
+    def rank(side: str) -> Column:
+        return F.struct(f"{side}.size", f"{side}.user_id")
 
-def _candidates(item_sets: DataFrame, originals: DataFrame, threshold: Fraction, miss_rate: float) -> DataFrame:
-    """Pairs that agree on a whole band and whose sizes allow the threshold."""
-    bands, width = choose_banding(originals.count(), float(threshold), miss_rate)
-    chunk = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("size") / _CHUNK_ITEMS))
-    minima = (F.min(F.xxhash64("item_id", "band", F.lit(seed))) for seed in range(width))
-    # With an account's items side by side, the rows of all bands collapse before they are shuffled.
-    buckets = (
-        item_sets.join(originals, "user_id")
-        .repartition(shuffle_width(item_sets.sparkSession), "user_id", chunk)
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("user_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", F.struct("size", "user_id").alias("account"))
+    sizes = F.col("smaller.size") + F.col("larger.size")
+    return (
+        smaller.alias("smaller")
+        .join(prefixes.alias("larger"), "item_id")
+        .where((rank("smaller") < rank("larger")) & holds_share(F.least("smaller.left", "larger.left"), sizes, overlap))
+        .select("smaller.user_id", "larger.user_id", sizes)
+        .toDF("smaller", "larger", "sizes")
+        .distinct()
     )
-    pairs = tiled_pairs(materialize(buckets, "minhash-buckets"), ["bucket"], "account")
-    feasible = pairs.where(holds_share(F.col("low.size"), F.col("high.size"), threshold))
-    return feasible.select(
-        F.col("low.user_id").alias("smaller"),
-        F.col("high.user_id").alias("larger"),
-        (F.col("low.size") + F.col("high.size")).alias("sizes"),
-    ).distinct()
 
 
 def _verified(candidates: DataFrame, item_sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -66,13 +63,10 @@ def _verified(candidates: DataFrame, item_sets: DataFrame, threshold: Fraction)
     )
 
 
-def similar_accounts(
-    rows: DataFrame, threshold: Fraction = Fraction(3, 5), min_items: int = 5, miss_rate: float = 0.01
-) -> DataFrame:
+def similar_accounts(rows: DataFrame, threshold: Fraction = Fraction(3, 5), min_items: int = 5) -> DataFrame:
     """Pairs ``user_a`` < ``user_b`` whose item sets have a Jaccard similarity of at least ``threshold``.
 
-    Every returned pair and figure is exact. A pair right at the threshold is missed with probability
-    ``miss_rate``, a closer one far more rarely. Accounts with identical sets are searched for only once,
+    No pair is missed, and every figure is exact. Accounts with identical sets are searched for only once,
     through the one with the smallest id, so a ring of clones costs no more than its rows in the result.
     """
     item_sets = materialize(rows.select("user_id", "item_id").distinct(), "item-sets")
@@ -87,7 +81,7 @@ def similar_accounts(
     originals = accounts.where(F.col("user_id") == F.col("original")).drop("original")
     clones = accounts.select("original", "user_id")
     similar = (
-        _verified(_candidates(item_sets, originals, threshold, miss_rate), item_sets, threshold)
+        _verified(candidate_pairs(item_sets, originals, threshold), item_sets, threshold)
         .join(clones.toDF("smaller", "one"), "smaller")
         .join(clones.toDF("larger", "other"), "larger")
         .select(F.least("one", "other"), F.greatest("one", "other"), "shared_items", "jaccard")

@@ -1,8 +1,8 @@
 """Estimates stay within their stated error of exact answers."""
 
 import itertools
-import math
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,17 +135,12 @@ def true_lookalikes(item_sets: dict[int, set[int]]) -> set[tuple]:
     return pairs
 
 
-def assert_finds_lookalikes(found: list[tuple], truth: set[tuple]) -> None:
-    assert truth and len(found) == len(set(found)) and set(found) <= truth
-    assert len(truth) - len(found) <= math.ceil(len(truth) / 10)
-
-
 @pytest.mark.parametrize("tables", ["sample_data", "odd_data"])
-def test_lookalikes_are_true_pairs_and_few_are_missed(spark, request, tables):
+def test_lookalikes_are_exactly_the_true_pairs(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     items = connect(data_dir).sql(f"WITH {EVENTS} SELECT user_id, list(item_id) FROM events GROUP BY ALL").fetchall()
     truth = true_lookalikes({user: set(touched) for user, touched in items})
-    assert_finds_lookalikes(rows_of(estimates.lookalike_accounts(spark, data_dir)), truth)
+    assert truth and rows_of(estimates.lookalike_accounts(spark, data_dir)) == sorted(truth)
 
 
 def test_lookalikes_among_clones_giants_and_borderline_pairs(spark):
@@ -155,15 +150,14 @@ def test_lookalikes_among_clones_giants_and_borderline_pairs(spark):
     first_items = [100 * (n // 2) + 2 * (n % 2) for n in range(200)]
     borderline = {2000 + n: set(range(first, first + 8)) for n, first in enumerate(first_items)}
     others = {3000 + n: set(pick.sample(range(500), pick.randint(1, 9))) for n in range(100)}
-    item_sets = clones | giants | borderline | others
+    crowded = {4000 + n: set(pick.sample(range(14), pick.randint(4, 12))) for n in range(150)}
+    item_sets = clones | giants | borderline | others | crowded
     rows = frame(spark, [(user, item, 1, "pv", START) for user, items in item_sets.items() for item in items])
-    found, truth = rows_of(lookalikes.similar_accounts(rows)), true_lookalikes(item_sets)
-    assert_finds_lookalikes(found, truth)
-    assert {pair for pair in truth if pair[3] > 0.8} <= set(found)
-    assert_finds_lookalikes([pair for pair in found if pair[0] >= 2000], {pair for pair in truth if pair[0] >= 2000})
+    assert rows_of(lookalikes.similar_accounts(rows)) == sorted(true_lookalikes(item_sets))
 
 
-@pytest.mark.parametrize("accounts", [0, 1_000, 10**6, 10**9])
-def test_banding_keeps_the_miss_rate_at_any_size(accounts):
-    bands, width = lookalikes.choose_banding(accounts, 0.6, 0.01)
-    assert (1 - 0.6**width) ** bands <= 0.01
+def test_shared_best_sellers_alone_make_no_candidates(spark):
+    accounts = spark.range(20_000).selectExpr("id AS user_id", "5L AS size")
+    # All have three best sellers, each has an item of its own, and each two share one more.
+    item_sets = accounts.selectExpr("user_id", "explode(array(-1, -2, -3, user_id, 50000 + user_id div 2)) AS item_id")
+    assert lookalikes.candidate_pairs(item_sets, accounts, Fraction(3, 5)).count() == 10_000
