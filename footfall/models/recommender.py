@@ -1,8 +1,8 @@
 """Recommending items that a user has not met yet.
 
 The model is a mixture: the chance of an item is the user's taste for its category times the item's share
-of that category. Candidates come from the user's favourite categories, so the work grows with the number
-of users and never with users times items. Users who have seen those already get the shop's best sellers.
+of that category. The best unseen items lie near the top of the user's own categories, so the work grows with the
+history and never with users times items. Users who have exhausted their categories get the shop's best sellers.
 """
 
 from dataclasses import dataclass
@@ -20,15 +20,16 @@ from footfall.sources.sinks import write_table
 # How much interest a behaviour shows. Only a user's strongest on an item counts, which tames robots.
 INTEREST = {"pv": 1, "cart": 2, "fav": 2, "buy": 3}
 
-_FAVOURITE_CATEGORIES = 4
-
-# One row lists at most this many places of the best-seller list.
+# One row lists at most this many places of a ranking.
 _PAGE_SIZE = 1000
 
 
 @dataclass(frozen=True)
 class TasteModel:
-    """The saved tables: each user's ``taste`` per category, and each item's ``share`` and overall ``rank``."""
+    """The saved tables: each user's ``taste`` per category, and each item's ``share`` and overall ``rank``.
+
+    ``shelf_place`` numbers all items category by category, the most wanted first.
+    """
 
     tastes: DataFrame
     items: DataFrame
@@ -45,10 +46,7 @@ def user_interests(history: DataFrame) -> DataFrame:
 def _fit_tastes(interests: DataFrame) -> DataFrame:
     by_category = interests.dropna().groupBy("user_id", "category_id").agg(F.sum("interest").alias("interest"))
     taste = F.col("interest") / F.sum("interest").over(Window.partitionBy("user_id"))
-    favourites = top_per_group(
-        by_category.withColumn("taste", taste), ["user_id"], _FAVOURITE_CATEGORIES, [F.desc("taste"), "category_id"]
-    )
-    return favourites.select("user_id", "category_id", "taste")
+    return by_category.select("user_id", "category_id", taste.alias("taste"))
 
 
 def _fit_items(interests: DataFrame) -> DataFrame:
@@ -60,10 +58,12 @@ def _fit_items(interests: DataFrame) -> DataFrame:
         ),
         [F.desc("interest"), "item_id"],
     )
-    items = order.with_columns(rank=order.place())
+    shelves = TotalOrder(order.with_columns(rank=order.place()), ["category_id", "rank"])
+    items = shelves.with_columns(shelf_place=shelves.place())
     totals = items.groupBy("category_id").agg(F.sum("interest").alias("total"))
     share = (F.col("interest") / F.col("total")).alias("share")
-    return join_summary(items, totals, "category_id", "left").select("item_id", "category_id", share, "rank")
+    items = join_summary(items, totals, "category_id", "left")
+    return items.select("item_id", "category_id", share, "rank", "shelf_place")
 
 
 def fit_tastes(interests: DataFrame, path: str) -> TasteModel:
@@ -82,25 +82,33 @@ def _best_unseen(candidates: DataFrame, interests: DataFrame, limit: int) -> Dat
     return top_per_group(unseen, ["user_id"], limit, [F.desc("score"), "item_id"]).drop("place")
 
 
+def _places(stretches: DataFrame, name: str) -> DataFrame:
+    """One row for each place from ``first`` through ``last``. A long stretch is spread over the tasks by pages."""
+    pages = stretches.withColumn("first", F.explode(F.sequence("first", "last", F.lit(_PAGE_SIZE))))
+    pages = pages.repartition(shuffle_width(stretches.sparkSession), "user_id", "first")
+    return pages.withColumn(name, F.explode(F.sequence("first", F.least(F.col("first") + _PAGE_SIZE - 1, "last"))))
+
+
 def _best_sellers(users: DataFrame, items: DataFrame) -> DataFrame:
     """Each user's first ``depth`` best sellers, with negative scores so that they follow personal picks."""
-    pages = users.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE_SIZE))))
-    ranks = F.sequence("first", F.least(F.col("first") + _PAGE_SIZE - 1, "depth"))
-    return (
-        pages.repartition(shuffle_width(users.sparkSession), "user_id", "first")
-        .withColumn("rank", F.explode(ranks))
-        .join(items, "rank")
-        .select("user_id", "item_id", (-F.col("rank")).cast("double").alias("score"))
-    )
+    ranks = _places(users.withColumns({"first": F.lit(1), "last": F.col("depth")}), "rank")
+    return ranks.join(items, "rank").select("user_id", "item_id", (-F.col("rank")).cast("double").alias("score"))
+
+
+def _personal(model: TasteModel, interests: DataFrame, limit: int) -> DataFrame:
+    """From each of a user's categories, so many of the best items that ``limit`` of them are unseen."""
+    shelves = model.items.groupBy("category_id").agg(F.min("shelf_place").alias("first"), F.count("*").alias("stock"))
+    seen = interests.drop("category_id").join(model.items, "item_id").groupBy("user_id", "category_id").count()
+    depth = F.least(F.coalesce("count", F.lit(0)) + limit, "stock")
+    stretches = join_summary(model.tastes.join(seen, ["user_id", "category_id"], "left"), shelves, "category_id")
+    stretches = stretches.select("user_id", "taste", "first", (F.col("first") + depth - 1).alias("last"))
+    offers = _places(stretches, "shelf_place").join(model.items, "shelf_place")
+    return offers.select("user_id", "item_id", (F.col("taste") * F.col("share")).alias("score"))
 
 
 def recommend(model: TasteModel, interests: DataFrame, limit: int = 10) -> DataFrame:
     """``limit`` unseen items for every user in ``interests``, or all that are left, with place and score."""
-    shelves = top_per_group(model.items.dropna(), ["category_id"], 2 * limit, ["rank"])
-    personal = join_summary(model.tastes, shelves, "category_id").select(
-        "user_id", "item_id", (F.col("taste") * F.col("share")).alias("score")
-    )
-    picks = materialize(_best_unseen(personal, interests, limit), "picks")
+    picks = materialize(_best_unseen(_personal(model, interests, limit), interests, limit), "picks")
     served = picks.groupBy("user_id").count().where(F.col("count") == limit)
     # Among a user's number of seen items plus ``limit`` best sellers, at least ``limit`` are unseen.
     depths = interests.groupBy("user_id").agg((F.count("*") + limit).alias("depth"))

@@ -13,6 +13,7 @@ from footfall.queries import predictions
 from footfall.queries.inputs import CATEGORIZED_EVENTS, EVENTS, log_categorized_events, log_events
 from footfall.queries.journeys import FIRST_CARTS
 from footfall.schema import BEHAVIORS, EVENT_KEY
+from footfall.sources.scratch import materialize
 from footfall.window import DEFAULT_WINDOW
 from tests.support import END, START, assert_same_rows, connect, frame, rows_of
 
@@ -136,6 +137,21 @@ def test_recommendations_are_new_complete_and_beat_best_sellers(spark, request,
         assert hits >= 1.3 * baseline_hits
 
 
+def test_recommendations_are_the_best_ten_of_taste_times_share(spark, tmp_path):
+    draw = np.random.default_rng(4)
+    crowd = [(user, item) for user in range(60) for item in (300 * draw.random(40) ** 2).astype(int).tolist()]
+    # One user has seen the better half of a category, and the crowd has met all six.
+    met = [*crowd, *((99, item) for item in range(0, 150, 6))]
+    history = frame(spark, [(user, item, item % 6, "pv", START) for user, item in met])
+    found = rows_of(recommender.publish_recommendations(history, str(tmp_path)))
+    tastes, items = (spark.read.parquet(f"{tmp_path}/model/{name}").toPandas() for name in ("tastes", "items"))
+    assert tastes.groupby("user_id").taste.sum().tolist() == pytest.approx([1] * 61)
+    offers = tastes.merge(items).assign(score=lambda rows: rows.taste * rows.share)
+    offers = offers[~offers.set_index(["user_id", "item_id"]).index.isin(met)]
+    best = offers.sort_values(["user_id", "score", "item_id"], ascending=[True, False, True]).groupby("user_id").head(10)
+    assert [(user, item, score) for user, _, item, score in found] == list(zip(best.user_id, best.item_id, best.score))
+
+
 def test_a_user_who_has_seen_nearly_everything_gets_the_rest(spark, tmp_path):
     robot = [(1, item, 1, "pv", START) for item in range(2500)]
     history = frame(spark, [*robot, *((2, item, None, "pv", START) for item in range(2500, 2503))])
@@ -164,19 +180,21 @@ def test_similar_items_share_categories_that_they_never_saw(spark, request, tabl
         assert (found.item_id.map(category) == found.neighbor_id.map(category)).mean() >= 10 * by_chance
 
 
-@pytest.mark.parametrize("items", [1, 4, 1500])
+@pytest.mark.parametrize("items", [1, 4, 1500, 100_000])
 def test_nearest_items_have_true_cosines_and_are_mostly_the_closest(spark, items):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(60, item_vectors.DIMENSIONS))
     matrix = centres[draw.integers(60, size=items)] + 0.3 * draw.normal(size=(items, item_vectors.DIMENSIONS))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    cosines = matrix @ matrix.T - 3 * np.eye(items)
     vectors = frame(spark, enumerate(matrix.tolist()), "item_id bigint, vector array<double>")
-    found = item_vectors.nearest_items(vectors).collect()
-    assert len(found) == items * min(5, items - 1)
-    assert all(row.similarity == pytest.approx(cosines[row.item_id, row.neighbor_id]) for row in found)
-    closest = np.argsort(-cosines, axis=1)[:, :5]
-    assert sum(row.neighbor_id in closest[row.item_id] for row in found) >= 0.95 * len(found)
+    found = item_vectors.nearest_items(materialize(vectors, "vectors"))
+    assert found.count() == items * min(5, items - 1)
+    judged = found.where("item_id < 1500").collect()
+    cosines = matrix[:1500] @ matrix.T
+    np.fill_diagonal(cosines, -3)
+    assert all(row.similarity == pytest.approx(cosines[row.item_id, row.neighbor_id]) for row in judged)
+    closer = [(cosines[row.item_id] > cosines[row.item_id, row.neighbor_id]).sum() for row in judged]
+    assert sum(count < 5 for count in closer) >= 0.95 * len(judged)
 
 
 @pytest.mark.parametrize("tables", ["sample_data", "large_data", "odd_data"])
