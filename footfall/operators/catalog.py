@@ -1,6 +1,8 @@
 """Items and categories: best sellers, the long tail, mislabelled items and unusual days."""
 
-from pyspark.sql import DataFrame, Window
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import day_label, day_number
@@ -68,31 +70,48 @@ def category_conflicts(rows: DataFrame) -> DataFrame:
     return items.where(F.col("categories") > 1)
 
 
-def category_history(rows: DataFrame) -> DataFrame:
+def category_history(rows: DataFrame, min_rows: int = 3) -> DataFrame:
     """Each item's successive categories, valid from the day ``valid_from`` until before ``valid_to``.
 
-    A day's category is the one with most rows, so a few mislabelled rows start no new ``version``.
+    A day's category is the one with most rows. It counts only if it is confirmed: by ``min_rows`` rows, or by the
+    item's previous or next day in the log. A stray row therefore starts no ``version``, and a move shows once it is
+    confirmed. An item without any confirmed day has its most frequent category throughout.
     """
     labels = rows.dropna(subset=["item_id", "category_id"]).groupBy("item_id", day_number().alias("day"), "category_id")
-    main = F.min(F.struct(-F.col("count"), "category_id"))["category_id"]
-    days = labels.count().groupBy("item_id", "day").agg(main.alias("category_id"))
-    history = Window.partitionBy("item_id").orderBy("day")
-    is_change = ~F.lag("category_id").over(history).eqNullSafe(F.col("category_id"))
-    changes = days.withColumn("is_change", is_change).where("is_change")
+    category = F.col("category_id")
+
+    def with_most(support: str) -> Column:
+        return F.min_by(category, F.struct(-F.col(support), category))
+
+    days = labels.count().groupBy("item_id", "day")
+    days = days.agg(with_most("count").alias("category_id"), F.max("count").alias("rows"))
+    item = Window.partitionBy("item_id")
+    history = item.orderBy("day")
+    continues, goes_on = (neighbour(category).over(history).eqNullSafe(category) for neighbour in (F.lag, F.lead))
+    is_fallback = ~F.bool_or("is_confirmed").over(item) & (category == with_most("all_rows").over(item))
+    changes = (
+        days.withColumn("is_confirmed", (F.col("rows") >= min_rows) | continues | goes_on)
+        .withColumn("all_rows", F.sum("rows").over(Window.partitionBy("item_id", category)))
+        .withColumns({"counts": F.col("is_confirmed") | is_fallback, "first_day": F.min("day").over(item)})
+        .where("counts")
+        .withColumn("is_change", ~continues)
+        .where("is_change")
+        .withColumn("version", F.row_number().over(history))
+    )
     return changes.select(
         "item_id",
-        F.row_number().over(history).alias("version"),
+        "version",
         "category_id",
-        day_label().alias("valid_from"),
+        day_label(F.when(F.col("version") == 1, F.col("first_day")).otherwise(F.col("day"))).alias("valid_from"),
         day_label(F.lead("day").over(history)).alias("valid_to"),
     )
 
 
-def traffic_anomalies(events: DataFrame, factor: float = 2.0, min_events: int = 15) -> DataFrame:
+def traffic_anomalies(events: DataFrame, factor: Fraction = Fraction(2), min_events: int = 15) -> DataFrame:
     """Days on which a category has over ``factor`` times more, or fewer, events than expected.
 
     The expectation is the category's median share of daily traffic times the day's total,
-    so a busy weekend alone flags nothing.
+    so a busy weekend alone flags nothing. It is compared as a ratio of integers, which is exact at the limits.
     """
     counts = materialize(events.groupBy("category_id", day_number().alias("day")).count(), "category-days")
     day_totals = counts.groupBy("day").agg(F.sum("count").alias("day_total"))
@@ -106,13 +125,20 @@ def traffic_anomalies(events: DataFrame, factor: float = 2.0, min_events: int =
         .select("category_id", "by_day", F.inline("all_days"))
         .withColumn("events", F.coalesce(F.try_element_at("by_day", F.col("day")), F.lit(0)))
     )
-    seen, expected = F.col("events"), F.col("expected")
-    usual_share = F.median(seen / F.col("day_total")).over(Window.partitionBy("category_id"))
-    kind = F.when((seen >= min_events) & (seen > factor * expected), "spike").when(
-        (expected >= min_events) & (expected > factor * seen), "drop"
-    )
-    return (
-        grid.withColumn("expected", usual_share * F.col("day_total"))
-        .select("category_id", day_label().alias("dt"), "events", "expected", kind.alias("kind"))
-        .where(F.col("kind").isNotNull())
+    seen, total = (F.col(name).cast("decimal(15, 0)") for name in ("events", "day_total"))
+    share = F.struct(seen / total, seen.alias("seen"), total.alias("total"))
+    shares = F.sort_array(F.collect_list(share).over(Window.partitionBy("category_id")))
+    lower, upper = (F.get("shares", F.shiftright(F.size("shares") - back, 1)) for back in (1, 0))
+    # The mean of the two middle shares, times the day's total, is ``expected / unit``.
+    expected = total * (lower["seen"] * upper["total"] + upper["seen"] * lower["total"])
+    unit = 2 * lower["total"] * upper["total"]
+    is_spike = (seen >= min_events) & (seen * unit * factor.denominator > expected * factor.numerator)
+    is_drop = (expected >= min_events * unit) & (expected * factor.denominator > seen * unit * factor.numerator)
+    flagged = grid.withColumn("shares", shares).where(is_spike | is_drop)
+    return flagged.select(
+        "category_id",
+        day_label().alias("dt"),
+        "events",
+        (expected.cast("double") / unit.cast("double")).alias("expected"),
+        F.when(is_spike, "spike").otherwise("drop").alias("kind"),
     )

@@ -83,14 +83,24 @@ def item_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_CATEGORY_HISTORY_SQL = f"""
 WITH {LOG_ROWS},
 days AS (
-    SELECT item_id, day, category_id FROM log_rows WHERE item_id IS NOT NULL AND category_id IS NOT NULL
+    SELECT item_id, day, category_id, count(*) AS n FROM log_rows WHERE item_id IS NOT NULL AND category_id IS NOT NULL
     GROUP BY item_id, day, category_id
     QUALIFY 1 = row_number() OVER (PARTITION BY item_id, day ORDER BY count(*) DESC, category_id)),
+confirmed AS (
+    SELECT item_id, day, category_id FROM days WINDOW history AS (PARTITION BY item_id ORDER BY day)
+    QUALIFY n >= 3 OR category_id = lag(category_id) OVER history OR category_id = lead(category_id) OVER history),
+unconfirmed AS (
+    SELECT item_id, min(day) AS day, category_id FROM days ANTI JOIN confirmed USING (item_id)
+    GROUP BY item_id, category_id
+    QUALIFY 1 = row_number() OVER (PARTITION BY item_id ORDER BY sum(n) DESC, category_id)),
 changes AS (
-    SELECT * FROM days QUALIFY category_id IS DISTINCT FROM lag(category_id) OVER (PARTITION BY item_id ORDER BY day))
-SELECT item_id, (row_number() OVER history)::INT AS version, category_id, day::VARCHAR AS valid_from,
+    SELECT * FROM (SELECT * FROM confirmed UNION ALL SELECT * FROM unconfirmed)
+    QUALIFY category_id IS DISTINCT FROM lag(category_id) OVER (PARTITION BY item_id ORDER BY day))
+SELECT item_id, (row_number() OVER history)::INT AS version, category_id,
+    if(row_number() OVER history = 1, first_day, day)::VARCHAR AS valid_from,
     (lead(day) OVER history)::VARCHAR AS valid_to
-FROM changes WINDOW history AS (PARTITION BY item_id ORDER BY day)"""
+FROM changes JOIN (SELECT item_id, min(day) AS first_day FROM days GROUP BY item_id) USING (item_id)
+WINDOW history AS (PARTITION BY item_id ORDER BY day)"""
 
 
 def category_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +115,20 @@ CATEGORY_TRAFFIC_ANOMALIES_SQL = f"""
 WITH {CATEGORIZED_EVENTS}, totals AS (SELECT day, count(*) AS total FROM events GROUP BY day),
 grid AS (SELECT category_id, unnest((SELECT list(day) FROM totals)) AS day FROM events GROUP BY category_id),
 cells AS (
-    SELECT category_id, day::VARCHAR AS dt, count(ts) AS events,
-        median(count(ts) / total) OVER (PARTITION BY category_id) * total AS expected
-    FROM grid JOIN totals USING (day) LEFT JOIN events USING (category_id, day) GROUP BY category_id, day, total)
-SELECT *, CASE WHEN events >= 15 AND events > 2 * expected THEN 'spike'
-    WHEN expected >= 15 AND expected > 2 * events THEN 'drop' END AS kind
-FROM cells WHERE kind IS NOT NULL"""
+    SELECT category_id, day::VARCHAR AS dt, count(ts) AS events, total::HUGEINT AS total
+    FROM grid JOIN totals USING (day) LEFT JOIN events USING (category_id, day) GROUP BY category_id, day, total),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY events / total, dt) AS place,
+        count(*) OVER (PARTITION BY category_id) AS days
+    FROM cells),
+medians AS (
+    SELECT a.category_id, a.events * b.total + b.events * a.total AS part, 2 * a.total * b.total AS whole
+    FROM ranked AS a JOIN ranked AS b ON a.category_id = b.category_id
+    WHERE a.place = (a.days + 1) // 2 AND b.place = b.days // 2 + 1)
+SELECT category_id, dt, events, total * part / whole AS expected,
+    CASE WHEN events >= 15 AND events * whole > 2 * total * part THEN 'spike'
+        WHEN total * part >= 15 * whole AND total * part > 2 * events * whole THEN 'drop' END AS kind
+FROM cells JOIN medians USING (category_id) WHERE kind IS NOT NULL"""
 
 
 def co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
