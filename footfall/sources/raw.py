@@ -1,9 +1,11 @@
 """The raw zone: delivered text kept as it came, in one folder per delivered file.
 
 A folder per file lets many tasks copy one large file at once, and lets a redelivery replace just that file.
+The path spells out the file's name, over several levels if one cannot hold it. So the zone needs no index of names,
+and a stream that is already running can tell the name of a file that lands later.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.parsing import parse_csv
@@ -12,7 +14,28 @@ from footfall.sources.sinks import BLANK_PARTITION
 
 RAW_TABLE = "ods_user_behavior"
 
-_FILE_FOLDER = "/file_name="
+_FILE_FOLDER = "/file_name"
+# File systems allow 255 bytes for a folder's name.
+_LEVEL_CHARS = 200
+
+# Readers drop a byte order mark that happens to open a part file. A landed line that begins with one therefore gets
+# a noncharacter in front, and so does one that already looks guarded. Reading takes it away again.
+_BYTE_ORDER_MARK, _GUARD = "\ufeff", "\uffff"
+LINE_SQL = (
+    f"if(startswith(value, '{_GUARD}') AND value RLIKE '^{_GUARD}+{_BYTE_ORDER_MARK}', substring(value, 2), value)"
+)
+
+
+def _guarded(line: Column) -> Column:
+    return F.when(line.rlike(f"^{_GUARD}*{_BYTE_ORDER_MARK}"), F.concat(F.lit(_GUARD), line)).otherwise(line)
+
+
+def _escaped(name: Column) -> Column:
+    """ASCII that Spark neither escapes again nor takes for a blank partition or an unfinished copy."""
+    name = F.url_encode(name)
+    for plain, escape in {"%": "~", "*": "~2A", "._": ".~5F", "__": "_~5F"}.items():
+        name = F.replace(name, F.lit(plain), F.lit(escape))
+    return name
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -21,15 +44,14 @@ def _percent_decoded(text: Column) -> Column:
 
 def _delivered_name(uri: Column) -> Column:
     """The name under which a file was delivered: that of its raw-zone folder, or else its own."""
-    folder = F.substring_index(F.substring_index(uri, _FILE_FOLDER, -1), "/", 1)
-    # The name was escaped by land_lines, then as a partition value, then as part of a URI.
-    landed = F.url_decode(_percent_decoded(_percent_decoded(folder)))
-    own = _percent_decoded(F.substring_index(uri, "/", -1))
-    return F.when(~uri.contains(_FILE_FOLDER), own).when(folder == BLANK_PARTITION, "").otherwise(landed)
+    levels = F.regexp_extract_all(uri, F.lit(rf"{_FILE_FOLDER}(?:_\d+_of_\d+)?=([^/]*)(?=/)"))
+    escaped = _percent_decoded(F.nullif(F.array_join(levels, ""), F.lit("")))
+    landed = F.url_decode(F.replace(F.replace(escaped, F.lit(BLANK_PARTITION)), F.lit("~"), F.lit("%")))
+    return F.coalesce(landed, _percent_decoded(F.substring_index(uri, "/", -1)))
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(_delivered_name(F.input_file_name()).alias("file_name"), F.col("value").alias("line"))
+    return text.select(_delivered_name(F.input_file_name()).alias("file_name"), F.expr(LINE_SQL).alias("line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,22 +64,31 @@ def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return _named_lines(spark.readStream.options(**options).text(path, recursiveFileLookup=True))
 
 
-def land_lines(lines: DataFrame, zone: str) -> None:
-    """Copy ``line`` unchanged into the raw zone, replacing earlier copies of the same ``file_name``."""
-    # Escaped names are ASCII, which every file system accepts.
-    writer = lines.select("line", F.url_encode("file_name").alias("file_name")).write.partitionBy("file_name")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(zone)
+def land_lines(lines: DataFrame, zone: str, replace_all: bool = False) -> None:
+    """Copy ``line`` into the raw zone, replacing earlier copies of the same ``file_name``, or else of all files.
+
+    Names of usual length land in one pass. It notes whether there are longer ones, which then take further passes.
+    """
+    named = lines.select(_guarded(F.col("line")).alias("line"), _escaped(F.col("file_name")).alias("name"))
+    depth = F.greatest(F.ceil(F.octet_length("name") / _LEVEL_CHARS), F.lit(1))
+
+    def write(rows: DataFrame, levels: list[str], overwrite: str) -> None:
+        parts = {level: F.substring("name", 1 + n * _LEVEL_CHARS, _LEVEL_CHARS) for n, level in enumerate(levels)}
+        writer = rows.where(depth == len(levels)).withColumns(parts).drop("name").write.partitionBy(*levels)
+        writer.mode("overwrite").option("partitionOverwriteMode", overwrite).text(zone)
+
+    seen = Observation()
+    write(named.observe(seen, F.max(depth).alias("deepest")), ["file_name"], "static" if replace_all else "dynamic")
+    for levels in range(2, (seen.get.get("deepest") or 1) + 1):
+        write(named, [f"file_name_{level}_of_{levels}" for level in range(1, levels + 1)], "dynamic")
 
 
 def measure_zone(spark: SparkSession, zone: str) -> DataFrame:
-    """``line_count`` and ``byte_count`` of every delivered file, as found in the raw zone."""
-    parts = (
-        spark.read.text(zone, recursiveFileLookup=True)
-        .groupBy(F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size").alias("bytes"))
-        .count()
-    )
-    return parts.groupBy(_delivered_name(F.col("uri")).alias("file_name")).agg(
-        F.sum("count").alias("line_count"), F.sum("bytes").alias("byte_count")
+    """``line_count`` and ``byte_count`` of every delivered file, as read from the raw zone."""
+    parts = spark.read.text(zone, recursiveFileLookup=True).groupBy(F.col("_metadata.file_path").alias("uri"))
+    sizes = parts.agg(F.count("*").alias("lines"), F.sum(F.octet_length(F.expr(LINE_SQL)) + 1).alias("bytes"))
+    return sizes.groupBy(_delivered_name(F.col("uri")).alias("file_name")).agg(
+        F.sum("lines").alias("line_count"), F.sum("bytes").alias("byte_count")
     )
 
 

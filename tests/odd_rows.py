@@ -41,6 +41,11 @@ USER_SUBTOTALS = [
     *("", "7\tpv", "7\tpv\t1\t", "\t7\tpv\t1", "\tpv\t1", '"7"\tpv\t1', "11\tcart\tmany", "7,pv,1"),
 ]
 
+# Made-up names that a file system or Spark's listing could choke on, and lines that a text reader could alter.
+ODD_NAMES = ["x" * 200, "x" * 300, "x" * 301, "用户行为日志_华东区域_十一月二十五日.csv", "a.csv._COPYING_", "", "~*% +/"]
+ODD_NAMES += ["__HIVE_DEFAULT_PARTITION__", "日" * 70]
+ODD_LINES = ["\ufeff1,2,3,pv,4", "\ufeff1,2,3,pv,4", "\ufeff\ufeff", "\uffff\ufeff", "\uffff", ""]
+
 
 def _date(ts: int, offset_s: int = 28_800) -> str:
     return (date(1970, 1, 1) + timedelta(days=(ts + offset_s) // 86_400)).isoformat()

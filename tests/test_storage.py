@@ -10,9 +10,10 @@ from footfall.session import run_together, session_settings
 from footfall.sources import files
 from footfall.sources.raw import land_lines, measure_zone, read_lines, register_raw
 from footfall.sources.releases import current_release, draft_release, read_published
-from footfall.sources.scratch import materialize, shared_folder, temporary_folders
+from footfall.sources.scratch import LatestPass, materialize, shared_folder, temporary_folders
 from footfall.sources.sinks import by_day, write_json_report, write_table, write_tsv
 from footfall.sources.totals import RunningTotals
+from tests.odd_rows import ODD_LINES, ODD_NAMES
 from tests.support import data_files, frame, rows_of, text_lines
 
 LINES = "file_name string, line string"
@@ -26,6 +27,18 @@ def test_landing_a_file_again_replaces_only_that_file(spark, tmp_path):
     assert rows_of(measure_zone(spark, zone)) == [("a.csv", 1, 4), ("b.csv", 2, 6)]
 
 
+def test_any_name_and_any_line_comes_back_as_delivered(spark, tmp_path):
+    delivered = [(name, line) for name in ODD_NAMES for line in ODD_LINES]
+    land_lines(frame(spark, delivered, LINES).coalesce(1), str(tmp_path))
+    assert rows_of(read_lines(spark, str(tmp_path))) == sorted(delivered)
+    size = sum(len(line.encode()) + 1 for line in ODD_LINES)
+    assert rows_of(measure_zone(spark, str(tmp_path))) == [(name, len(ODD_LINES), size) for name in sorted(ODD_NAMES)]
+    again = [("x" * 200, "new"), ("x" * 300, "new")]
+    land_lines(frame(spark, again, LINES), str(tmp_path))
+    others = [row for row in delivered if row[0] not in dict(again)]
+    assert rows_of(read_lines(spark, str(tmp_path))) == sorted(others + again)
+
+
 def test_plain_files_keep_their_names_and_can_be_queried(spark, tmp_path):
     (tmp_path / "day 1+2.csv").write_text("1,2,3,pv,4\r\n5,,x\n")
     assert {row.file_name for row in read_lines(spark, str(tmp_path)).collect()} == {"day 1+2.csv"}
@@ -96,6 +109,13 @@ def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
     assert not files.exists(spark, outer.inputFiles()[0]) and earlier.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    passes = LatestPass("numbers")
+    first = passes.store(spark.range(3))
+    second = passes.store(first.selectExpr("id + 1 AS id"))
+    assert not files.exists(spark, first.inputFiles()[0]) and rows_of(second) == [(1,), (2,), (3,)]
+
+
 def test_a_wide_session_writes_few_files_per_day(spark, tmp_path):
     rows = spark.range(1000, numPartitions=20).selectExpr("id", "concat('2017-11-2', id % 3) AS dt")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
