@@ -1,10 +1,12 @@
-"""The command line: one subcommand per job. A failed gate or parity check ends with exit code 1."""
+"""The command line: one subcommand per job. A failed gate, parity check or statement ends with exit code 1."""
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,16 +14,20 @@ from footfall.operators import marts
 from footfall.operators.quality import Anchors
 from footfall.plans import counts, maintenance, modelling
 from footfall.plans.analysis import run_analysis
-from footfall.plans.dashboard import refresh_dashboard
-from footfall.plans.gate import GateClosed, check_parity, run_gate
+from footfall.plans.dashboard import PANEL_PREFIX, refresh_dashboard
+from footfall.plans.gate import GateClosed, check_parity, read_anchors, run_gate
 from footfall.plans.ingest import sort_lines
 from footfall.plans.loads import GatedDetail, update_category_mart
 from footfall.plans.nightly import run_nightly
+from footfall.plans.recovery import recover_delivery
+from footfall.plans.scripts import StatementFailed, run_script
 from footfall.plans.warehouse import Warehouse
 from footfall.queries.index import all_queries
-from footfall.schema import DETAIL_SCHEMA, EVENT_SCHEMA, FEED_SCHEMA
+from footfall.schema import EVENT_SCHEMA, FEED_SCHEMA
 from footfall.session import build_session, session_settings
+from footfall.sources import files
 from footfall.sources.detail import DETAIL_TABLE, DetailTable
+from footfall.sources.metastore import declare_release
 from footfall.sources.raw import land_lines, measure_zone, read_lines, read_raw
 from footfall.sources.scratch import temporary_folders
 from footfall.sources.sinks import preview, write_table
@@ -58,22 +64,29 @@ MODEL_JOBS = {
 
 _CHOICES = {"job": STREAM_JOBS, "model": MODEL_JOBS, "name": all_queries()}
 _WINDOW = ("--first-date", "--last-date")
-_ANCHORS = tuple(f"--{anchor.name.replace('_', '-')}" for anchor in fields(Anchors))
+_COUNTS = tuple(f"--{anchor.name.replace('_', '-')}" for anchor in fields(Anchors))
+_ANCHORS = ("--anchors", *_COUNTS)
 _ARGUMENTS = {
     "--source": {"required": True, "help": "a text file, a folder of text files or a raw zone"},
     "--feed": {"required": True, "help": "Parquet rows of the feed"},
     "--log": {"required": True, "help": "Parquet rows of the typed log"},
-    "--detail": {"required": True, "help": "the detail table"},
+    "--detail": {"required": True, "help": "the detail table, or a warehouse for its published one"},
+    "--warehouse": {"required": True, "help": "the output of nightly, warehouse or recover"},
     "--output": {"required": True, "help": "where the job keeps its results"},
     "--first-date": {"type": date.fromisoformat, "default": DEFAULT_WINDOW.first_date, "help": "of the window"},
     "--last-date": {"type": date.fromisoformat, "default": DEFAULT_WINDOW.last_date, "help": "of the window"},
-    **{anchor: {"type": int, "help": "the expected count; unchecked if left out"} for anchor in _ANCHORS},
-    "--database": {"help": "also declare the detail and the published marts in this database of the catalog"},
+    **{anchor: {"type": int, "help": "the expected count; unchecked if left out"} for anchor in _COUNTS},
+    "--anchors": {"help": "a JSON file of expected counts, as written by recover"},
+    "--database": {"help": "declare the published tables in this database of the catalog"},
     "--raw": {"required": True, "help": "the raw layer"},
     "--raw-format": {"choices": ("csv", "parquet"), "default": "csv"},
     "--funnel": {"help": "the stored funnel mart; built from the detail if left out"},
     "--days": {"required": True, "nargs": "+", "metavar": "yyyy-MM-dd"},
-    "--sql": {"required": True, "help": f"a statement over the table {DETAIL_TABLE}"},
+    "--sql": {"required": True, "help": f"a statement over {DETAIL_TABLE}, or over all tables of a warehouse"},
+    "--file": {"required": True, "type": Path, "help": "SQL statements separated by semicolons"},
+    "--parameters": {"type": json.loads, "default": {}, "help": "values for the :name markers, as a JSON object"},
+    "--before": {"required": True, "type": date.fromisoformat, "help": "the first day to leave alone"},
+    "--file-rows": {"type": int, "default": 1_000_000, "help": "the most rows in one file"},
     "--landing": {"required": True, "help": "the folder in which files arrive"},
     "--interval": {"help": "such as '1 minute'; without it the job stops once it has caught up"},
     "--max-files": {"type": int, "help": "the most files in one batch"},
@@ -83,14 +96,18 @@ _ARGUMENTS = {
     **{name: {"choices": offers, "metavar": name, "help": "one of those below"} for name, offers in _CHOICES.items()},
 }
 
-_COMMANDS: dict[Command, Sequence[str]] = {}
+_COMMANDS: dict[Command, dict[str, dict]] = {}
 
 
-def _command(*arguments: str) -> Callable[[Command], Command]:
-    """Offer a function as the subcommand of its name, with some of ``_ARGUMENTS``."""
+def _command(*arguments: str, required: Sequence[str] = ()) -> Callable[[Command], Command]:
+    """Offer a function as the subcommand of its name, with some of ``_ARGUMENTS``.
+
+    The ``required`` ones lose their default. A command that takes data away must never guess its dates.
+    """
 
     def register(function: Command) -> Command:
-        _COMMANDS[function] = arguments
+        demanded = {name: _ARGUMENTS[name] | {"required": True} for name in required}
+        _COMMANDS[function] = {name: _ARGUMENTS[name] for name in arguments} | demanded
         return function
 
     return register
@@ -100,16 +117,25 @@ def _window(args: Namespace) -> BusinessWindow:
     return BusinessWindow(args.first_date, args.last_date)
 
 
-def _anchors(args: Namespace) -> Anchors:
-    return Anchors(**{anchor.name: getattr(args, anchor.name) for anchor in fields(Anchors)})
+def _anchors(spark: SparkSession, args: Namespace) -> Anchors:
+    given = {anchor.name: getattr(args, anchor.name) for anchor in fields(Anchors)}
+    recorded = read_anchors(spark, args.anchors) if args.anchors else Anchors()
+    return replace(recorded, **{name: count for name, count in given.items() if count is not None})
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(args.feed)
 
 
-def _detail(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(DETAIL_SCHEMA).parquet(args.detail)
+def _detail(spark: SparkSession, args: Namespace) -> DetailTable:
+    owner = Warehouse(spark, args.detail)
+    return owner.detail if owner.is_published() else DetailTable(spark, args.detail)
+
+
+def _detail_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not files.exists(spark, args.detail):
+        raise FileNotFoundError(args.detail)
+    return _detail(spark, args).read()
 
 
 def _declare(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +146,7 @@ def _declare(spark: SparkSession, args: Namespace) -> None:
 @_command("--source", "--output", "--database", *_WINDOW, *_ANCHORS)
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Land, count, build the warehouse, analyse, check, and publish the marts if the gate passes."""
-    run = run_nightly(read_lines(spark, args.source), args.output, _window(args), _anchors(args))
+    run = run_nightly(read_lines(spark, args.source), args.output, _window(args), _anchors(spark, args))
     preview("nightly run", run.summary)
     run.report.enforce()
     _declare(spark, args)
@@ -170,25 +196,42 @@ def analyse(spark: SparkSession, args: Namespace) -> None:
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Run the twelve quality checks and write their report."""
     raw = read_raw(spark, args.raw) if args.raw_format == "csv" else spark.read.schema(EVENT_SCHEMA).parquet(args.raw)
-    detail = _detail(spark, args)
+    detail = _detail_rows(spark, args)
     if args.funnel:
         funnel = spark.read.parquet(args.funnel)
     else:
         funnel = write_table(marts.funnel(detail), f"{args.output}/funnel")
-    run_gate(raw, detail, funnel, _window(args), _anchors(args), f"{args.output}/dq_report.json").enforce()
+    run_gate(raw, detail, funnel, _window(args), _anchors(spark, args), f"{args.output}/dq_report.json").enforce()
 
 
 @_command("--feed", "--detail", "--output", *_WINDOW)
 def parity(spark: SparkSession, args: Namespace) -> None:
     """Check that daily numbers from the feed equal those of the detail table."""
-    if not check_parity(_feed(spark, args), _detail(spark, args), _window(args), args.output).holds:
+    if not check_parity(_feed(spark, args), _detail_rows(spark, args), _window(args), args.output).holds:
         raise GateClosed("the detail table differs from its source")
 
 
-@_command("--detail", "--output", *_WINDOW)
+@_command("--detail", "--output", "--database", *_WINDOW)
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the dashboard's three tables."""
-    refresh_dashboard(_detail(spark, args), args.output, _window(args))
+    panels = refresh_dashboard(_detail_rows(spark, args), args.output, _window(args))
+    if args.database:
+        declare_release(args.database, panels, PANEL_PREFIX)
+
+
+@_command("--warehouse", required=["--database"])
+def catalog(spark: SparkSession, args: Namespace) -> None:
+    """Enter a warehouse's raw table, detail, marts and panels in the catalog."""
+    Warehouse(spark, args.warehouse).declare(args.database)
+
+
+@_command("--source", "--output", "--database", *_WINDOW)
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine the lines that stopped a delivery, rebuild from the others, and publish if the gate passes."""
+    recovery = recover_delivery(read_lines(spark, args.source), args.output, _window(args))
+    preview("recovered days", recovery.days.orderBy("dt"))
+    recovery.after.enforce()
+    _declare(spark, args)
 
 
 @_command("--feed", "--output", *_WINDOW)
@@ -208,31 +251,47 @@ def category_mart(spark: SparkSession, args: Namespace) -> None:
 @_command("--feed", "--detail", *_WINDOW)
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert feed rows into the detail table."""
-    maintenance.merge_loads(DetailTable(spark, args.detail), _feed(spark, args), _window(args))
+    maintenance.merge_loads(_detail(spark, args), _feed(spark, args), _window(args))
 
 
-@_command("--feed", "--detail", "--days", *_WINDOW)
+@_command("--feed", "--detail", "--days", required=_WINDOW)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute some days of the detail table from the feed."""
-    maintenance.backfill_days(DetailTable(spark, args.detail), _feed(spark, args), args.days, _window(args))
+    maintenance.backfill_days(_detail(spark, args), _feed(spark, args), args.days, _window(args))
 
 
-@_command("--detail", *_WINDOW)
+@_command("--detail", required=_WINDOW)
 def drop_stale(spark: SparkSession, args: Namespace) -> None:
     """Drop the detail table's partitions outside the window."""
-    preview("partitions", maintenance.drop_stale_days(DetailTable(spark, args.detail), _window(args)).orderBy("dt"))
+    preview("partitions", maintenance.drop_stale_days(_detail(spark, args), _window(args)).orderBy("dt"))
 
 
-@_command("--detail", "--output", *_WINDOW)
+@_command("--detail", "--output", required=_WINDOW)
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate and refile the detail table; rows outside the window are quarantined in the output."""
-    maintenance.repair(DetailTable(spark, args.detail), args.output, _window(args))
+    maintenance.repair(_detail(spark, args), args.output, _window(args))
+
+
+@_command("--detail", "--before", "--file-rows")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the detail table's earlier days."""
+    days = maintenance.compact_before(_detail(spark, args), args.before.isoformat(), args.file_rows)
+    log.info("compacted days: %s", ", ".join(days) or "none")
+
+
+@_command("--warehouse", "--file", "--parameters", "--output")
+def script(spark: SparkSession, args: Namespace) -> None:
+    """Run a SQL script over all layers of a warehouse, and write each query's result as TSV."""
+    tables = Warehouse(spark, args.warehouse).tables()
+    run_script(spark, tables, args.file.read_text("utf-8"), args.parameters, args.output)
 
 
 @_command("--detail", "--sql", "--output", *_WINDOW)
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Run SQL over a range of days of the detail table, into TSV."""
-    maintenance.export_sql(DetailTable(spark, args.detail), args.sql, _window(args), args.output)
+    """Run SQL over a range of days of the detail table, and over a warehouse's other tables, into TSV."""
+    if (owner := Warehouse(spark, args.detail)).is_published():
+        owner.register()
+    maintenance.export_sql(_detail(spark, args), args.sql, _window(args), args.output)
 
 
 @_command("job", "--landing", "--output", "--interval", "--max-files", *_WINDOW)
@@ -275,8 +334,8 @@ def build_parser() -> ArgumentParser:
             formatter_class=RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(command=command)
-        for argument in arguments:
-            subparser.add_argument(argument, **_ARGUMENTS[argument])
+        for argument, options in arguments.items():
+            subparser.add_argument(argument, **options)
     return parser
 
 
@@ -289,7 +348,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with temporary_folders(spark):
             args.command(spark, args)
-    except GateClosed as refusal:
+    except (GateClosed, StatementFailed) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

@@ -17,6 +17,11 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_PADDED_INTEGER), text.try_cast("bigint"))
 
 
+def parse_integer_sql(text: str) -> str:
+    """``parse_integer`` as SQL, for views that outlive the session."""
+    return f"if({text} RLIKE r'{_PADDED_INTEGER}', try_cast({text} AS BIGINT), NULL)"
+
+
 def split_at_last(text: Column, separator: str) -> tuple[Column, Column]:
     """The parts before and after the last ``separator``; both are null if there is none."""
     tail = F.when(text.contains(separator), F.substring_index(text, separator, -1))

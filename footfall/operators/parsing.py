@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.functions.calendar import is_datable, local_date
 from footfall.functions.events import has_illegal_behavior
-from footfall.functions.text import parse_integer
+from footfall.functions.text import parse_integer, parse_integer_sql
 from footfall.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 ACCEPTED = "ok"
@@ -57,6 +57,18 @@ def parse_csv(lines: DataFrame) -> DataFrame:
     return typed.withColumn("behavior", F.when(F.col("behavior") != "", F.col("behavior")))
 
 
+def parse_csv_sql(lines: str) -> str:
+    """``parse_csv`` as a SQL query over the query ``lines``, for views that outlive the session."""
+    values = {name: parse_integer_sql(f"record.{name}") for name in EVENT_COLUMNS}
+    values["behavior"] = "nullif(record.behavior, '')"
+    return rf"""
+        SELECT {", ".join(f"{value} AS {name}" for name, value in values.items())}
+        FROM (
+            SELECT from_csv(
+                regexp_extract(line, r'{_DECLARED_FIELDS}', 0), '{_TEXT_SCHEMA.toDDL()}', map('escape', '"')) AS record
+            FROM ({lines}) WHERE line RLIKE r'[^ \t]')"""
+
+
 def split_strictly(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Split ``line`` at every comma; add the event ``columns`` and ``has_five_fields``.
 

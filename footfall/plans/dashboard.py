@@ -15,6 +15,9 @@ from footfall.window import BusinessWindow
 
 PANELS = ("dau", "funnel", "category")
 
+# In the catalog, a panel's name begins with this.
+PANEL_PREFIX = "panel_"
+
 
 def _active_users(detail: DataFrame, window: BusinessWindow) -> DataFrame:
     return top(marts.daily_mart(detail), len(window.dates), ["dt"]).select("place", "dt", "dau")

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +30,10 @@ class GateClosed(Exception):
 
 @dataclass(frozen=True)
 class GateReport:
-    """The outcome of all checks, and the sizes of the two layers."""
+    """The outcome of all checks, and the ``counts`` that they found, fit to anchor a later run."""
 
     checks: list[Check]
-    raw_rows: int
-    detail_rows: int
+    counts: Anchors
 
     @property
     def verdict(self) -> str:
@@ -81,7 +80,8 @@ def run_gate(
     profiles = quality.raw_profile(raw, raw_weight), quality.detail_profile(detail), quality.funnel_profile(funnel_mart)
     raw_row, detail_row, funnel_row = run_together(spark, *(profile.first for profile in profiles))
     checks = quality.evaluate_checks(raw_row, detail_row, funnel_row, window, anchors)
-    report = GateReport(checks, raw_row.row_count, detail_row.row_count)
+    counts = Anchors(raw_row.row_count, raw_row.users, detail_row.row_count, funnel_row.buy, funnel_row.buyers)
+    report = GateReport(checks, counts)
     files.write_text(spark, report_path, _as_json(report))
     for check in checks:
         level = logging.INFO if check.passed else logging.WARNING
@@ -90,6 +90,18 @@ def run_gate(
     return report
 
 
+def write_anchors(spark: SparkSession, anchors: Anchors, path: str) -> None:
+    """Keep expected counts as a JSON file."""
+    files.write_text(spark, path, json.dumps(asdict(anchors), indent=2))
+
+
+def read_anchors(spark: SparkSession, path: str) -> Anchors:
+    """The counts kept by ``write_anchors``."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    return Anchors(**json.loads(files.read_text(spark, path)))
+
+
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
     """A written report as one row per check, each with the overall ``verdict``."""
     return spark.read.json(report_path, _REPORT_SCHEMA, multiLine=True).select(F.inline("checks"), "verdict")

@@ -1,7 +1,10 @@
 """Looking after a stored detail table: merging loads, backfilling days, dropping stale ones, repairing."""
 
+import json
+import math
 from collections.abc import Collection
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -46,6 +49,8 @@ def merge_loads(table: DetailTable, loads: DataFrame, window: BusinessWindow) ->
 
 def backfill_days(table: DetailTable, source: DataFrame, days: Collection[str], window: BusinessWindow) -> None:
     """Recompute the given yyyy-MM-dd ``days`` from ``source``; one without events ends up empty."""
+    if outside := set(days) - {date.isoformat() for date in window.dates}:
+        raise ValueError(f"these days lie outside the window and would be emptied: {', '.join(sorted(outside))}")
     table.finish_rewrite()
     spans = (BusinessWindow.between(day, day).holds_ts() for day in days)
     rows = in_window(source, window).where(reduce(or_, spans, F.lit(False)))
@@ -93,6 +98,39 @@ def repair(table: DetailTable, quarantine: str, window: BusinessWindow) -> DataF
     return table.replace_days(repaired.select(*DETAIL_SCHEMA.names, "copies", "moved"), days)
 
 
+def file_sizes(rows: DataFrame) -> DataFrame:
+    """For each ``dt`` of rows as read from a table: its data ``files``, its ``rows``, and those of the ``fullest``."""
+    per_file = rows.groupBy("dt", "_metadata.file_path").count()
+    return per_file.groupBy("dt").agg(
+        F.count("*").alias("files"), F.sum("count").alias("rows"), F.max("count").alias("fullest")
+    )
+
+
+def compact_days(table: DetailTable, days: Collection[str], file_rows: int = 1_000_000) -> list[str]:
+    """Merge the files of ``days`` into ones of at most ``file_rows`` rows, changing no row. Returns the rewritten days.
+
+    A day whose files are half full on average is left alone. The new ones are three quarters full, so a day
+    is not rewritten again before it gets more files.
+    """
+    table.finish_rewrite()
+    is_untidy = (F.col("files") > F.ceil(2 * F.col("rows") / file_rows)) | (F.col("fullest") > file_rows)
+    untidy = file_sizes(table.read().where(on_days(days))).where(is_untidy).collect()
+    wanted = {day.dt: min(math.ceil(day.rows / (0.75 * file_rows)), day.rows) for day in untidy}
+    if wanted:
+        plan = dict(zip(wanted, zip(accumulate(wanted.values(), initial=0), wanted.values())))
+        own = F.from_json(F.lit(json.dumps(plan)), "map<string, array<int>>")[F.col("dt")]
+        # Dealing rows in turn also spreads the copies of one row. The numbers are fixed by staging them.
+        file = own[0] + F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), own[1]).cast("int")
+        table.replace_days(table.read().where(on_days(wanted)).withColumn("file", file), wanted, file_rows)
+    return sorted(wanted)
+
+
+def compact_before(table: DetailTable, cut_off: str, file_rows: int = 1_000_000) -> list[str]:
+    """``compact_days`` for all days before the yyyy-MM-dd ``cut_off``."""
+    table.finish_rewrite()
+    return compact_days(table, [day for day in table.days() if day and day < cut_off], file_rows)
+
+
 def export_sql(table: DetailTable, statement: str, days: BusinessWindow, path: str, name: str = DETAIL_TABLE) -> None:
     """Run ``statement`` over the partitions of ``days``, known to it as ``name``, and write the rows as TSV."""
     table.read().where(days.holds_dt()).createOrReplaceTempView(name)

@@ -10,7 +10,7 @@ from footfall.operators.quality import PASS, Anchors
 from footfall.plans.analysis import analyse_activity
 from footfall.plans.counts import export_both_counts
 from footfall.plans.gate import GateReport, run_gate
-from footfall.plans.warehouse import FUNNEL_MART, MARTS, Warehouse
+from footfall.plans.warehouse import FUNNEL_MART, MARTS, Warehouse, detail_of
 from footfall.session import run_together
 from footfall.sources import files
 from footfall.sources.raw import land_lines, register_raw
@@ -37,8 +37,8 @@ def _write_summary(spark: SparkSession, row_counts: dict[str, int], verdict: str
 def run_nightly(lines: DataFrame, root: str, window: BusinessWindow, anchors: Anchors = Anchors()) -> NightlyRun:
     """Take delivered ``file_name`` and ``line`` rows through all layers under ``root``.
 
-    The marts become visible only if the gate passes; otherwise readers keep the earlier ones. Every other
-    output is written either way, to show what went wrong. Each step replaces its earlier output,
+    The detail and the marts become visible only if the gate passes; otherwise readers keep the earlier ones.
+    Every other output is written either way, to show what went wrong. Each step replaces its earlier output,
     so after a stop the job is simply run again.
 
     The landed text is read three times: for the detail, for both count exports, and for the
@@ -48,27 +48,27 @@ def run_nightly(lines: DataFrame, root: str, window: BusinessWindow, anchors: An
     land_lines(lines, raw_zone)
     raw, warehouse = register_raw(spark, raw_zone), Warehouse(spark, root)
     with temporary_folders(spark):
-        marts, activity, counts = run_together(
+        draft, activity, counts = run_together(
             spark,
-            lambda: warehouse.stage(raw, window),
+            lambda: warehouse.stage(raw_zone, window),
             lambda: Activity(raw, window),
             lambda: export_both_counts(spark, raw_zone, f"{root}/{_DAILY_COUNTS}", f"{root}/{_USER_COUNTS}"),
         )
-        layers = activity.per_user, warehouse.detail.read(), marts.read(FUNNEL_MART)
+        layers = activity.per_user, detail_of(draft).read(), draft.read(FUNNEL_MART)
         report, _, *mart_rows = run_together(
             spark,
             lambda: run_gate(*layers, window, anchors, f"{root}/dq_report.json", raw_weight="events"),
             lambda: analyse_activity(spark, activity, f"{root}/analysis"),
-            *(marts.read(name).count for name in MARTS),
+            *(draft.read(name).count for name in MARTS),
         )
     if report.verdict == PASS:
-        marts.publish()
+        draft.publish()
     row_counts = {
         "raw": counts.lines,
         _DAILY_COUNTS: counts.daily.row_count,
         _USER_COUNTS: counts.users.row_count,
-        "ods": report.raw_rows,
-        "dwd": report.detail_rows,
+        "ods": report.counts.raw_rows,
+        "dwd": report.counts.detail_rows,
         **dict(zip(MARTS, mart_rows)),
         "dq_report": len(report.checks),
     }

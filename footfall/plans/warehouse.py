@@ -1,16 +1,18 @@
-"""The layered warehouse: a raw table over CSV, the cleaned detail by day, and three marts."""
+"""The layered warehouse: a raw table over CSV, the cleaned detail by day, three marts and the dashboard's panels."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import marts
 from footfall.operators.activity import Activity
 from footfall.operators.cleansing import build_detail
+from footfall.plans.dashboard import PANEL_PREFIX, refresh_dashboard
 from footfall.schema import DETAIL_SCHEMA
 from footfall.session import run_together
+from footfall.sources import files
 from footfall.sources.detail import DETAIL_TABLE, DetailTable
-from footfall.sources.metastore import declare_table
-from footfall.sources.raw import register_raw
-from footfall.sources.releases import Release, draft_release, published_release, read_published
+from footfall.sources.metastore import declare_raw, declare_release, declare_table
+from footfall.sources.raw import RAW_TABLE, read_raw
+from footfall.sources.releases import Release, current_release, draft_release, published_release
 from footfall.sources.scratch import temporary_folders
 from footfall.window import BusinessWindow
 
@@ -19,51 +21,78 @@ FUNNEL_MART, DAILY_MART, CATEGORY_MART = "ads_funnel", "ads_daily", "ads_categor
 MARTS = (FUNNEL_MART, DAILY_MART, CATEGORY_MART)
 
 
+def detail_of(release: Release) -> DetailTable:
+    """The detail table that belongs to a release of the warehouse."""
+    return DetailTable(release.spark, release.path_of("detail"))
+
+
+def stage_marts(detail: DataFrame, draft: Release, window: BusinessWindow) -> None:
+    """Compute the marts from a detail table whose events all lie in ``window``."""
+    with temporary_folders(draft.spark):
+        activity = Activity(detail, window)
+        run_together(
+            draft.spark,
+            lambda: draft.write(FUNNEL_MART, activity.funnel()),
+            lambda: draft.write(DAILY_MART, activity.days().drop("events")),
+            lambda: draft.write(CATEGORY_MART, marts.category_mart(detail)),
+        )
+
+
 class Warehouse:
-    """The folders ``detail`` and ``marts`` under one root."""
+    """The folders ``releases`` and ``dashboard`` under one root.
+
+    A release holds the detail together with its marts. A build that fails or stops never touches the current one.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.detail = DetailTable(spark, f"{root}/detail")
-        self._marts = f"{root}/marts"
-
-    def stage(self, raw: DataFrame, window: BusinessWindow) -> Release:
-        """Rebuild the detail and compute the marts from it. Readers keep the old marts until ``publish``."""
-        self.detail.rebuild(build_detail(raw, window))
-        return self.stage_marts(window)
-
-    def stage_marts(self, window: BusinessWindow) -> Release:
-        """Compute the marts from the window's days of the stored detail, as a release that is not yet published."""
-        detail = self.detail.read().where(window.holds_dt())
-        draft = draft_release(self.spark, self._marts)
-        with temporary_folders(self.spark):
-            activity = Activity(detail, window)
-            run_together(
-                self.spark,
-                lambda: draft.write(FUNNEL_MART, activity.funnel()),
-                lambda: draft.write(DAILY_MART, activity.days().drop("events")),
-                lambda: draft.write(CATEGORY_MART, marts.category_mart(detail)),
-            )
+        self._releases, self._dashboard = f"{root}/releases", f"{root}/dashboard"
+
+    def stage(self, csv_folder: str, window: BusinessWindow) -> Release:
+        """Build the detail and the marts from raw CSV. Readers keep the old ones until ``publish``."""
+        draft = draft_release(self.spark, self._releases)
+        draft.notes["raw"] = files.qualified(self.spark, csv_folder)
+        stage_marts(detail_of(draft).rebuild(build_detail(read_raw(self.spark, csv_folder), window)), draft, window)
         return draft
 
     def build(self, csv_folder: str, window: BusinessWindow) -> None:
         """Build all layers from raw CSV without a quality gate, and make them queryable by SQL."""
-        self.stage(register_raw(self.spark, csv_folder), window).publish()
+        self.stage(csv_folder, window).publish()
         self.register()
 
+    def register(self) -> None:
+        """Make the ``tables`` queryable by this session's SQL."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)
+
+    def is_published(self) -> bool:
+        """Whether there is anything to read yet."""
+        return current_release(self.spark, self._releases) is not None
+
+    @property
+    def detail(self) -> DetailTable:
+        """The published detail."""
+        return detail_of(published_release(self.spark, self._releases))
+
     def mart(self, name: str) -> DataFrame:
         """One of the published ``MARTS``."""
-        return read_published(self.spark, self._marts, name)
+        return published_release(self.spark, self._releases).read(name)
 
-    def register(self) -> None:
-        """Make the detail and the published marts queryable by this session's SQL under their names."""
-        self.detail.read().createOrReplaceTempView(DETAIL_TABLE)
-        for name in MARTS:
-            self.mart(name).createOrReplaceTempView(name)
+    def tables(self) -> dict[str, DataFrame]:
+        """The raw layer, the detail and the marts of the current release, by name."""
+        release = published_release(self.spark, self._releases)
+        layers = {RAW_TABLE: read_raw(self.spark, release.notes["raw"]), DETAIL_TABLE: detail_of(release).read()}
+        return layers | {name: release.read(name) for name in MARTS}
+
+    def refresh_dashboard(self, window: BusinessWindow) -> None:
+        """Replace the panels by those of the published detail."""
+        refresh_dashboard(self.detail.read(), self._dashboard, window)
 
     def declare(self, database: str) -> None:
-        """Enter the detail and the published marts in the catalog. Repeat it after each publication."""
-        declare_table(self.spark, database, DETAIL_TABLE, DETAIL_SCHEMA, self.detail.path, ["dt"])
-        release = published_release(self.spark, self._marts)
-        for name in MARTS:
-            declare_table(self.spark, database, name, release.read(name).schema, release.path_of(name))
+        """Enter all layers, and the panels if there are any, in the catalog. Repeat it after each publication."""
+        release = published_release(self.spark, self._releases)
+        declare_raw(self.spark, database, release.notes["raw"])
+        declare_table(self.spark, database, DETAIL_TABLE, DETAIL_SCHEMA, detail_of(release).path, ["dt"])
+        declare_release(database, release)
+        if panels := current_release(self.spark, self._dashboard):
+            declare_release(database, panels, PANEL_PREFIX)

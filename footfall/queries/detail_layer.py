@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.calendar import HOUR_S, period_start
+from footfall.operators.cleansing import in_window
+from footfall.operators.ranking import TotalOrder
 from footfall.plans import maintenance
 from footfall.queries.inputs import (
     BUSINESS_DAYS,
@@ -14,12 +17,13 @@ from footfall.queries.inputs import (
     writable_detail,
 )
 from footfall.sources.detail import DETAIL_TABLE, DetailTable
-from footfall.sources.scratch import new_folder
+from footfall.sources.scratch import materialize, new_folder
 from footfall.sources.tables import load_table
-from footfall.window import window_of, BusinessWindow
+from footfall.window import BusinessWindow, window_of
 
 FIRST_UNMERGED_LOAD = "2017-12-03"
 BACKFILL_DAYS = ("2017-11-29", "2017-11-30", "2017-12-03")
+COMPACTION_CUT_OFF = "2017-12-03"
 EXPORT_DAYS = BusinessWindow.between("2017-11-27", "2017-11-30")
 EXPORT_STATEMENT = f"""
     SELECT dt, category_id, count(*), count(DISTINCT user_id), max(ts) FILTER (WHERE behavior = 'buy')
@@ -120,3 +124,44 @@ DETAIL_SQL_EXPORT_SQL = """
 SELECT concat_ws(chr(9), dt, coalesce(category_id::VARCHAR, 'NULL'), count(*), count(DISTINCT user_id),
     coalesce((max(ts) FILTER (behavior = 'buy'))::VARCHAR, 'NULL')) AS line
 FROM stored_detail WHERE dt BETWEEN '2017-11-27' AND '2017-11-30' GROUP BY dt, category_id"""
+
+
+def _hourly_appends(spark: SparkSession, data_dir: str) -> DetailTable:
+    """A copy of the feed's rows as hourly appends leave them: one file for each day and hour of arrival."""
+    window, table = window_of(spark), DetailTable(spark, f"{new_folder(spark, 'warehouse')}/detail")
+    keys = {"dt": window.dt_of(), "hour": period_start(F.col("arrival_ts").cast("decimal(20, 0)"), HOUR_S)}
+    rows = in_window(load_table(spark, data_dir, "behavior_feed"), window).withColumns(keys)
+    hours = TotalOrder(rows.select("hour").distinct(), ["hour"])
+    numbered = rows.join(hours.with_columns(append=hours.place().cast("int")), "hour")
+    table.rebuild(numbered.repartitionById(max(hours.size, 1), "append"))
+    return table
+
+
+def detail_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files that hourly appends leave in past days; returns each day's files before and after.
+
+    Readers pay for every file that they open. No row changes, which the rows and users counted afterwards show.
+    """
+    table = _hourly_appends(spark, data_dir)
+    before = materialize(maintenance.file_sizes(table.read()).select("dt", F.col("files").alias("files_before")), "files")
+    maintenance.compact_before(table, COMPACTION_CUT_OFF)
+    users = table.read().groupBy("dt").agg(F.count_distinct("user_id").alias("users"))
+    days = before.join(maintenance.file_sizes(table.read()), "dt").join(users, "dt")
+    return days.select(
+        "dt",
+        (F.col("dt") < COMPACTION_CUT_OFF).alias("eligible"),
+        "files_before",
+        F.col("files").alias("files_after"),
+        F.col("rows").alias("row_count"),
+        "users",
+    )
+
+
+DETAIL_COMPACTION_SQL = f"""
+WITH days AS (
+    SELECT {sql_day()}::VARCHAR AS dt, count(DISTINCT floor(arrival_ts / 3600)) AS files_before,
+        count(*) AS row_count, count(DISTINCT user_id) AS users
+    FROM behavior_feed WHERE {IN_WINDOW} GROUP BY dt)
+SELECT dt, dt < '{COMPACTION_CUT_OFF}' AS eligible, files_before,
+    if(eligible, ceil(row_count / 750000)::BIGINT, files_before) AS files_after, row_count, users
+FROM days"""

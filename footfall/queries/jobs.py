@@ -5,11 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators import marts
+from footfall.operators.ranking import TotalOrder
 from footfall.plans.analysis import run_analysis
-from footfall.plans.dashboard import PANELS, refresh_dashboard
+from footfall.plans.dashboard import PANEL_PREFIX, PANELS, refresh_dashboard
 from footfall.plans.loads import GatedDetail, in_increments
 from footfall.plans.nightly import run_nightly
-from footfall.plans.warehouse import MARTS, Warehouse
+from footfall.plans.recovery import recover_delivery
+from footfall.plans.scripts import run_script
+from footfall.plans.warehouse import CATEGORY_MART, DAILY_MART, FUNNEL_MART, MARTS, Warehouse
 from footfall.queries.inputs import (
     CSV_ROWS,
     IN_WINDOW,
@@ -22,15 +26,36 @@ from footfall.queries.inputs import (
 from footfall.queries.marts import BEST_CATEGORIES, CATEGORIES, DAILY, FUNNEL
 from footfall.queries.raw_layer import DAILY_BEHAVIOR_COUNTS_SQL, USER_BEHAVIOR_COUNTS_SQL
 from footfall.queries.segments import SEGMENT_SUMMARY, sql_scores
-from footfall.sources.scratch import new_folder
+from footfall.sources.detail import DETAIL_TABLE
+from footfall.sources.raw import RAW_TABLE
+from footfall.sources.scratch import materialize, new_folder
+from footfall.sources.sinks import tsv_lines
 from footfall.sources.tables import load_table
 from footfall.window import window_of
 
+CATALOG_DATABASE = "footfall_sample"
+
+REPORT_PARAMETERS = {"min_events": 100, "categories": 5}
+REPORT_SCRIPT = f"""
+    SELECT count(*), count(DISTINCT user_id) FROM {RAW_TABLE};
+
+    -- Each behaviour through the three layers; stacking them lets a missing behaviour match itself.
+    CREATE OR REPLACE TEMPORARY VIEW layers AS
+    SELECT behavior, count(*) AS raw_rows, NULL AS cnt, NULL AS users, NULL AS last_dt
+    FROM {RAW_TABLE} GROUP BY behavior
+    UNION ALL SELECT behavior, NULL, cnt, users, NULL FROM {FUNNEL_MART}
+    UNION ALL SELECT behavior, NULL, NULL, NULL, max(dt) FROM {DETAIL_TABLE} GROUP BY behavior;
+
+    SELECT behavior, max(raw_rows), max(cnt), max(users), max(last_dt) FROM layers GROUP BY behavior ORDER BY behavior;
+
+    SELECT category_id, pv, buy, CAST(cvr AS DECIMAL(7, 6)) FROM {CATEGORY_MART}
+    WHERE category_id IS NOT NULL AND pv >= :min_events ORDER BY cvr DESC, category_id LIMIT :categories;"""
+
 
 def daily_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job on the delivered files; returns each output's rows and the gate's verdict.
 
-    It lands, counts, builds, analyses and checks. The marts are published only if the verdict is ``PASS``.
+    It lands, counts, builds, analyses and checks. Detail and marts are published only if the verdict is ``PASS``.
     """
     lines = load_table(spark, data_dir, "behavior_lines")
     return run_nightly(lines, new_folder(spark, "lakehouse"), window_of(spark)).summary
@@ -149,3 +174,100 @@ FROM (VALUES (1, 'pv'), (2, 'cart'), (3, 'fav'), (4, 'buy')) AS steps(place, beh
     LEFT JOIN funnel USING (behavior)
 UNION ALL
 SELECT 'category', place, category_id::VARCHAR, cvr FROM best_categories"""
+
+
+def failed_delivery_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the delivery that the gate stops; returns each day's raw, quarantined and published rows.
+
+    Lines without a user, an item or a known behaviour are set aside, and the rest is rebuilt and checked again.
+    """
+    lines = load_table(spark, data_dir, "behavior_lines")
+    return recover_delivery(lines, new_folder(spark, "lakehouse"), window_of(spark)).days
+
+
+FAILED_DELIVERY_RECOVERY_SQL = f"""
+WITH {CSV_ROWS},
+judged AS (SELECT *, (user_id IS NOT NULL AND item_id IS NOT NULL AND {KNOWN}) IS TRUE AS is_sound FROM csv_rows),
+corrected AS (SELECT * FROM judged WHERE is_sound), {sql_detail("corrected")},
+delivered AS (
+    SELECT CASE WHEN {IN_WINDOW} THEN {sql_day()}::VARCHAR END AS dt, count(*) AS raw_rows,
+        count(*) FILTER (NOT is_sound) AS quarantined_rows
+    FROM judged GROUP BY dt),
+published AS (
+    SELECT dt, count(*) AS events, count(DISTINCT user_id) AS users, count(*) FILTER (behavior = 'buy') AS buys
+    FROM detail GROUP BY dt)
+SELECT delivered.*, coalesce(events, 0) AS published_rows, coalesce(users, 0) AS dau, coalesce(buys, 0) AS buy,
+    if(EXISTS (FROM detail), 'PASS', 'FAIL') AS verdict
+FROM delivered LEFT JOIN published USING (dt)"""
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enter a warehouse and its panels in the catalog; returns the rows that a new session finds under each name.
+
+    The detail has a row for each partition. Analysts and dashboards need no more than these names.
+    """
+    warehouse, window = Warehouse(spark, new_folder(spark, "warehouse")), window_of(spark)
+    warehouse.stage(landed_zone(spark, data_dir), window).publish()
+    warehouse.refresh_dashboard(window)
+    warehouse.declare(CATALOG_DATABASE)
+    visitor, listing = spark.newSession(), new_folder(spark, "listing")
+
+    def counted(name: str) -> DataFrame:
+        keys, dt = (["dt"], F.col("dt")) if name == DETAIL_TABLE else ([], F.lit(None).cast("string"))
+        counts = visitor.table(f"{CATALOG_DATABASE}.{name}").groupBy(*keys).count()
+        return counts.select(F.lit(name).alias("table_name"), dt.alias("dt"), F.col("count").alias("row_count"))
+
+    names = [RAW_TABLE, DETAIL_TABLE, *MARTS, *(PANEL_PREFIX + panel for panel in PANELS)]
+    reduce(DataFrame.union, map(counted, names)).write.parquet(listing)
+    return spark.read.parquet(listing)
+
+
+WAREHOUSE_CATALOG_SQL = f"""
+WITH {CSV_ROWS}, {sql_detail("csv_rows")}, {FUNNEL}, {DAILY}, {CATEGORIES}, {BEST_CATEGORIES}
+SELECT 'dwd_user_behavior' AS table_name, dt, count(*) AS row_count FROM detail GROUP BY dt
+UNION ALL SELECT 'ods_user_behavior', NULL, count(*) FROM csv_rows
+UNION ALL SELECT 'ads_funnel', NULL, count(*) FROM funnel
+UNION ALL SELECT 'ads_daily', NULL, count(*) FROM daily
+UNION ALL SELECT 'ads_category_top', NULL, count(*) FROM categories
+UNION ALL SELECT 'panel_dau', NULL, count(*) FROM daily
+UNION ALL SELECT 'panel_funnel', NULL, 4
+UNION ALL SELECT 'panel_category', NULL, count(*) FROM best_categories"""
+
+
+def warehouse_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a SQL report across the feed, the stored detail and its marts; returns the exported lines of each query.
+
+    The report gives the raw totals, each behaviour through the layers, and the best categories above a traffic floor.
+    """
+    detail = load_table(spark, data_dir, "stored_detail")
+    builders = {FUNNEL_MART: marts.funnel, DAILY_MART: marts.daily_mart, CATEGORY_MART: marts.category_mart}
+    tables = {name: materialize(build(detail), name) for name, build in builders.items()}
+    tables |= {RAW_TABLE: load_table(spark, data_dir, "behavior_feed"), DETAIL_TABLE: detail}
+
+    def numbered(query_no: int, result: DataFrame) -> DataFrame:
+        order = TotalOrder(tsv_lines(result).withColumn("position", F.monotonically_increasing_id()), ["position"])
+        return order.with_columns(query_no=F.lit(query_no), line_no=order.place()).select("query_no", "line_no", "line")
+
+    results = run_script(spark, tables, REPORT_SCRIPT, REPORT_PARAMETERS, new_folder(spark, "report"))
+    return reduce(DataFrame.union, (numbered(*query) for query in enumerate(results, start=1)))
+
+
+WAREHOUSE_SQL_SCRIPT_SQL = f"""
+WITH detail AS (SELECT * FROM stored_detail), {CATEGORIES},
+raw AS (SELECT behavior, count(*) AS raw_rows FROM behavior_feed GROUP BY behavior),
+kept AS (
+    SELECT behavior, count(*) AS cnt, count(DISTINCT user_id) AS users, max(dt) AS dt FROM detail GROUP BY behavior),
+layers AS (
+    SELECT coalesce(raw.behavior, kept.behavior) AS name, raw_rows, cnt, users, dt
+    FROM raw FULL JOIN kept ON raw.behavior IS NOT DISTINCT FROM kept.behavior)
+SELECT 1 AS query_no, 1::BIGINT AS line_no, concat_ws(chr(9), count(*), count(DISTINCT user_id)) AS line
+FROM behavior_feed
+UNION ALL
+SELECT 2, row_number() OVER (ORDER BY name NULLS FIRST), concat_ws(chr(9), coalesce(name, 'NULL'),
+    coalesce(raw_rows::VARCHAR, 'NULL'), coalesce(cnt::VARCHAR, 'NULL'), coalesce(users::VARCHAR, 'NULL'),
+    coalesce(dt, 'NULL'))
+FROM layers
+UNION ALL
+SELECT 3, row_number() OVER (ORDER BY cvr DESC, category_id) AS place,
+    concat_ws(chr(9), category_id, pv, buy, printf('%.6f', cvr))
+FROM categories WHERE category_id IS NOT NULL AND pv >= 100 QUALIFY place <= 5"""

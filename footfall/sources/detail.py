@@ -6,6 +6,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.schema import DETAIL_SCHEMA
 from footfall.sources import files
@@ -29,6 +30,10 @@ def days_of(rows: DataFrame) -> set[Day]:
     return {row.dt for row in rows.select("dt").distinct().collect()}
 
 
+def _by_file(rows: DataFrame) -> DataFrame:
+    return rows.repartitionById((rows.agg(F.max("file")).first()[0] or 0) + 1, "file")
+
+
 class DetailTable:
     """A day-partitioned table that any Parquet reader can open at ``path``.
 
@@ -36,35 +41,46 @@ class DetailTable:
     and ``<path>_retired`` keeps dropped days until an operator discards them.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = DETAIL_SCHEMA) -> None:
         self.spark = spark
+        self.schema = schema
         self.path = path.rstrip("/")
         self._staging = f"{self.path}_staged"
         self._applied_marker = f"{self._staging}/_APPLIED"
 
     def read(self) -> DataFrame:
         """All rows, with ``dt`` as text; none if the table has not been written yet."""
-        return read_table(self.spark, self.path, DETAIL_SCHEMA)
+        return read_table(self.spark, self.path, self.schema)
 
     def days(self) -> set[Day]:
         """The stored partitions, from the folder listing alone."""
         return set(self._day_folders())
 
     def rebuild(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, leaving no day of an earlier run behind, and return it as read back."""
+        """Replace the whole table, leaving no day of an earlier run behind, and return it as read back.
+
+        The rows are not shuffled again: each of their partitions becomes one file per day. The table is incomplete
+        meanwhile, so a warehouse rebuilds into a release that nobody reads yet.
+        """
+        self.finish_rewrite()
+        return write_table(rows.select(*self.schema.names), self.path, ["dt"])
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, in as few files per day as their size allows."""
         self.finish_rewrite()
-        return write_table(by_day(rows.select(*DETAIL_SCHEMA.names)), self.path, ["dt"])
+        by_day(rows.select(*self.schema.names)).write.mode("append").partitionBy("dt").parquet(self.path)
 
-    def replace_days(self, rows: DataFrame, days: Collection[Day]) -> DataFrame:
+    def replace_days(self, rows: DataFrame, days: Collection[Day], file_rows: int = 0) -> DataFrame:
         """Make ``rows`` the whole content of ``days``; a day without rows is dropped.
 
         ``rows`` may be computed from this table: they are staged in full before any day is touched,
         and ``finish_rewrite`` completes the exchange after a stop. Returns the staged rows,
-        which keep any columns beyond those of the table.
+        which keep any columns beyond those of the table. With ``file_rows``, the rows that share
+        a number in their column ``file`` go into one file, of at most that many rows.
         """
         staged = draft_release(self.spark, self._staging)
-        written = staged.write("rows", by_day(rows.where(on_days(days))))
-        staged.publish(days=list(days))
+        written = staged.write("rows", rows.where(on_days(days)))
+        staged.publish(days=list(days), file_rows=file_rows)
         self.finish_rewrite()
         return written
 
@@ -77,8 +93,9 @@ class DetailTable:
         if staged is None:
             return 0
         if files.read_text(self.spark, self._applied_marker) != str(staged.number):
-            rows = staged.read("rows").select(*DETAIL_SCHEMA.names)
-            write_partitions(rows, self.path, ["dt"])
+            rows, file_rows = staged.read("rows"), staged.notes.get("file_rows", 0)
+            arranged = _by_file(rows) if file_rows else by_day(rows)
+            write_partitions(arranged.select(*self.schema.names), self.path, ["dt"], file_rows)
             self.drop_days(set(staged.notes["days"]) - days_of(rows))
             files.write_text(self.spark, self._applied_marker, str(staged.number))
         return staged.number + 1

@@ -44,6 +44,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def measure(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below ``folder``, and their bytes."""
+    system, target = resolve(spark, folder)
+    summary = system.getContentSummary(target)
+    return summary.getFileCount(), summary.getLength()
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder. ``destination`` must be new, so that nothing is overwritten."""
     system, origin = resolve(spark, source)

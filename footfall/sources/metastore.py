@@ -1,17 +1,37 @@
 """Making stored tables known to the cluster's catalog, so that SQL clients and dashboards find them by name."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from footfall.operators.parsing import parse_csv_sql
 from footfall.sources import files
+from footfall.sources.raw import LINE_SQL, RAW_TABLE
+from footfall.sources.releases import Release
+
+
+def _follow_partitions(spark: SparkSession, table: str, path: str) -> None:
+    """Each listed partition has a location of its own, which does not move with its table's."""
+    for (folder,) in spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table}).collect():
+        values = {name: unquote(value) for name, value in (part.split("=") for part in folder.split("/"))}
+        partition = ", ".join(f"{name} = :{name}" for name in values)
+        arguments = values | {"table": table, "path": f"{path}/{folder}"}
+        spark.sql(f"ALTER TABLE IDENTIFIER(:table) PARTITION ({partition}) SET LOCATION :path", arguments)
+    spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", {"table": table})
 
 
 def declare_table(
-    spark: SparkSession, database: str, name: str, schema: StructType, path: str, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    database: str,
+    name: str,
+    schema: StructType,
+    path: str,
+    partition_by: Sequence[str] = (),
+    using: str = "parquet",
 ) -> None:
-    """Point the external table ``database.name`` at a Parquet folder, creating both names if they are new.
+    """Point the external table ``database.name`` at a folder, creating both names if they are new.
 
     Only the catalog changes. Its list of partitions is brought in line with the folders that exist.
     """
@@ -22,11 +42,25 @@ def declare_table(
     layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     statements = [
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)",
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet {layout} LOCATION :path",
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING {using} {layout} LOCATION :path",
         "ALTER TABLE IDENTIFIER(:table) SET LOCATION :path",
     ]
-    if partition_by:
-        statements.append("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS")
     for statement in statements:
         spark.sql(statement, arguments)
+    if partition_by:
+        _follow_partitions(spark, table, arguments["path"])
     spark.catalog.refreshTable(table)
+
+
+def declare_release(database: str, release: Release, prefix: str = "") -> None:
+    """Point a lasting name at each table of a release."""
+    for name in release.schemas:
+        declare_table(release.spark, database, prefix + name, release.read(name).schema, release.path_of(name))
+
+
+def declare_raw(spark: SparkSession, database: str, csv_folder: str) -> None:
+    """Declare the typed raw layer as a view over an external table of the lines. Dropping them leaves the files."""
+    lines, text = f"{RAW_TABLE}_lines", "text OPTIONS (recursiveFileLookup = true)"
+    declare_table(spark, database, lines, StructType.fromDDL("value string"), csv_folder, using=text)
+    typed = parse_csv_sql(f"SELECT {LINE_SQL} AS line FROM {database}.{lines}")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{RAW_TABLE} AS {typed}")

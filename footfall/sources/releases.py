@@ -47,8 +47,8 @@ class Release:
 
     def publish(self, **notes: Any) -> None:
         """Make this the current release. ``notes`` become visible in the same step as the tables."""
-        self.notes = notes
-        marker = {"number": self.number, "schemas": self.schemas, "notes": notes}
+        self.notes |= notes
+        marker = {"number": self.number, "schemas": self.schemas, "notes": self.notes}
         files.write_text(self.spark, f"{self.path}/{_MARKER}", json.dumps(marker))
 
 

@@ -7,24 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import tab_separated
-from footfall.session import shuffle_width
 
 log = logging.getLogger(__name__)
 
 # The folder name that Spark gives to a null or empty partition value.
 BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Up to this many files per day cost readers less than another shuffle would cost the writer.
-_FEW_FILES = 64
-
 
 def by_day(rows: DataFrame) -> DataFrame:
-    """Arrange shuffled rows for a write by ``dt``, so that a day does not end up in thousands of small files.
+    """Regroup an increment for a write by ``dt``, so that not every task adds a small file to every day.
 
-    Every task adds a file to every day. On a wide cluster the rows are therefore regrouped by day first,
-    and Spark splits a large day among as many tasks as its size calls for.
+    Spark splits a large day among as many tasks as its size calls for.
     """
-    return rows.hint("rebalance", "dt") if shuffle_width(rows.sparkSession) > _FEW_FILES else rows
+    return rows.hint("rebalance", "dt")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -34,9 +29,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that occur in ``rows`` and leave the files of all others untouched."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], file_rows: int = 0) -> None:
+    """Replace the partitions that occur in ``rows`` and leave the files of all others untouched.
+
+    No file gets more than ``file_rows`` rows, unless that is 0.
+    """
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", maxRecordsPerFile=file_rows)
     writer.partitionBy(*partition_by).parquet(path)
 
 
@@ -50,16 +48,18 @@ def write_json_report(rows: DataFrame, path: str, order_by: Sequence[str]) -> Da
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
+def tsv_lines(rows: DataFrame) -> DataFrame:
+    """Each row as one ``line``. Columns go by position, since the result of a SQL statement may use a name twice."""
+    positions = [f"value_{n}" for n in range(len(rows.columns))]
+    return rows.toDF(*positions).select(tab_separated(map(F.col, positions)).alias("line"))
+
+
 def write_tsv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """Write headerless, unquoted tab-separated text with ``NULL`` for missing values.
 
     With ``order_by``, the part files taken in name order are sorted as a whole.
     """
-    ordered = rows.orderBy(*order_by) if order_by else rows
-    # Columns go by position, since the result of a SQL statement may use a name twice.
-    positions = [f"value_{n}" for n in range(len(rows.columns))]
-    lines = ordered.toDF(*positions).select(tab_separated(map(F.col, positions)).alias("line"))
-    lines.write.mode("overwrite").text(path)
+    tsv_lines(rows.orderBy(*order_by) if order_by else rows).write.mode("overwrite").text(path)
 
 
 def preview(title: str, rows: DataFrame, limit: int = 20) -> None:

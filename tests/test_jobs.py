@@ -12,9 +12,13 @@ from footfall import cli
 from footfall.operators import marts
 from footfall.plans.analysis import run_analysis
 from footfall.plans.dashboard import PANELS, refresh_dashboard
+from footfall.plans.scripts import split_statements
 from footfall.plans.warehouse import Warehouse
+from footfall.queries.inputs import landed_zone
 from footfall.schema import DETAIL_SCHEMA
 from footfall.sources.detail import DetailTable
+from footfall.sources.metastore import declare_raw
+from footfall.sources.raw import read_raw
 from footfall.sources.releases import read_published
 from footfall.sources.tables import load_table
 from footfall.window import DEFAULT_WINDOW, BusinessWindow
@@ -58,12 +62,15 @@ def test_the_nightly_job_leaves_the_same_outputs_when_run_again(spark, source, t
         assert rows_of(Warehouse(spark, str(lake)).mart("ads_funnel")) == [("buy", 1, 1), ("pv", 2, 2)]
 
 
-def test_a_failed_gate_leaves_the_published_marts_as_they_were(spark, source, tmp_path):
+def test_a_failed_gate_or_a_stop_leaves_the_detail_and_the_marts_as_they_were(spark, source, tmp_path):
     lake = tmp_path / "lake"
     assert run("warehouse", "--source", source, "--output", lake) == 0
     source.write_text(f",10,5,fav,{START}")
     assert run("nightly", "--source", source, "--output", lake) == 1
     assert json.loads((lake / "dq_report.json").read_text())["verdict"] == "FAIL"
+    with stopping_at(marts, "category_mart"):
+        run("nightly", "--source", source, "--output", lake)
+    assert rows_of(Warehouse(spark, str(lake)).detail.read().select("user_id")) == [(1,), (1,), (2,)]
     assert rows_of(Warehouse(spark, str(lake)).mart("ads_category_top")) == [(5, 2, 1, 0.5), (6, 1, 0, 0.0)]
 
 
@@ -111,10 +118,12 @@ def test_maintenance_commands_bring_a_faulty_table_to_parity(spark, small_data,
     DetailTable(spark, f"{tmp_path}/detail").rebuild(load_table(spark, small_data, "stored_detail"))
     table, feed = ("--detail", tmp_path / "detail"), ("--feed", f"{small_data}/behavior_feed.parquet")
     assert run("parity", *table, *feed, "--output", tmp_path / "parity") == 1
-    assert run("repair", *table, "--output", tmp_path / "quarantine") == 0
-    assert run("drop-stale", *table) == 0
+    dates = ("--first-date", DEFAULT_WINDOW.first_date, "--last-date", DEFAULT_WINDOW.last_date)
+    assert run("repair", *table, *dates, "--output", tmp_path / "quarantine") == 0
+    assert run("drop-stale", *table, *dates) == 0
     assert run("merge", *table, *feed) == 0
-    assert run("backfill", *table, *feed, "--days", *DEFAULT_WINDOW.dates) == 0
+    assert run("backfill", *table, *feed, *dates, "--days", *DEFAULT_WINDOW.dates) == 0
+    assert run("compact", *table, "--before", "2017-12-03") == 0
     assert run("parity", *table, *feed, "--output", tmp_path / "parity") == 0
     assert run("dashboard", *table, "--output", tmp_path / "dashboard") == 0
     statement = "SELECT count(DISTINCT dt) FROM dwd_user_behavior"
@@ -175,3 +184,63 @@ def test_the_process_exits_with_an_error_when_the_gate_fails(small_data, tmp_pat
     process = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
     assert process.returncode == 1 and "failed checks: raw null users" in process.stderr
     assert json.loads((tmp_path / "dq_report.json").read_text())["verdict"] == "FAIL"
+
+
+@pytest.mark.parametrize("command", ["drop-stale", "repair --output out", "backfill --feed feed --days 2017-11-25"])
+def test_commands_that_take_data_away_need_their_dates(command, capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([*command.split(), "--detail", "detail"])
+    assert "required: --first-date, --last-date" in capsys.readouterr().err
+
+
+def test_a_new_session_finds_the_raw_table_and_the_panels_by_name(spark, source, tmp_path):
+    lake, catalog = tmp_path / "lake", ("--database", "panels")
+    for raw_rows, text in {5: source.read_text(), 1: DELIVERY[0]}.items():
+        source.write_text(text)
+        assert run("nightly", "--source", source, "--output", lake) == 0
+        assert run("dashboard", "--detail", lake, "--output", lake / "dashboard", *catalog) == 0
+        assert run("catalog", "--warehouse", lake, *catalog) == 0
+        visitor = spark.newSession()
+        counts = [visitor.table(f"panels.{name}").count() for name in ("ods_user_behavior", "panel_dau", "panel_funnel")]
+        assert counts == [raw_rows, min(raw_rows, 2), 4]
+
+
+def test_the_declared_raw_table_reads_like_the_jobs_and_owns_no_files(spark, odd_data):
+    zone = landed_zone(spark, odd_data)
+    declare_raw(spark, "odd", zone)
+    declared = rows_of(spark.table("odd.ods_user_behavior"))
+    spark.sql("DROP DATABASE odd CASCADE")
+    assert declared == rows_of(read_raw(spark, zone))
+
+
+def test_semicolons_in_quotes_and_comments_end_no_statement():
+    script = "-- one;\nSELECT ';\\';', `a;b` /* two; /* three; */ ; */;; SELECT r'\\' ; /* the end; */"
+    assert list(split_statements(script)) == ["SELECT ';\\';', `a;b` /* two; /* three; */ ; */", "SELECT r'\\' "]
+
+
+def test_sql_reaches_all_layers_and_a_script_stops_at_its_first_fault(spark, source, tmp_path, caplog):
+    lake, script, out = tmp_path / "lake", tmp_path / "report.sql", tmp_path / "out"
+    assert run("warehouse", "--source", source, "--output", lake) == 0
+    spark.catalog.dropTempView("ads_funnel")
+    assert run("export", "--detail", lake, "--sql", "SELECT max(cnt) FROM ads_funnel", "--output", out / "one") == 0
+    command = ["script", "--warehouse", lake, "--file", script, "--parameters", '{"floor": 2}', "--output", out]
+    script.write_text("SELECT count(*) FROM ods_user_behavior; SELECT category_id FROM ads_category_top WHERE pv >= :floor")
+    assert run(*command) == 0
+    assert [text_lines(out / name) for name in ("one", "query-1", "query-2")] == [["2"], ["5"], ["5"]]
+    script.write_text("SELECT 7; SELECT nothing FROM ads_daily; SELECT 8")
+    assert run(*command) == 1 and "statement 2 failed: SELECT nothing" in caplog.text
+    assert text_lines(out / "query-1") == ["7"]
+
+
+def test_a_recovered_delivery_passes_under_its_own_anchors(spark, source, tmp_path):
+    lake, offending = tmp_path / "lake", {f",1,1,pv,{START}": "no_user", "1,x": "no_item", "1,1,1,PV,5": "behavior"}
+    source.write_text("\n".join([*offending, *DELIVERY]))
+    assert run("recover", "--source", source, "--output", lake) == 0
+    assert dict(spark.read.parquet(f"{lake}/quarantine").drop("file_name").collect()) == offending
+    verdicts = [json.loads((lake / f"dq_report_{when}.json").read_text())["verdict"] for when in ("before", "after")]
+    assert verdicts == ["FAIL", "PASS"] and text_lines(lake / "corrected/file_name=delivery.csv") == DELIVERY
+    gate = ["gate", "--raw", lake / "corrected", "--detail", lake, "--output", tmp_path, "--anchors", lake / "anchors.json"]
+    assert run(*gate) == 0 and '"=5"' in (tmp_path / "dq_report.json").read_text()
+    source.write_text("\n".join(offending))
+    assert run("recover", "--source", source, "--output", lake) == 1
+    assert Warehouse(spark, str(lake)).detail.read().count() == 3

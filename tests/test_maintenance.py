@@ -81,6 +81,26 @@ def test_a_backfill_replaces_or_empties_just_the_chosen_days(spark, table):
     assert files_of(table, "2017-11-24", "2017-11-27") == before and "2017-11-26" not in table.days()
 
 
+def test_a_backfill_refuses_a_day_outside_the_window(spark, table):
+    with pytest.raises(ValueError, match="2017-11-24"):
+        maintenance.backfill_days(table, frame(spark, []), ["2017-11-24", "2017-11-26"], DEFAULT_WINDOW)
+    assert table.read().count() == 5
+
+
+@pytest.mark.parametrize("stop", STOPS, ids=[name for _, name in STOPS])
+def test_a_stopped_compaction_is_finished_without_changing_a_row(spark, table, stop):
+    for _ in range(3):
+        table.append(frame(spark, [SOUND, SOUND, DOUBLED], DETAIL_SCHEMA))
+    rows, untouched = rows_of(table.read()), files_of(table, "2017-11-24", "2017-11-27")
+    with stopping_at(*stop):
+        maintenance.compact_before(table, "2017-11-27", file_rows=6)
+    maintenance.compact_before(table, "2017-11-27", file_rows=6)
+    assert rows_of(table.read()) == rows and files_of(table, "2017-11-24", "2017-11-27") == untouched
+    assert len(*files_of(table, "2017-11-26")) == 2
+    table.append(frame(spark, [MISFILED], DETAIL_SCHEMA))
+    assert maintenance.compact_before(table, "2017-11-27", file_rows=6) == ["2017-11-24"]
+
+
 def test_stale_days_are_moved_aside_and_others_untouched(spark, table, tmp_path):
     before = files_of(table, "2017-11-26", "2017-11-27")
     report = maintenance.drop_stale_days(table, BusinessWindow.between("2017-11-25", "2017-11-27"))

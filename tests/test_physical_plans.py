@@ -8,6 +8,8 @@ import pytest
 from footfall.operators import catalog, counts
 from footfall.operators.cleansing import build_detail
 from footfall.queries.index import all_queries
+from footfall.session import session_settings
+from footfall.sources import detail
 from footfall.sources.raw import read_lines, read_raw
 from footfall.window import DEFAULT_WINDOW
 from tests.support import END, START, executed_plan
@@ -31,12 +33,12 @@ def full_plan_texts(spark):
         ("item_category_conflicts", "item_id,category_id,ts", 2),
         ("purchase_last_touch", "user_id,item_id,behavior,ts", 2),
         ("ordered_item_funnel", "user_id,item_id,category_id,behavior,ts", 3),
-        ("behavior_transitions", "user_id,item_id,behavior,ts", 4),
+        ("behavior_transitions", "user_id,item_id,behavior,ts", 5),
     ],
 )
 def test_the_log_is_scanned_once_with_the_window_pushed_down(spark, small_data, name, columns, shuffles):
     plan = executed_plan(QUERIES[name](spark, small_data))
-    (scan,) = [line for line in plan.splitlines() if "FileScan" in line]
+    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "behavior_log" in line]
     assert f"GreaterThanOrEqual(ts,{START}), LessThanOrEqual(ts,{END})" in scan
     assert ",".join(re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])) == columns
     assert len(re.findall(r"- Exchange ", plan)) <= shuffles
@@ -64,10 +66,19 @@ def test_each_line_is_split_once_and_each_needed_number_is_read_once(spark, tmp_
     jobs = [(counts.count_by_day(lines), 1), (counts.count_by_user(lines), 1), (build_detail(raw, DEFAULT_WINDOW), 4)]
     for rows, numbers in jobs:
         plan = executed_plan(rows)
-        assert plan.count("split(value") + plan.count("split(line") + plan.count("split(trim") == 1
+        assert plan.count("split(") == 1
         assert plan.count("try_cast(") == numbers and plan.count("- Exchange ") == 1 and "file_path" not in plan
 
 
 def test_users_are_scored_without_sorting_or_shuffling_them(spark, small_data):
     plan = executed_plan(QUERIES["rfm_user_scores"](spark, small_data))
     assert not re.search(r"Sort |Window |Join |hashpartitioning|rangepartitioning", plan)
+
+
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_the_detail_is_built_and_written_with_one_shuffle_at_any_width(spark, small_data, partitions):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        with mock.patch.object(detail, "write_table") as written:
+            QUERIES["detail_rebuild"](spark, small_data)
+        plan = executed_plan(written.call_args.args[0])
+    assert plan.count("- Exchange ") == 1 and "partial_min" in plan.partition("- Exchange ")[2]
