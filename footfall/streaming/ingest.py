@@ -7,9 +7,11 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from footfall.operators.cleansing import first_copy, in_window
 from footfall.operators.parsing import first_fault, split_strictly
+from footfall.plans.maintenance import compact_days
 from footfall.schema import DETAIL_SCHEMA, EVENT_KEY, extended
+from footfall.sources import files
+from footfall.sources.detail import DetailTable, days_of
 from footfall.sources.raw import stream_lines
-from footfall.sources.sinks import write_partitions
 from footfall.sources.tables import read_table
 from footfall.streaming.events import first_sightings
 from footfall.streaming.job import StreamJob
@@ -17,7 +19,11 @@ from footfall.streaming.job import StreamJob
 _ACCEPTED = "accepted"
 _ACCEPTED_SCHEMA = extended(DETAIL_SCHEMA, file_name=StringType())
 _QUARANTINE_SCHEMA = extended(StructType(), file_name=StringType(), line=StringType(), outcome=StringType())
-_LIVE_DETAIL_SCHEMA = extended(DETAIL_SCHEMA, first_arrival_ts=LongType())
+_LIVE_DETAIL_SCHEMA = extended(DETAIL_SCHEMA, first_arrival_ts=LongType(), batch=LongType())
+
+# A day may have one file for every so many bytes, and some more, before it is compacted.
+_BYTES_PER_FILE = 4 << 20
+SPARE_FILES = 16
 
 
 class RawIngest(StreamJob):
@@ -49,7 +55,15 @@ class RawIngest(StreamJob):
 
 
 class LiveDetail(StreamJob):
-    """Appends every event of the window to a detail table exactly once, as it first arrived."""
+    """Appends every event of the window to a detail table exactly once, as it first arrived.
+
+    A day that has gathered too many small files is compacted between two batches. The allowance grows with the
+    day's size, so a large day is not rewritten for the sake of a few late rows.
+    """
+
+    @property
+    def _table(self) -> DetailTable:
+        return DetailTable(self.spark, f"{self.root}/detail", _LIVE_DETAIL_SCHEMA)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         events = first_sightings(in_window(self.feed(), self.window), EVENT_KEY, *first_copy("arrival_ts"))
@@ -57,9 +71,22 @@ class LiveDetail(StreamJob):
         return {"detail": detail.writeStream.outputMode("update").foreachBatch(self._append)}
 
     def _append(self, events: DataFrame, batch_id: int) -> None:
-        """Each batch has its own folders below the days, so a replay overwrites them."""
-        write_partitions(events.withColumn("batch", F.lit(batch_id)), f"{self.root}/detail", ["dt", "batch"])
+        """Rows name their batch, so that a replay can first take out what its earlier attempt left."""
+        table, marker = self._table, f"{self.root}/_BEGUN"
+        table.finish_rewrite()
+        if files.read_text(self.spark, marker) != str(batch_id - 1):
+            stored = table.read()
+            if days := days_of(stored.where(F.col("batch") == batch_id)):
+                table.replace_days(stored.where(F.col("batch") != batch_id), days)
+        files.write_text(self.spark, marker, str(batch_id))
+        table.append(events.withColumn("batch", F.lit(batch_id).cast("bigint")))
+        if fragmented := [day for day in table.days() if self._is_fragmented(day)]:
+            compact_days(table, fragmented)
+
+    def _is_fragmented(self, day: str) -> bool:
+        count, size = files.measure(self.spark, f"{self._table.path}/dt={day}")
+        return count > SPARE_FILES + size // _BYTES_PER_FILE
 
     def result(self) -> DataFrame:
         """The detail table."""
-        return read_table(self.spark, f"{self.root}/detail", _LIVE_DETAIL_SCHEMA)
+        return self._table.read().drop("batch")

@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from footfall.functions.calendar import HOUR_S, period_start
 from footfall.functions.events import is_behavior, is_not_true
-from footfall.operators.cleansing import in_window
+from footfall.operators.cleansing import in_window, valid_rows
 from footfall.operators.journeys import JOURNEY
 from footfall.operators.visits import VISIT_GAP_S
 from footfall.schema import EVENT_KEY, FEED_SCHEMA, extended
@@ -86,14 +86,28 @@ class CartFollowUp(StreamJob):
 
     Carts are taken a quarter of an hour at a time, together with the purchases until an hour after.
     State is two sets of seconds per user, item and quarter, so it is bounded and immune to re-sent rows,
-    and carts are never paired with purchases one by one as in a join.
+    and carts are never paired with purchases one by one as in a join. The carts and purchases
+    of slots that are still open are also kept in a small table, so landed files can be archived once they are read.
     """
 
     patience_s = HOUR_S
     slot_s = HOUR_S // 4
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"outcomes": self.appending(self._outcomes(self.feed()), "outcomes")}
+        followed = valid_rows(self.feed(), self.window).where(is_timely() & is_behavior("cart", "buy"))
+        return {
+            "outcomes": self.appending(self._outcomes(self.feed()), "outcomes"),
+            "pending": self.upserting(followed.select(*EVENT_KEY, "arrival_ts"), "pending", self._still_pending),
+        }
+
+    def _unsettled(self, rows: DataFrame) -> DataFrame:
+        """Slots are settled in time order, so all that is open lies after the last written one."""
+        open_from = self.settled().agg(F.max(period_start(F.col("cart_ts"), self.slot_s)) + self.slot_s).first()[0]
+        return rows.where(F.col("ts") >= (open_from or self.window.start_ts))
+
+    def _still_pending(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+        rows = batch.unionByName(self._unsettled(stored)) if stored else batch
+        return rows.groupBy(*EVENT_KEY).agg(F.min("arrival_ts").alias("arrival_ts"))
 
     def _outcomes(self, feed: DataFrame) -> DataFrame:
         span = F.window("event_time", f"{self.slot_s + self.patience_s} seconds", f"{self.slot_s} seconds")
@@ -118,8 +132,4 @@ class CartFollowUp(StreamJob):
 
     def result(self) -> DataFrame:
         """The settled carts, and the later ones with the outcome that they would have if nothing more came."""
-        settled = self.settled()
-        # Slots are settled in time order, so all that is open lies after the last written one.
-        open_from = settled.agg(F.max(period_start(F.col("cart_ts"), self.slot_s)) + self.slot_s).first()[0]
-        arrived = self.spark.read.schema(FEED_SCHEMA).parquet(self.landing, recursiveFileLookup=True)
-        return settled.unionByName(self._outcomes(arrived.where(F.col("ts") >= (open_from or self.window.start_ts))))
+        return self.settled().unionByName(self._outcomes(self._unsettled(self.upserted("pending"))))

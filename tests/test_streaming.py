@@ -8,16 +8,18 @@ from pyspark.errors import StreamingQueryException
 from footfall.queries import streams
 from footfall.schema import FEED_SCHEMA
 from footfall.session import session_settings
+from footfall.sources.detail import DetailTable
 from footfall.sources.releases import Release
 from footfall.sources.tables import load_table
 from footfall.streaming import ingest
 from footfall.streaming.ingest import LiveDetail, RawIngest
 from footfall.streaming.job import StreamJob
 from footfall.streaming.marts import HotItems, LiveDailyMart, LiveUserTotals, QualityMonitor
-from footfall.streaming.replay import replay_feed
+from footfall.streaming.replay import replay_feed, replay_lines
 from footfall.streaming.visits import CartFollowUp, LiveVisits
 from footfall.window import DEFAULT_WINDOW
-from tests.support import START, Stopped, assert_matches_sql, frame, rows_of, stopping_at
+from tests.odd_rows import ODD_LINES, ODD_NAMES
+from tests.support import START, Stopped, assert_matches_sql, data_files, frame, rows_of, stopping_at
 
 NOON = START + 43_200
 NEXT_DAY = NOON + 86_400
@@ -43,7 +45,7 @@ def state_rows_after_run(job: StreamJob) -> list[int]:
 @pytest.mark.parametrize(
     ("kind", "owner", "last_step", "sql"),
     [
-        (LiveDetail, ingest, "write_partitions", streams.STREAM_DETAIL_DEDUP_SQL),
+        (LiveDetail, DetailTable, "append", streams.STREAM_DETAIL_DEDUP_SQL),
         (LiveDailyMart, Release, "publish", streams.STREAM_DAILY_MART_SQL),
         (LiveUserTotals, Release, "publish", streams.STREAM_USER_RFM_STATE_SQL),
         (HotItems, Release, "publish", streams.STREAM_HOT_ITEMS_SQL),
@@ -125,6 +127,7 @@ def test_carts_are_settled_once_and_their_state_is_freed(spark, tmp_path):
         (1, 1, NOON + 3600, NOON + 3600, "bought"),
         (1, 1, NOON + 3601, None, "remind"),
     ]
+    Path(job.landing).rename(tmp_path / "archive")
     assert rows_of(job.settled()) == settled
     assert rows_of(job.result()) == [*settled, (2, 1, NEXT_DAY, None, "remind")]
 
@@ -173,3 +176,19 @@ def test_a_running_ingest_picks_up_plain_files(spark, tmp_path):
         ("first.csv", "", "field_count"),
         ("second.csv", "x,2,3,buy,5", "outside_window"),
     ]
+
+
+def test_odd_names_and_lines_reach_the_quarantine_unchanged(spark, tmp_path):
+    delivered, job = [(name, line) for name in ODD_NAMES for line in ODD_LINES], new_job(spark, tmp_path, RawIngest)
+    replay_lines(frame(spark, delivered, "file_name string, line string").coalesce(1), job, deliveries=2)
+    assert rows_of(job.quarantined().drop("outcome")) == sorted(delivered)
+
+
+def test_a_day_keeps_few_files_after_many_batches(spark, tmp_path):
+    job = new_job(spark, tmp_path, LiveDetail, max_files=1)
+    feed = frame(spark, [(user, 1, 1, "pv", NOON, NEXT_DAY, "") for user in range(50)], FEED_SCHEMA)
+    feed.write.option("maxRecordsPerFile", 1).parquet(job.landing)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        job.run()
+    assert len(data_files(Path(job.root, "detail"))) <= ingest.SPARE_FILES
+    assert rows_of(job.result().select("user_id")) == [(user,) for user in range(50)]
