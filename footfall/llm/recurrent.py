@@ -30,7 +30,7 @@ def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class ForwardPass:
-    """The ``logits`` of a batch of sequences, with all that their gradients need. Steps outside ``mask`` are skipped."""
+    """The ``logits`` of a batch of sequences, with what their gradients need. Steps outside ``mask`` are skipped."""
 
     def __init__(self, weights: Weights, inputs: np.ndarray, mask: np.ndarray):
         n_steps, _, n_sequences = inputs.shape

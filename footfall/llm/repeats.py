@@ -205,7 +205,8 @@ def _repeated_windows(marked: DataFrame, window: int, bucket_bits: int) -> DataF
 
     schema = "doc_id long, start int, count int"
     found = group_records(marked, phrases, _phrase_type(window), bucket_bits, match, schema)
-    gathered = found.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    by_document = found.repartition("doc_id").groupBy("doc_id")
+    gathered = by_document.agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     return gathered.select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.count").alias("counts"))
 
 

@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         won = (2 * low > F.col("voters")).cast("long") + F.shiftleft((2 * high > F.col("voters")).cast("long"), 32)
         return F.call_function("shiftleft", won, bit)
 
-    fingerprint = F.reduce(F.transform("votes", winners), F.lit(0).cast("long"), lambda one, other: one.bitwiseOR(other))
+    fingerprint = F.reduce(F.transform("votes", winners), F.lit(0).cast("long"), lambda bits, won: bits.bitwiseOR(won))
     return votes.select("doc_id", fingerprint.alias("fingerprint"))
 
 

@@ -42,7 +42,10 @@ _STANDARD_ERRORS = 4
 
 @dataclass(frozen=True)
 class Training:
-    """The sample for the fit holds whole texts: at most ``max_documents`` of them and ``max_bytes`` in all."""
+    """The sample for the fit holds whole texts: at most ``max_documents`` of them and ``max_bytes`` in all.
+
+    It leaves out texts so long that one batch of them would exceed those bytes. They are still scored in full.
+    """
 
     max_documents: int = 12_000
     max_bytes: int = 32 << 20

@@ -32,7 +32,8 @@ def digests(turns):
         said = [(role or "", text or "") for _, _, role, text in rows]
         trained = "".join(text for role, text in said if role == "assistant")
         listing = "".join(f"{role}\n{text}\n" for role, text in said)
-        yield conv_id, len(said), sha256(listing.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
+        of_turns, of_replies = (sha256(text.encode()).hexdigest() for text in (listing, trained))
+        yield conv_id, len(said), of_turns, len(trained), of_replies
 
 
 def audited(turns):
@@ -51,7 +52,8 @@ def test_each_reply_is_an_example_with_all_earlier_turns(spark):
 
 def test_escaping_hides_every_control_string_and_can_be_undone(spark):
     parts = ["", "<", "[", "\\", "/", "s>", "INST]", "</s>"]
-    texts = corpus(spark, {"".join(four) for four in product(parts, repeat=4)}).withColumn("safe", escape(F.col("text")))
+    texts = corpus(spark, {"".join(four) for four in product(parts, repeat=4)})
+    texts = texts.withColumn("safe", escape(F.col("text")))
     for text, safe, restored in texts.select("text", "safe", unescape(F.col("safe"))).collect():
         assert restored == text
         assert not any(control in safe for control in CONTROL_STRINGS)

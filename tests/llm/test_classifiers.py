@@ -69,7 +69,8 @@ def test_accuracy_on_held_out_labels(spark, large_data, query, label, n_folds, f
 def test_the_sample_is_bounded_and_ignores_partitions_and_unusable_labels(spark):
     docs = corpus(spark, map(str, range(50)))
     labels = frame(spark, [*((n, n % 2) for n in range(3, 90)), (0, None), (1, 7), (None, 1), (4, 1)], LABELS)
-    assert dict(labelled_sample(docs, labels, 99).drop("draw").collect()) == {str(n): n % 2 or n == 4 for n in range(3, 50)}
+    everything = labelled_sample(docs, labels, 99).drop("draw")
+    assert dict(everything.collect()) == {str(n): n % 2 or n == 4 for n in range(3, 50)}
     sample = rows_of(labelled_sample(docs, labels, 10))
     assert len(sample) == 10 and rows_of(labelled_sample(docs.union(docs).repartition(3), labels, 10)) == sample
 

@@ -34,9 +34,9 @@ def search_every_twentieth(spark, vectors, search=Search()):
     return recall(found, vectors, range(0, len(vectors), 20))
 
 
-@pytest.mark.parametrize(("probability", "degrees", "value"), [(0.95, 1, 3.8415), (0.5, 2, 1.3863), (0.99, 10, 23.2093)])
-def test_chi_square_quantiles(probability, degrees, value):
-    assert chi_square_quantile(probability, degrees) == pytest.approx(value, abs=1e-4)
+@pytest.mark.parametrize(("share", "degrees", "value"), [(0.95, 1, 3.8415), (0.5, 2, 1.3863), (0.99, 10, 23.2093)])
+def test_chi_square_quantiles(share, degrees, value):
+    assert chi_square_quantile(share, degrees) == pytest.approx(value, abs=1e-4)
 
 
 def test_the_tree_prunes_far_leaves_and_loses_no_point_within_the_radius():

@@ -49,13 +49,15 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, max_distance, crowd)
     prints += [chance.getrandbits(20) for _ in range(100)]
     chance.shuffle(prints)
     rows = frame(spark, enumerate(np.array(prints, np.uint64).view(np.int64)), "doc_id long, fingerprint long")
-    assert by_id(link_fingerprints(rows, max_distance), "component_id") == dict(enumerate(components(prints, max_distance)))
+    found = by_id(link_fingerprints(rows, max_distance), "component_id")
+    assert found == dict(enumerate(components(prints, max_distance)))
 
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(2, 3000)
-    rows = [(5, text), (5, text), (3, text + " end"), (9, text.replace(" ", "\n")), (1, None), (2, " "), (None, "no id")]
-    kept = drop_near_duplicates(cluttered(frame(spark, [*rows, (7, "x"), (7, "y")], "doc_id long, text string")))
+    rows = [(5, text), (5, text), (3, text + " end"), (9, text.replace(" ", "\n")), (1, None), (2, " ")]
+    rows += [(None, "no id"), (7, "x"), (7, "y")]
+    kept = drop_near_duplicates(cluttered(frame(spark, rows, "doc_id long, text string")))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert rows_of(kept.select("doc_id", "text")) == [(1, None), (3, text + " end"), (7, "y")]
     assert drop_near_duplicates(corpus(spark, [])).collect() == []
