@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import join_summary
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import LatestPass
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.where(F.col(one) != F.col(other)).select(F.greatest(one, other), F.least(one, other))
-    links = materialize(links.toDF("node", "parent").distinct(), "links")
+    latest = LatestPass("links")
+    links = latest.store(links.toDF("node", "parent").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = latest.store(_small_star(_large_star(links)))
     return links

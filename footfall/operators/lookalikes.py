@@ -28,7 +28,7 @@ def _rarest_first(item_sets: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(item_sets: DataFrame, accounts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of ``accounts`` that could reach the threshold if all their items after a shared one were shared too."""
+    """The pairs of ``accounts`` that would reach the threshold if all items after a shared one were shared too."""
     prefixes = _rarest_first(item_sets, accounts).where(holds_share(F.col("left"), F.col("size"), threshold))
     prefixes = materialize(prefixes, "prefixes")
     # Similar accounts share this part of their summed sizes, and so twice as much of the smaller one.

@@ -77,4 +77,5 @@ def recover_delivery(lines: DataFrame, root: str, window: BusinessWindow) -> Rec
             draft.publish()
             write_anchors(spark, after.counts, f"{root}/anchors.json")
         days = _days(raw, warehouse if after.verdict == PASS else None, window)
-        return Recovery(before, after, write_table(days.withColumn("verdict", F.lit(after.verdict)), f"{root}/recovery"))
+        days = write_table(days.withColumn("verdict", F.lit(after.verdict)), f"{root}/recovery")
+    return Recovery(before, after, days)

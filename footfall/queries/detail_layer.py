@@ -143,7 +143,7 @@ def detail_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     Readers pay for every file that they open. No row changes, which the rows and users counted afterwards show.
     """
     table = _hourly_appends(spark, data_dir)
-    before = materialize(maintenance.file_sizes(table.read()).select("dt", F.col("files").alias("files_before")), "files")
+    before = materialize(maintenance.file_sizes(table.read()).selectExpr("dt", "files AS files_before"), "files")
     maintenance.compact_before(table, COMPACTION_CUT_OFF)
     users = table.read().groupBy("dt").agg(F.count_distinct("user_id").alias("users"))
     days = before.join(maintenance.file_sizes(table.read()), "dt").join(users, "dt")

@@ -200,8 +200,8 @@ def test_a_new_session_finds_the_raw_table_and_the_panels_by_name(spark, source,
         assert run("nightly", "--source", source, "--output", lake) == 0
         assert run("dashboard", "--detail", lake, "--output", lake / "dashboard", *catalog) == 0
         assert run("catalog", "--warehouse", lake, *catalog) == 0
-        visitor = spark.newSession()
-        counts = [visitor.table(f"panels.{name}").count() for name in ("ods_user_behavior", "panel_dau", "panel_funnel")]
+        visitor, names = spark.newSession(), ("ods_user_behavior", "panel_dau", "panel_funnel")
+        counts = [visitor.table(f"panels.{name}").count() for name in names]
         assert counts == [raw_rows, min(raw_rows, 2), 4]
 
 
@@ -224,9 +224,9 @@ def test_sql_reaches_all_layers_and_a_script_stops_at_its_first_fault(spark, sou
     spark.catalog.dropTempView("ads_funnel")
     assert run("export", "--detail", lake, "--sql", "SELECT max(cnt) FROM ads_funnel", "--output", out / "one") == 0
     command = ["script", "--warehouse", lake, "--file", script, "--parameters", '{"floor": 2}', "--output", out]
-    script.write_text("SELECT count(*) FROM ods_user_behavior; SELECT category_id FROM ads_category_top WHERE pv >= :floor")
+    script.write_text("SELECT count(*) FROM ods_user_behavior; SELECT cvr FROM ads_category_top WHERE pv >= :floor")
     assert run(*command) == 0
-    assert [text_lines(out / name) for name in ("one", "query-1", "query-2")] == [["2"], ["5"], ["5"]]
+    assert [text_lines(out / name) for name in ("one", "query-1", "query-2")] == [["2"], ["5"], ["0.5"]]
     script.write_text("SELECT 7; SELECT nothing FROM ads_daily; SELECT 8")
     assert run(*command) == 1 and "statement 2 failed: SELECT nothing" in caplog.text
     assert text_lines(out / "query-1") == ["7"]
@@ -239,8 +239,9 @@ def test_a_recovered_delivery_passes_under_its_own_anchors(spark, source, tmp_pa
     assert dict(spark.read.parquet(f"{lake}/quarantine").drop("file_name").collect()) == offending
     verdicts = [json.loads((lake / f"dq_report_{when}.json").read_text())["verdict"] for when in ("before", "after")]
     assert verdicts == ["FAIL", "PASS"] and text_lines(lake / "corrected/file_name=delivery.csv") == DELIVERY
-    gate = ["gate", "--raw", lake / "corrected", "--detail", lake, "--output", tmp_path, "--anchors", lake / "anchors.json"]
-    assert run(*gate) == 0 and '"=5"' in (tmp_path / "dq_report.json").read_text()
+    gate = ["gate", "--raw", lake / "corrected", "--detail", lake, "--output", tmp_path]
+    assert run(*gate, "--anchors", lake / "anchors.json") == 0
+    assert '"=5"' in (tmp_path / "dq_report.json").read_text()
     source.write_text("\n".join(offending))
     assert run("recover", "--source", source, "--output", lake) == 1
     assert Warehouse(spark, str(lake)).detail.read().count() == 3

@@ -148,7 +148,8 @@ def test_recommendations_are_the_best_ten_of_taste_times_share(spark, tmp_path):
     assert tastes.groupby("user_id").taste.sum().tolist() == pytest.approx([1] * 61)
     offers = tastes.merge(items).assign(score=lambda rows: rows.taste * rows.share)
     offers = offers[~offers.set_index(["user_id", "item_id"]).index.isin(met)]
-    best = offers.sort_values(["user_id", "score", "item_id"], ascending=[True, False, True]).groupby("user_id").head(10)
+    offers = offers.sort_values(["user_id", "score", "item_id"], ascending=[True, False, True])
+    best = offers.groupby("user_id").head(10)
     assert [(user, item, score) for user, _, item, score in found] == list(zip(best.user_id, best.item_id, best.score))
 
 
