@@ -59,6 +59,11 @@ def _place_hashes(records: np.ndarray) -> np.ndarray:
     return scramble(scramble(records["doc_id"].astype(np.uint64)) + records["start"].astype(np.uint64))
 
 
+def _in_fixed_order(docs: DataFrame) -> DataFrame:
+    """What a task sends where depends on which documents it sees together, so a repeated task must see the same."""
+    return docs.sortWithinPartitions("doc_id")
+
+
 def _shared_phrases(texts: DataFrame, window: int, bucket_bits: int, anchor_bits: int) -> DataFrame:
     """``doc_id``, ``start`` and ``anchor`` of every phrase whose anchor another document has too, and of a few more."""
     anchor_mask = np.uint64(2**64 - 2 ** (64 - anchor_bits))
@@ -90,7 +95,8 @@ def _shared_phrases(texts: DataFrame, window: int, bucket_bits: int, anchor_bits
         anchors = (seen["key"] >> (64 - anchor_bits)).astype(np.int64)
         return pa.table({"doc_id": seen["doc_id"].copy(), "start": seen["start"].copy(), "anchor": anchors})
 
-    return group_records(texts, salted, _SIGHTING, bucket_bits, shared, "doc_id long, start int, anchor long")
+    schema = "doc_id long, start int, anchor long"
+    return group_records(_in_fixed_order(texts), salted, _SIGHTING, bucket_bits, shared, schema)
 
 
 def _wanted_phrases(shared: DataFrame) -> DataFrame:
@@ -204,7 +210,7 @@ def _repeated_windows(marked: DataFrame, window: int, bucket_bits: int) -> DataF
         return pa.concat_tables(_match_bucket(bucket, window)).combine_chunks()
 
     schema = "doc_id long, start int, count int"
-    found = group_records(marked, phrases, _phrase_type(window), bucket_bits, match, schema)
+    found = group_records(_in_fixed_order(marked), phrases, _phrase_type(window), bucket_bits, match, schema)
     by_document = found.repartition("doc_id").groupBy("doc_id")
     gathered = by_document.agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     return gathered.select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.count").alias("counts"))
