@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from footfall.llm.corpus import one_row_per_id, settle, whole_text
 from footfall.operators.graph.components import connected_components
 from footfall.operators.skew import join_summary
+from footfall.session import shuffle_width
 
 # Fingerprints are compared in pairs only while no more than this many share a signature.
 CROWDED_SIGNATURE = 64
@@ -99,7 +100,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must lie between 0 and 4")
     distinct = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    signatures = _signatures(distinct, max_distance)
+    signatures = _signatures(distinct.repartition(shuffle_width(prints.sparkSession), "fingerprint"), max_distance)
     sizes = signatures.groupBy("wildcard", "variant").count().where(F.col("count") > 1)
     shared = settle(join_summary(signatures, sizes, ["wildcard", "variant"]), "shared-signatures")
 
