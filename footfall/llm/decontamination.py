@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import SubstringHashes, offsets, portions, ranges, runs
 from footfall.llm.characters import Characters, folded, text_chunks
 from footfall.llm.corpus import share, whole_text
+from footfall.operators.ranking import TotalOrder
 from footfall.sources.scratch import materialize
 
 _LEAKS = "doc_id long, item_id long, n_passages long, edits long"
@@ -90,7 +91,8 @@ class _PassageIndex:
         items = np.repeat(np.arange(len(texts)), counts)
         firsts = starts[items] + np.minimum(ranges(np.zeros_like(counts), counts) * stride, overhang[items])
 
-        self.item_ids, self.lengths = item_ids[items], np.minimum(ends[items] - firsts, self.longest)
+        self.item_ids, self.items = item_ids, items
+        self.lengths = np.minimum(ends[items] - firsts, self.longest)
         self.patterns = symbols.take(firsts + np.arange(self.longest)[:, None], mode="clip")
         self.budgets = tolerance.edits(self.lengths)
         self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
@@ -148,16 +150,28 @@ class _PassageIndex:
             is_inside = (starts[text] <= reach) & (reach < ends[text])
             regions = np.where(is_inside, symbols.take(reach, mode="clip"), _OUTSIDE)
             edits = _banded_edits(self.patterns[:, passage], self.lengths[passage], regions)
-            found.append(np.stack([text, self.item_ids[passage], passage, edits])[:, edits <= self.budgets[passage]])
+            found.append(np.stack([text, self.items[passage], passage, edits])[:, edits <= self.budgets[passage]])
         found = np.hstack(found)
         text, item, passage, edits = found[:, np.lexsort(found[::-1])]
         closest, _ = runs(text, passage)
         text, item, edits = text[closest], item[closest], edits[closest]
         firsts, n_passages = runs(text, item)
-        columns = [doc_ids.take(text[firsts]), item[firsts], n_passages, np.minimum.reduceat(edits, firsts)]
+        fewest_edits = np.minimum.reduceat(edits, firsts)
+        columns = [doc_ids.take(text[firsts]), self.item_ids[item[firsts]], n_passages, fewest_edits]
         return pa.record_batch(columns, ["doc_id", "item_id", "n_passages", "edits"])
 
 
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
+    """The distinct items in at least one block. Without its last item, each has fewer than ``block_chars``."""
+    item_id = F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("item_id")
+    items = benchmark.select(item_id, whole_text().alias("text")).distinct().withColumn("chars", F.length("text") + 1)
+    order = TotalOrder(items, ["item_id", "text"])
+    chars_before = order.running_sum("chars") - F.col("chars")
+    items = materialize(order.with_columns(block=F.floor(chars_before / block_chars)), "benchmark-blocks")
+    for block in range(1 + (items.agg(F.max("block")).first()[0] or 0)):
+        yield items.where(F.col("block") == block).toArrow()
+
+
 def _search(docs: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:
     passages = _PassageIndex(items["item_id"].to_numpy(), items["text"].to_pylist(), tolerance)
     index = share(docs.sparkSession, passages)
@@ -178,15 +192,11 @@ def find_leaks(
     """One row for each row of ``docs`` and each item of ``benchmark`` (``item_id``, ``text``) that it leaks.
 
     It has ``doc_id``, ``item_id``, how many of the item's passages were found as ``n_passages``, and the ``edits``
-    of the closest. Empty and null texts match nothing, repeated items count once, and a null ``item_id`` is
-    reported as -1. No text is shuffled. The benchmark is broadcast in blocks of about ``block_chars``, and the
-    documents are read once per block.
+    of the closest. Empty and null texts match nothing, and a null ``item_id`` is reported as -1. Repeated items count
+    once, while different texts under one id are different items. No document is shuffled: each broadcast holds at
+    most ``block_chars`` of the benchmark and one more item, and the documents are read once per such block.
     """
-    item_id = F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("item_id")
-    items = benchmark.select(item_id, whole_text().alias("text")).distinct()
-    n_blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
-    blocks = (items.where(F.pmod(F.xxhash64("item_id"), n_blocks) == block).toArrow() for block in range(n_blocks))
-    return reduce(DataFrame.unionByName, (_search(docs, block, tolerance) for block in blocks))
+    return reduce(DataFrame.unionByName, (_search(docs, block, tolerance) for block in _blocks(benchmark, block_chars)))
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import random
 import re
+from unittest import mock
 
 import numpy as np
+import pytest
 
 from footfall.llm import decontamination
 from footfall.llm.decontamination import Tolerance, drop_leaking, find_leaks
@@ -74,6 +76,17 @@ def test_missing_ids_and_empty_tables(spark):
     assert drop_leaking(nameless, benchmark(spark, [])).count() == 1
 
 
+@pytest.mark.parametrize("item_id", [7, None])
+def test_items_that_share_an_id_are_still_broadcast_in_bounded_blocks(spark, item_id):
+    texts = [prose(n, 20)[:59] + "a" for n in range(30)]
+    items = frame(spark, [(item_id, text) for text in texts], "item_id long, text string")
+    docs = corpus(spark, [f"{min(texts)} {max(texts)}", prose(99, 50)])
+    with mock.patch.object(decontamination, "share", wraps=decontamination.share) as broadcasts:
+        in_blocks = rows_of(find_leaks(docs, items, block_chars=600))
+    assert max(call.args[1].lengths.sum() for call in broadcasts.call_args_list) < 600 + 60
+    assert in_blocks == rows_of(find_leaks(docs, items)) == [(0, item_id or -1, 1, 0)] * 2
+
+
 def test_the_report_on_the_sample(spark, large_data):
     def plain(row):
         return " ".join(re.findall(r"[^\W_]+", row["text"].casefold()))
