@@ -78,21 +78,36 @@ def _squared_radii(points: np.ndarray, distances: np.ndarray, quantile: float) -
     return quantile * np.square(distances) + 1e-24 * np.square(points).sum(axis=1)
 
 
+def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """For each vector, how many before it are the same."""
+    as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    order = np.argsort(as_bytes, kind="stable")
+    firsts, sizes = runs(as_bytes[order])
+    earlier = np.empty_like(order)
+    earlier[order] = ranges(np.zeros_like(firsts), sizes)
+    return earlier
+
+
 class _Shard:
-    """The rows of one shard under a kd-tree of their projections."""
+    """The rows of one shard, which come in the order of their ids, under a kd-tree of their projections.
+
+    Copies of a vector always tie, and ties go to the smaller id. Its first ``k + 1`` rows, of which one may be the
+    query itself, therefore stand for all its copies in the tree without changing any answer.
+    """
 
-    def __init__(self, rows: pa.RecordBatch):
+    def __init__(self, rows: pa.RecordBatch, k: int):
+        self.k, rows = k, rows.filter(_earlier_copies(_matrix(rows["vector"])) <= k)
         self.ids, self.vectors, self.points = rows["vec_id"].to_numpy(), _matrix(rows["vector"]), _matrix(rows["point"])
         self.tree = KdTree(self.points, max((len(rows) // _LEAF_POINTS).bit_length() - 1, 0))
 
-    def search(self, queries: pa.RecordBatch, k: int, quantile: float) -> pa.RecordBatch:
+    def search(self, queries: pa.RecordBatch, quantile: float) -> pa.RecordBatch:
         """Each query's best ``k`` rows here, as far as they are no worse than the ``bound`` that it brings."""
         ids, bounds = queries["vec_id"].to_numpy(), queries["bound"].to_numpy()
         vectors, points = _matrix(queries["vector"]), _matrix(queries["point"])
         radii = _squared_radii(points, bounds, quantile)
         owners, leaves, gaps = self.tree.leaves_within(points, radii)
         has_next = np.append(owners[1:] == owners[:-1], False)
-        best, best_ids = np.full((len(ids), k), np.inf), np.zeros((len(ids), k), np.int64)
+        best, best_ids = np.full((len(ids), self.k), np.inf), np.zeros((len(ids), self.k), np.int64)
 
         visits, _ = runs(owners)
         while len(visits):
@@ -103,7 +118,7 @@ class _Shard:
             distances[row, slot] = np.linalg.norm(self.vectors[members[row, slot]] - vectors[active[row]], axis=1)
 
             pool, pool_ids = np.hstack([best[active], distances]), np.hstack([best_ids[active], self.ids[members]])
-            nearest = np.lexsort((pool_ids, pool))[:, :k]
+            nearest = np.lexsort((pool_ids, pool))[:, : self.k]
             best[active] = np.take_along_axis(pool, nearest, axis=1)
             best_ids[active] = np.take_along_axis(pool_ids, nearest, axis=1)
 
@@ -127,9 +142,9 @@ def _search_shards(rows: DataFrame, queries: DataFrame, k: int, quantile: float)
         loaded = {}
         for (shard, is_query), group in groupby(parts, lambda part: (part["shard"][0], part["is_query"][0].as_py())):
             if not is_query:
-                loaded = {shard: _Shard(pa.concat_batches(list(group)))}
+                loaded = {shard: _Shard(pa.concat_batches(list(group)), k)}
             elif shard in loaded:
-                yield from (loaded[shard].search(part, k, quantile) for part in _slices(group, _QUERIES_AT_ONCE))
+                yield from (loaded[shard].search(part, quantile) for part in _slices(group, _QUERIES_AT_ONCE))
 
     columns = ["shard", "vec_id", "vector", "point"]
     together = rows.select(*columns, F.lit(0.0).alias("bound"), F.lit(False).alias("is_query")).unionByName(

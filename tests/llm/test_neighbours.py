@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm.kdtree import KdTree
-from footfall.llm.neighbours import Search, chi_square_quantile, nearest_neighbours
+from footfall.llm.neighbours import Search, _Shard, chi_square_quantile, nearest_neighbours
 from footfall.llm.queries import nearest_embeddings
 from tests.llm.support import cluttered, stored
 from tests.support import frame, rows_of
@@ -69,6 +70,16 @@ def test_a_third_of_all_rows_may_be_one_vector(spark):
     assert search_every_twentieth(spark, vectors, Search(confidence=0.999999)) == 1
 
 
+def test_a_flood_of_copies_costs_a_query_no_more_than_a_few():
+    vectors = np.random.default_rng(4).standard_normal((20_000, 4))
+    vectors[500:] = vectors[500]
+    rows = pa.record_batch({"vec_id": np.arange(20_000), "vector": list(vectors), "point": list(vectors)})
+    shard = _Shard(rows, k=3)
+    assert len(shard.tree.leaves_within(vectors[-1:], np.zeros(1))[1]) <= 2
+    found = shard.search(rows.take([501, 19_999]).append_column("bound", pa.array([math.inf] * 2)), quantile=1.0)
+    assert found["vec_id"].to_pylist() == [500, 502, 503, 500, 501, 502]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     good = [(0, [1.0, 0.0]), (9, [1.0, 2.0]), (8, [1.0, -2.0]), (8, [1.0, -2.0]), (7, [1.0, 0.0])]
     bad = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
