@@ -85,6 +85,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = """
+WITH texts AS (
+    SELECT doc_id, encode(coalesce(max(text), '')) AS bytes FROM documents WHERE doc_id IS NOT NULL GROUP BY doc_id
+), places AS (
+    SELECT doc_id, place, bytes[place:place] AS byte, bytes[place:place + 49] AS string
+    FROM (SELECT *, unnest(generate_series(1, octet_length(bytes))) AS place FROM texts)
+), judged AS (
+    SELECT doc_id, place, byte, octet_length(string) = 50 AND min(doc_id) OVER (PARTITION BY string) < doc_id AS repeats
+    FROM places
+), covered AS (
+    SELECT doc_id, place, byte, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    FROM judged
+), totals AS (
+    SELECT doc_id, count(*) FILTER (removed) AS n_removed, count(*) FILTER (removed AND NOT continues) AS n_spans,
+        string_agg(hex(byte), '' ORDER BY place) FILTER (NOT removed) AS kept
+    FROM (SELECT *, lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS continues FROM covered)
+    GROUP BY doc_id
+)
+SELECT doc_id, octet_length(bytes) AS n_bytes, coalesce(n_removed, 0) AS n_removed, coalesce(n_spans, 0) AS n_spans,
+    sha256(unhex(coalesce(kept, ''))) AS kept_sha256
+FROM texts LEFT JOIN totals USING (doc_id)
+"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark text, and how many items and passages of them."""
     docs = read_input(spark, data_dir, "documents")
