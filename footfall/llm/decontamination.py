@@ -12,14 +12,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import SubstringHashes, offsets, portions, ranges, runs
 from footfall.llm.characters import Characters, folded, text_chunks
 from footfall.llm.corpus import share, whole_text
 from footfall.operators.ranking import TotalOrder
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import LatestPass, materialize
+
+# The benchmark is indexed and broadcast in blocks of this many characters.
+BLOCK_CHARS = 500_000
 
 _LEAKS = "doc_id long, item_id long, n_passages long, edits long"
 
@@ -140,8 +144,13 @@ class _PassageIndex:
                 bands = passing[first : first + _BANDS_AT_ONCE]
                 yield text[bands], passage[bands], strip[bands] * self.strip - self.longest
 
-    def leaks(self, doc_ids: pa.Array, texts: Sequence[str]) -> pa.RecordBatch:
+    def leaks(self, doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         """For each text and each item that it leaks: the passages found, and the edits of the closest."""
+        for chunk in text_chunks(texts):
+            yield self._chunk_leaks(doc_ids, chunk)
+            doc_ids = doc_ids[len(chunk) :]
+
+    def _chunk_leaks(self, doc_ids: pa.Array, texts: Sequence[str]) -> pa.RecordBatch:
         symbols, starts, ends = _normalised(texts)
         found = [np.zeros((4, 0), np.int64)]
         for text, passage, diagonal in self._bands(symbols, starts):
@@ -161,33 +170,38 @@ class _PassageIndex:
         return pa.record_batch(columns, ["doc_id", "item_id", "n_passages", "edits"])
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
-    """The distinct items in at least one block. Without its last item, each has fewer than ``block_chars``."""
+def _indexes(benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> Iterator[Broadcast]:
+    """The distinct items, indexed in at least one block. Without its last item, each has fewer than ``block_chars``."""
     item_id = F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("item_id")
     items = benchmark.select(item_id, whole_text().alias("text")).distinct().withColumn("chars", F.length("text") + 1)
     order = TotalOrder(items, ["item_id", "text"])
     chars_before = order.running_sum("chars") - F.col("chars")
     items = materialize(order.with_columns(block=F.floor(chars_before / block_chars)), "benchmark-blocks")
-    for block in range(1 + (items.agg(F.max("block")).first()[0] or 0)):
-        yield items.where(F.col("block") == block).toArrow()
-
+    for number in range(1 + (items.agg(F.max("block")).first()[0] or 0)):
+        block = items.where(F.col("block") == number).toArrow()
+        passages = _PassageIndex(block["item_id"].to_numpy(), block["text"].to_pylist(), tolerance)
+        yield share(benchmark.sparkSession, passages)
 
-def _search(docs: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:
-    passages = _PassageIndex(items["item_id"].to_numpy(), items["text"].to_pylist(), tolerance)
-    index = share(docs.sparkSession, passages)
 
+def _search(docs: DataFrame, index: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids = batch["doc_id"]
-            for texts in text_chunks(batch["text"]):
-                yield index.value.leaks(doc_ids, texts)
-                doc_ids = doc_ids[len(texts) :]
+        return (found for batch in batches for found in index.value.leaks(batch["doc_id"], batch["text"]))
 
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(search, _LEAKS)
 
 
+def _is_leaking(index: Broadcast) -> Column:
+    def is_leaking(texts: pa.Array) -> pa.Array:
+        flags = np.zeros(len(texts), bool)
+        for found in index.value.leaks(pa.array(np.arange(len(texts))), texts):
+            flags[found["doc_id"].to_numpy()] = True
+        return pa.array(flags)
+
+    return F.arrow_udf(is_leaking, "boolean")(whole_text())
+
+
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = 500_000
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """One row for each row of ``docs`` and each item of ``benchmark`` (``item_id``, ``text``) that it leaks.
 
@@ -196,11 +210,19 @@ def find_leaks(
     once, while different texts under one id are different items. No document is shuffled: each broadcast holds at
     most ``block_chars`` of the benchmark and one more item, and the documents are read once per such block.
     """
-    return reduce(DataFrame.unionByName, (_search(docs, block, tolerance) for block in _blocks(benchmark, block_chars)))
+    indexes = _indexes(benchmark, tolerance, block_chars)
+    return reduce(DataFrame.unionByName, (_search(docs, index) for index in indexes))
+
 
+def drop_leaking(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in whose text ``find_leaks`` would find nothing.
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text leaks no benchmark item."""
-    by_text = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    leaking = materialize(find_leaks(by_text, benchmark, tolerance).select("doc_id").distinct(), "leaking")
-    return docs.join(leaking, F.xxhash64(docs["text"]) == leaking["doc_id"], "left_anti")
+    Rows are filtered where they lie. What one block of the benchmark leaves is stored before the next is searched,
+    so that no task ever holds more than one block.
+    """
+    survivors = LatestPass("without-leaks")
+    for number, index in enumerate(_indexes(benchmark, tolerance, block_chars)):
+        docs = (survivors.store(docs) if number else docs).where(~_is_leaking(index))
+    return docs

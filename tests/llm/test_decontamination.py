@@ -87,6 +87,17 @@ def test_items_that_share_an_id_are_still_broadcast_in_bounded_blocks(spark, ite
     assert in_blocks == rows_of(find_leaks(docs, items)) == [(0, item_id or -1, 1, 0)] * 2
 
 
+@pytest.mark.parametrize("block_chars", [150, 10_000])
+def test_leaks_are_dropped_without_moving_the_documents(spark, block_chars):
+    items = [prose(n, 12) for n in range(6)]
+    clean = [*ODD_TEXTS, *[prose(99, 50)] * 20]
+    docs = cluttered(corpus(spark, [*(f"{prose(50, 30)} {item}" for item in items), *clean]))
+    kept = drop_leaking(docs, benchmark(spark, items), block_chars=block_chars)
+    assert kept.columns == docs.columns and rows_of(kept.select("text")) == rows_of([text] for text in clean)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("is_leaking(") == 1
+
+
 def test_the_report_on_the_sample(spark, large_data):
     def plain(row):
         return " ".join(re.findall(r"[^\W_]+", row["text"].casefold()))
