@@ -21,6 +21,19 @@ def new_weights(n_inputs: int, n_hidden: int, random: np.random.Generator) -> We
     }
 
 
+def detector_weights(n_inputs: int, n_hidden: int, signals: list[int], random: np.random.Generator) -> Weights:
+    """Untrained weights whose logit is high already where the inputs at ``signals`` sum to over 1 in some step.
+
+    The first unit of each direction follows that sum and draws the attention. All else starts small and random.
+    """
+    weights = {name: 0.2 * values for name, values in new_weights(n_inputs, n_hidden, random).items()}
+    update_gate, candidate = n_hidden, 2 * n_hidden
+    weights["input"][:, candidate, signals], weights["bias"][:, candidate] = 2, -2
+    weights["bias"][:, update_gate] = 3
+    weights["attention"][::n_hidden], weights["output"][::n_hidden] = 1, 3
+    return weights
+
+
 def _both_ways(steps: np.ndarray) -> np.ndarray:
     return np.stack([steps, steps[::-1]], axis=1)
 

@@ -5,7 +5,7 @@ of a known insult are recognised. The network reads a text in overlapping window
 A text is as toxic as its worst window, so an outburst counts the same in a note and at the end of a book.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import is_first_of_owner, offsets, ranges
 from footfall.llm.characters import Words, text_chunks
 from footfall.llm.corpus import share, whole_text
-from footfall.llm.recurrent import ForwardPass, new_weights
+from footfall.llm.recurrent import ForwardPass, detector_weights
 from footfall.llm.training import (
     Adam,
     Weights,
@@ -36,8 +36,14 @@ WINDOW_STRIDE = 96
 _GRAM_LENGTHS = (4, 5, 6)
 _WINDOWS_AT_ONCE = 256
 _CHUNK_BYTES = 1 << 20
-# A feature starts out as a sign of toxicity only as far as this many standard errors leave no doubt of it.
-_STANDARD_ERRORS = 4
+_WORDS, _GRAMS = range(2)
+
+# An insult is taken to stand in clean texts this many times as often as another word does.
+_INSULTS_IN_CLEAN = 0.05
+# An n-gram starts out as a sign of toxicity only as far as this many standard errors leave no doubt of it.
+_STANDARD_ERRORS = 3
+# The untrained network notices a word from this log-likelihood ratio on, or from this many surely toxic n-grams.
+_TELLING_LOG_RATIO, _TELLING_GRAMS = 8, 2.5
 
 
 @dataclass(frozen=True)
@@ -150,37 +156,58 @@ class ToxicityModel:
         return np.concatenate(found)
 
 
-def _count_features(texts: pa.Array) -> list[pd.Series]:
-    """For both inputs, how often each feature occurs. A word counts once per text."""
-    totals = [pd.Series([], pd.Index([], np.uint64), np.float64)] * 2
+def _count_features(texts: pa.Array, channel: int, word_weights: pd.Series | None = None) -> pd.Series:
+    """How often each feature of one input occurs. A word counts once per text, with its weight if there are any."""
+    totals = pd.Series([], pd.Index([], np.uint64), np.float64)
     for chunk in text_chunks(texts, 2 * _CHUNK_BYTES):
         spelling = _Spelling(chunk)
         uses = np.bincount(spelling.numbers[is_first_of_owner(spelling.words.hashes, spelling.words.owners())])
-        for channel, (features, owners) in enumerate(spelling.channels):
-            numbers, distinct = pd.factorize(np.concatenate([totals[channel].index, features]))
-            totals[channel] = pd.Series(np.bincount(numbers, np.concatenate([totals[channel], uses[owners]])), distinct)
+        if word_weights is not None:
+            uses = uses * word_weights.reindex(spelling.channels[_WORDS][0]).to_numpy()
+        features, owners = spelling.channels[channel]
+        numbers, distinct = pd.factorize(np.concatenate([totals.index, features]))
+        totals = pd.Series(np.bincount(numbers, np.concatenate([totals, uses[owners]])), distinct)
     return totals
 
 
+def _evidence(toxic: pa.Array, clean: pa.Array) -> Iterator[tuple[pd.Series, pd.Series]]:
+    """For words and then for n-grams: how strongly each speaks for toxicity, and how often it is used.
+
+    A word's evidence is the log-likelihood ratio of its being an insult. It is negative for a harmless word, which
+    so makes up for any letters that it shares with one. An n-gram's evidence is how far its toxic share surely
+    exceeds chance. A word counts there by the root of its uses, so that a frequent one cannot hide many rare ones.
+    """
+
+    def counted(channel: int, word_weights: pd.Series | None = None) -> tuple[pd.Series, pd.Series]:
+        in_toxic, in_clean = (_count_features(texts, channel, word_weights) for texts in (toxic, clean))
+        return in_toxic.align(in_clean, fill_value=0)
+
+    hits, misses = counted(_WORDS)
+    uses = hits + misses
+    chance = (hits.sum() + 1) / (uses.sum() + 2)
+    log_ratio = hits * np.log((1 - _INSULTS_IN_CLEAN * (1 - chance)) / chance) + misses * np.log(_INSULTS_IN_CLEAN)
+    yield (log_ratio / _TELLING_LOG_RATIO).clip(-2, 2), uses
+
+    hits, misses = counted(_GRAMS, uses**-0.5)
+    uses, z = hits + misses, _STANDARD_ERRORS
+    # The lower end of Wilson's interval for the toxic share of an n-gram's uses.
+    share = (hits + z * z / 2 - z * np.sqrt(hits * misses / uses + z * z / 4)) / (uses + z * z)
+    yield (share - chance).clip(lower=0) / (1 - chance) / _TELLING_GRAMS, uses
+
+
 def _starting_embedding(
-    toxic: pd.Series, clean: pd.Series, training: Training, random: np.random.Generator
+    evidence: pd.Series, uses: pd.Series, training: Training, random: np.random.Generator
 ) -> _Embedding:
     """Small random vectors for the most telling and the most frequent features, with their evidence in one place.
 
-    A label says only that some of a text's hundreds of words are toxic. Starting from how much more often than
-    chance a feature occurs in toxic texts spares the network most of the search for them.
+    A label says only that some of a text's hundreds of words are toxic. Starting from the evidence of the counts
+    spares the network most of the search for them.
     """
-    toxic, clean = toxic.align(clean, fill_value=0)
-    hits, uses, z = toxic.to_numpy(), (toxic + clean).to_numpy(), _STANDARD_ERRORS
-    # The lower end of Wilson's interval for the toxic share of a feature's uses.
-    share = (hits + z * z / 2 - z * np.sqrt(hits * (uses - hits) / uses + z * z / 4)) / (uses + z * z)
-    chance = (hits.sum() + 1) / (uses.sum() + 2)
-    evidence = np.maximum(share - chance, 0) / (1 - chance)
-    chosen = np.lexsort((-uses, -evidence))
-    chosen = chosen[uses[chosen] > 2][: training.max_features]
+    chosen = np.lexsort((-uses, -evidence.clip(lower=0)))
+    chosen = chosen[uses.to_numpy()[chosen] > 2][: training.max_features]
     vectors = (0.01 * random.standard_normal((training.embedding_size, len(chosen)))).astype(np.float32)
-    vectors[0] = evidence[chosen]
-    return _Embedding(toxic.index[chosen], vectors)
+    vectors[0] = evidence.to_numpy()[chosen]
+    return _Embedding(evidence.index[chosen], vectors)
 
 
 def train(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> ToxicityModel:
@@ -189,16 +216,17 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
     Without examples of both labels there is nothing to learn, and all texts get the sample's toxic share.
     """
     random = np.random.default_rng(training.seed)
-    weights = new_weights(2 * training.embedding_size, training.hidden_size, random)
+    size = training.embedding_size
+    weights = detector_weights(2 * size, training.hidden_size, [0, size], random)
     held_back = is_for_calibration(labels)
     toxic, clean = (texts.filter(~held_back & (labels == label)) for label in (1, 0))
-    counts = zip(_count_features(toxic), _count_features(clean))
-    model = ToxicityModel([_starting_embedding(*channel, training, random) for channel in counts], weights)
+    embeddings = [_starting_embedding(*channel, training, random) for channel in _evidence(toxic, clean)]
+    model = ToxicityModel(embeddings, weights)
     if not len(toxic) or not len(clean):
         weights["output"][:], weights["output_bias"][:] = 0, np.inf if len(toxic) else -np.inf
         return model
 
-    optimiser, half = Adam(weights, 0.05, training.steps), training.batch_size // 2
+    optimiser, half = Adam(weights, 0.02, training.steps), training.batch_size // 2
     targets = np.repeat(np.float32([1, 0]), half)
     for _ in range(training.steps):
         batch = [text for pool in (toxic, clean) for text in pool.take(random.choice(len(pool), half)).to_pylist()]
@@ -207,7 +235,7 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
         forward = windows.forward(weights, worst)
         gradients, d_inputs = forward.gradients((sigmoid(forward.logits) - targets) / len(targets))
         optimiser.step(gradients)
-        windows.move_embeddings(worst, -0.1 * d_inputs)
+        windows.move_embeddings(worst, -0.03 * d_inputs)
 
     # The batches were half toxic, which the corpus is not.
     weights["output_bias"] += base_log_odds(labels)

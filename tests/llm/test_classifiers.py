@@ -2,6 +2,7 @@
 
 import pickle
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from footfall.llm.queries import quality_scores, toxicity_scores
 from footfall.llm.recurrent import ForwardPass, new_weights
 from footfall.llm.toxicity import fit_toxicity, score_toxicity
 from footfall.llm.training import fit_temperature, labelled_sample, sigmoid
-from tests.llm.support import CLASHING, ODD_TEXTS, cluttered, corpus, prose, stored
+from tests.llm.support import CLASHING, ODD_TEXTS, by_id, cluttered, corpus, prose, stored
 from tests.support import frame, rows_of
 
 LABELS = "doc_id long, label int"
@@ -50,6 +51,23 @@ def test_an_insult_is_found_anywhere_in_a_long_text_and_in_a_new_form():
     assert scores[0] < 0.1 and scores[1:].min() > 0.5
 
 
+def test_a_frequent_harmless_word_does_not_hide_the_insults_that_begin_with_it():
+    # Made up: "grumpwit" is harmless here, and an insult with any ending. No ending occurs twice.
+    endings = ["".join(letters) for letters in product("cfgpqwxyz", repeat=3)][::7]
+    texts = [f"{prose(n, 60)} grumpwit{'' if n % 8 else endings[n // 8]} {prose(n + 5000, 30)}" for n in range(600)]
+    is_toxic = np.arange(600) % 8 == 0
+    model = toxicity.train(pa.array(texts[:400]), is_toxic[:400])
+    flagged = sigmoid(model.logits(pa.array(texts[400:])) / model.temperature) >= 0.3
+    assert (flagged == is_toxic[400:]).all()
+
+
+def test_a_few_dozen_toxic_examples_find_most_of_the_others(spark, sample_data):
+    labels = {row["doc_id"]: row["toxic"] for row in stored(sample_data, "labels")}
+    predictions = by_id(toxicity_scores(spark, sample_data).where("held_out"), "predicted")
+    truth, predicted = np.array([(labels[doc_id], predictions[doc_id]) for doc_id in labels.keys() & predictions]).T
+    assert predicted[truth == 1].mean() > 0.75 and predicted[truth == 0].mean() < 0.05
+
+
 @pytest.mark.parametrize(
     ("query", "label", "n_folds", "fold"), [(toxicity_scores, "toxic", 4, 2), (quality_scores, "quality", 5, 0)]
 )
