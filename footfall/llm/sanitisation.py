@@ -4,6 +4,10 @@ Masking an identifier does little if the words around it give it away. An entity
 IC(c) = -log p(c), and a term t reveals PMI(c, t) = log p(c | t) - log p(c) of it. Both are estimated from counts
 of documents over the whole corpus. A term that discloses too large a share of some entity's information is
 generalised to its first letters if those are harmless by the same measure, and is removed otherwise.
+
+Any word may meet an entity once by chance. So p(c | t) is smoothed: the first document that the two share weighs only
+p(c) instead of 1. A term that never occurs without the entity still discloses all of it, however rare both are,
+while one that meets it just once and also occurs elsewhere discloses nothing.
 """
 
 import hashlib
@@ -14,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -38,14 +42,13 @@ class Policy:
     """What to protect, and how strictly.
 
     The entities are all identifiers in the corpus, and the words or names listed as ``protected``. A term occurs with
-    an entity if it stands within ``context_terms`` of it. It is revealing if it does so in ``min_documents`` and
+    an entity if it stands within ``context_terms`` of it. It is revealing if it
     discloses at least the share ``max_disclosure`` of the entity's information. Its generalisation keeps
     ``stem_chars`` characters. Texts that mention no entity are left alone, unless ``everywhere`` is set.
     """
 
     protected: tuple[str, ...] = ()
     context_terms: int = 10
-    min_documents: int = 3
     max_disclosure: float = 0.9
     stem_chars: int = 3
     everywhere: bool = False
@@ -121,6 +124,13 @@ def _count_batch(batch: pa.RecordBatch, policy: Policy) -> pa.RecordBatch:
     )
 
 
+def _disclosure(shared: Column, n_documents: int) -> Column:
+    """The share of an entity in ``entity_documents`` that a term in ``term_documents`` gives away."""
+    chance = F.col("entity_documents") / n_documents
+    given_term = (shared - 1 + chance) / (F.col("term_documents") - 1 + chance)
+    return 1 - F.try_divide(F.log(given_term), F.log(chance))
+
+
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each revealing ``term`` or stem, with the largest share that it gives away as ``disclosure``.
 
@@ -132,15 +142,14 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "entity long, term long, documents long")
     counts = partial.groupBy("entity", "term").agg(F.sum("documents").alias("documents"))
-    counts = settle(counts.where(F.col("documents") >= policy.min_documents), "co-occurrences")
+    counts = settle(counts, "co-occurrences")
 
     has_entity, has_term = F.col("entity") != _ANY, F.col("term") != _ANY
     n_documents = counts.where(~has_entity & ~has_term).agg(F.sum("documents")).first()[0] or 1
-    information = F.log(n_documents / F.col("documents")).alias("information")
-    entities = counts.where(has_entity & ~has_term).select("entity", information)
+    entities = counts.where(has_entity & ~has_term).select("entity", F.col("documents").alias("entity_documents"))
     terms = counts.where(~has_entity & has_term).select("term", F.col("documents").alias("term_documents"))
     pairs = counts.where(has_entity & has_term).join(terms, "term").join(entities, "entity")
-    disclosure = 1 + F.try_divide(F.log(F.col("documents") / F.col("term_documents")), F.col("information"))
+    disclosure = _disclosure(F.col("documents"), n_documents)
     risky = pairs.where(disclosure >= policy.max_disclosure)
     return risky.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
 

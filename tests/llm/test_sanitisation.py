@@ -44,7 +44,10 @@ def plain_search(text):
 
 @pytest.fixture(scope="module")
 def village(spark):
-    """Of 100 texts, 4 hold an address. "Zyxburg" occurs only with it, and "Milliner" once more."""
+    """Of 100 texts, 4 hold an address. "Zyxburg" occurs only with it, and "Milliner" once more.
+
+    One holds an IP address, and "rareword" occurs only there.
+    """
     mentions = [f"🦉 the Milliner of Zyxburg, {name}@example.org, sells" for name in ("ada", "Ada", "ADA", "ada")]
     return corpus(spark, [*mentions, "a milliner", *["the mill of it sells"] * 94, "the 10.0.0.1 rareword"])
 
@@ -64,7 +67,18 @@ def test_failing_matches_are_dropped_whole_and_long_runs_take_linear_time():
 
 def test_disclosure_is_the_share_of_the_entitys_information(village):
     found = sorted(row.disclosure for row in revealing_terms(village).collect())
-    assert found == pytest.approx([math.log((4 / 5) / (4 / 100)) / math.log(100 / 4), 1, 1])
+    assert found == pytest.approx([math.log((3.04 / 4.04) / (4 / 100)) / math.log(100 / 4), 1, 1, 1, 1])
+
+
+@pytest.mark.parametrize("n_mentions", [1, 2])
+def test_rare_identifiers_are_protected_too(spark, n_mentions):
+    docs = corpus(spark, [*["Ada Zyxburg, ada@example.org"] * n_mentions, *["Ada sells hats"] * 20])
+    assert by_id(sanitise(docs), "text")[0] == "Ada [REMOVED], [EMAIL]"
+
+
+def test_one_chance_meeting_reveals_nothing(spark):
+    docs = corpus(spark, ["the quince ada@example.org", "the quince", *["the mill"] * 2000])
+    assert revealing_terms(docs).collect() == []
 
 
 @pytest.mark.parametrize("broadcast_terms", [0, 100])
@@ -72,7 +86,7 @@ def test_revealing_terms_are_generalised_where_that_is_safe_and_else_removed(vil
     rows = sanitise(village, broadcast_terms=broadcast_terms).orderBy("doc_id").collect()
     assert rows[0].text == "🦉 the Mil* of [REMOVED], [EMAIL], sells"
     assert rows[0].spans == [("email", 27, 42), ("generalised", 6, 14), ("removed", 18, 25)]
-    assert [row.text for row in rows[4:]] == ["a milliner", *["the mill of it sells"] * 94, "the [IP] rareword"]
+    assert [row.text for row in rows[4:]] == ["a milliner", *["the mill of it sells"] * 94, "the [IP] [REMOVED]"]
 
 
 def test_the_policy_sets_the_threshold_the_reach_and_further_entities(village):
@@ -84,10 +98,11 @@ def test_the_policy_sets_the_threshold_the_reach_and_further_entities(village):
 @pytest.mark.parametrize("broadcast_terms", [-1, 100])
 def test_odd_rows(spark, broadcast_terms):
     long = prose(1, 50_000)
-    docs = cluttered(corpus(spark, [*ODD_TEXTS, "+1 10.20.30.40", f"{long} a@b.example"]))
+    docs = cluttered(corpus(spark, [*ODD_TEXTS, "+1 10.20.30.40", long, f"{long} Zyxburg a@b.example"]))
     result = sanitise(docs.union(docs), broadcast_terms=broadcast_terms)
     assert result.columns == ["doc_id", "text", *CLASHING, "spans"]
-    assert rows_of(result.select("text")) == rows_of([text] for text in [*ODD_TEXTS, "[PHONE]", f"{long} [EMAIL]"] * 2)
+    expected = [*ODD_TEXTS, "[PHONE]", long, f"{long} [REMOVED] [EMAIL]"]
+    assert rows_of(result.select("text")) == rows_of([text] for text in expected * 2)
     assert sanitise(corpus(spark, []), broadcast_terms=broadcast_terms).collect() == []
 
 
