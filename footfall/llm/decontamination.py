@@ -1,11 +1,11 @@
 """Benchmark decontamination by q-gram lemma filtering and banded alignment (Rasmussen et al., 2006).
 
 If a passage of n characters occurs with at most k edits, then n + 1 - q(k + 1) of its q-grams survive, all within
-k + 1 neighbouring diagonals of the comparison. Shared q-grams are counted in overlapping bands of diagonals, and
-only a band that reaches this bound is aligned. The filter loses no occurrence, and the alignment admits no false one.
+k + 1 neighbouring diagonals of the comparison. Shared q-grams are counted in a window that slides along overlapping
+bands of diagonals, and only a passage whose window reaches this bound is aligned. The filter loses no occurrence,
+and the alignment admits no false one.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -37,10 +37,11 @@ _OUTSIDE = 1 << 21
 class Tolerance:
     """What counts as a leak.
 
-    Items are cut into passages of ``passage_chars`` that overlap by half; a shorter item is one passage. A document
-    leaks an item if it holds one of them with at most ``error_rate`` edits per character, and fewer than one per
-    ``q``. Items of under ``min_chars`` occur by chance and are ignored. Case is folded first, and each run of white
-    space and punctuation becomes one blank.
+    Every stretch of ``passage_chars`` in an item is a passage, wherever it starts; a shorter item is one passage.
+    A document leaks an item if it holds one of them with at most ``error_rate`` edits per character, and fewer than
+    one per ``q``. Case is folded first, and each run of white space and punctuation becomes one blank.
+
+    Items of under ``min_chars`` occur by chance and are ignored.
     """
 
     passage_chars: int = 64
@@ -83,66 +84,89 @@ def _banded_edits(patterns: np.ndarray, lengths: np.ndarray, regions: np.ndarray
     return costs.min(axis=0)
 
 
+def _closest(found: np.ndarray) -> np.ndarray:
+    """Of columns that hold a text, a passage and its edits, the one with the fewest for each pair, in their order."""
+    found = found[:, np.lexsort(found[::-1])]
+    return found[:, runs(*found[:2])[0]]
+
+
 class _PassageIndex:
-    """The passages of some benchmark items, and for each hashed q-gram where it occurs in them."""
+    """Some benchmark items laid end to end, and for each hashed q-gram its places there.
+
+    A passage is known by the place where it starts, and a diagonal is a position in the texts less a place.
+    """
 
     def __init__(self, item_ids: np.ndarray, texts: Sequence[str], tolerance: Tolerance):
-        self.q, self.longest = tolerance.q, tolerance.passage_chars
-        symbols, starts, ends = _normalised(texts)
-        stride = math.ceil(self.longest / 2)
-        overhang = np.maximum(ends - starts - self.longest, 0)
-        counts = np.where(ends - starts >= tolerance.min_chars, 1 - (-overhang // stride), 0)
-        items = np.repeat(np.arange(len(texts)), counts)
-        firsts = starts[items] + np.minimum(ranges(np.zeros_like(counts), counts) * stride, overhang[items])
-
-        self.item_ids, self.items = item_ids, items
-        self.lengths = np.minimum(ends[items] - firsts, self.longest)
-        self.patterns = symbols.take(firsts + np.arange(self.longest)[:, None], mode="clip")
+        self.item_ids, self.q, self.longest = item_ids, tolerance.q, tolerance.passage_chars
+        self.symbols, self.starts, self.ends = _normalised(texts)
+        sizes = self.ends - self.starts
+        self.lengths = np.minimum(sizes, self.longest)
         self.budgets = tolerance.edits(self.lengths)
         self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
+        is_long = sizes >= tolerance.min_chars
+        self.least_needed = int(self.needed[is_long].min(initial=self.longest))
         # Any budget + 1 neighbouring diagonals lie within two neighbouring strips of this width, which form a band.
         self.strip = int(self.budgets.max(initial=1))
 
-        n_grams = self.lengths - self.q + 1
-        passages, places = np.repeat(np.arange(len(items)), n_grams), ranges(np.zeros_like(n_grams), n_grams)
-        self.slot_bits = max(len(places).bit_length() + 3, 10)
-        slots = self._slots(symbols)[firsts[passages] + places]
-        order = np.argsort(slots, kind="stable")
-        self.passages, self.places = passages[order], places[order]
+        places = ranges(self.starts[is_long], sizes[is_long] - self.q + 1)
+        self.slot_bits = max(len(places).bit_length() + 4, 10)
+        slots = self._slots(self.symbols)[places]
+        self.places = places[np.argsort(slots, kind="stable")]
         self.slot_sizes = np.bincount(slots, minlength=1 << self.slot_bits).astype(np.int32)
         self.slot_starts = offsets(self.slot_sizes).astype(np.int32)
 
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
         return (SubstringHashes(symbols).sliding(self.q) >> (64 - self.slot_bits)).view(np.int64)
 
-    def _bands(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The text, the passage and the first diagonal of each band that has enough shared q-grams."""
+    def _items(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, places, side="right") - 1
+
+    def _windows(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first cell and the size of each run of passages that hold enough of these sorted cells.
+
+        A cell is a shared q-gram, with its band and its place as the digits of one number.
+        """
+        lasts = cells[self.least_needed - 1 :]
+        firsts = np.flatnonzero(lasts - cells[: len(lasts)] <= self.longest - self.q)
+        places = cells[firsts] % len(self.symbols)
+        origins, items = cells[firsts] - places, self._items(places)
+        lasts, lengths = firsts + self.needed[items] - 1, self.lengths[items]
+        lows = np.maximum(cells.take(lasts, mode="clip") + self.q - lengths, origins + self.starts[items])
+        highs = origins + np.minimum(places, self.ends[items] - lengths) + 1
+        is_passing = (lasts < len(cells)) & (lows < highs)
+        lows, highs = lows[is_passing], highs[is_passing]
+        is_first = np.ones(len(lows), bool)
+        is_first[1:] = lows[1:] > highs[:-1]
+        return lows[is_first], highs[np.roll(is_first, -1)] - lows[is_first]
+
+    def _bands(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Groups of neighbouring passages that have enough shared q-grams in a band.
+
+        Each is a column with the text, the first passage, the band's first diagonal and the number of passages.
+        """
         slots = self._slots(symbols)
         sizes = self.slot_sizes.take(slots)
         positions = np.flatnonzero(sizes)
         firsts, sizes = self.slot_starts.take(slots[positions]), sizes[positions]
-        texts = np.repeat(np.arange(len(starts)), np.diff(np.searchsorted(positions, starts), append=len(positions)))
-        # Text, passage and diagonal are the digits of one number, with an empty strip after the last diagonal.
-        strips = (len(symbols) + self.longest) // self.strip + 2
-        span = strips * self.strip
-        origins = texts * (len(self.lengths) * span) + positions + self.longest
+        # Texts are moved so far apart that no window reaches into two, and so far up that no band is negative.
+        span, width = len(self.symbols), 2 * self.strip
+        shifts = span + width + np.arange(len(starts)) * (self.longest + width)
+        positions += np.repeat(shifts, np.diff(np.searchsorted(positions, starts), append=len(positions)))
+        group = max(self.longest // 4, 1)
 
         for part in portions(sizes, _HITS_AT_ONCE):
             part = slice(part.start, part.stop + self.longest + self.strip)
-            hits = ranges(firsts[part], sizes[part])
-            cells = np.repeat(origins[part], sizes[part]) + self.passages.take(hits) * span - self.places.take(hits)
-            cells //= self.strip
+            places = self.places.take(ranges(firsts[part], sizes[part]))
+            cells = (np.repeat(positions[part], sizes[part]) - places) // self.strip * span + places
+            cells = np.concatenate([cells, cells - span])
             cells.sort()
-            heads, shared = runs(cells)
-            cells = cells[heads]
-            shared[:-1] += shared[1:] * (np.diff(cells) == 1)
-            is_promising = shared >= self.needed.min(initial=self.longest)
-            pairs, strip = np.divmod(cells[is_promising], strips)
-            text, passage = np.divmod(pairs, len(self.lengths))
-            passing = np.flatnonzero(shared[is_promising] >= self.needed[passage])
-            for first in range(0, len(passing), _BANDS_AT_ONCE):
-                bands = passing[first : first + _BANDS_AT_ONCE]
-                yield text[bands], passage[bands], strip[bands] * self.strip - self.longest
+            lows, counts = self._windows(cells)
+            n_groups = -(-counts // group)
+            skipped = ranges(np.zeros_like(n_groups), n_groups) * group
+            band, passage = np.divmod(np.repeat(lows, n_groups) + skipped, span)
+            text = np.searchsorted(starts + shifts, band * self.strip + passage + self.longest + width) - 1
+            n_passages = np.minimum(np.repeat(counts, n_groups) - skipped, group)
+            yield np.stack([text, passage, band * self.strip - shifts[text], n_passages])
 
     def leaks(self, doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         """For each text and each item that it leaks: the passages found, and the edits of the closest."""
@@ -152,18 +176,30 @@ class _PassageIndex:
 
     def _chunk_leaks(self, doc_ids: pa.Array, texts: Sequence[str]) -> pa.RecordBatch:
         symbols, starts, ends = _normalised(texts)
-        found = [np.zeros((4, 0), np.int64)]
-        for text, passage, diagonal in self._bands(symbols, starts):
-            # An occurrence with a q-gram in the band's first strip strays from it by no more than its budget.
-            reach = diagonal + np.arange(-self.strip, 2 * self.strip + self.longest - 1)[:, None]
+
+        def aligned(text: np.ndarray, place: np.ndarray, diagonal: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            rows = place + np.arange(self.longest + 2 * self.strip - 1)[:, None]
+            reach = rows + diagonal
             is_inside = (starts[text] <= reach) & (reach < ends[text])
             regions = np.where(is_inside, symbols.take(reach, mode="clip"), _OUTSIDE)
-            edits = _banded_edits(self.patterns[:, passage], self.lengths[passage], regions)
-            found.append(np.stack([text, self.items[passage], passage, edits])[:, edits <= self.budgets[passage]])
-        found = np.hstack(found)
-        text, item, passage, edits = found[:, np.lexsort(found[::-1])]
-        closest, _ = runs(text, passage)
-        text, item, edits = text[closest], item[closest], edits[closest]
+            return _banded_edits(self.symbols.take(rows[: self.longest], mode="clip"), lengths, regions)
+
+        found = np.zeros((3, 0), np.int64)
+        for groups in self._bands(symbols, starts):
+            for part in portions(groups[-1], _BANDS_AT_ONCE):
+                text, passage, diagonal, counts = groups[:, part]
+                item = self._items(passage)
+                # No passage of a group needs fewer edits than the part that all of them have in common.
+                at_least = aligned(text, passage + counts - 1, diagonal, self.lengths[item] - counts + 1)
+                counts = np.where(at_least <= self.budgets[item], counts, 0)
+                if counts.any():
+                    text, item, diagonal = np.repeat([text, item, diagonal], counts, axis=1)
+                    passage = ranges(passage, counts)
+                    edits = aligned(text, passage, diagonal, self.lengths[item])
+                    matches = np.stack([text, passage, edits])[:, edits <= self.budgets[item]]
+                    found = _closest(np.hstack([found, matches]))
+        text, passage, edits = found
+        item = self._items(passage)
         firsts, n_passages = runs(text, item)
         fewest_edits = np.minimum.reduceat(edits, firsts)
         columns = [doc_ids.take(text[firsts]), self.item_ids[item[firsts]], n_passages, fewest_edits]

@@ -57,6 +57,29 @@ def test_exactly_the_occurrences_within_the_budget_are_found(spark, monkeypatch)
     assert rows_of(find_leaks(corpus(spark, texts), benchmark(spark, items), tolerance, block_chars=70)) == expected
 
 
+def test_verbatim_excerpts_are_found_at_every_offset(spark):
+    item = "".join(random.Random(5).choices("abcdefghij", k=200))
+    docs = corpus(spark, [item[start : start + 64] for start in range(137)])
+    assert by_id(find_leaks(docs, benchmark(spark, [item])), "edits") == dict.fromkeys(range(137), 0)
+    assert drop_leaking(docs, benchmark(spark, [item])).collect() == []
+
+
+def test_edited_excerpts_match_a_full_alignment_of_every_passage(spark):
+    chance = random.Random(6)
+    item = "".join(chance.choices("abcé", k=100))
+    texts = [
+        "y" * (start % 7) + damaged(item[start : start + 64 + start % 3], n_edits, chance)
+        for start in range(37)
+        for n_edits in (3, 6, 8)
+    ]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        if close := [edits for start in range(37) if (edits := fewest_edits(item[start : start + 64], text)) <= 6]:
+            expected.append((doc_id, 0, len(close), min(close)))
+    assert 74 <= len(expected) < len(texts)
+    assert rows_of(find_leaks(corpus(spark, texts), benchmark(spark, [item]))) == expected
+
+
 def test_reformatted_partial_and_deeply_buried_leaks(spark):
     item = "Straße " + prose(1, 40)
     leaking = [item.upper().replace(" ", ",\n  "), f"{prose(2, 50)} {item[70:170]}", f"{prose(3, 60_000)} {item}"]
