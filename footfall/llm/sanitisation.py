@@ -12,6 +12,7 @@ while one that meets it just once and also occurs elsewhere discloses nothing.
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -30,9 +31,6 @@ from footfall.operators.skew import join_summary
 
 GENERALISED, REMOVED = "generalised", "removed"
 
-# In the counts, this stands for any entity or any term.
-_ANY = 0
-
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _SANITISED = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
@@ -42,13 +40,12 @@ class Policy:
     """What to protect, and how strictly.
 
     The entities are all identifiers in the corpus, and the words or names listed as ``protected``. A term occurs with
-    an entity if it stands within ``context_terms`` of it. It is revealing if it
-    discloses at least the share ``max_disclosure`` of the entity's information. Its generalisation keeps
-    ``stem_chars`` characters. Texts that mention no entity are left alone, unless ``everywhere`` is set.
+    an entity if it stands anywhere in the same text. It is revealing if it discloses at least the share
+    ``max_disclosure`` of the entity's information. Its generalisation keeps ``stem_chars`` characters.
+    Texts that mention no entity are left alone, unless ``everywhere`` is set.
     """
 
     protected: tuple[str, ...] = ()
-    context_terms: int = 10
     max_disclosure: float = 0.9
     stem_chars: int = 3
     everywhere: bool = False
@@ -79,13 +76,6 @@ class _Terms:
         stems = ~words.substrings.between(self.starts, np.minimum(self.starts + policy.stem_chars, self.ends))
         self.stems = np.where(self.ends - self.starts > policy.stem_chars, stems, self.hashes)
 
-        bounds = np.searchsorted(self.starts, words.text_starts)
-        places = np.searchsorted(self.starts, words.text_starts[rows] + starts)
-        lows = np.maximum(places - policy.context_terms, bounds[rows])
-        highs = np.minimum(places + policy.context_terms, bounds[rows + 1])
-        # For each mention, in their order: the terms around it.
-        self.contexts = [slice(low, high) for low, high in zip(lows, highs)]
-
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """The text and the hash of every term and every stem, once for each text that has it."""
         is_new = is_first_of_owner(self.hashes, self.rows)
@@ -93,35 +83,67 @@ class _Terms:
         is_new = is_first_of_owner(stems, rows) & (stems != hashes)
         return np.concatenate([rows, rows[is_new]]), np.concatenate([hashes, stems[is_new]]).view(np.int64)
 
+    def lists(self) -> pa.Array:
+        """For each text, the hashes of its distinct terms and stems."""
+        owners, hashes = self.distinct()
+        bounds = offsets(np.bincount(owners, minlength=len(self.text_starts) - 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, hashes[np.argsort(owners, kind="stable")])
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
 
 def _entity(text: str, span: Span) -> int:
-    name = canonical(span.kind, text[span.start : span.end])
-    return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "big", signed=True)
-
-
-def _count_batch(batch: pa.RecordBatch, policy: Policy) -> pa.RecordBatch:
-    """The documents of one batch in all, with each term, with each entity, and with each term near each entity."""
-    seen, pairs = [np.full(len(batch), _ANY)], [np.zeros((0, 2), np.int64)]
-    for texts in text_chunks(batch["text"]):
-        mentions = [policy.mentions(text) for text in texts]
-        terms = _Terms(texts, mentions, policy)
-        seen.append(terms.distinct()[1])
-        named = ((row, _entity(texts[row], span)) for row, spans in enumerate(mentions) for span in spans)
-        near = {
-            (row, entity, term)
-            for (row, entity), context in zip(named, terms.contexts)
-            for term in [_ANY, *np.append(terms.hashes[context], terms.stems[context]).view(np.int64).tolist()]
-        }
-        pairs.append(np.array(list(near), np.int64).reshape(-1, 3)[:, 1:])
-    alone = pd.Series(np.concatenate(seen)).value_counts(sort=False)
-    entities, neighbours = np.concatenate(pairs).T
-    return pa.record_batch(
-        {
-            "entity": np.append(np.full(len(alone), _ANY), entities),
-            "term": np.append(alone.index, neighbours),
-            "documents": np.append(alone, np.ones_like(entities)),
-        }
-    )
+    return _digest(canonical(span.kind, text[span.start : span.end]))
+
+
+def _term_counts(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` or stem, with the number of documents that have it as ``term_documents``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = [np.zeros(0, np.int64)]
+            for chunk in text_chunks(batch["text"]):
+                seen.append(_Terms(chunk, [policy.mentions(text) for text in chunk], policy).distinct()[1])
+            counts = pd.Series(np.concatenate(seen)).value_counts(sort=False)
+            yield pa.record_batch({"term": counts.index.to_numpy(), "documents": counts.to_numpy()})
+
+    partial = texts.mapInArrow(count, "term long, documents long")
+    return partial.groupBy("term").agg(F.sum("documents").alias("term_documents"))
+
+
+def _naming_texts(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct text that mentions an entity: its ``digest``, ``copies``, ``entities`` and ``terms``."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
+            copies = Counter(chunk)
+            if named := {text: spans for text in copies if (spans := policy.mentions(text))}:
+                yield pa.record_batch(
+                    {
+                        "digest": [_digest(text) for text in named],
+                        "copies": [copies[text] for text in named],
+                        "entities": [list({_entity(text, span) for span in spans}) for text, spans in named.items()],
+                        "terms": _Terms(list(named), list(named.values()), policy).lists(),
+                    }
+                )
+
+    partial = texts.mapInArrow(describe, "digest long, copies long, entities array<long>, terms array<long>")
+    contents = (F.first(name).alias(name) for name in ("entities", "terms"))
+    return partial.groupBy("digest").agg(F.sum("copies").alias("copies"), *contents)
+
+
+def _entity_counts(named: DataFrame) -> DataFrame:
+    """The ``digest`` of each text with each ``entity`` in it and that one's ``entity_documents``.
+
+    Entities that occur in just the same texts are revealed by the same terms, so one of them stands for all.
+    """
+    mentions = named.select("digest", "copies", F.explode("entities").alias("entity"))
+    totals = F.sum("copies").alias("entity_documents"), F.bit_xor("digest").alias("texts")
+    alike = mentions.groupBy("entity").agg(*totals).groupBy("texts", "entity_documents")
+    chosen = alike.agg(F.min("entity").alias("entity"))
+    return mentions.join(chosen, "entity").select("digest", "entity", "entity_documents")
 
 
 def _disclosure(shared: Column, n_documents: int) -> Column:
@@ -136,19 +158,16 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     An entity that all documents mention carries no information, so nothing reveals it.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_count_batch(batch, policy) for batch in batches)
-
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "entity long, term long, documents long")
-    counts = partial.groupBy("entity", "term").agg(F.sum("documents").alias("documents"))
-    counts = settle(counts, "co-occurrences")
-
-    has_entity, has_term = F.col("entity") != _ANY, F.col("term") != _ANY
-    n_documents = counts.where(~has_entity & ~has_term).agg(F.sum("documents")).first()[0] or 1
-    entities = counts.where(has_entity & ~has_term).select("entity", F.col("documents").alias("entity_documents"))
-    terms = counts.where(~has_entity & has_term).select("term", F.col("documents").alias("term_documents"))
-    pairs = counts.where(has_entity & has_term).join(terms, "term").join(entities, "entity")
+    texts = docs.select(whole_text().alias("text"))
+    n_documents = texts.count() or 1
+    named = settle(_naming_texts(texts, policy), "naming-texts")
+    uses = named.select("digest", "copies", F.explode("terms").alias("term"))
+    meetings = join_summary(uses, _term_counts(texts, policy), "term").join(_entity_counts(named), "digest")
+    # A pair shares no more documents than its rarer side has. If even that many disclose too little, none is counted.
+    at_most = _disclosure(F.least("entity_documents", "term_documents"), n_documents)
+    possible = meetings.where(at_most >= policy.max_disclosure)
+    shared = F.sum("copies").alias("documents")
+    pairs = possible.groupBy("entity", "term", "entity_documents", "term_documents").agg(shared)
     disclosure = _disclosure(F.col("documents"), n_documents)
     risky = pairs.where(disclosure >= policy.max_disclosure)
     return risky.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
@@ -201,12 +220,7 @@ def _with_join(rows: DataFrame, revealing: DataFrame, policy: Policy) -> DataFra
     """Bring each text just the revealing terms that it has."""
 
     def listed(batch: pa.Array) -> pa.Array:
-        lists = []
-        for texts in text_chunks(batch):
-            owners, hashes = _exposed_terms(texts, policy)[1].distinct()
-            bounds = offsets(np.bincount(owners, minlength=len(texts))).astype(np.int32)
-            lists.append(pa.ListArray.from_arrays(bounds, hashes[np.argsort(owners, kind="stable")]))
-        return pa.concat_arrays(lists)
+        return pa.concat_arrays([_exposed_terms(texts, policy)[1].lists() for texts in text_chunks(batch)])
 
     def sanitised(texts: pa.Array, terms: pa.Array) -> pa.Array:
         return _sanitise_batch(texts, pd.Index(terms.flatten().unique().to_numpy()), policy)

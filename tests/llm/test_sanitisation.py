@@ -4,6 +4,7 @@ All names, addresses and numbers here are made up for the tests.
 """
 
 import math
+import random
 import re
 from hashlib import sha256
 
@@ -76,6 +77,32 @@ def test_rare_identifiers_are_protected_too(spark, n_mentions):
     assert by_id(sanitise(docs), "text")[0] == "Ada [REMOVED], [EMAIL]"
 
 
+def test_a_name_in_the_heading_reveals_the_address_in_the_signature(spark):
+    body = prose(2, 200)
+    docs = corpus(spark, [*[f"Zyxburg {body} ada@example.org"] * 3, *[body] * 20])
+    assert by_id(sanitise(docs), "text")[0] == f"[REMOVED] {body} [EMAIL]"
+
+
+def test_disclosures_match_a_plain_count_of_all_pairs(spark):
+    chance = random.Random(7)
+    rows = [[f"w{chance.randrange(4 * n + 1):x}" for _ in range(25)] for n in range(60)]
+    rows[:20] = [[f"n{n % 9}", *row, f"p{n % 9}@x.example"] for n, row in enumerate(rows[:20])]
+    rows += [rows[3], rows[3], ["a@x.example", "b@x.example", "ab", *rows[5]], *[["wff"]] * 400]
+    rows += [[f"n{n}"] for n in range(9) for _ in range(n)]
+    holders = {word: {n for n, row in enumerate(rows) if word in row} for word in set().union(*rows)}
+
+    def disclosure(entity, term):
+        prior = len(entity) / len(rows)
+        return math.log((len(entity & term) - 1 + prior) / (len(term) - 1 + prior) / prior) / -math.log(prior)
+
+    entities = [texts for word, texts in holders.items() if "@" in word]
+    terms = [texts for word, texts in holders.items() if "@" not in word]
+    worst = [max((disclosure(entity, term) for entity in entities if entity & term), default=0) for term in terms]
+    expected = sorted(value for value in worst if value >= 0.6)
+    found = revealing_terms(corpus(spark, map(" ".join, rows)), Policy(max_disclosure=0.6))
+    assert len(set(expected)) > 5 and sorted(row.disclosure for row in found.collect()) == pytest.approx(expected)
+
+
 def test_one_chance_meeting_reveals_nothing(spark):
     docs = corpus(spark, ["the quince ada@example.org", "the quince", *["the mill"] * 2000])
     assert revealing_terms(docs).collect() == []
