@@ -42,13 +42,13 @@ class Policy:
     The entities are all identifiers in the corpus, and the words or names listed as ``protected``. A term occurs with
     an entity if it stands anywhere in the same text. It is revealing if it discloses at least the share
     ``max_disclosure`` of the entity's information. Its generalisation keeps ``stem_chars`` characters.
-    Texts that mention no entity are left alone, unless ``everywhere`` is set.
+    Revealing terms are changed in all texts. Without ``everywhere``, those that mention no entity are left alone.
     """
 
     protected: tuple[str, ...] = ()
     max_disclosure: float = 0.9
     stem_chars: int = 3
-    everywhere: bool = False
+    everywhere: bool = True
 
     def mentions(self, text: str) -> list[Span]:
         """Where the text names an entity."""

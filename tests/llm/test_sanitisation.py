@@ -113,7 +113,12 @@ def test_revealing_terms_are_generalised_where_that_is_safe_and_else_removed(vil
     rows = sanitise(village, broadcast_terms=broadcast_terms).orderBy("doc_id").collect()
     assert rows[0].text == "🦉 the Mil* of [REMOVED], [EMAIL], sells"
     assert rows[0].spans == [("email", 27, 42), ("generalised", 6, 14), ("removed", 18, 25)]
-    assert [row.text for row in rows[4:]] == ["a milliner", *["the mill of it sells"] * 94, "the [IP] [REMOVED]"]
+    assert [row.text for row in rows[4:]] == ["a mil*", *["the mill of it sells"] * 94, "the [IP] [REMOVED]"]
+
+
+def test_a_revealing_term_is_changed_in_texts_without_an_identifier(village):
+    assert by_id(sanitise(village), "spans")[4] == [("generalised", 2, 10)]
+    assert by_id(sanitise(village, Policy(everywhere=False)), "text")[4] == "a milliner"
 
 
 def test_the_policy_sets_the_threshold_the_reach_and_further_entities(village):
