@@ -6,9 +6,11 @@ bands of diagonals, and only a passage whose window reaches this bound is aligne
 and the alignment admits no false one.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import SubstringHashes, offsets, portions, ranges, runs
+from footfall.llm.arrays import SubstringHashes, offsets, portions, ranges, runs, stretches
 from footfall.llm.characters import Characters, folded, text_chunks
 from footfall.llm.corpus import share, whole_text
 from footfall.operators.ranking import TotalOrder
@@ -41,7 +43,8 @@ class Tolerance:
     A document leaks an item if it holds one of them with at most ``error_rate`` edits per character, and fewer than
     one per ``q``. Case is folded first, and each run of white space and punctuation becomes one blank.
 
-    Items of under ``min_chars`` occur by chance and are ignored.
+    Near misses of items under ``min_chars`` occur by chance, so these must occur without edits and as whole words.
+    If such an item is one word or none, it is no evidence of a leak. Those are not searched; a warning counts them.
     """
 
     passage_chars: int = 64
@@ -101,9 +104,9 @@ class _PassageIndex:
         self.symbols, self.starts, self.ends = _normalised(texts)
         sizes = self.ends - self.starts
         self.lengths = np.minimum(sizes, self.longest)
-        self.budgets = tolerance.edits(self.lengths)
-        self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
         is_long = sizes >= tolerance.min_chars
+        self.budgets = np.where(is_long, tolerance.edits(self.lengths), 0)
+        self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
         self.least_needed = int(self.needed[is_long].min(initial=self.longest))
         # Any budget + 1 neighbouring diagonals lie within two neighbouring strips of this width, which form a band.
         self.strip = int(self.budgets.max(initial=1))
@@ -115,6 +118,14 @@ class _PassageIndex:
         self.slot_sizes = np.bincount(slots, minlength=1 << self.slot_bits).astype(np.int32)
         self.slot_starts = offsets(self.slot_sizes).astype(np.int32)
 
+        word_starts, _ = stretches(self.symbols != 0)
+        n_words = np.searchsorted(word_starts, self.ends) - np.searchsorted(word_starts, self.starts)
+        short = np.flatnonzero(~is_long & (n_words > 1))
+        hashes = SubstringHashes(self.symbols).between(self.starts[short], self.ends[short])
+        self.short_hashes, self.short_places = np.sort(hashes), self.starts[short][np.argsort(hashes)]
+        self.short_word_counts = np.unique(n_words[short]).tolist()
+        self.n_unsearched = int(np.count_nonzero(~is_long)) - len(short)
+
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
         return (SubstringHashes(symbols).sliding(self.q) >> (64 - self.slot_bits)).view(np.int64)
 
@@ -168,6 +179,23 @@ class _PassageIndex:
             n_passages = np.minimum(np.repeat(counts, n_groups) - skipped, group)
             yield np.stack([text, passage, band * self.strip - shifts[text], n_passages])
 
+    def _phrases(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """The runs of whole words that have the hash of a short item, in the form that ``_bands`` gives."""
+        if not self.short_word_counts:
+            return
+        substrings, (word_starts, word_ends) = SubstringHashes(symbols), stretches(symbols != 0)
+        for n_words in self.short_word_counts:
+            ends = word_ends[n_words - 1 :]
+            hashes = substrings.between(word_starts[: len(ends)], ends)
+            firsts = np.searchsorted(self.short_hashes, hashes)
+            words = np.flatnonzero(self.short_hashes.take(firsts, mode="clip") == hashes)
+            sizes = np.searchsorted(self.short_hashes, hashes[words], side="right") - firsts[words]
+            for part in portions(sizes, _HITS_AT_ONCE):
+                passage = self.short_places[ranges(firsts[words[part]], sizes[part])]
+                position = np.repeat(word_starts[words[part]], sizes[part])
+                text = np.searchsorted(starts, position, side="right") - 1
+                yield np.stack([text, passage, position - passage, np.ones_like(text)])
+
     def leaks(self, doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         """For each text and each item that it leaks: the passages found, and the edits of the closest."""
         for chunk in text_chunks(texts):
@@ -185,7 +213,7 @@ class _PassageIndex:
             return _banded_edits(self.symbols.take(rows[: self.longest], mode="clip"), lengths, regions)
 
         found = np.zeros((3, 0), np.int64)
-        for groups in self._bands(symbols, starts):
+        for groups in chain(self._bands(symbols, starts), self._phrases(symbols, starts)):
             for part in portions(groups[-1], _BANDS_AT_ONCE):
                 text, passage, diagonal, counts = groups[:, part]
                 item = self._items(passage)
@@ -213,10 +241,14 @@ def _indexes(benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> It
     order = TotalOrder(items, ["item_id", "text"])
     chars_before = order.running_sum("chars") - F.col("chars")
     items = materialize(order.with_columns(block=F.floor(chars_before / block_chars)), "benchmark-blocks")
+    n_unsearched = 0
     for number in range(1 + (items.agg(F.max("block")).first()[0] or 0)):
         block = items.where(F.col("block") == number).toArrow()
         passages = _PassageIndex(block["item_id"].to_numpy(), block["text"].to_pylist(), tolerance)
+        n_unsearched += passages.n_unsearched
         yield share(benchmark.sparkSession, passages)
+    if n_unsearched:
+        warnings.warn(f"benchmark items too short to search: {n_unsearched}", stacklevel=2)
 
 
 def _search(docs: DataFrame, index: Broadcast) -> DataFrame:

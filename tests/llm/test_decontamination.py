@@ -90,6 +90,19 @@ def test_reformatted_partial_and_deeply_buried_leaks(spark):
     assert rows_of(kept.select("text")) == rows_of([text] for text in clean * 2)
 
 
+@pytest.mark.parametrize("block_chars", [30, 10_000])
+def test_short_items_match_exactly_as_whole_words_or_are_counted(spark, block_chars):
+    items = benchmark(spark, ["yes", "Who wrote Hamlet?", "2 + 2", "who wrote hamlet", None, prose(7, 20)])
+    leaking = ["So: WHO wrote\n'Hamlet'? Tell me.", "2+2"]
+    clean = ["who wrote hamlets", "whowho wrote hamlet", "who wrote hamlat", "who wrote", "hamlet", "12 + 2", "Yes."]
+    docs = corpus(spark, [*leaking, *clean])
+    with pytest.warns(UserWarning, match="too short to search: 2$"):
+        assert rows_of(find_leaks(docs, items, block_chars=block_chars)) == [(0, 1, 1, 0), (0, 3, 1, 0), (1, 2, 1, 0)]
+    with pytest.warns(UserWarning, match="too short to search: 2$"):
+        kept = drop_leaking(docs.coalesce(1), items, block_chars=block_chars)
+    assert rows_of(kept.select("text")) == rows_of([text] for text in clean)
+
+
 def test_missing_ids_and_empty_tables(spark):
     item = prose(6, 8)
     nameless = frame(spark, [(None, item)], "doc_id long, text string")
