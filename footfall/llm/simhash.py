@@ -102,7 +102,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     distinct = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     signatures = _signatures(distinct.repartition(shuffle_width(prints.sparkSession), "fingerprint"), max_distance)
     sizes = signatures.groupBy("wildcard", "variant").count().where(F.col("count") > 1)
-    shared = settle(join_summary(signatures, sizes, ["wildcard", "variant"]), "shared-signatures")
+    # Spark takes the signatures to be as small as the fingerprints, which are 64 times fewer, and would broadcast them.
+    shared = settle(join_summary(signatures.hint("merge"), sizes, ["wildcard", "variant"]), "shared-signatures")
 
     is_crowded = F.col("count") > CROWDED_SIGNATURE
     crowded = shared.where(is_crowded).select(*distinct.columns).distinct()

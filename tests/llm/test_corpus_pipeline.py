@@ -1,15 +1,18 @@
 """Each stage of the pipeline acts on what the one before it kept."""
 
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from footfall.llm import simhash
 from footfall.llm.identifiers import find_identifiers
 from footfall.llm.queries import read_input
 from footfall.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, by_id, cluttered, corpus, stored
+from tests.support import executed_plan
 
 
 def stage_results(spark, docs, data_dir):
@@ -46,3 +49,11 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, small_data, name, s
     assert len(result.collect()) > 150
     assert name == "mixing" or result.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), small_data).collect() == []
+
+
+def test_deduplication_does_not_broadcast_the_signatures(spark):
+    docs = corpus(spark, ["one two three", "one two three", "four five six"])
+    with mock.patch.object(simhash, "settle", wraps=simhash.settle) as settled:
+        assert sorted(by_id(corpus_pipeline.deduplicate(spark, docs, ""), "text")) == [0, 2]
+    (signatures,) = [call.args[0] for call in settled.call_args_list if call.args[1] == "shared-signatures"]
+    assert "Broadcast" not in executed_plan(signatures)
