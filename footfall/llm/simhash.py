@@ -71,7 +71,8 @@ def _signatures(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def _verified_pairs(signatures: DataFrame, max_distance: int) -> DataFrame:
     """The pairs of ids that share a signature and are really close."""
-    pairs = signatures.alias("one").join(signatures.alias("other"), ["wildcard", "variant"])
+    # Near copies repeat their signatures, so a stored table that looks small enough to broadcast may hold millions.
+    pairs = signatures.alias("one").join(signatures.alias("other").hint("merge"), ["wildcard", "variant"])
     distance = F.bit_count(F.col("one.fingerprint").bitwiseXOR(F.col("other.fingerprint")))
     close = pairs.where((F.col("one.first_id") > F.col("other.first_id")) & (distance <= max_distance))
     return close.select("one.first_id", F.col("other.first_id").alias("linked_id"))

@@ -1,6 +1,7 @@
 """Fingerprints and their groups against brute force."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -53,6 +54,13 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, max_distance, crowd)
     assert found == dict(enumerate(components(prints, max_distance)))
 
 
+def test_near_copies_are_paired_without_a_broadcast(spark):
+    rows = frame(spark, [(bit, 1 << bit) for bit in range(20)], "doc_id long, fingerprint long")
+    with mock.patch.object(simhash, "connected_components", wraps=simhash.connected_components) as connected:
+        assert by_id(link_fingerprints(rows), "component_id") == dict.fromkeys(range(20), 0)
+    assert "Broadcast" not in executed_plan(connected.call_args.args[0])
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(2, 3000)
     rows = [(5, text), (5, text), (3, text + " end"), (9, text.replace(" ", "\n")), (1, None), (2, " ")]
