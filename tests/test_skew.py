@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.operators import audience, cleansing, visits
+from footfall.operators import audience, cleansing, timelines, visits
 from footfall.operators.skew import join_summary
 from footfall.queries.index import all_queries, sql_of
 from footfall.schema import EVENT_KEY
@@ -56,6 +56,16 @@ def test_queries_match_their_sql_when_accounts_are_spread(spark, odd_data, name)
     assert_matches_sql(query(spark, odd_data), sql_of(query), odd_data)
 
 
+def test_the_plan_of_slices_stays_small_with_many_partitions(spark):
+    rows = frame(spark, [(1, 7, 1, "pv", START + 2000 * visit) for visit in range(50)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        later = timelines.sliced_events(rows, "item_id").where("slice > 1")
+        assert later._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN") < 100
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        found = rows_of(visits.summarize_visits(rows).select("session_no", "start_ts"))
+    assert found == [(visit + 1, START + 2000 * visit) for visit in range(50)]
+
+
 def test_an_account_with_a_third_of_the_log_is_spread_over_many_tasks(spark):
     columns = ["if(id % 3 = 0, -1, id div 30) AS user_id", "id AS item_id", f"{START} + id div 9 AS ts"]
     rows = spark.range(150_000).selectExpr(*columns, "'pv' AS behavior")
