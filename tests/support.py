@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footfall.schema import EVENT_SCHEMA
+from footfall.sources import scratch
 from footfall.sources.tables import TABLE_SCHEMAS
 from footfall.window import DEFAULT_WINDOW
 
@@ -90,6 +91,29 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan")[0]
 
 
+def _rows_exchanged(plan) -> int:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _rows_exchanged(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _rows_exchanged(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(_rows_exchanged(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+@contextmanager
+def shuffled_rows() -> Iterator[list[int]]:
+    """For each intermediate table that is stored within the block, how many rows are shuffled to make it."""
+    counts, store = [], scratch._stored
+
+    def counted(rows: DataFrame, folder: str) -> DataFrame:
+        rows.collect()
+        counts.append(_rows_exchanged(rows._jdf.queryExecution().executedPlan()))
+        return store(rows, folder)
+
+    with mock.patch.object(scratch, "_stored", counted):
+        yield counts
+
+
 def data_files(folder: Path) -> dict[str, int]:
     """The Parquet files below a folder with their modification times, to tell whether any was rewritten."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

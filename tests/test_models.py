@@ -15,7 +15,7 @@ from footfall.queries.journeys import FIRST_CARTS
 from footfall.schema import BEHAVIORS, EVENT_KEY
 from footfall.sources.scratch import materialize
 from footfall.window import DEFAULT_WINDOW
-from tests.support import END, START, assert_same_rows, connect, frame, rows_of
+from tests.support import END, START, assert_same_rows, connect, frame, rows_of, shuffled_rows
 
 FUTURE = 1_512_144_000
 LAST_DAY = FUTURE + 86_400
@@ -198,6 +198,36 @@ def test_nearest_items_have_true_cosines_and_are_mostly_the_closest(spark, items
     assert sum(count < 5 for count in closer) >= 0.95 * len(judged)
 
 
+def test_the_search_among_many_copies_shuffles_few_rows_for_each_item(spark):
+    matrix = np.random.default_rng(3).normal(size=(3000, item_vectors.DIMENSIONS))
+    matrix[1000:] = np.eye(item_vectors.DIMENSIONS)[0]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = frame(spark, enumerate(matrix.tolist()), "item_id bigint, vector array<double>")
+    with shuffled_rows() as counts:
+        found = rows_of(item_vectors.nearest_items(vectors))
+    cosines = matrix @ matrix.T
+    np.fill_diagonal(cosines, -3)
+    assert 0 < sum(counts) < 100 * len(matrix)
+    assert [row[2] for row in found] == np.argsort(-cosines, kind="stable")[:, :5].ravel().tolist()
+
+
+def test_item_vectors_are_weighted_means_of_their_eligible_neighbours(spark):
+    path = np.random.default_rng(4).geometric(0.08, size=1500) - 1
+    rows = frame(spark, [(1, item, 1, "pv", START + second) for second, item in enumerate(path.tolist())] * 2)
+    views = np.bincount(path)
+    moves, eligible = np.zeros((len(views), len(views))), np.flatnonzero(views >= 20)
+    np.add.at(moves, (path[:-1], path[1:]), path[:-1] != path[1:])
+    pulls = (moves + moves.T + np.eye(len(views)))[np.ix_(eligible, eligible)] / np.sqrt(views[eligible])
+    drawn = (f"hash(id, {axis}) / {2**31}" for axis in range(item_vectors.DIMENSIONS))
+    expected = np.array(spark.range(len(views)).selectExpr(*drawn).collect())[eligible]
+    for _ in range(3):
+        expected = pulls @ expected
+        expected /= np.linalg.norm(expected, axis=1, keepdims=True)
+    ids, vectors = zip(*sorted(item_vectors.learn_vectors(rows).collect()))
+    assert list(ids) == eligible.tolist()
+    np.testing.assert_allclose(vectors, expected, atol=1e-12)
+
+
 @pytest.mark.parametrize("tables", ["sample_data", "large_data", "odd_data"])
 def test_forecast_beats_the_previous_day(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -9,9 +9,10 @@ from footfall.operators.skew import join_summary
 from footfall.queries.index import all_queries, sql_of
 from footfall.schema import EVENT_KEY
 from footfall.session import session_settings
+from footfall.sources.scratch import materialize
 from footfall.sources.tables import load_table
 from footfall.window import DEFAULT_WINDOW
-from tests.support import START, assert_matches_sql, executed_plan, frame, rows_of
+from tests.support import START, assert_matches_sql, executed_plan, frame, rows_of, shuffled_rows
 
 UNMERGED_PARTITIONS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -66,6 +67,15 @@ def test_the_plan_of_slices_stays_small_with_many_partitions(spark):
     assert found == [(visit + 1, START + 2000 * visit) for visit in range(50)]
 
 
+def test_steps_take_one_shuffle_before_which_copies_collapse(spark):
+    columns = ["1L AS user_id", "id % 2 AS item_id", "nullif(id % 3, 0) AS category_id", f"{START} + id % 2 AS ts"]
+    steps = visits.with_next_step(spark.range(300_000).selectExpr(*columns, "'pv' AS behavior"), "category_id")
+    with shuffled_rows() as counts:
+        found = rows_of(materialize(steps, "steps").select("item_id", "category_id", "next", "gap_s"))
+    assert found == [(0, 1, 1, 1), (1, 1, None, None)]
+    assert sum(counts) < 1000 and executed_plan(steps).count("- Exchange ") == 1
+
+
 def test_an_account_with_a_third_of_the_log_is_spread_over_many_tasks(spark):
     columns = ["if(id % 3 = 0, -1, id div 30) AS user_id", "id AS item_id", f"{START} + id div 9 AS ts"]
     rows = spark.range(150_000).selectExpr(*columns, "'pv' AS behavior")
