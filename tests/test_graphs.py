@@ -13,7 +13,7 @@ from footfall.operators.graph import absorption, communities, fixed_point
 from footfall.operators.graph.components import connected_components
 from footfall.queries import catalog, graphs
 from footfall.queries.inputs import CATEGORIZED_EVENTS, EVENT_ORDER, EVENTS
-from tests.support import START, connect, frame, rows_of
+from tests.support import START, connect, frame, rows_of, shuffled_rows
 
 both_tables = pytest.mark.parametrize("tables", ["sample_data", "odd_data"])
 
@@ -99,6 +99,19 @@ def test_the_links_of_a_hub_may_lie_in_many_lanes(spark, monkeypatch):
     assert rows_of(fixed_point.solve(constants, links)) == [(0, 1), *((node, 1.25) for node in range(1, 30))]
 
 
+def test_sweeps_shuffle_no_row_for_each_link_or_node(spark):
+    draw, nodes = np.random.default_rng(5), 2000
+    targets, sources = draw.integers(nodes, size=(2, 20 * nodes))
+    weights = np.zeros((nodes, nodes))
+    np.add.at(weights, (targets, sources), 0.005)
+    constants = spark.range(nodes).selectExpr("id AS node", "double(id % 3) AS constant")
+    links = frame(spark, zip(targets, sources, itertools.repeat(0.005)), "node long, source long, weight double")
+    with shuffled_rows() as counts:
+        _, values = zip(*rows_of(fixed_point.solve(constants, links)))
+    np.testing.assert_allclose(values, np.linalg.solve(np.eye(nodes) - weights, np.arange(nodes) % 3), rtol=1e-9)
+    assert 0 < max(counts) < nodes
+
+
 def greedy_modularity(surplus: np.ndarray) -> float:
     """The modularity reached by always merging the two communities that gain most."""
     surplus = surplus.copy()
