@@ -1,7 +1,8 @@
 """Accounts that touch nearly the same items, by an exact set-similarity join (Xiao et al., 2008).
 
 With every account's items ordered rarest first, two similar accounts must share one of their first few items.
-Best sellers come last, so they bring no accounts together that have nothing else in common.
+Best sellers come last, so they bring no accounts together that have nothing else in common. Most accounts that meet
+there by chance are told apart by bitmaps of their items (Sandes et al., 2020), before any sets are intersected.
 """
 
 from fractions import Fraction
@@ -13,24 +14,49 @@ from footfall.operators.marts import holds_share
 from footfall.operators.pairing import tiled_pairs
 from footfall.operators.ranking import TotalOrder
 from footfall.operators.skew import join_summary
+from footfall.session import shuffle_width
 from footfall.sources.scratch import materialize
 
+# The lengths of bitmaps in words of 64 bits. A bitmap tells apart sets of nearly as many items as it has bits.
+# The short one travels with each of an account's first items, the long one only with the pairs that are then left.
+_SHORT_WORDS = 2
+_LONG_WORDS = 16
+
+
+def _bitmap(words: int) -> Column:
+    """Aggregate: each item flips one bit. Two sets thus differ in at least as many items as their bitmaps in bits."""
+    bit = f"pmod(xxhash64(item_id), {64 * words})"
+    flip = f"shiftleft(1L, int({bit} % 64))"
+    return F.array(*(F.expr(f"bit_xor(IF({bit} div 64 = {word}, {flip}, 0L))") for word in range(words)))
+
+
+def _may_share(one: str, other: str, words: int, sizes: Column, overlap: Fraction) -> Column:
+    """Whether two bitmaps allow their sets to share the part ``overlap`` of their summed ``sizes``."""
+    differing = sum(F.bit_count(F.col(one)[word].bitwiseXOR(F.col(other)[word])) for word in range(words))
+    return holds_share(sizes - differing, sizes, 2 * overlap)
 
-def _rarest_first(item_sets: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The items that several accounts have. ``left`` counts an account's items from this one to its most common."""
-    members = item_sets.join(accounts, "user_id")
-    holders = members.groupBy("item_id").agg(F.count("*").alias("holders"))
-    order = TotalOrder(join_summary(members, holders, "item_id"), ["user_id", "holders", "item_id"])
-    placed = order.with_columns(place=order.place()).where(F.col("holders") > 1)
-    ends = placed.groupBy("user_id").agg(F.max("place").alias("end"))
-    left = (F.col("end") - F.col("place") + 1).alias("left")
-    return join_summary(placed, ends, "user_id").select("item_id", "user_id", "size", left)
+
+def _rarest_first(item_sets: DataFrame) -> DataFrame:
+    """Each account's items with their number of ``holders``, and a ``place`` that counts up to its most common."""
+    holders = item_sets.groupBy("item_id").agg(F.count("*").alias("holders"))
+    order = TotalOrder(join_summary(item_sets, holders, "item_id"), ["user_id", "holders", "item_id"])
+    return order.with_columns(place=order.place())
 
 
 def candidate_pairs(item_sets: DataFrame, accounts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of ``accounts`` that would reach the threshold if all items after a shared one were shared too."""
-    prefixes = _rarest_first(item_sets, accounts).where(holds_share(F.col("left"), F.col("size"), threshold))
-    prefixes = materialize(prefixes, "prefixes")
+    """The pairs of ``accounts`` that would reach the threshold if all items after a shared one were shared too.
+
+    Those whose bitmaps prove that they differ in too many items are left out.
+    """
+    placed = _rarest_first(item_sets)
+    bitmaps = _bitmap(_SHORT_WORDS).alias("short"), _bitmap(_LONG_WORDS).alias("long")
+    profiles = placed.groupBy("user_id").agg(F.max("place").alias("end"), *bitmaps)
+    profiles = materialize(profiles.join(accounts, "user_id"), "profiles")
+    # This counts an account's items from the given one to its most common.
+    left = (F.col("end") - F.col("place") + 1).alias("left")
+    prefixes = placed.where(F.col("holders") > 1).join(profiles, "user_id")
+    prefixes = prefixes.select("item_id", "user_id", "size", "short", left)
+    prefixes = materialize(prefixes.where(holds_share(F.col("left"), F.col("size"), threshold)), "prefixes")
     # Similar accounts share this part of their summed sizes, and so twice as much of the smaller one.
     overlap = threshold / (1 + threshold)
     smaller = prefixes.where(holds_share(F.col("left"), F.col("size"), 2 * overlap))
@@ -39,22 +65,31 @@ def candidate_pairs(item_sets: DataFrame, accounts: DataFrame, threshold: Fracti
         return F.struct(f"{side}.size", f"{side}.user_id")
 
     sizes = F.col("smaller.size") + F.col("larger.size")
-    return (
+    pairs = (
         smaller.alias("smaller")
         .join(prefixes.alias("larger"), "item_id")
         .where((rank("smaller") < rank("larger")) & holds_share(F.least("smaller.left", "larger.left"), sizes, overlap))
+        .where(_may_share("smaller.short", "larger.short", _SHORT_WORDS, sizes, overlap))
         .select("smaller.user_id", "larger.user_id", sizes)
         .toDF("smaller", "larger", "sizes")
         .distinct()
     )
+    for side in ("smaller", "larger"):
+        pairs = pairs.join(profiles.select("user_id", "long").toDF(side, f"{side}_bits"), side)
+    possible = _may_share("smaller_bits", "larger_bits", _LONG_WORDS, F.col("sizes"), overlap)
+    return pairs.where(possible).select("smaller", "larger", "sizes")
 
 
 def _verified(candidates: DataFrame, item_sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates that reach the threshold. Sets are intersected by a join and never held in one row."""
     shared = F.col("shared_items")
     union = F.col("sizes") - shared
+    candidates = materialize(candidates, "candidates")
+    involved = candidates.select(F.explode(F.array("smaller", "larger")).alias("user_id")).distinct()
+    item_sets = materialize(item_sets.join(involved, "user_id", "left_semi"), "candidate-sets")
     return (
-        candidates.join(item_sets.toDF("smaller", "item_id"), "smaller")
+        candidates.repartition(shuffle_width(candidates.sparkSession), "smaller", "larger")
+        .join(item_sets.toDF("smaller", "item_id"), "smaller")
         .join(item_sets.toDF("larger", "item_id"), ["larger", "item_id"])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_items"))

@@ -161,3 +161,13 @@ def test_shared_best_sellers_alone_make_no_candidates(spark):
     # All have three best sellers, each has an item of its own, and each two share one more.
     item_sets = accounts.selectExpr("user_id", "explode(array(-1, -2, -3, user_id, 50000 + user_id div 2)) AS item_id")
     assert lookalikes.candidate_pairs(item_sets, accounts, Fraction(3, 5)).count() == 10_000
+
+
+@pytest.mark.parametrize("size", [20, 400])
+def test_accounts_that_share_a_rare_item_by_chance_are_no_candidates(spark, size):
+    pick = random.Random(size)
+    touched = {user: [-1 - user // 2, *pick.sample(range(10 * size), size - 1)] for user in range(200)}
+    touched[200] = touched[0][: size * 3 // 4] + list(range(-1000 - size // 4, -1000))
+    item_sets = frame(spark, [(user, item) for user in touched for item in touched[user]], "user_id long, item_id long")
+    accounts = frame(spark, [(user, size) for user in touched], "user_id long, size long")
+    assert rows_of(lookalikes.candidate_pairs(item_sets, accounts, Fraction(3, 5))) == [(0, 200, 2 * size)]
