stream_sessions: set up the state store for short runs

Symptom: Each delivery cost more CPU than the one before, and a run on 16,000 rows was stopped for taking over 0.3 GB of disk.
Evidence: Every restart and every read of the state replayed the whole RocksDB changelog (15 CPU s to read 29,571 waiting events), counting state rows tripled the lookups, and each store reserved 4 MB. With only the reservation off, so that it could finish, 1.6 million rows took 4138 JVM, 0 Python and 80 GC seconds a GB.
Fix: Runs of the visits job that stop when all files are handled now save snapshots, leave state rows uncounted and reserve no disk. Continuous runs and other jobs keep their settings, and existing checkpoints stay usable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1344 -> 1050 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.74 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 5579 -> 2894 s, shuffle 4.87 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 10.51 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1216 -> 1100 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.71 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -1,7 +1,7 @@
 """What all streaming jobs share: the file source, checkpoints, and sinks that can be replayed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -30,6 +30,17 @@ _LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# For short runs of a job that stores every event in its state and soon frees it again.
+PASSING_STATE_SETTINGS = {
+    # Such a run ends before Spark uploads a snapshot in the background. With only the changes at hand,
+    # each later run and each reader of the state would replay all of them, from the first batch on.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    # The row count in progress reports costs one more lookup for every key that is stored or freed.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every run opens its stores anew, and each would reserve 4 MB of disk that it does not fill.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 _UPSERTED = "rows"
 
 
@@ -39,6 +50,9 @@ class StreamJob(ABC):
     ``max_files`` bounds a batch; without it, a batch takes all that has arrived.
     """
 
+    # Spark settings for a ``run`` that stops when all arrived files are handled.
+    short_run_settings: Mapping[str, str] | None = None
+
     def __init__(
         self, spark: SparkSession, landing: str, root: str, window: BusinessWindow, max_files: int | None = None
     ) -> None:
@@ -56,11 +70,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has found so far."""
 
-    def start(self, interval: str | None = None) -> list[StreamingQuery]:
-        """Start with a batch every ``interval``, or without one to stop when all arrived files are handled."""
+    def start(self, interval: str | None = None, settings: Mapping[str, str] | None = None) -> list[StreamingQuery]:
+        """Start with a batch every ``interval``, or without one to stop when all arrived files are handled.
+
+        The given Spark ``settings`` take the place of the usual ones.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         files.make_folder(self.spark, self.landing)
-        with session_settings(self.spark, self._settings()):
+        with session_settings(self.spark, {**self._settings(), **(settings or {})}):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
                 for name, writer in self.writers().items()
@@ -78,7 +95,7 @@ class StreamJob(ABC):
 
     def run(self, interval: str | None = None) -> None:
         """``start`` and wait. If one query fails, the others are stopped and its error is raised."""
-        running = self.start(interval)
+        running = self.start(interval, None if interval else self.short_run_settings)
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]

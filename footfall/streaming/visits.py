@@ -13,7 +13,7 @@ from footfall.operators.visits import VISIT_GAP_S
 from footfall.schema import EVENT_KEY, FEED_SCHEMA, extended
 from footfall.sources.tables import read_table
 from footfall.streaming.events import is_timely, timely_rows
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import PASSING_STATE_SETTINGS, StreamJob
 
 _VISIT_SCHEMA = extended(
     StructType(), user_id=LongType(), start_ts=LongType(), end_ts=LongType(), events=LongType(), buys=LongType()
@@ -47,6 +47,8 @@ class LiveVisits(StreamJob):
     An event that arrives out of order joins the visits on both sides of it.
     """
 
+    short_run_settings = PASSING_STATE_SETTINGS
+
     def writers(self) -> dict[str, DataStreamWriter]:
         # Unlike dropDuplicates, an aggregation combines the copies of an event before the shuffle.
         events = timely_rows(self.feed(), self.window).groupBy(*EVENT_KEY, "event_time").count()

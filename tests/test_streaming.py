@@ -114,6 +114,27 @@ def test_an_open_visit_has_its_events_from_both_sides_of_the_watermark(spark, tm
     assert rows_of(job.unfinished()) == [(1, NOON, NOON + 16_200, 10, 2)]
 
 
+def test_short_runs_of_visits_leave_no_changes_to_replay(spark, tmp_path):
+    job = new_job(spark, tmp_path, LiveVisits)
+    for ts in (NOON, NEXT_DAY):
+        deliver(job, (1, 1, "pv", ts, ts))
+        job.run()
+    kinds = {path.suffix for path in Path(job.checkpoint("visits"), "state").rglob("*")}
+    assert ".zip" in kinds and ".changelog" not in kinds
+    assert rows_of(job.result()) == [(1, NOON, NOON, 1, 0), (1, NEXT_DAY, NEXT_DAY, 1, 0)]
+
+
+def test_visits_skip_copies_and_odd_rows_across_both_kinds_of_checkpoint(spark, tmp_path):
+    job = new_job(spark, tmp_path, LiveVisits)
+    odd = [(None, 1, "pv", NOON), (1, None, "pv", NOON), (1, 1, None, NOON), (1, 1, "", NOON), (1, 1, "pv", None)]
+    for step, run in enumerate([state_rows_after_run, LiveVisits.run, state_rows_after_run]):
+        now = NOON + 60 * step
+        deliver(job, *((*row, now) for row in [*odd, (1, 1, "buy", NOON), (1, 2, "pv", now), (1, 2, "pv", now)]))
+        state_rows = run(job)
+        assert rows_of(job.result()) == [(1, NOON, now, step + 2, 1)]
+    assert state_rows == [0, 4]
+
+
 def test_carts_are_settled_once_and_their_state_is_freed(spark, tmp_path):
     job = new_job(spark, tmp_path, CartFollowUp)
     deliver(job, (1, 1, "buy", NOON + 3600, NOON + 3600))
