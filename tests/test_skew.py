@@ -76,6 +76,55 @@ def test_steps_take_one_shuffle_before_which_copies_collapse(spark):
     assert sum(counts) < 1000 and executed_plan(steps).count("- Exchange ") == 1
 
 
+def summaries_and_shuffled_rows(rows) -> tuple[list[tuple], int]:
+    with shuffled_rows() as counts:
+        return rows_of(materialize(visits.summarize_visits(rows), "visits")), sum(counts)
+
+
+def test_visits_are_summed_up_with_one_shuffle_of_the_events(spark):
+    columns = ["id div 20 AS user_id", "id % 9 AS item_id", f"{START} + id % 20 + id % 20 div 10 * 1800 AS ts"]
+    found, shuffled = summaries_and_shuffled_rows(spark.range(100_000).selectExpr(*columns, "'pv' AS behavior"))
+    assert [(visit[1], *visit[4:7]) for visit in found] == [(1, 10, 9, 0), (2, 10, 9, 0)] * 5000
+    assert shuffled < 110_000
+
+
+def test_a_flood_of_copies_does_not_reach_the_shuffle_of_visits(spark):
+    columns = ["if(id % 100 = 0, id, -1) AS user_id", "7L AS item_id", f"{START}L AS ts", "'buy' AS behavior"]
+    found, shuffled = summaries_and_shuffled_rows(spark.range(300_000).selectExpr(*columns))
+    assert found == [(user, 1, START, START, 1, 1, 1, 7, 7) for user in [-1, *range(0, 300_000, 100)]]
+    assert shuffled < 4000
+
+
+@pytest.mark.usefixtures("any_cuts")
+def test_visits_across_cuts_count_each_item_once_and_skip_odd_rows(spark):
+    later = START + 1800 * 299 + 1801
+    events = [(1, step % 7, 1, "pv", first + 1800 * step) for first in (START, later) for step in range(100)]
+    events += [(1, step % 7, 1, "buy", START + 1800 * step) for step in range(99, 300)]
+    events += [(1, 9, None, "pv", START), (1, -1, 1, "cart", START), (1, 0, 1, "fav", later + 1800 * 99)]
+    odd = [(None, 1, 1, "pv", START), (1, None, 1, "pv", START), (1, 1, 1, "pv", None)]
+    odd += [(1, 1, 1, behavior, later - 1) for behavior in (None, "", "PV")]
+    rows = cleansing.valid_rows(frame(spark, 2 * (events + odd)), DEFAULT_WINDOW)
+    assert rows_of(visits.summarize_visits(rows)) == [
+        (1, 1, START, START + 1800 * 299, 303, 9, 201, 0, 5),
+        (1, 2, later, later + 1800 * 99, 101, 7, 0, 0, 0),
+    ]
+    assert rows_of(visits.summarize_visits(rows.limit(0))) == []
+
+
+@pytest.mark.usefixtures("any_cuts")
+def test_a_missing_user_or_item_in_unfiltered_rows_counts_as_one_more(spark):
+    events = [(user, step % 3 or None, 1, "pv", START + step) for user in (None, 1) for step in range(200)]
+    assert rows_of(visits.summarize_visits(frame(spark, 2 * events))) == [
+        (user, 1, START, START + 199, 200, 3, 0, None, 1) for user in (None, 1)
+    ]
+
+
+def test_the_smallest_value_survives_among_the_copies_of_a_cut(spark):
+    columns = ["1L AS user_id", "id % 2 AS item_id", "nullif(id, 0) AS category_id", f"{START}L AS ts"]
+    events = timelines.sliced_events(spark.range(50_000).selectExpr(*columns, "'pv' AS behavior"), "category_id")
+    assert rows_of(events.select("item_id", "category_id")) == [(0, 2), (1, 1)]
+
+
 def test_an_account_with_a_third_of_the_log_is_spread_over_many_tasks(spark):
     columns = ["if(id % 3 = 0, -1, id div 30) AS user_id", "id AS item_id", f"{START} + id div 9 AS ts"]
     rows = spark.range(150_000).selectExpr(*columns, "'pv' AS behavior")
