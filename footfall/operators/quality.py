@@ -5,6 +5,8 @@ A failed HARD check stops delivery, a failed SOFT check only warns.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import has_illegal_behavior, has_illegal_ts, is_behavior, tally, tally_behaviors
 from footfall.operators.ranking import overall
 from footfall.schema import EVENT_KEY
+from footfall.sources.scratch import materialize
 from footfall.window import BusinessWindow
 
 HARD, SOFT = "HARD", "SOFT"
@@ -74,6 +77,21 @@ def loses_too_much(lost: Column | int, total: Column | int) -> Column | bool:
     return lost * 100 >= total * LOSS_LIMIT_PERCENT
 
 
+def subtotals(layer: DataFrame, *day_keys: str) -> tuple[DataFrame, DataFrame]:
+    """A layer's number of ``rows`` per user and behaviour, and per ``dt`` and ``day_keys``, stored after one pass.
+
+    For the checks, both keep the sign of ``ts``, and the second tells whether the rows have a ``broken_key``.
+    """
+    broken_key = reduce(or_, (F.col(name).isNull() for name in EVENT_KEY))
+    marked = layer.withColumns({"ts": F.signum("ts"), "broken_key": broken_key})
+    by_user, by_day = ["user_id", "behavior"], ["dt", "broken_key", *day_keys]
+    counts = marked.groupingSets([["ts", *by_user], ["ts", *by_day]], "ts", *by_user, *by_day).agg(
+        (F.grouping("user_id") == 0).alias("per_user"), F.count("*").alias("rows")
+    )
+    stored = materialize(counts, "subtotals")
+    return stored.where("per_user"), stored.where(~F.col("per_user"))
+
+
 def raw_profile(raw: DataFrame, weight: str | None = None) -> DataFrame:
     """One row: the raw layer's ``row_count``, distinct ``users`` and ``raw_violations``."""
     return raw.agg(
@@ -81,11 +99,20 @@ def raw_profile(raw: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
 
-def detail_profile(detail: DataFrame) -> DataFrame:
+def detail_profile(detail: DataFrame, weight: str | None = None) -> DataFrame:
     """One row: ``row_count``, ``illegal_ts``, ``first_dt``, ``last_dt`` and ``key_violations``.
 
     A row violates the key if it repeats an event or lacks a part of its key.
+    With a ``weight``, ``detail`` holds the daily ``subtotals`` of events that are known to be distinct.
     """
+    if weight:
+        return detail.agg(
+            tally(weight=weight).alias("row_count"),
+            tally(has_illegal_ts(), weight).alias("illegal_ts"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+            tally(F.col("broken_key"), weight).alias("key_violations"),
+        )
     days = detail.groupBy("dt").agg(F.count("*").alias("rows"), F.count_if(has_illegal_ts()).alias("illegal"))
     profile = days.agg(
         tally(weight="rows").alias("row_count"),

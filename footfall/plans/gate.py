@@ -71,13 +71,19 @@ def run_gate(
     anchors: Anchors,
     report_path: str,
     raw_weight: str | None = None,
+    detail_weight: str | None = None,
 ) -> GateReport:
     """Check the three tables and write the JSON report, whatever the outcome. See ``GateReport.enforce``.
 
     If ``raw`` is already summed, ``raw_weight`` names the column that tells how many rows each stands for.
+    ``detail_weight`` does the same for the subtotals that ``quality.detail_profile`` takes.
     """
     spark = raw.sparkSession
-    profiles = quality.raw_profile(raw, raw_weight), quality.detail_profile(detail), quality.funnel_profile(funnel_mart)
+    profiles = (
+        quality.raw_profile(raw, raw_weight),
+        quality.detail_profile(detail, detail_weight),
+        quality.funnel_profile(funnel_mart),
+    )
     raw_row, detail_row, funnel_row = run_together(spark, *(profile.first for profile in profiles))
     checks = quality.evaluate_checks(raw_row, detail_row, funnel_row, window, anchors)
     counts = Anchors(raw_row.row_count, raw_row.users, detail_row.row_count, funnel_row.buy, funnel_row.buyers)

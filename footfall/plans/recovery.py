@@ -9,15 +9,18 @@ from footfall.functions.events import has_illegal_behavior, tally
 from footfall.operators import marts
 from footfall.operators.cleansing import build_detail
 from footfall.operators.parsing import parse_csv
-from footfall.operators.quality import PASS, Anchors
+from footfall.operators.quality import PASS, Anchors, subtotals
 from footfall.plans.gate import GateReport, run_gate, write_anchors
 from footfall.plans.warehouse import DAILY_MART, FUNNEL_MART, Warehouse, detail_of
-from footfall.session import run_together
+from footfall.session import run_together, session_settings
 from footfall.sources.raw import land_lines, read_raw
-from footfall.sources.scratch import materialize, temporary_folders
+from footfall.sources.scratch import new_folder, temporary_folders
 from footfall.sources.sinks import write_table
 from footfall.window import BusinessWindow
 
+# A task keeps one file open per reason instead of sorting its lines by reason first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 @dataclass(frozen=True)
 class Recovery:
@@ -37,14 +40,27 @@ def _offence() -> Column:
     )
 
 
-def _check_as_delivered(raw: DataFrame, window: BusinessWindow, report_path: str) -> GateReport:
-    detail = materialize(build_detail(raw, window), "uncorrected-detail")
-    return run_gate(raw, detail, marts.funnel(detail), window, Anchors(), report_path)
+def _judged(lines: DataFrame) -> DataFrame:
+    """The parsed lines, stored by their ``reason`` so that the offending ones can be read without the others."""
+    spark = lines.sparkSession
+    rows = parse_csv(lines.select("file_name", "line")).withColumn("reason", _offence())
+    with session_settings(spark, _UNSORTED_WRITE):
+        return write_table(rows, new_folder(spark, "delivery"), ["reason"])
+
+
+def _check_as_delivered(raw: DataFrame, window: BusinessWindow, report_path: str) -> tuple[GateReport, DataFrame]:
+    """The gate's report, and the raw ``rows`` per day and reason. This detail is never published, so only summed."""
+    raw_users, raw_days = subtotals(raw.withColumn("dt", window.dt_of()), "reason")
+    detail_users, detail_days = subtotals(build_detail(raw, window))
+    layers = raw_users, detail_days, marts.funnel(detail_users, "rows")
+    return run_gate(*layers, window, Anchors(), report_path, raw_weight="rows", detail_weight="rows"), raw_days
 
 
-def _days(raw: DataFrame, published: Warehouse | None, window: BusinessWindow) -> DataFrame:
-    figures = raw.groupBy(window.dt_of().alias("dt")).agg(
-        F.count("*").alias("raw_rows"), F.count("reason").alias("quarantined_rows")
+def _days(raw_days: DataFrame, published: Warehouse | None) -> DataFrame:
+    figures = raw_days.select(
+        "dt",
+        F.col("rows").alias("raw_rows"),
+        F.when(F.col("reason").isNotNull(), F.col("rows")).alias("quarantined_rows"),
     )
     figures = figures.withColumns(dict.fromkeys(("published_rows", "dau", "buy"), F.lit(0)))
     if published:
@@ -63,11 +79,12 @@ def recover_delivery(lines: DataFrame, root: str, window: BusinessWindow) -> Rec
     spark, corrected = lines.sparkSession, f"{root}/corrected"
     warehouse = Warehouse(spark, root)
     with temporary_folders(spark):
-        raw = materialize(parse_csv(lines.select("file_name", "line")).withColumn("reason", _offence()), "delivery")
-        before, *_ = run_together(
+        raw = _judged(lines)
+        offending = raw.where(F.col("reason").isNotNull())
+        (before, raw_days), *_ = run_together(
             spark,
             lambda: _check_as_delivered(raw, window, f"{root}/dq_report_before.json"),
-            lambda: write_table(raw.select("file_name", "line", "reason").dropna(), f"{root}/quarantine"),
+            lambda: write_table(offending.select("file_name", "line", "reason").dropna(), f"{root}/quarantine"),
             lambda: land_lines(raw.where(F.col("reason").isNull()), corrected, replace_all=True),
         )
         draft = warehouse.stage(corrected, window)
@@ -76,6 +93,6 @@ def recover_delivery(lines: DataFrame, root: str, window: BusinessWindow) -> Rec
         if after.verdict == PASS:
             draft.publish()
             write_anchors(spark, after.counts, f"{root}/anchors.json")
-        days = _days(raw, warehouse if after.verdict == PASS else None, window)
+        days = _days(raw_days, warehouse if after.verdict == PASS else None)
         days = write_table(days.withColumn("verdict", F.lit(after.verdict)), f"{root}/recovery")
     return Recovery(before, after, days)
